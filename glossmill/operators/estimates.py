@@ -63,6 +63,7 @@ def approx_feature_quantiles(
         .where("value_count > 0")
         .withColumn("pct", F.lit(list(percentiles)))
         .selectExpr("* EXCEPT (pct, estimate)", "inline(arrays_zip(pct, estimate))")
+        .select("language", "difficulty", "feature", "pct", "value_count", "estimate")
     )
 
 

@@ -83,33 +83,31 @@ def first_run(
 
 
 def _straight_through(
-    workspace: Workspace, site: Site, run_date: date, scoring: Scoring, keep_zones: bool, train: bool
+    workspace: Workspace,
+    site: Site,
+    run_date: date,
+    scoring: Scoring,
+    keep_zones: bool,
+    train: bool,
 ) -> Published:
     """Take all lists that wait for scraping to the store in one plan, with one queue update."""
-    version = workspace.queue.version()
-    queue, batch = workspace.queue.read(version), version + 1
+    work = stages.Selection(workspace, _ALL_STAGES)
 
     def through(zone: BatchZone, rows: DataFrame) -> DataFrame:
-        return zone.write(rows, batch) if keep_zones else rows
-
-    is_waiting, fetches = work_queue.waits_for(SCRAPING), workspace.input("page_fetches")
-    checked = scratch_table(
-        work_queue.check_pages(
-            queue.where(is_waiting), workspace.config.read(), fetches, site.allowed_host
-        )
-    )
-    raw = through(workspace.raw_zone, stages.scraped_entries(checked, fetches, run_date, batch))
+        return zone.write(rows, work.batch) if keep_zones else rows
+
+    checked = scratch_table(work.check_pages(site))
+    raw = through(workspace.raw_zone, work.scraped_rows(checked, run_date))
     enriched = through(workspace.enriched_zone, enrich_entries(raw, workspace.lexicon.read()))
     if train:
         enriched = checkpoint(enriched)
         save_models(workspace, train_models(enriched, scoring.tune, ("scrap_url", "entry_id")))
     labelled = label_difficulty(enriched, workspace.models.read(), scoring.easy_cluster)
-    source = F.when(F.isnull("difficulty"), "none").otherwise("trained" if train else "saved")
+    source = F.when(F.isnotnull("difficulty"), "trained" if train else "saved")
     entries = through(workspace.scored_zone, labelled.withColumn("model_source", source))
     store = publish_words(workspace, entries, checked.where("error IS NULL"))
 
-    changes = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
-    changes.update(scrape_no=F.lit(batch), batch=F.lit(batch if keep_zones else None))
-    handled = work_queue.advance_status(checked, _ALL_STAGES, changes).select(*queue.columns)
-    workspace.queue.write(queue.where(~is_waiting).union(handled))
+    details = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
+    details.update(scrape_no=F.lit(work.batch), batch=F.lit(work.batch if keep_zones else None))
+    workspace.queue.write(work.next_queue(checked, **details))
     return Published(entries, store)

@@ -1,16 +1,17 @@
 """The three stages that take a list from its page to the word store.
 
 A stage handles all waiting items at once. It writes their rows as one batch of its zone and returns
-a ``StagedBatch``; only ``commit`` then changes their statuses. The batch is numbered after the queue
-version that the commit will write, so a stage that stopped before it writes the same batch again,
-and one that committed finds nothing left to do.
+a ``StagedBatch``; only ``commit`` then changes their statuses. The batch is numbered after the
+queue version that the commit will write, so a stage that stopped before it writes the same batch
+again, and one that committed finds nothing left to do.
 
-Items that came with the input tables have no batch. Their rows, the backlog, are in the input
-tables ``raw_entries`` and ``enriched_entries``.
+Items that were already midway in the input tables are the backlog. They have no batch: their rows
+are in the input tables ``raw_entries`` and ``enriched_entries``.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from glossmill.operators.cleaning import usable_entries
 from glossmill.operators.difficulty import assign_clusters, cluster_difficulty
 from glossmill.operators.extraction import pairs_of_lists
 from glossmill.operators.features import enrich_entries
-from glossmill.operators.fetches import pages_of
 from glossmill.operators.joins import flag_matches, join_lookup, keep_matches
 from glossmill.operators.silhouette import silhouette
 from glossmill.operators.word_store import newest_files
@@ -34,10 +34,20 @@ from glossmill.sources.tables import empty_table
 from glossmill.sources.zones import BatchZone
 from glossmill.statuses import ENRICHING, FINISHED, SCORING, SCRAPING, Stage
 
-_BACKLOG = 0
 _SCRAPE_KEY = (*FILE_KEY, "scrape_no")
 
 
+class _Backlog(NamedTuple):
+    table: str
+    scrape_no: int
+
+
+# Of one day's files, those in the backlog count as scraped before any of the workspace's own,
+# and the further one has come, the earlier.
+_RAW_BACKLOG = _Backlog("raw_entries", scrape_no=0)
+_ENRICHED_BACKLOG = _Backlog("enriched_entries", scrape_no=-1)
+
+
 @dataclass(frozen=True)
 class StagedBatch:
     """The rows that a stage has written, and the queue that would record it."""
@@ -53,82 +63,101 @@ class StagedBatch:
         return self.rows
 
 
-class _Work:
-    """The items that one run of a stage handles, and the batch that it writes for them."""
+class Selection:
+    """The waiting items that one run of a stage handles: all, or those that meet ``only``."""
 
-    def __init__(self, workspace: Workspace, stage: Stage, zone: BatchZone, only: Column):
-        self.workspace, self.stage, self.zone = workspace, stage, zone
+    def __init__(self, workspace: Workspace, stage: Stage, only: Column | None = None):
         version = workspace.queue.version()
-        self.queue, self.batch = workspace.queue.read(version), version + 1
-        self.is_selected = work_queue.waits_for(stage) & only
-        self.items = self.queue.where(self.is_selected).fillna(_BACKLOG, ["batch", "scrape_no"])
-        # At most one number per queue version.
-        self.input_batches = {row.batch for row in self.items.select("batch").distinct().collect()}
-
-    def nothing_staged(self) -> StagedBatch:
-        return StagedBatch(self.workspace, empty_table(self.workspace.spark, self.zone.schema))
-
-    def staged(self, rows: DataFrame, checked: DataFrame, **changes: Column) -> StagedBatch:
-        written = self.zone.write(rows, self.batch)
-        changes["batch"] = F.lit(self.batch)
-        moved = work_queue.advance_status(checked, self.stage, changes).select(*self.queue.columns)
-        others = self.queue.where(~self.is_selected)
-        return StagedBatch(self.workspace, written, others.union(moved))
-
-    def check_input(self, backlog_table: str) -> DataFrame:
-        """Only the backlog can lack files: a batch is complete before any item points to it."""
+        self.workspace, self.stage, self.batch = workspace, stage, version + 1
+        self.queue = workspace.queue.read(version)
+        self._is_selected = work_queue.waits_for(stage) & (True if only is None else only)
+        self.items = self.queue.where(self._is_selected)
+        # At most one number per queue version, and None for the backlog.
+        self.sources = {row.batch for row in self.items.select("batch").distinct().collect()}
+
+    def check_pages(self, site: Site) -> DataFrame:
+        """Return the items with their ``error`` before scraping."""
+        config, fetches = self.workspace.config.read(), self.workspace.input("page_fetches")
+        return work_queue.check_pages(self.items, config, fetches, site.allowed_host)
+
+    def check_files(self, backlog: _Backlog) -> DataFrame:
+        """Return the items with their ``error`` before a later stage.
+
+        Only the backlog can lack files, because a batch is complete before any item points to it.
+        """
         config = self.workspace.config.read()
-        checked = work_queue.check_language(self.items.where(f"batch != {_BACKLOG}"), config)
-        if _BACKLOG not in self.input_batches:
+        checked = work_queue.check_language(self.items.where("batch IS NOT NULL"), config)
+        if None not in self.sources:
             return checked
-        old, entries = self.items.where(f"batch = {_BACKLOG}"), self.workspace.input(backlog_table)
+        old = self.items.where("batch IS NULL").withColumn("scrape_no", F.lit(backlog.scrape_no))
+        entries = self.workspace.optional_input(backlog.table)
         return checked.unionByName(work_queue.check_files(old, config, entries))
 
-    def read_batches(self, checked: DataFrame, zone: BatchZone) -> DataFrame:
-        rows = zone.read(sorted(self.input_batches - {_BACKLOG}))
+    def scraped_rows(self, checked: DataFrame, run_date: date) -> DataFrame:
+        """Return the raw entries of the accepted lists; ``entry_id`` is the place on the page."""
+        lists = checked.where("error IS NULL").select(*LIST_KEY, "category", "fetch_id").distinct()
+        return pairs_of_lists(lists, self.workspace.input("page_fetches")).selectExpr(
+            "bigint(row_pos) AS entry_id",
+            *LIST_KEY,
+            f"DATE '{run_date}' AS created_date",
+            *CELLS,
+            f"{self.batch} AS scrape_no",
+        )
+
+    def zone_rows(self, checked: DataFrame, zone: BatchZone) -> DataFrame:
+        """Return the rows that the last stage wrote for the accepted items."""
+        rows = zone.read(sorted(self.sources - {None}))
         accepted = checked.where("error IS NULL")
         return keep_matches(rows, accepted, [*_SCRAPE_KEY, "batch"]).drop("batch")
 
-    def read_backlog(self, checked: DataFrame, zone: BatchZone, table: str) -> DataFrame:
-        if _BACKLOG not in self.input_batches:
-            return empty_table(self.workspace.spark, zone.schema)
-        accepted = checked.where(f"error IS NULL AND batch = {_BACKLOG}")
-        rows = keep_matches(self.workspace.input(table), accepted, FILE_KEY)
-        return rows.withColumn("scrape_no", F.lit(_BACKLOG))
+    def backlog_rows(self, checked: DataFrame, backlog: _Backlog) -> DataFrame:
+        """Return the rows of the accepted items that have no batch."""
+        entries = self.workspace.optional_input(backlog.table).where(F.lit(None in self.sources))
+        rows = keep_matches(entries, checked.where("error IS NULL AND batch IS NULL"), FILE_KEY)
+        return rows.withColumn("scrape_no", F.lit(backlog.scrape_no))
+
+    def next_queue(self, checked: DataFrame, **changes: Column) -> DataFrame:
+        """Return the whole queue with the checked items moved on."""
+        moved = work_queue.advance_status(checked, self.stage, changes)
+        return self.queue.where(~self._is_selected).union(moved.select(*self.queue.columns))
+
+    def write(
+        self, zone: BatchZone, rows: DataFrame, checked: DataFrame, **changes: Column
+    ) -> StagedBatch:
+        """Write ``rows`` as this run's batch of ``zone``."""
+        next_queue = self.next_queue(checked, batch=F.lit(self.batch), **changes)
+        return StagedBatch(self.workspace, zone.write(rows, self.batch), next_queue)
 
 
-def scrape(workspace: Workspace, site: Site, run_date: date, limit: int | None = None) -> StagedBatch:
+def scrape(
+    workspace: Workspace, site: Site, run_date: date, limit: int | None = None
+) -> StagedBatch:
     """Write the word pairs of the lists that wait for scraping to the raw-data zone.
 
     With ``limit``, only that many of the oldest items are handled. A page without pairs is no
     error: its list goes on through the later stages and ends up without words.
     """
-    only = F.lit(True)
-    if limit is not None:
-        waiting = workspace.queue.read().where(work_queue.waits_for(SCRAPING))
-        last_id = work_queue.next_work_items(waiting, run_date, limit).agg(F.max("item_id")).first()
-        only = F.coalesce(F.col("item_id") <= last_id[0], F.lit(False))
-    work = _Work(workspace, SCRAPING, workspace.raw_zone, only)
-    if not work.input_batches:
-        return work.nothing_staged()
-
-    config, fetches = workspace.config.read(), workspace.input("page_fetches")
-    checked = scratch_table(work_queue.check_pages(work.items, config, fetches, site.allowed_host))
+    work = Selection(workspace, SCRAPING, _oldest_items(workspace, run_date, limit))
+    if not work.sources:
+        return _nothing_staged(workspace, workspace.raw_zone)
+
+    checked = scratch_table(work.check_pages(site))
     details = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
-    pairs = scraped_entries(checked, fetches, run_date, work.batch)
-    return work.staged(pairs, checked, scrape_no=F.lit(work.batch), **details)
+    pairs = work.scraped_rows(checked, run_date)
+    return work.write(workspace.raw_zone, pairs, checked, scrape_no=F.lit(work.batch), **details)
 
 
 def enrich(workspace: Workspace, include_backlog: bool = True) -> StagedBatch:
     """Clean the raw pairs of the waiting lists, add their features and write them on."""
-    work = _Work(workspace, ENRICHING, workspace.enriched_zone, _scope(include_backlog))
-    if not work.input_batches:
-        return work.nothing_staged()
+    work = Selection(workspace, ENRICHING, None if include_backlog else F.isnotnull("batch"))
+    if not work.sources:
+        return _nothing_staged(workspace, workspace.enriched_zone)
 
-    checked = scratch_table(work.check_input("raw_entries"))
-    backlog = work.read_backlog(checked, workspace.raw_zone, "raw_entries")
-    raw = work.read_batches(checked, workspace.raw_zone).unionByName(backlog)
-    return work.staged(enrich_entries(raw, workspace.lexicon.read()), checked)
+    checked = scratch_table(work.check_files(_RAW_BACKLOG))
+    backlog = work.backlog_rows(checked, _RAW_BACKLOG)
+    raw = work.zone_rows(checked, workspace.raw_zone).unionByName(backlog)
+    enriched = enrich_entries(raw, workspace.lexicon.read())
+    return work.write(workspace.enriched_zone, enriched, checked)
 
 
 def score(
@@ -139,20 +168,20 @@ def score(
     Missing models are trained first. Of several files of one list all are scored, but only the
     newest is published, and only if the workspace has not published a newer one before.
     """
-    work = _Work(workspace, SCORING, workspace.scored_zone, _scope(include_backlog))
-    if not work.input_batches:
-        return work.nothing_staged()
+    work = Selection(workspace, SCORING, None if include_backlog else F.isnotnull("batch"))
+    if not work.sources:
+        return _nothing_staged(workspace, workspace.scored_zone)
 
-    models = load_or_train_models(workspace, tune=scoring.tune).where("model_source != 'none'")
-    checked = flag_matches(work.check_input("enriched_entries"), models, ["language"], "has_model")
+    models = load_or_train_models(workspace, tune=scoring.tune)
+    checked = flag_matches(work.check_files(_ENRICHED_BACKLOG), models, ["language"], "has_model")
     error = F.expr(f"coalesce(error, if(has_model, NULL, '{work_queue.NO_MODEL}'))")
     checked = scratch_table(checked.withColumn("error", error))
 
-    backlog = work.read_backlog(checked, workspace.enriched_zone, "enriched_entries")
-    rows = work.read_batches(checked, workspace.enriched_zone).unionByName(usable_entries(backlog))
+    backlog = usable_entries(work.backlog_rows(checked, _ENRICHED_BACKLOG))
+    rows = work.zone_rows(checked, workspace.enriched_zone).unionByName(backlog)
     assigned = assign_clusters(rows, models)
     labelled = assigned.withColumn("difficulty", cluster_difficulty(scoring.easy_cluster))
-    staged = work.staged(labelled, checked)
+    staged = work.write(workspace.scored_zone, labelled, checked)
 
     files = _files_to_publish(checked.where("error IS NULL"), work.queue)
     publish_words(workspace, keep_matches(staged.rows, files, _SCRAPE_KEY), files)
@@ -162,33 +191,24 @@ def score(
 
 
 def word_counts(workspace: Workspace) -> DataFrame:
-    """Return the queue with a ``word_count`` for each item that ``score`` has finished."""
+    """Return the queue with a ``word_count`` for each finished item that has a scored batch."""
     key, queue = [*_SCRAPE_KEY, "batch"], workspace.queue.read()
     counts = workspace.scored_zone.read().groupBy(*key).agg(F.expr("count(*) AS words"))
-    count = f"if(status = '{FINISHED}' AND batch != {_BACKLOG}, coalesce(words, 0), NULL)"
+    count = f"if(status = '{FINISHED}' AND batch IS NOT NULL, coalesce(words, 0), NULL)"
     counted = join_lookup(queue, counts, key, "left")
     return counted.select(*queue.columns, F.expr(count).alias("word_count"))
 
 
-def scraped_entries(
-    checked: DataFrame, fetches: DataFrame, run_date: date, scrape_no: int
-) -> DataFrame:
-    """Return the raw entries of the lists that passed ``check_pages``.
-
-    ``entry_id`` is a pair's position on its page.
-    """
-    lists = checked.where("error IS NULL").select(*LIST_KEY, "category", "fetch_id").distinct()
-    return pairs_of_lists(lists, fetches).selectExpr(
-        "bigint(row_pos) AS entry_id",
-        *LIST_KEY,
-        f"DATE '{run_date}' AS created_date",
-        *CELLS,
-        f"{scrape_no} AS scrape_no",
-    )
+def _nothing_staged(workspace: Workspace, zone: BatchZone) -> StagedBatch:
+    return StagedBatch(workspace, empty_table(workspace.spark, zone.schema))
 
 
-def _scope(include_backlog: bool) -> Column:
-    return F.lit(True) if include_backlog else F.expr(f"coalesce(batch != {_BACKLOG}, false)")
+def _oldest_items(workspace: Workspace, run_date: date, limit: int | None) -> Column | None:
+    if limit is None:
+        return None
+    waiting = workspace.queue.read().where(work_queue.waits_for(SCRAPING))
+    (last_id,) = work_queue.next_work_items(waiting, run_date, limit).agg(F.max("item_id")).first()
+    return F.lit(False) if last_id is None else F.col("item_id") <= last_id
 
 
 def _files_to_publish(scored: DataFrame, queue: DataFrame) -> DataFrame:

@@ -23,30 +23,23 @@ from glossmill.sources.scratch import checkpoint
 def load_or_train_models(
     workspace: Workspace, training_set: DataFrame | None = None, tune: bool = False
 ) -> DataFrame:
-    """Return a model for every configured language, training and saving only the missing ones.
+    """Return all models, after training and saving those that configured languages lack.
 
-    ``model_source`` is ``saved``, ``trained`` or, with null numbers, ``none``; those last
-    languages are named in the report ``languages_without_model``. The training set defaults to the
-    input table ``enriched_entries``.
+    ``model_source`` is ``saved`` or ``trained``. Languages with too little to train on are named in
+    the report ``languages_without_model``. The training set defaults to the input table
+    ``enriched_entries``.
     """
     config, saved = workspace.config.read().select("language"), workspace.models.read()
     missing = [row.language for row in configured_languages(config.join(saved, "language", "anti"))]
-    models = saved
+    was_missing, models = F.col("language").isin(missing), saved
     if missing:
         if training_set is None:
             training_set = workspace.optional_input("enriched_entries")
-        rows = select_features(training_set.where(F.col("language").isin(missing)))
-        trained = train_models(rows, tune)
+        trained = train_models(select_features(training_set.where(was_missing)), tune)
         if not trained.isEmpty():
-            models = save_models(workspace, trained)
-    source = "CASE WHEN was_saved THEN 'saved' WHEN c0_sim IS NULL THEN 'none' ELSE 'trained' END"
-    result = (
-        config.join(models, "language", "left")
-        .join(saved.selectExpr("language", "true AS was_saved"), "language", "left")
-        .selectExpr("language", f"{source} AS model_source", *MODELS.names[1:])
-    )
-    workspace.report("languages_without_model", config.join(models, "language", "anti"))
-    return result
+            models = workspace.models.write(saved.union(trained.select(*saved.columns)))
+        workspace.report("languages_without_model", config.join(models, "language", "anti"))
+    return models.withColumn("model_source", F.when(was_missing, "trained").otherwise("saved"))
 
 
 def train_models(rows: DataFrame, tune: bool, order: Sequence[str] = ("entry_id",)) -> DataFrame:

@@ -20,9 +20,7 @@ def scrape_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pairs of all valid lists that wait for scraping, as staged in the raw-data zone."""
     staged = stages.scrape(new_workspace(spark, data_dir), SITE, RUN_DATE).commit()
     file_name = stage_file_name("category", "created_date", SITE.file_prefix)
-    # A scraped cell is never null, so a null from the zone was an empty cell.
-    pairs = staged.fillna("", ["translation", "word"])
-    return pairs.withColumn("file_name", file_name).selectExpr(*_SCRAPED, "file_name")
+    return staged.withColumn("file_name", file_name).selectExpr(*_SCRAPED, "file_name")
 
 
 def enrich_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

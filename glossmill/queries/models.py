@@ -8,7 +8,7 @@ from glossmill.operators import silhouette as separation
 from glossmill.operators.cleaning import usable_entries
 from glossmill.plans import training
 from glossmill.queries.presets import new_workspace
-from glossmill.schemas import FILE_KEY
+from glossmill.schemas import CENTROIDS, FILE_KEY, SCALING
 from glossmill.sources.tables import read_table
 
 
@@ -37,8 +37,11 @@ def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each configured language's model: the saved one, or else a newly trained one."""
-    return training.load_or_train_models(new_workspace(spark, data_dir))
+    """Each configured language's model: the saved one, a newly trained one, or none."""
+    workspace = new_workspace(spark, data_dir)
+    models = workspace.config.read().join(training.load_or_train_models(workspace), "language", "left")
+    source = "coalesce(model_source, 'none') AS model_source"
+    return models.selectExpr("language", source, *SCALING, *CENTROIDS)
 
 
 def refit_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from glossmill.operators.joins import join_lookup
 from glossmill.operators.ranking import with_position
+from glossmill.schemas import LONG, STRING, layout
+from glossmill.sources import files
+from glossmill.sources.tables import empty_table
 
 # A language's manifest is named urls_to_scrap_<language>.json.
 NAME_PREFIX, NAME_SUFFIX = "urls_to_scrap_", ".json"
@@ -57,11 +60,12 @@ def write_url_manifest(queue: DataFrame, path: str, links_per_file: int = LINKS_
 
 def read_written_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_url_manifest`` wrote, one file per task at most."""
-    schema = "value string, manifest_name string, first_link bigint"
-    pieces = spark.read.schema(schema).text(path, wholetext=True)
-    arrays = pieces.selectExpr(
-        "* EXCEPT (value)", r"'[' || btrim(value, '[,]\n') || ']' AS body"
-    )
+    schema = layout(value=STRING, manifest_name=STRING, first_link=LONG)
+    if any(name.endswith(NAME_SUFFIX) for name in files.child_names(spark, path)):
+        pieces = spark.read.schema(schema).text(path, wholetext=True)
+    else:
+        pieces = empty_table(spark, schema)
+    arrays = pieces.selectExpr("* EXCEPT (value)", r"'[' || btrim(value, '[,]\n') || ']' AS body")
     name_length = f"length(manifest_name) - {len(NAME_PREFIX + NAME_SUFFIX)}"
     return read_url_manifest(arrays).selectExpr(
         f"substr(manifest_name, {len(NAME_PREFIX) + 1}, {name_length}) AS language",

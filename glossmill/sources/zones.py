@@ -1,10 +1,8 @@
-"""CSV zones: where a stage leaves its rows for the next stage and for other tools.
-
-Every value survives the trip, except that empty strings come back as null.
-"""
+"""CSV zones: where a stage leaves its rows for the next stage and for other tools."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +24,6 @@ _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "emptyValue": "",
     # A file with quoted line breaks is read by one task, so no file may grow without bound.
     "maxRecordsPerFile": 1_000_000,
 }
@@ -43,8 +40,11 @@ def write_stage_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the zone at ``path`` back. A missing zone or a malformed record is an error."""
-    return _read(spark, path, [path], schema)
+    """Read the zone at ``path`` back. A missing zone or a malformed record is an error.
+
+    Every value survives the trip, except that empty strings come back as null.
+    """
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class BatchZone:
     """A zone that grows by numbered batches, in folders ``batch=<n>/language=<code>``.
 
     A retry writes the same number again and so replaces its own files and no others, even if
-    several runs fall on one day.
+    several runs fall on one day. Rows come back exactly as written, empty strings included.
     """
 
     spark: SparkSession
@@ -78,9 +78,7 @@ class BatchZone:
         folders = [f"{self.path}/batch={number}" for number in numbers]
         if not folders:
             return empty_table(self.spark, schema)
-        return _read(self.spark, self.path, folders, schema)
-
-
-def _read(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).options(basePath=root, **_READ_OPTIONS).csv(folders)
-    return rows.select(*schema.names)
+        # With a null marker that cannot occur, only a bare empty field is null, not a quoted one.
+        options = {**_READ_OPTIONS, "basePath": self.path, "nullValue": uuid4().hex}
+        rows = self.spark.read.schema(schema).options(**options).csv(folders)
+        return rows.fillna({"language": ""}).select(*schema.names)
