@@ -7,6 +7,7 @@ Comments, scripts, styles, stray end tags and an unfinished last tag are passed
 
 import re
 from collections import defaultdict
+from functools import cache
 from html import unescape
 from html.entities import html5
 
@@ -39,7 +40,7 @@ _ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 
 
 def list_item_links(html: Column | str, list_tag: str) -> Column:
-    """Return, for every ``li`` in the first ``list_tag``, the target of its first ``a`` or null."""
+    """Return ``read_list`` for a column of pages."""
 
     @F.arrow_udf(ArrayType(STRING))
     def item_links(pages: pa.Array) -> pa.Array:
@@ -69,9 +70,9 @@ def read_table(html: str) -> list[tuple] | None:
     rows, texts = _outline(html, "table", "tr", "td")
     if rows is None:
         return None
-    table = []
+    table, attribute = [], cache(_attribute)
     for cells in rows:
-        align = _attribute(cells[0][0], "align") if cells else None
+        align = attribute(cells[0][0], "align") if cells else None
         contents = ["".join(texts[start:end]) for _, start, end in cells]
         table.append((align, *contents, None, None)[:3])
     return table

@@ -14,7 +14,7 @@ _LONG_TRANSLATION = 200
 @F.arrow_udf(DOUBLE)
 def similarity_score(words: pa.Array, translations: pa.Array) -> pa.Array:
     """Return ``spelling_distance`` for two string columns; null if either is null."""
-    pairs = list(zip(words.to_pylist(), translations.to_pylist()))
+    pairs = list(zip(*(column.to_numpy(zero_copy_only=False) for column in (words, translations))))
     distances = {pair: spelling_distance(*pair) for pair in set(pairs) if None not in pair}
     return pa.array([distances.get(pair) for pair in pairs], pa.float64())
 

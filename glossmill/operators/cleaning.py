@@ -12,10 +12,15 @@ _IS_COMPLETE = "translation != '' AND word != '' AND category != ''"
 
 
 def drop_incomplete(entries: DataFrame) -> DataFrame:
-    """Drop entries with a null or empty cell. Blanks stay, and so does ``null``, German for zero."""
+    """Drop entries with a null or empty cell. Blanks stay, as does ``null``, German for zero."""
     return entries.where(_IS_COMPLETE)
 
 
+def drop_missing_words(entries: DataFrame, missing_words: Sequence[str]) -> DataFrame:
+    """Drop entries with a cell that is exactly one of ``missing_words``, such as ``N/A``."""
+    return entries.where(~_holds_any(missing_words)) if missing_words else entries
+
+
 def dedup_entries(entries: DataFrame, position: str = "entry_id") -> DataFrame:
     """Of the entries that differ only in ``position``, keep the first.
 
@@ -56,4 +61,5 @@ def cleaning_report(
 
 
 def _holds_any(words: Sequence[str]) -> Column:
-    return F.arrays_overlap(F.array(*CELLS), F.lit(list(words)).cast("array<string>"))
+    overlap = F.arrays_overlap(F.array(*CELLS), F.lit(list(words)).cast("array<string>"))
+    return F.coalesce(overlap, F.lit(False))

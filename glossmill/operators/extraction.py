@@ -47,7 +47,7 @@ def extract_word_pairs(pages: DataFrame) -> DataFrame:
 
 
 def pairs_of_lists(lists: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Give each of the distinct ``lists`` the word pairs of the page that its ``fetch_id`` names."""
+    """Give each of the distinct ``lists`` the pairs of the page that its ``fetch_id`` names."""
     bodies = pages_of(lists, fetches).drop("url")
     return extract_word_pairs(bodies.join(lists, "fetch_id"))
 

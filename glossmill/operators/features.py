@@ -1,14 +1,12 @@
 """The three features of a word: its length, its frequency and its spelling distance."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from glossmill.functions.spelling import similarity_score
 from glossmill.functions.text import char_count
 from glossmill.operators.cleaning import clean_entries
 from glossmill.operators.lexicon import word_frequency
-from glossmill.schemas import CELLS, FEATURES
+from glossmill.schemas import FEATURES
 
 
 def with_spelling_features(entries: DataFrame) -> DataFrame:
@@ -21,13 +19,15 @@ def with_spelling_features(entries: DataFrame) -> DataFrame:
     )
 
 
+def with_features(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add all three features to distinct entries.
+
+    Tokens are regrouped by the whole row, which needs no shuffle beyond the one of cleaning.
+    """
+    enriched = with_spelling_features(word_frequency(entries, lexicon, key=entries.columns))
+    return enriched.select(*entries.columns, *FEATURES)
+
+
 def enrich_entries(entries: DataFrame, lexicon: DataFrame, position: str = "entry_id") -> DataFrame:
     """Clean raw entries and add all three features. ``position`` orders the rows of a file."""
     return with_features(clean_entries(entries, position), lexicon)
-
-
-def with_features(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add all three features to distinct entries."""
-    key: Sequence[str] = [name for name in entries.columns if name not in CELLS]
-    enriched = with_spelling_features(word_frequency(entries, lexicon, key))
-    return enriched.select(*entries.columns, *FEATURES)

@@ -23,12 +23,15 @@ def found_urls(fetches: DataFrame) -> DataFrame:
 
 def successful_pages(fetches: DataFrame) -> DataFrame:
     """Return ``fetch_id``, ``url`` and ``html`` of every successful fetch, once."""
-    return fetches.where(IS_FOUND).select("fetch_id", "url", "html").distinct()
+    return fetches.where(IS_FOUND).select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
 
 
 def pages_of(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Return the successful pages whose ``fetch_id`` occurs in ``chosen``."""
-    return successful_pages(fetches.join(chosen.select("fetch_id"), "fetch_id", "left_semi"))
+    """Return the successful pages whose ``fetch_id`` occurs in ``chosen``.
+
+    Bodies are shuffled once, by ``fetch_id``, for both the join and the removal of copies.
+    """
+    return successful_pages(fetches).join(chosen.select("fetch_id"), "fetch_id", "left_semi")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
@@ -40,7 +43,9 @@ def resolve_pages(items: DataFrame, fetches: DataFrame) -> DataFrame:
     """Look up each distinct ``scrap_url``; ``html`` is null unless its last fetch succeeded."""
     latest = latest_fetches(fetches).withColumnRenamed("url", "scrap_url")
     resolved = items.select("scrap_url").distinct().join(latest, "scrap_url", "left")
-    bodies = pages_of(resolved, fetches).selectExpr("url AS scrap_url", "html")
-    return resolved.join(bodies, "scrap_url", "left").selectExpr(
+    # With the URL in the key, those that were never fetched do not all meet in one task.
+    key = ["fetch_id", "scrap_url"]
+    bodies = fetches.where(IS_FOUND).selectExpr("fetch_id", "url AS scrap_url", "html")
+    return resolved.join(bodies.dropDuplicates(key), key, "left").selectExpr(
         "scrap_url", "fetch_id", "status_code", f"{IS_FOUND} AS is_found", "html"
     )

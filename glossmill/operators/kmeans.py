@@ -91,11 +91,11 @@ def refit_clusters(
     small = standardize_features(points, starts.where(f"point_count <= {points_per_task}"))
 
     @F.pandas_udf(ArrayType(DOUBLE))
-    def continued_fit(z_sim: pd.Series, z_len: pd.Series, weight: pd.Series, start: pd.Series) -> list:
+    def refit(z_sim: pd.Series, z_len: pd.Series, weight: pd.Series, start: pd.Series) -> list:
         centroids = start.iloc[0].reshape(-1, 2)
         return _lloyd(*_sorted_arrays(z_sim, z_len, weight), centroids, max_iter).flat()
 
-    fit = continued_fit("z_sim", "z_len", "weight", F.array(*CENTROIDS))
+    fit = refit("z_sim", "z_len", "weight", F.array(*CENTROIDS))
     models = _fit_in_tasks(small, BY_LANGUAGE, fit).unionByName(
         starts.where(f"point_count > {points_per_task}"), allowMissingColumns=True
     )
@@ -118,8 +118,9 @@ def describe_clusters(points: DataFrame, models: DataFrame) -> DataFrame:
             F.expr("sum(weight * squared_distance) AS inertia"),
         )
     )
-    centroids = centroid_rows(models).select("language", "cluster_id", "row_count", "z_sim", "z_len")
-    return centroids.join(members, ["language", "cluster_id"], "left").fillna(0)
+    key = ["language", "cluster_id"]
+    centroids = centroid_rows(models).select(*key, "row_count", "z_sim", "z_len")
+    return centroids.join(members, key, "left").fillna(0)
 
 
 def centroid_shifts(refitted: DataFrame, saved: DataFrame) -> DataFrame:
@@ -164,7 +165,9 @@ def _fit_in_tasks(bounded: DataFrame, groups: Sequence[str], fit: Column) -> Dat
     casts = {**dict.fromkeys(CENTROIDS, "double"), **dict.fromkeys(_MEMBERS, "bigint")}
     casts["converged"] = "boolean"
     fields = [f"{cast}(fit[{i}]) AS {name}" for i, (name, cast) in enumerate(casts.items())]
-    fitted = bounded.groupBy(*groups, *_STATISTICS).agg(fit.alias("fit"))
+    # Judging by bytes alone, Spark would leave all the fits to one task.
+    spread = bounded.repartition(bounded.sparkSession.sparkContext.defaultParallelism, *groups)
+    fitted = spread.groupBy(*groups, *_STATISTICS).agg(fit.alias("fit"))
     return fitted.selectExpr(*groups, *_STATISTICS, *fields)
 
 

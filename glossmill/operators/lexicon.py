@@ -49,26 +49,30 @@ def merge_lexicons(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def word_frequency(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``token_count`` and ``frequency`` for each entry's ``word``. ``key`` must be unique.
+    """Add ``token_count`` and ``frequency`` for each entry's ``word``.
 
     A phrase is a little rarer than its rarest token: its frequency is the reciprocal of the summed
     reciprocals. It is 0 if a token is unknown or there is none, and null for a null word.
+
+    Only the ``key`` columns, which must be unique and never null, travel with the tokens to the
+    lexicon. If the entries have other columns, the sums are joined back to them.
     """
-    identity = entries.columns
-    occurrences = entries.select(*identity, F.explode_outer(tokens("word")).alias("token"))
+    groups = list(dict.fromkeys([*key, "language"]))
+    occurrences = entries.select(*groups, F.explode_outer(tokens("word")).alias("token"))
     known = lexicon.where("frequency > 0").selectExpr(*TOKEN_KEY, "1 / frequency AS rarity")
     sums = (
         join_lookup(occurrences, known, TOKEN_KEY, "left")
-        .groupBy(*identity)
+        .groupBy(*groups)
         .agg(
             F.expr("int(count(token)) AS token_count"),
             F.expr("if(every(rarity IS NOT NULL), 1 / sum(rarity), 0) AS frequency"),
         )
     )
-    return sums.selectExpr(
+    rated = sums if set(entries.columns) <= set(groups) else entries.join(sums, groups)
+    return rated.select(
         *entries.columns,
-        "if(word IS NULL, NULL, token_count) AS token_count",
-        "if(word IS NULL, NULL, frequency) AS frequency",
+        F.expr("if(word IS NULL, NULL, token_count) AS token_count"),
+        F.expr("if(word IS NULL, NULL, frequency) AS frequency"),
     )
 
 

@@ -7,6 +7,7 @@ never become rows, and no task holds more than two blocks, however large a group
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,9 @@ def _distance_totals(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     tiles = (
         points.selectExpr("*", f"pmod(hash({', '.join(POINT)}), blocks) AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+        .selectExpr("*", "sign(block - partner) AS side")
         .groupBy(*groups, F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.collect_list(F.struct("block", *fields)).alias("tile"))
+        .agg(F.collect_list(F.struct("side", *fields)).alias("tile"))
     )
     return (
         tiles.withColumn("totals", _tile_totals("tile"))
@@ -114,19 +116,20 @@ def _distance_totals(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 @F.arrow_udf(ArrayType(ArrayType(DOUBLE)))
 def _tile_totals(tiles: pa.Array) -> pa.Array:
-    """Sum, per cluster, each point's distances to the other block of its tile, or to the only one."""
-    points = tiles.flatten()
-    block, cluster, x, y, weight = (field.to_numpy().astype(float) for field in points.flatten())
+    """Sum, per cluster, each point's distances to the points on the opposite side of its tile.
+
+    Two blocks are on sides -1 and 1. A block paired with itself is on side 0, its own opposite.
+    """
+    fields = tiles.flatten().flatten()
+    side, cluster, x, y, weight = (field.to_numpy().astype(float) for field in fields)
     mass = weight[:, None] * (cluster[:, None] == np.array(CLUSTERS))
-    totals = np.empty_like(mass)
+    totals = np.zeros_like(mass)
     bounds = np.concatenate(([0], np.cumsum(tiles.value_lengths())))
-    for start, end in zip(bounds, bounds[1:]):
-        members = np.arange(start, end)
-        in_first = block[members] == block[start]
-        first = members[in_first]
-        second = first if in_first.all() else members[~in_first]
-        distances = np.sqrt((x[first, None] - x[second]) ** 2 + (y[first, None] - y[second]) ** 2)
-        totals[first] = distances @ mass[second]
-        totals[second] = distances.T @ mass[first]
+    for start, end in pairwise(bounds):
+        left = start + np.flatnonzero(side[start:end] <= 0)
+        right = start + np.flatnonzero(side[start:end] >= 0)
+        distances = np.sqrt((x[left, None] - x[right]) ** 2 + (y[left, None] - y[right]) ** 2)
+        totals[left] = distances @ mass[right]
+        totals[right] = distances.T @ mass[left]
     per_point = pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(CLUSTERS), totals.ravel())
     return pa.ListArray.from_arrays(bounds, per_point)

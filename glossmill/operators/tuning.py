@@ -33,16 +33,14 @@ class Tuning(NamedTuple):
 
 def assign_folds(rows: DataFrame, order: Sequence[str], folds: int = FOLDS) -> DataFrame:
     """Cut each language's rows into contiguous folds; the first ones take the remainder."""
-    numbered = with_position(rows, BY_LANGUAGE, order, "place")
+    numbered = with_position(rows, BY_LANGUAGE, order, "_place")
     sizes = numbered.groupBy("language").agg(
-        F.expr(f"count(*) DIV {folds} AS size"), F.expr(f"count(*) % {folds} AS longer")
-    )
-    fold = (
-        "if(place <= longer * (size + 1), (place - 1) DIV (size + 1), (place - 1 - longer) DIV size)"
-    )
-    return join_lookup(numbered, sizes, BY_LANGUAGE).selectExpr(
-        *rows.columns, f"int({fold}) AS fold"
+        F.expr(f"count(*) DIV {folds} AS _size"), F.expr(f"count(*) % {folds} AS _longer")
     )
+    fold = """CASE WHEN _place <= _longer * (_size + 1) THEN (_place - 1) DIV (_size + 1)
+                   ELSE (_place - 1 - _longer) DIV _size END"""
+    sized = join_lookup(numbered, sizes, BY_LANGUAGE)
+    return sized.selectExpr(*rows.columns, f"int({fold}) AS fold")
 
 
 def tune_clusters(
@@ -98,7 +96,9 @@ def _score_folds(held_out: DataFrame, fits: DataFrame, folds: int) -> DataFrame:
             F.expr("sum(weight * squared_distance) AS held_out_inertia"),
         )
         .selectExpr(
-            "*", f"count(*) {per_cap} AS fold_count", f"avg(held_out_inertia) {per_cap} AS mean_inertia"
+            "*",
+            f"count(*) {per_cap} AS fold_count",
+            f"avg(held_out_inertia) {per_cap} AS mean_inertia",
         )
         .where(f"fold_count = {folds}")
         .selectExpr("*", f"{is_best} AS is_best")

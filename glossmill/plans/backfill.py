@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from glossmill.operators.cleaning import dedup_entries
 from glossmill.operators.features import enrich_entries
 from glossmill.operators.joins import drop_matches, join_lookup, keep_matches
+from glossmill.operators.tuning import tune_clusters
 from glossmill.operators.work_queue import FILE_MISSING
+from glossmill.plans.training import save_models
 from glossmill.plans.workspace import Workspace
-from glossmill.schemas import BACKFILLED_ENTRIES, LIST_KEY
+from glossmill.schemas import BACKFILLED_ENTRIES, CELLS, CENTROIDS, FEATURES, LIST_KEY, SCALING
 from glossmill.sources import archives
 from glossmill.sources.zones import PRE_PROCESSED
 from glossmill.statuses import FINISHED
 
 
 def load_raw_files(workspace: Workspace) -> DataFrame:
-    """Return the rows of the archived lists; refused files go to the report ``refused_raw_files``."""
+    """Return the rows of the archived lists, and write the report ``refused_raw_files``."""
     archive = archives.read_raw_files(workspace.input("stage_files"), workspace.config.read())
     workspace.report("refused_raw_files", archive.refused)
     return archive.rows
@@ -49,10 +52,25 @@ def enrich_archived_files(workspace: Workspace) -> DataFrame:
         f"CASE WHEN file_language IS NULL THEN '{FILE_MISSING}'"
         " WHEN file_language != language THEN 'overwritten' ELSE refusal END AS reason"
     )
-    gaps = join_lookup(lists, files, ["object_key"], "left").selectExpr(*LIST_KEY, "file_name", reason)
-    workspace.report("backfill_gaps", gaps.where("reason IS NOT NULL"))
+    matched = join_lookup(lists, files, ["object_key"], "left")
+    gaps = matched.selectExpr(*LIST_KEY, "file_name", reason).where("reason IS NOT NULL")
+    workspace.report("backfill_gaps", gaps)
 
     # Features are computed once per file, however many lists name it.
     enriched = enrich_entries(archive.rows, workspace.lexicon.read(), position="row_pos")
     rows = join_lookup(enriched, lists, ["language", "object_key"])
     return workspace.zone(f"{PRE_PROCESSED}/backfill", BACKFILLED_ENTRIES).write(rows, batch=0)
+
+
+def train_from_archive(workspace: Workspace) -> DataFrame:
+    """Train, cross-validate and save a model for every language of the archived training files.
+
+    Incomplete rows are left out, and a row that several files hold counts once. Returns the new
+    models with their ``row_count`` and the chosen ``max_iter``.
+    """
+    complete = load_training_files(workspace).where("is_complete")
+    place = "struct(object_key, row_pos) AS place"
+    rows = complete.selectExpr("language", *CELLS, *FEATURES, place)
+    models = tune_clusters(dedup_entries(rows, position="place"), order=["place"]).models
+    save_models(workspace, models)
+    return models.select("language", "row_count", "max_iter", *SCALING, *CENTROIDS)

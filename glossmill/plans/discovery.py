@@ -30,7 +30,7 @@ def discover_lists(workspace: Workspace, language: str | None = None) -> DataFra
 
 
 def replace_languages(workspace: Workspace, links: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace all items of the languages in ``links`` by one waiting item per link, in ``order``."""
+    """Replace all items of the languages in ``links`` by one new item per link, in ``order``."""
     first_id = next_free_id(workspace.queue.read(), "item_id")
     items = make_work_items(links.orderBy(*order))
     return workspace.queue.replace(with_new_ids(items, "item_id", first_id))

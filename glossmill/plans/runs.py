@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.operators import work_queue
 from glossmill.operators.difficulty import label_difficulty
 from glossmill.operators.features import enrich_entries
 from glossmill.plans import stages
@@ -92,12 +91,13 @@ def _straight_through(
 ) -> Published:
     """Take all lists that wait for scraping to the store in one plan, with one queue update."""
     work = stages.Selection(workspace, _ALL_STAGES)
+    details = work.scrape_details(site, run_date)
 
     def through(zone: BatchZone, rows: DataFrame) -> DataFrame:
-        return zone.write(rows, work.batch) if keep_zones else rows
+        return zone.write(rows.withColumns(details), work.batch) if keep_zones else rows
 
     checked = scratch_table(work.check_pages(site))
-    raw = through(workspace.raw_zone, work.scraped_rows(checked, run_date))
+    raw = through(workspace.raw_zone, work.page_rows(checked))
     enriched = through(workspace.enriched_zone, enrich_entries(raw, workspace.lexicon.read()))
     if train:
         enriched = checkpoint(enriched)
@@ -107,7 +107,6 @@ def _straight_through(
     entries = through(workspace.scored_zone, labelled.withColumn("model_source", source))
     store = publish_words(workspace, entries, checked.where("error IS NULL"))
 
-    details = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
-    details.update(scrape_no=F.lit(work.batch), batch=F.lit(work.batch if keep_zones else None))
-    workspace.queue.write(work.next_queue(checked, **details))
+    batch = F.lit(work.batch if keep_zones else None)
+    workspace.queue.write(work.next_queue(checked, batch=batch, **details))
     return Published(entries, store)

@@ -9,6 +9,7 @@ Items that were already midway in the input tables are the backlog. They have no
 are in the input tables ``raw_entries`` and ``enriched_entries``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.operators import work_queue
-from glossmill.operators.cleaning import usable_entries
+from glossmill.operators.cleaning import drop_missing_words, usable_entries
 from glossmill.operators.difficulty import assign_clusters, cluster_difficulty
 from glossmill.operators.extraction import pairs_of_lists
 from glossmill.operators.features import enrich_entries
@@ -93,16 +94,16 @@ class Selection:
         entries = self.workspace.optional_input(backlog.table)
         return checked.unionByName(work_queue.check_files(old, config, entries))
 
-    def scraped_rows(self, checked: DataFrame, run_date: date) -> DataFrame:
-        """Return the raw entries of the accepted lists; ``entry_id`` is the place on the page."""
+    def page_rows(self, checked: DataFrame) -> DataFrame:
+        """Return the pairs on the accepted items' pages; ``entry_id`` is the place on the page."""
         lists = checked.where("error IS NULL").select(*LIST_KEY, "category", "fetch_id").distinct()
-        return pairs_of_lists(lists, self.workspace.input("page_fetches")).selectExpr(
-            "bigint(row_pos) AS entry_id",
-            *LIST_KEY,
-            f"DATE '{run_date}' AS created_date",
-            *CELLS,
-            f"{self.batch} AS scrape_no",
-        )
+        pairs = pairs_of_lists(lists, self.workspace.input("page_fetches"))
+        return pairs.selectExpr("bigint(row_pos) AS entry_id", *LIST_KEY, *CELLS)
+
+    def scrape_details(self, site: Site, run_date: date) -> dict[str, Column]:
+        """Return the columns that mark items and rows as scraped in this run."""
+        details = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
+        return {**details, "scrape_no": F.lit(self.batch)}
 
     def zone_rows(self, checked: DataFrame, zone: BatchZone) -> DataFrame:
         """Return the rows that the last stage wrote for the accepted items."""
@@ -142,13 +143,18 @@ def scrape(
         return _nothing_staged(workspace, workspace.raw_zone)
 
     checked = scratch_table(work.check_pages(site))
-    details = work_queue.scrape_details(F.lit(run_date), site.file_prefix)
-    pairs = work.scraped_rows(checked, run_date)
-    return work.write(workspace.raw_zone, pairs, checked, scrape_no=F.lit(work.batch), **details)
+    details = work.scrape_details(site, run_date)
+    pairs = work.page_rows(checked).withColumns(details)
+    return work.write(workspace.raw_zone, pairs, checked, **details)
+
 
+def enrich(
+    workspace: Workspace, include_backlog: bool = True, missing_words: Sequence[str] = ()
+) -> StagedBatch:
+    """Clean the raw pairs of the waiting lists, add their features and write them on.
 
-def enrich(workspace: Workspace, include_backlog: bool = True) -> StagedBatch:
-    """Clean the raw pairs of the waiting lists, add their features and write them on."""
+    A cell that is one of ``missing_words`` counts as empty.
+    """
     work = Selection(workspace, ENRICHING, None if include_backlog else F.isnotnull("batch"))
     if not work.sources:
         return _nothing_staged(workspace, workspace.enriched_zone)
@@ -156,7 +162,7 @@ def enrich(workspace: Workspace, include_backlog: bool = True) -> StagedBatch:
     checked = scratch_table(work.check_files(_RAW_BACKLOG))
     backlog = work.backlog_rows(checked, _RAW_BACKLOG)
     raw = work.zone_rows(checked, workspace.raw_zone).unionByName(backlog)
-    enriched = enrich_entries(raw, workspace.lexicon.read())
+    enriched = enrich_entries(drop_missing_words(raw, missing_words), workspace.lexicon.read())
     return work.write(workspace.enriched_zone, enriched, checked)
 
 

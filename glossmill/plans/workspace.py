@@ -1,5 +1,7 @@
 """The folder in which an installation keeps its state between runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,11 +17,19 @@ class Workspace:
     """The tables, zones and reports under ``root``. It holds no state of its own.
 
     ``data_dir`` has the input tables and is only read. If it has a configuration, lexicon, queue,
-    models or words, these are the state that the workspace starts from.
+    models or words, these are the state that the workspace starts from. ``locations`` puts single
+    tables or zones, such as ``work_queue`` or ``raw-data``, somewhere other than ``root``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str,
+        locations: Mapping[str, str] | None = None,
+    ):
         self.spark, self.data_dir, self.root = spark, data_dir, root
+        self.locations = dict(locations or {})
 
         self.config = self.table("language_config", schemas.LANGUAGE_CONFIG)
         self.lexicon = self.table("lexicon", schemas.LEXICON, by_language=True)
@@ -33,7 +43,8 @@ class Workspace:
 
     def path(self, name: str) -> str:
         """Return a location in the workspace."""
-        return f"{self.root}/{name}"
+        top, slash, rest = name.partition("/")
+        return self.locations.get(top, f"{self.root}/{top}") + slash + rest
 
     def input(self, name: str, spread: bool = False) -> DataFrame:
         """Read an input table."""

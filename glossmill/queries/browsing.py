@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.operators import browse
 from glossmill.operators.browse import Request
+from glossmill.plans.exchange import export_dictionary
 from glossmill.queries.presets import new_workspace
 from glossmill.sources.tables import read_table
 from glossmill.sources.vocabulary_tables import describe_table, read_vocabulary_table
@@ -39,14 +40,7 @@ def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's words in alphabetical order, written in that order as ``dictionary``."""
-    workspace = new_workspace(spark, data_dir)
-    words = workspace.words.read().select("word_id", "language", "word", "translation")
-    placed = browse.sort_alphabetical(words).select(
-        "word_id", "language", "sort_pos", "word", "translation"
-    )
-    dictionary = workspace.table("dictionary", placed.schema, by_language=True)
-    # A write by language keeps only an order that it is told about.
-    return dictionary.write(placed.sortWithinPartitions("language", "sort_pos"))
+    return export_dictionary(new_workspace(spark, data_dir))
 
 
 def sort_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from glossmill.queries.common_sql import NEWEST_WORD_RECORDS
 
 ANSWERED_REQUESTS = """
     WITH chosen AS (SELECT * FROM german_vocabulary WHERE category = 'grand_lexique')
-    SELECT 1 AS request_no, id, row_number() OVER (ORDER BY german_word NULLS FIRST, id) AS sort_pos,
+    SELECT 1 AS request_no, id,
+           row_number() OVER (ORDER BY german_word NULLS FIRST, id) AS sort_pos,
            german_word, french_word
     FROM chosen
     UNION ALL

@@ -1,16 +1,12 @@
 """Reading and writing the formats that are shared with other systems."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glossmill.operators.rows import find_rows
-from glossmill.plans import backfill
+from glossmill.plans import backfill, exchange
 from glossmill.queries.presets import RUN_DATE, new_workspace
-from glossmill.schemas import IMPORTED_WORDS, RAW_ENTRIES
-from glossmill.sources import exports, manifests, zones
-from glossmill.sources.vocabulary_tables import VOCABULARY_TABLES, read_vocabulary_table
+from glossmill.schemas import RAW_ENTRIES
+from glossmill.sources import zones
 
 
 def read_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,43 +35,25 @@ def enrich_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_url_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued links after a trip through one JSON manifest per language."""
-    workspace = new_workspace(spark, data_dir)
-    manifests.write_url_manifest(workspace.queue.read(), workspace.path("manifests"))
-    return manifests.read_written_manifests(spark, workspace.path("manifests"))
+    return exchange.export_manifests(new_workspace(spark, data_dir))
 
 
 def read_url_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of the saved manifests; the others go to the report ``unreadable_manifests``."""
-    workspace = new_workspace(spark, data_dir)
-    saved = workspace.input("url_manifests")
-    workspace.report("unreadable_manifests", manifests.unreadable_manifests(saved))
-    links = manifests.read_url_manifest(saved)
+    """The links of the saved manifests that are readable."""
+    links = exchange.load_manifests(new_workspace(spark, data_dir))
     return links.select("manifest_id", "link_pos", "language", "scrap_url")
 
 
 def import_vocabulary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All older vocabulary tables in the common layout, as stored in ``imported_words``."""
-    tables = (read_vocabulary_table(spark, data_dir, name) for name in VOCABULARY_TABLES)
-    target = new_workspace(spark, data_dir).table("imported_words", IMPORTED_WORDS, by_language=True)
-    return target.write(reduce(DataFrame.union, tables))
+    """All older vocabulary tables, as stored in one table of the common layout."""
+    return exchange.import_vocabulary_tables(new_workspace(spark, data_dir))
 
 
 def write_word_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored words as JSON records, with the values read back from them.
-
-    Words that are left out for lack of a configuration are counted in ``unconfigured_words``.
-    """
-    workspace = new_workspace(spark, data_dir)
-    words, config = workspace.words.read(), workspace.config.read()
-    counts = words.groupBy("language").agg(F.count("*").alias("word_count"))
-    workspace.report("unconfigured_words", counts.join(config, "language", "left_anti"))
-    exports.write_word_records(words, config, workspace.path("word_records"))
-    return exports.read_word_records(spark, config, workspace.path("word_records"))
+    """The words of configured languages as JSON records, with the values read back from them."""
+    return exchange.export_word_records(new_workspace(spark, data_dir))
 
 
 def export_language_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored words after a trip through one table per language, with its own column names."""
-    workspace = new_workspace(spark, data_dir)
-    path = workspace.path("language_views")
-    exports.write_language_views(workspace.words.read(), workspace.config.read(), path)
-    return exports.read_language_views(spark, path)
+    return exchange.export_language_views(new_workspace(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from glossmill.operators import difficulty, scaling
 from glossmill.operators import silhouette as separation
 from glossmill.operators.cleaning import usable_entries
-from glossmill.plans import training
+from glossmill.plans import backfill, training
 from glossmill.queries.presets import new_workspace
 from glossmill.schemas import CENTROIDS, FILE_KEY, SCALING
 from glossmill.sources.tables import read_table
@@ -39,9 +39,15 @@ def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured language's model: the saved one, a newly trained one, or none."""
     workspace = new_workspace(spark, data_dir)
-    models = workspace.config.read().join(training.load_or_train_models(workspace), "language", "left")
+    models = training.load_or_train_models(workspace)
+    configured = workspace.config.read().join(models, "language", "left")
     source = "coalesce(model_source, 'none') AS model_source"
-    return models.selectExpr("language", source, *SCALING, *CENTROIDS)
+    return configured.selectExpr("language", source, *SCALING, *CENTROIDS)
+
+
+def train_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cross-validated and saved model per language of the archived training files."""
+    return backfill.train_from_archive(new_workspace(spark, data_dir))
 
 
 def refit_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

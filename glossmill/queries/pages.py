@@ -47,5 +47,6 @@ def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_reachable_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL that each language's index leads to, with the least number of links."""
-    config, log = (read_table(spark, data_dir, name) for name in ("language_config", "page_fetches"))
+    config = read_table(spark, data_dir, "language_config")
+    log = read_table(spark, data_dir, "page_fetches")
     return crawl.crawl_reachable_urls(config, log, SITE.allowed_host)

@@ -39,8 +39,9 @@ def enqueue_manifest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue after the German items were replaced by the links of the German manifests."""
+    """The stored queue after the German items were replaced by the German manifests' links."""
     workspace = new_workspace(spark, data_dir)
+    workspace.queue.write(workspace.queue.read())
     links = read_url_manifest(rows.find_rows(workspace.input("url_manifests"), {"language": "de"}))
     queue = discovery.replace_languages(workspace, links, ["manifest_id", "link_pos"])
     return queue.select(*ITEM_COLUMNS)

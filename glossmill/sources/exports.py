@@ -1,10 +1,11 @@
 """Words for other systems, under each language's own column names such as ``german``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +13,15 @@ from glossmill.schemas import LONG, STRING, WORD_STORE, layout
 from glossmill.sources import files
 from glossmill.sources.archives import HEADINGS
 from glossmill.sources.tables import empty_table
+from glossmill.sources.writes import last_write, next_write
 
 MAX_LANGUAGES = 10_000
 
 _CONCURRENT_TABLES = 8
+_VIEW_VALUES = ("translation", "word", "category", "difficulty")
 _VIEW_ROWS = layout(
     word_id=LONG,
-    **dict.fromkeys(("language", "translation_column", "word_column"), STRING),
-    **dict.fromkeys(("translation", "word", "category", "difficulty"), STRING),
+    **dict.fromkeys(("language", "translation_column", "word_column", *_VIEW_VALUES), STRING),
 )
 
 
@@ -43,13 +45,14 @@ def write_word_records(words: DataFrame, config: DataFrame, path: str) -> None:
     records = words.join(config, "language").selectExpr(
         "word_id", "language", f"map({fields}) AS record"
     )
-    records.write.partitionBy("language").json(path)
+    with next_write(words.sparkSession, path) as target:
+        records.write.partitionBy("language").json(target)
 
 
 def read_word_records(spark: SparkSession, config: DataFrame, path: str) -> DataFrame:
     """Read records back: the JSON text as ``record``, and its values under the common names."""
     lines = spark.read.schema("word_id bigint, record string, language string")
-    records = lines.json(path, mode="FAILFAST").join(config, "language")
+    records = lines.json(last_write(spark, path), mode="FAILFAST").join(config, "language")
     typed = [
         f"CAST(fields['{heading}'] AS {WORD_STORE[column].dataType.simpleString()}) AS {column}"
         for column, heading in HEADINGS.items()
@@ -76,25 +79,35 @@ def language_view(words: DataFrame, language: Row) -> DataFrame:
 
 
 def write_language_views(words: DataFrame, config: DataFrame, path: str) -> None:
-    """Write one Parquet table per configured language, several at a time."""
+    """Write one Parquet table per configured language, several at a time.
 
-    def write(language: Row) -> None:
-        table = f"{path}/language={quote(language.language, safe='')}"
+    If ``words`` are stored by language, as in a workspace, each write reads its own folder only.
+    """
+
+    def write(target: str, language: Row) -> None:
+        table = f"{target}/language={quote(language.language, safe='')}"
         language_view(words, language).write.parquet(table)
 
-    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        list(pool.map(write, configured_languages(config)))
+    with next_write(words.sparkSession, path) as target:
+        _concurrently(words.sparkSession, partial(write, target), configured_languages(config))
 
 
 def read_language_views(spark: SparkSession, path: str) -> DataFrame:
     """Read all tables back under the common names, with the names that each one uses."""
+    folder = last_write(spark, path)
+
+    def read(name: str) -> DataFrame:
+        table = spark.read.parquet(f"{folder}/{name}")
+        found = (unquote(name.partition("=")[2]), *table.columns[1:3])
+        values = table.toDF("word_id", *_VIEW_VALUES)
+        return values.select("word_id", *map(F.lit, found), *_VIEW_VALUES)
+
+    names = [name for name in files.child_names(spark, folder) if name.startswith("language=")]
+    tables = _concurrently(spark, read, names)
+    return reduce(DataFrame.union, tables, empty_table(spark, _VIEW_ROWS))
 
-    def read(folder: str) -> DataFrame:
-        table = spark.read.parquet(f"{path}/{folder}")
-        found = (unquote(folder.partition("=")[2]), *table.columns[1:3])
-        values = table.toDF("word_id", *_VIEW_ROWS.names[4:])
-        return values.select("word_id", *map(F.lit, found), *_VIEW_ROWS.names[4:])
 
-    folders = [name for name in files.child_names(spark, path) if name.startswith("language=")]
+def _concurrently(spark: SparkSession, action: Callable, tables: Sequence) -> list:
     with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        return reduce(DataFrame.union, pool.map(read, folders), empty_table(spark, _VIEW_ROWS))
+        calls = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
+        return [call.result() for call in calls]

@@ -1,5 +1,7 @@
 """Small look-ups on any file system that Spark can reach. Nothing here deletes."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -17,15 +19,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
-def is_smaller_than(spark: SparkSession, path: str, file_count: int, total_bytes: int) -> bool:
-    """Tell whether ``path`` is a file, or a flat folder, below both limits."""
+def has_few_row_groups(spark: SparkSession, path: str, limit: int) -> bool:
+    """Tell whether a Parquet file, or a flat folder of them, has at most ``limit`` row groups."""
     file_system, location = _locate(spark, path)
     children = file_system.listStatus(location)
-    return (
-        len(children) < file_count
-        and all(child.isFile() for child in children)
-        and sum(child.getLen() for child in children) < total_bytes
+    if len(children) > limit or not all(child.isFile() for child in children):
+        return False
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footers = (
+        reader.readFooter(file_system.getConf(), child)
+        for child in children
+        if not child.getPath().getName().startswith(("_", "."))
     )
+    return sum(footer.getBlocks().size() for footer in footers) <= limit
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -38,10 +44,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, draft_path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

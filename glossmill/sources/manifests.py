@@ -8,6 +8,7 @@ from glossmill.operators.ranking import with_position
 from glossmill.schemas import LONG, STRING, layout
 from glossmill.sources import files
 from glossmill.sources.tables import empty_table
+from glossmill.sources.writes import last_write, next_write
 
 # A language's manifest is named urls_to_scrap_<language>.json.
 NAME_PREFIX, NAME_SUFFIX = "urls_to_scrap_", ".json"
@@ -54,15 +55,16 @@ def write_url_manifest(queue: DataFrame, path: str, links_per_file: int = LINKS_
     )
     folders = ("manifest_name", "first_link")
     ordered = lines.repartition(*folders).sortWithinPartitions(*folders, "place").drop("place")
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folders).text(path)
+    with next_write(queue.sparkSession, path) as target:
+        ordered.write.partitionBy(*folders).text(target)
 
 
 def read_written_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what ``write_url_manifest`` wrote, one file per task at most."""
+    """Read back what ``write_url_manifest`` wrote, parsing each file on its own."""
     schema = layout(value=STRING, manifest_name=STRING, first_link=LONG)
-    if any(name.endswith(NAME_SUFFIX) for name in files.child_names(spark, path)):
-        pieces = spark.read.schema(schema).text(path, wholetext=True)
+    folder = last_write(spark, path)
+    if any(name.endswith(NAME_SUFFIX) for name in files.child_names(spark, folder)):
+        pieces = spark.read.schema(schema).text(folder, wholetext=True)
     else:
         pieces = empty_table(spark, schema)
     arrays = pieces.selectExpr("* EXCEPT (value)", r"'[' || btrim(value, '[,]\n') || ']' AS body")

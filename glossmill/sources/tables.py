@@ -6,8 +6,6 @@ from pyspark.sql.types import StructType
 from glossmill.schemas import INPUT_TABLES, LANGUAGE_CONFIG
 from glossmill.sources import files
 
-_BYTES_PER_TASK = 128 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return the location of the table ``name``."""
@@ -22,10 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows out by their id if ``path`` is too small to give every core a file split."""
+    """Deal rows out by their id if reading ``path`` would leave half the cores idle.
+
+    A row group is read by a single task. Large tables have plenty and are not shuffled.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.is_smaller_than(spark, path, cores, cores * _BYTES_PER_TASK):
+    if files.has_few_row_groups(spark, path, cores // 2):
         return rows.repartition(cores, rows.columns[0])
     return rows
 

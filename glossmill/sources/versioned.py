@@ -123,7 +123,5 @@ class VersionedTable:
 
     def _commit(self, based_on: int, schema: StructType, folders: list[dict]) -> DataFrame:
         text = json.dumps({"folders": folders, "schema": schema.jsonValue()})
-        versions = f"{self.path}/versions"
-        draft = f"{versions}/{uuid4().hex}.draft"
-        files.publish_text(self.spark, f"{versions}/{based_on + 1}.json", text, draft)
+        files.publish_text(self.spark, f"{self.path}/versions/{based_on + 1}.json", text)
         return self.read(based_on + 1)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from glossmill.schemas import INT, layout
 from glossmill.sources import files
 from glossmill.sources.tables import empty_table
+from glossmill.sources.writes import complete_writes, folder_numbers, last_write, next_write
 
 # The folder names of the three zones.
 RAW_DATA = "raw-data"
@@ -18,7 +19,13 @@ POST_PROCESSED = "post-processed"
 
 # RFC 4180 quoting. By default Spark would escape with backslashes, trim cells when writing and
 # split quoted line breaks when reading.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -33,10 +40,21 @@ def write_stage_csv(rows: DataFrame, path: str) -> None:
     """Write folders by language and ``created_date``, replacing only those that ``rows`` fill."""
     folders = ("language", "created_date")
     # Rebalancing gathers a small folder in one task and splits a large one over many.
-    writer = rows.hint("rebalance", *folders).write.options(**_WRITE_OPTIONS).partitionBy(*folders)
-    if files.exists(rows.sparkSession, path):
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    writer = rows.hint("rebalance", *folders).write.options(**_WRITE_OPTIONS)
+    with next_write(rows.sparkSession, path) as target:
+        writer.partitionBy(*folders).csv(target)
+
+
+def stage_folders(spark: SparkSession, path: str) -> list[str]:
+    """Return the folder that is in force for each language and day: the one written last."""
+    in_force = {
+        (language, day): f"{write}/{language}/{day}"
+        for write in complete_writes(spark, path)
+        for language in files.child_names(spark, write)
+        if language.startswith("language=")
+        for day in files.child_names(spark, f"{write}/{language}")
+    }
+    return list(in_force.values())
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,12 +62,14 @@ def read_stage_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     Every value survives the trip, except that empty strings come back as null.
     """
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path).select(*schema.names)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no zone at {path}")
+    return _read(spark, stage_folders(spark, path), schema, basePath=path)
 
 
 @dataclass(frozen=True)
 class BatchZone:
-    """A zone that grows by numbered batches, in folders ``batch=<n>/language=<code>``.
+    """A zone that grows by numbered batches, each with a folder per language.
 
     A retry writes the same number again and so replaces its own files and no others, even if
     several runs fall on one day. Rows come back exactly as written, empty strings included.
@@ -62,23 +82,30 @@ class BatchZone:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write one batch and return it as read back."""
         writer = rows.select(*self.schema.names).write.options(**_WRITE_OPTIONS)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("language").csv(f"{self.path}/batch={batch}")
+        with next_write(self.spark, self._folder(batch)) as target:
+            writer.partitionBy("language").csv(target)
         return self.read([batch]).drop("batch")
 
     def batches(self) -> list[int]:
-        """Return the numbers of the batches in the zone, in rising order."""
-        names = (name.partition("=") for name in files.child_names(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == "batch")
+        """Return the numbers of the whole batches in the zone, in rising order."""
+        numbers = folder_numbers(self.spark, self.path, "batch")
+        return [number for number in numbers if complete_writes(self.spark, self._folder(number))]
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Return the rows of some batches, or of all, with their ``batch`` number."""
-        schema = layout(self.schema, batch=INT)
         numbers = self.batches() if batches is None else batches
-        folders = [f"{self.path}/batch={number}" for number in numbers]
-        if not folders:
-            return empty_table(self.spark, schema)
+        folders = [last_write(self.spark, self._folder(number)) for number in numbers]
+        schema = layout(self.schema, batch=INT)
         # With a null marker that cannot occur, only a bare empty field is null, not a quoted one.
-        options = {**_READ_OPTIONS, "basePath": self.path, "nullValue": uuid4().hex}
-        rows = self.spark.read.schema(schema).options(**options).csv(folders)
-        return rows.fillna({"language": ""}).select(*schema.names)
+        rows = _read(self.spark, folders, schema, basePath=self.path, nullValue=uuid4().hex)
+        return rows.fillna({"language": ""})
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType, **options: str) -> DataFrame:
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS, **options)
+    return reader.csv(folders).select(*schema.names)

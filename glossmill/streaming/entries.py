@@ -10,7 +10,7 @@ from glossmill.operators.features import with_features
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import ENRICHED_ENTRIES, RAW_ENTRIES
 from glossmill.sources.zones import PRE_PROCESSED
-from glossmill.streaming.runner import Arrivals, catch_up
+from glossmill.streaming.runner import Arrivals, catch_up, first_arrivals
 
 UNSCORED = "UNSCORED"
 
@@ -22,11 +22,11 @@ def enrich_entries(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     zone = workspace.zone(f"{PRE_PROCESSED}/stream", _STREAMED_ENTRIES)
     lexicon = workspace.lexicon.read()
 
-    def write(entries: DataFrame, batch: int) -> None:
-        zone.write(with_features(entries, lexicon), batch)
+    def write(new_entries: DataFrame, batch: int) -> None:
+        zone.write(with_features(new_entries, lexicon), batch)
 
-    new_entries = drop_incomplete(arrivals.read(workspace.spark, RAW_ENTRIES)).drop("entry_id")
-    catch_up(workspace, "enrich", new_entries.distinct(), write)
+    entries = drop_incomplete(arrivals.read(workspace.spark, RAW_ENTRIES)).drop("entry_id")
+    catch_up(workspace, "enrich", first_arrivals(entries), write)
     return zone.read().drop("batch")
 
 
@@ -38,7 +38,7 @@ def score_entries(
     Words of a language without a saved model count as ``UNSCORED``.
     """
     entries = arrivals.read(workspace.spark, ENRICHED_ENTRIES)
-    usable = drop_incomplete(entries.dropna()).drop("entry_id").distinct()
+    usable = first_arrivals(drop_incomplete(entries.dropna()).drop("entry_id"))
     counts = (
         label_difficulty(usable, workspace.models.read(), easy_cluster)
         .fillna({"difficulty": UNSCORED})

@@ -12,12 +12,13 @@ from glossmill.operators.features import enrich_entries
 from glossmill.operators.fetches import IS_FOUND, latest_fetches
 from glossmill.operators.joins import flag_matches, join_lookup, keep_matches
 from glossmill.operators.work_queue import waits_for
+from glossmill.plans.discovery import enqueue_links
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import LIST_KEY
 from glossmill.settings import Site
 from glossmill.sources.scratch import scratch_table
 from glossmill.statuses import SCRAPING
-from glossmill.streaming.runner import Arrivals, catch_up
+from glossmill.streaming.runner import Arrivals, catch_up, first_arrivals
 
 
 def incremental_ingest(
@@ -61,9 +62,10 @@ def incremental_ingest(
 
 
 def discover_lists(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
-    """Keep the table ``discovered_items``: linked lists that the work queue did not know.
+    """Queue the linked lists that the work queue does not know, and return all found so far.
 
-    Each names the earliest index fetch that links to it, even if that one arrives late.
+    The table ``discovered_items`` keeps them with the earliest index fetch that links to each,
+    even if that one arrives late. Known lists are never reset.
     """
     items = workspace.table("discovered_items", schemas.DISCOVERED_ITEMS, key=LIST_KEY)
     queue = workspace.queue.read()
@@ -89,16 +91,17 @@ def discover_lists(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     fetches = arrivals.read(workspace.spark, schemas.PAGE_FETCHES).where(IS_FOUND)
     links = extract_list_links(index_pages(fetches, workspace.config.read()))
     catch_up(workspace, "discover", links, upsert)
-    return items.read()
+    discovered = items.read()
+    enqueue_links(workspace, discovered)
+    return discovered
 
 
 def fetch_health(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Keep the table ``fetch_health``: found, failed and unanswered fetches per UTC day."""
     utc_day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
+    fetches = arrivals.read(workspace.spark, schemas.PAGE_FETCHES)
     counts = (
-        arrivals.read(workspace.spark, schemas.PAGE_FETCHES)
-        .selectExpr("fetch_id", "status_code", f"{utc_day} AS fetch_date")
-        .dropDuplicates(["fetch_id"])
+        first_arrivals(fetches.selectExpr("fetch_id", "status_code", f"{utc_day} AS fetch_date"))
         .groupBy("fetch_date")
         .agg(
             F.expr("count(*) AS fetch_count"),

@@ -1,10 +1,10 @@
 """Reading arriving files, and running a stream until it has caught up."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,12 +30,27 @@ class Arrivals:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Return the files' rows as a stream."""
         # The file source refuses the path of a single file, but accepts a pattern matching it.
-        folder, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", self.path.rstrip("/")).rpartition("/")
+        folder, _, name = self.path.rstrip("/").rpartition("/")
         reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         # By default it would also skip files that are a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, across batches and restarts.
+
+    Spark sends all copies of a row to the one task that holds its state, so they are first thinned
+    out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def catch_up(
     workspace: Workspace,
     name: str,

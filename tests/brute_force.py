@@ -282,10 +282,8 @@ def archived_rows(tables, prefix: str, headings: list[str]) -> list[tuple]:
         if key.startswith(prefix) and names and file.body:
             header, *records = csv.reader(io.StringIO(file.body, newline=""))
             if header == [names.trans_name_col, names.base_name_col, *headings]:
-                found += [
-                    (key, position, file.language, *(None if x in STR_NA_VALUES else x for x in row))
-                    for position, row in enumerate(records)
-                ]
+                rows = ([None if x in STR_NA_VALUES else x for x in row] for row in records)
+                found += [(key, position, file.language, *row) for position, row in enumerate(rows)]
     return found
 
 

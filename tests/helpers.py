@@ -2,7 +2,7 @@
 
 import math
 from collections import namedtuple
-from functools import cache, cached_property
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -25,6 +25,8 @@ SCHEMAS = INPUT_TABLES | {
     for name in ("german", "english")
 }
 
+SqlResult = namedtuple("SqlResult", "columns rows")
+
 
 class Tables:
     """A folder of input tables, readable as named tuples or through DuckDB."""
@@ -38,12 +40,12 @@ class Tables:
         row = namedtuple(name, table.column_names)
         return [row(**values) for values in table.to_pylist()]
 
-    @cached_property
-    def database(self) -> duckdb.DuckDBPyConnection:
-        connection = duckdb.connect()
-        for name in SCHEMAS:
-            connection.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
-        return connection
+    def sql(self, statement: str) -> SqlResult:
+        with duckdb.connect() as connection:
+            for name in SCHEMAS:
+                connection.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
+            result = connection.sql(statement)
+            return SqlResult(result.columns, result.fetchall())
 
 
 def write_parquet(path: Path, table_name: str, rows) -> None:

@@ -80,7 +80,7 @@ def test_first_vocabulary_run(spark, tables):
 
 
 def test_resume_after_stop(spark, tables):
-    rejected = {row[0]: row[-1] for row in tables.database.sql(queue_sql.REJECTED_ITEMS).fetchall()}
+    rejected = {row[0]: row[-1] for row in tables.sql(queue_sql.REJECTED_ITEMS).rows}
     labelled = plain.languages_with_model(tables)
     scraped = plain.clean(plain.scrape(tables, plain.queue(tables)), "row_pos")
     counts = {plain.SCRAPING: (plain.list_of, Counter(map(plain.list_of, scraped)))}

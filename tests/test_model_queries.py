@@ -1,5 +1,7 @@
 """Trained models have the defining properties of k-means; fixed ones match NumPy exactly."""
 
+from collections import namedtuple
+
 import numpy as np
 from pytest import approx
 
@@ -17,7 +19,8 @@ def assert_settled(scaled, centres):
 
 
 def test_fit_clusters(spark, tables):
-    result = plain.grouped(sorted(models.fit_clusters(spark, tables.folder).collect()), lambda r: r[0])
+    fitted = sorted(models.fit_clusters(spark, tables.folder).collect())
+    result = plain.grouped(fitted, lambda row: row.language)
     training = plain.training_rows(tables)
     assert set(result) == {name for name, rows in training.items() if plain.is_trainable(rows)}
     random = np.random.default_rng(1)
@@ -76,6 +79,20 @@ def test_load_or_train_model(spark, tables):
             assert model[1:] == ("none", *[None] * 10)
 
 
+def test_train_from_archive(spark, tables):
+    row = namedtuple("Row", "language translation word category number_char f similarity_score")
+    complete = {row(*values[2:-1]) for values in plain.training_files(tables) if values[-1]}
+    training = plain.grouped(complete, lambda entry: entry.language)
+    result = models.train_from_archive(spark, tables.folder).collect()
+    trainable = [name for name, rows in training.items() if plain.is_trainable(rows)]
+    assert sorted(model.language for model in result) == sorted(trainable)
+    for model in result:
+        rows = training[model.language]
+        assert (model.row_count, model.max_iter) == (len(rows), 300)
+        assert model[3:7] == approx(np.transpose(plain.scaling(rows)).ravel())
+        assert_settled(plain.standardized(rows, model), plain.centroids(model))
+
+
 def test_refit_saved_models(spark, tables):
     expected = []
     for language, model in plain.saved_models(tables).items():
@@ -83,7 +100,8 @@ def test_refit_saved_models(spark, tables):
             start = plain.centroids(model)
             centres, members = plain.lloyd(plain.standardized(rows, model), start)
             shifts = np.linalg.norm(centres - start, axis=1).tolist()
-            expected += [(language, i, *centres[i].tolist(), members[i], shifts[i]) for i in range(3)]
+            for number, centre in enumerate(centres.tolist()):
+                expected.append((language, number, *centre, members[number], shifts[number]))
     assert_same_rows(models.refit_saved_models(spark, tables.folder), expected)
 
 

@@ -69,6 +69,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, tables, query):
-    result, expected = query(spark, tables.folder), tables.database.sql(STATEMENTS[query])
+    result, expected = query(spark, tables.folder), tables.sql(STATEMENTS[query])
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result, expected.rows)
