@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.text import tokens
 from glossmill.operators.joins import join_lookup
+from glossmill.sources.scratch import checkpoint, scratch_table
 
 TOKEN_KEY = ("language", "token")
 
@@ -29,8 +30,8 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
 
 def with_frequency(counts: DataFrame) -> DataFrame:
-    """Turn token counts into a lexicon whose frequencies add up to 1 in each language."""
-    totals = counts.groupBy("language").agg(F.sum("token_count").alias("total"))
+    """Turn stored token counts into a lexicon whose frequencies add up to 1 in each language."""
+    totals = scratch_table(counts.groupBy("language").agg(F.sum("token_count").alias("total")))
     return join_lookup(counts, totals, ["language"]).selectExpr(
         *TOKEN_KEY, "token_count", "token_count / total AS frequency"
     )
@@ -38,7 +39,7 @@ def with_frequency(counts: DataFrame) -> DataFrame:
 
 def build_lexicon(documents: DataFrame) -> DataFrame:
     """Build a lexicon from the ``lang`` and ``text`` of a corpus. No token is too rare."""
-    return with_frequency(count_tokens(documents))
+    return with_frequency(checkpoint(count_tokens(documents)))
 
 
 def merge_lexicons(old: DataFrame, new: DataFrame) -> DataFrame:

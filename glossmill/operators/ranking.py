@@ -11,13 +11,17 @@ MAX_BROADCAST_OFFSETS = 100_000
 
 
 def with_position(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    size_name: str | None = None,
 ) -> DataFrame:
     """Sort ``rows`` and number them from 1 within each group. ``order`` must leave no ties.
 
     A window would send a whole group through one task. Here a range sort cuts all groups into
     even slices; each slice numbers its own rows, and then adds how many rows of the same group
-    lie in the slices before it.
+    lie in the slices before it. With ``size_name``, the size of the group is added too.
     """
     sliced = checkpoint(
         rows.orderBy(*groups, *order).selectExpr(
@@ -31,11 +35,13 @@ def with_position(
             "_slice",
             "_group",
             "sum(size) OVER (PARTITION BY _group ORDER BY _slice) - last_slot AS _offset",
+            "sum(size) OVER (PARTITION BY _group) AS _group_size",
         )
     )
     is_small = offsets.count() <= MAX_BROADCAST_OFFSETS
     joined = sliced.join(F.broadcast(offsets) if is_small else offsets, ["_slice", "_group"])
-    numbered = joined.select(*rows.columns, F.expr("_slot + _offset").alias(name))
+    size = [F.col("_group_size").alias(size_name)] if size_name else []
+    numbered = joined.select(*rows.columns, F.expr("_slot + _offset").alias(name), *size)
     return numbered if is_small else numbered.orderBy(*groups, name)
 
 

@@ -69,11 +69,6 @@ def replace_rows(table: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFram
     return append_rows(drop_matches(table, keys, keys.columns), rows)
 
 
-def next_free_id(table: DataFrame, id_column: str) -> int:
-    """Return a number above every id in ``table``."""
-    return (table.agg(F.max(id_column)).first()[0] or 0) + 1
-
-
 def with_new_ids(rows: DataFrame, id_column: str, first_id: int) -> DataFrame:
     """Give ``rows`` unique ids from ``first_id`` on, rising in their present order, with gaps.
 

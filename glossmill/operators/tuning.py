@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.operators.difficulty import assign_clusters
-from glossmill.operators.joins import join_lookup, keep_matches
+from glossmill.operators.joins import keep_matches
 from glossmill.operators.kmeans import fit_clusters
 from glossmill.operators.ranking import with_position
 from glossmill.operators.scaling import BY_LANGUAGE, POINT, weighted_points
@@ -33,14 +33,13 @@ class Tuning(NamedTuple):
 
 def assign_folds(rows: DataFrame, order: Sequence[str], folds: int = FOLDS) -> DataFrame:
     """Cut each language's rows into contiguous folds; the first ones take the remainder."""
-    numbered = with_position(rows, BY_LANGUAGE, order, "_place")
-    sizes = numbered.groupBy("language").agg(
-        F.expr(f"count(*) DIV {folds} AS _size"), F.expr(f"count(*) % {folds} AS _longer")
-    )
     fold = """CASE WHEN _place <= _longer * (_size + 1) THEN (_place - 1) DIV (_size + 1)
                    ELSE (_place - 1 - _longer) DIV _size END"""
-    sized = join_lookup(numbered, sizes, BY_LANGUAGE)
-    return sized.selectExpr(*rows.columns, f"int({fold}) AS fold")
+    return (
+        with_position(rows, BY_LANGUAGE, order, "_place", size_name="_rows")
+        .selectExpr("*", f"_rows DIV {folds} AS _size", f"_rows % {folds} AS _longer")
+        .selectExpr(*rows.columns, f"int({fold}) AS fold")
+    )
 
 
 def tune_clusters(

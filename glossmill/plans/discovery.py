@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from glossmill.operators.crawl import index_links, index_problems
 from glossmill.operators.joins import drop_matches
-from glossmill.operators.rows import find_rows, next_free_id, with_new_ids
+from glossmill.operators.rows import find_rows, with_new_ids
 from glossmill.operators.work_queue import make_work_items
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import LIST_KEY
@@ -31,7 +31,7 @@ def discover_lists(workspace: Workspace, language: str | None = None) -> DataFra
 
 def replace_languages(workspace: Workspace, links: DataFrame, order: Sequence[str]) -> DataFrame:
     """Replace all items of the languages in ``links`` by one new item per link, in ``order``."""
-    first_id = next_free_id(workspace.queue.read(), "item_id")
+    first_id = workspace.queue.next_free_id("item_id")
     items = make_work_items(links.orderBy(*order))
     return workspace.queue.replace(with_new_ids(items, "item_id", first_id))
 
@@ -39,7 +39,7 @@ def replace_languages(workspace: Workspace, links: DataFrame, order: Sequence[st
 def enqueue_links(workspace: Workspace, links: DataFrame) -> DataFrame:
     """Add an item for each linked list that has none. Returns the queue, with ``is_new``."""
     queue = workspace.queue.read()
-    first_id = next_free_id(queue, "item_id")
+    first_id = workspace.queue.next_free_id("item_id")
     items = make_work_items(drop_matches(links.select(*LIST_KEY).distinct(), queue, LIST_KEY))
     merged = workspace.queue.append(with_new_ids(items, "item_id", first_id))
     return merged.selectExpr("*", f"item_id >= {first_id} AS is_new")

@@ -22,7 +22,7 @@ from glossmill.operators.cleaning import drop_missing_words, usable_entries
 from glossmill.operators.difficulty import assign_clusters, cluster_difficulty
 from glossmill.operators.extraction import pairs_of_lists
 from glossmill.operators.features import enrich_entries
-from glossmill.operators.joins import flag_matches, join_lookup, keep_matches
+from glossmill.operators.joins import drop_matches, flag_matches, join_lookup, keep_matches
 from glossmill.operators.silhouette import silhouette
 from glossmill.operators.word_store import newest_files
 from glossmill.plans.store import publish_words
@@ -106,10 +106,16 @@ class Selection:
         return {**details, "scrape_no": F.lit(self.batch)}
 
     def zone_rows(self, checked: DataFrame, zone: BatchZone) -> DataFrame:
-        """Return the rows that the last stage wrote for the accepted items."""
-        rows = zone.read(sorted(self.sources - {None}))
-        accepted = checked.where("error IS NULL")
-        return keep_matches(rows, accepted, [*_SCRAPE_KEY, "batch"]).drop("batch")
+        """Return the rows that the last stage wrote for the accepted items.
+
+        If the queue has not changed since a batch was committed, all its items are selected, and
+        checks refuse only whole languages. That usual case needs no join by list, and no shuffle.
+        """
+        accepted, latest = checked.where("error IS NULL"), self.sources & {self.batch - 1}
+        languages = keep_matches(self.workspace.config.read(), accepted, ["language"])
+        whole = keep_matches(zone.read(latest), languages, ["language"])
+        older = zone.read(sorted(self.sources - latest - {None}))
+        return whole.union(keep_matches(older, accepted, [*_SCRAPE_KEY, "batch"])).drop("batch")
 
     def backlog_rows(self, checked: DataFrame, backlog: _Backlog) -> DataFrame:
         """Return the rows of the accepted items that have no batch."""
@@ -189,8 +195,10 @@ def score(
     labelled = assigned.withColumn("difficulty", cluster_difficulty(scoring.easy_cluster))
     staged = work.write(workspace.scored_zone, labelled, checked)
 
-    files = _files_to_publish(checked.where("error IS NULL"), work.queue)
-    publish_words(workspace, keep_matches(staged.rows, files, _SCRAPE_KEY), files)
+    scored = checked.where("error IS NULL")
+    outdated = scratch_table(_outdated_files(scored, work.queue))
+    words, lists = (drop_matches(rows, outdated, _SCRAPE_KEY) for rows in (staged.rows, scored))
+    publish_words(workspace, words, lists)
     if scoring.report_silhouette:
         workspace.report("silhouette", silhouette(assigned, _SCRAPE_KEY))
     return staged
@@ -217,9 +225,8 @@ def _oldest_items(workspace: Workspace, run_date: date, limit: int | None) -> Co
     return F.lit(False) if last_id is None else F.col("item_id") <= last_id
 
 
-def _files_to_publish(scored: DataFrame, queue: DataFrame) -> DataFrame:
-    published = queue.where(f"status = '{FINISHED}' AND scrape_no IS NOT NULL")
-    files = scored.selectExpr(*_SCRAPE_KEY, "true AS is_new").union(
-        published.selectExpr(*_SCRAPE_KEY, "false AS is_new")
-    )
-    return newest_files(files, ("created_date", "scrape_no", "is_new")).where("is_new")
+def _outdated_files(scored: DataFrame, queue: DataFrame) -> DataFrame:
+    files = scored.select(*_SCRAPE_KEY)
+    published = queue.where(f"status = '{FINISHED}' AND scrape_no IS NOT NULL").select(*_SCRAPE_KEY)
+    newest = newest_files(files.union(published), ("created_date", "scrape_no"))
+    return join_lookup(files, newest, _SCRAPE_KEY, "left_anti")

@@ -6,7 +6,7 @@ from glossmill.operators.cleaning import usable_entries
 from glossmill.operators.difficulty import label_difficulty, rescore_words
 from glossmill.operators.joins import keep_matches
 from glossmill.operators.lexicon import build_lexicon, merge_lexicons, word_frequency
-from glossmill.operators.rows import next_free_id, with_new_ids
+from glossmill.operators.rows import with_new_ids
 from glossmill.operators.word_store import compact_words, newest_files
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import FILE_KEY, WORD_STORE
@@ -20,7 +20,7 @@ def publish_words(
 
     Returns the whole store, with ``origin`` telling the ``new`` records from the ``kept`` ones.
     """
-    first_id = next_free_id(workspace.words.read(), "word_id")
+    first_id = workspace.words.next_free_id("word_id")
     records = with_new_ids(words, "word_id", first_id).select(*WORD_STORE.names, *extra_columns)
     store = workspace.words.replace(records, lists)
     return store.selectExpr(f"if(word_id >= {first_id}, 'new', 'kept') AS origin", "*")

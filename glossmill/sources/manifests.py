@@ -1,9 +1,7 @@
 """Link manifests: JSON arrays like ``[{"scrap_url": "..."}]``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from glossmill.operators.joins import join_lookup
 from glossmill.operators.ranking import with_position
 from glossmill.schemas import LONG, STRING, layout
 from glossmill.sources import files
@@ -44,9 +42,8 @@ def write_url_manifest(queue: DataFrame, path: str, links_per_file: int = LINKS_
     the ``first_link`` in their folder names.
     """
     links = queue.select("item_id", "language", "scrap_url")
-    sizes = links.groupBy("language").agg(F.expr("count(*) AS link_count"))
-    numbered = with_position(links, ["language"], ["item_id"], "place")
-    lines = join_lookup(numbered, sizes, ["language"]).selectExpr(
+    numbered = with_position(links, ["language"], ["item_id"], "place", size_name="link_count")
+    lines = numbered.selectExpr(
         f"'{NAME_PREFIX}' || language || '{NAME_SUFFIX}' AS manifest_name",
         f"(place - 1) DIV {links_per_file} * {links_per_file} AS first_link",
         "place",

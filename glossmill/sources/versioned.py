@@ -60,6 +60,13 @@ class VersionedTable:
             rows = rows.where("_since IS NULL OR _layer >= _since")
         return rows.select(*schema.names)
 
+    def next_free_id(self, id_column: str) -> int:
+        """Return a number above every stored id, reading nothing but that column."""
+        schema, folders = self._describe(self.version())
+        layers = (self._read_rows(folder, schema).select(id_column) for folder in folders)
+        ids = reduce(DataFrame.union, layers, empty_table(self.spark, schema).select(id_column))
+        return (ids.agg(F.max(id_column)).first()[0] or 0) + 1
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole next version, and return it."""
         return self._commit(self.version(), rows.schema, [self._store(rows)])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from glossmill.plans.workspace import Workspace
+from glossmill.sources.tables import empty_table
 
 # Rows may come any time late, so state is never dropped and has to live off the heap.
 _STATE_STORE = {
@@ -62,9 +63,15 @@ def catch_up(
 
     After a failure the last batch is delivered again, so ``handle_batch`` must be idempotent.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        # A stream's own session has adaptive execution off. Starting the plan from the job's
+        # session brings it back, and with it the splitting of hot keys.
+        handle_batch(empty_table(workspace.spark, rows.schema).union(rows), batch)
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle)
         .option("checkpointLocation", workspace.path(f"progress/{name}"))
         .trigger(availableNow=True)
     )
