@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from glossmill.operators.browse import ALL_CATEGORIES, ASCENDING, NO_SORT, Request
 from glossmill.operators.queue_reports import queue_progress
 from glossmill.plans import backfill, discovery, exchange, runs, stages, store, training
+from glossmill.plans.word_lists import stored_word_list, word_list
 from glossmill.plans.workspace import Workspace
-from glossmill.queries.browsing import word_list
 from glossmill.session import build_session
 from glossmill.settings import Scoring, Site
 from glossmill.sources.tables import read_language_config
@@ -226,11 +226,13 @@ def _report(workspace: Workspace, args: Namespace) -> DataFrame:
     return workspace.last_report(args.name)
 
 
-@_command("browse", "table", "category", "sort-field", "order")
+@_command("browse", "table", "language", "category", "sort-field", "order")
 def _browse(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Show a word list."""
+    """Show a word list from a per-language table, or from the published words of a language."""
     request = Request(args.category, args.sort_field, args.order)
-    return word_list(workspace.spark, workspace.data_dir, args.table, request)
+    if args.language is not None:
+        return stored_word_list(workspace, args.language, request)
+    return word_list(workspace, args.table, request)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

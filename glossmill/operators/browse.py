@@ -53,10 +53,12 @@ def filter_category(words: DataFrame, label: str) -> DataFrame:
     return words.where(_in_category(label))
 
 
-def display_columns(words: DataFrame, word_language: str, translation_language: str) -> DataFrame:
+def display_columns(
+    words: DataFrame, word_language: str, translation_language: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Show word and translation under headings such as ``German word`` and ``French word``."""
     headings = (f"{name.capitalize()} word" for name in (word_language, translation_language))
-    return words.select("word", "translation").toDF(*headings)
+    return words.select("word", "translation", *keep).toDF(*headings, *keep)
 
 
 def browse(words: DataFrame, request: Request, id_column: str = "id") -> DataFrame:

@@ -1,7 +1,6 @@
 """Finding lists by following links from each language's index."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from glossmill.functions.urls import validate_url
 from glossmill.operators.extraction import extract_list_links, mentioning
 from glossmill.operators.fetches import found_urls, pages_of
-from glossmill.operators.joins import join_lookup
-from glossmill.sources.scratch import checkpoint, scratch_table
+from glossmill.operators.joins import join_lookup, keep_matches
+from glossmill.scratch import scratch_table
 
 _MAX_LEVELS_IN_PLAN = 16
 
@@ -54,27 +53,40 @@ def index_problems(config: DataFrame, fetches: DataFrame, links: DataFrame) -> D
 
 
 def crawl_reachable_urls(config: DataFrame, fetches: DataFrame, allowed_host: str) -> DataFrame:
-    """Follow ordered-list links within the site, breadth first and to any depth.
+    """Follow ordered-list links within the site to any depth, for all languages together.
 
-    Pages are parsed once, into a table of links. Each level joins only the URLs reached last to
-    it, for all languages together, so the links are not shuffled while that frontier is small.
+    Pages are parsed once, into a table of links. Most of those end at a word list, so the search
+    only walks the links between pages that link on, and takes the last step in a single join.
     """
     found = scratch_table(found_urls(fetches))
     links = extract_list_links(pages_of(found, mentioning(fetches, "ol")))
-    links = checkpoint(links.where(validate_url("href", allowed_host)).select("url", "href"))
+    links = scratch_table(links.where(validate_url("href", allowed_host)).select("url", "href"))
+    onward = scratch_table(keep_matches(links, links.selectExpr("url AS href"), ["href"]))
 
-    frontier = index_pages(found, config).selectExpr("language", "url", "0 AS depth")
-    levels = [frontier]
-    for depth in count(1):
+    starts = scratch_table(index_pages(found, config).selectExpr("language", "url", "0 AS depth"))
+    return (
+        starts.union(_follow(_breadth_first(starts, onward), links))
+        .groupBy("language", "url")
+        .agg(F.min("depth").alias("depth"))
+        .join(found, "url", "left")
+        .selectExpr("language", "url", "depth", "fetch_id IS NOT NULL AS is_found")
+    )
+
+
+def _follow(pages: DataFrame, links: DataFrame) -> DataFrame:
+    followed = join_lookup(links, pages, ["url"])
+    return followed.selectExpr("language", "href AS url", "depth + 1 AS depth")
+
+
+def _breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Return all that ``starts`` lead to. Each level is written once, and expanded once."""
+    levels = [starts]
+    while True:
         visited = reduce(DataFrame.union, levels)
-        targets = join_lookup(links, frontier, ["url"]).selectExpr("language", "href AS url")
-        unseen = targets.distinct().join(visited, ["language", "url"], "left_anti")
-        frontier = scratch_table(unseen.withColumn("depth", F.lit(depth)))
+        targets = _follow(levels[-1], links).distinct()
+        frontier = scratch_table(targets.join(visited, ["language", "url"], "left_anti"))
         if frontier.isEmpty():
-            break
+            return visited
         if len(levels) >= _MAX_LEVELS_IN_PLAN:
             levels = [scratch_table(visited)]
         levels.append(frontier)
-    return visited.join(found, "url", "left").selectExpr(
-        "language", "url", "depth", "fetch_id IS NOT NULL AS is_found"
-    )

@@ -11,7 +11,7 @@ from glossmill.operators.joins import join_lookup
 from glossmill.operators.lexicon import TOKEN_KEY, tokenized
 from glossmill.operators.translations import IS_PAIR
 from glossmill.schemas import FEATURES, TOKEN_COUNTS
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 

@@ -25,7 +25,7 @@ from glossmill.operators.difficulty import assign_clusters
 from glossmill.operators.joins import join_lookup
 from glossmill.operators.scaling import BY_LANGUAGE, feature_scaling, standardize_features
 from glossmill.schemas import CENTROIDS, CLUSTERS, DOUBLE, SCALING
-from glossmill.sources.scratch import scratch_table
+from glossmill.scratch import scratch_table
 
 MAX_ITER = 300
 POINTS_PER_TASK = 100_000

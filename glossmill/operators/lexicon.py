@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.text import tokens
 from glossmill.operators.joins import join_lookup
-from glossmill.sources.scratch import checkpoint, scratch_table
+from glossmill.scratch import checkpoint, scratch_table
 
 TOKEN_KEY = ("language", "token")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.operators.joins import flag_matches, join_lookup
-from glossmill.operators.work_queue import attach_language, waits_for
+from glossmill.operators.languages import attach_language
+from glossmill.operators.work_queue import waits_for
 from glossmill.schemas import LIST_KEY
 from glossmill.statuses import ENRICHING, FINISHED, KNOWN_STATUSES, SCORING
 

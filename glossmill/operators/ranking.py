@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 
 MAX_BROADCAST_OFFSETS = 100_000
 

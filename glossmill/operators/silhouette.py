@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from glossmill.operators.joins import join_lookup
 from glossmill.operators.scaling import POINT, weighted_points
 from glossmill.schemas import CLUSTERS, DOUBLE
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 
 POINTS_PER_BLOCK = 1024
 

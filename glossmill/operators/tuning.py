@@ -13,7 +13,7 @@ from glossmill.operators.kmeans import fit_clusters
 from glossmill.operators.ranking import with_position
 from glossmill.operators.scaling import BY_LANGUAGE, POINT, weighted_points
 from glossmill.schemas import CENTROIDS
-from glossmill.sources.scratch import checkpoint, scratch_table
+from glossmill.scratch import checkpoint, scratch_table
 
 # The iteration caps to compare, and the number of folds.
 ITERATION_CAPS = (300, 500, 1000)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from glossmill.functions.urls import stage_file_name, url_category, validate_url
 from glossmill.operators.fetches import found_urls
 from glossmill.operators.joins import flag_matches, join_lookup
+from glossmill.operators.languages import attach_language
 from glossmill.operators.ranking import top_per_group
 from glossmill.schemas import FILE_KEY, LIST_KEY
 from glossmill.statuses import ENRICHING, SCORING, SCRAPING, Stage
@@ -30,13 +31,6 @@ def waits_for(stage: Stage) -> Column:
     return F.expr(f"status = '{stage.waiting}'")
 
 
-def attach_language(rows: DataFrame, config: DataFrame) -> DataFrame:
-    """Add ``base_name_col`` and ``trans_name_col``; both are null for an unknown language."""
-    names = ("base_name_col", "trans_name_col")
-    joined = rows.join(config.select("language", *names), "language", "left")
-    return joined.select(*rows.columns, *names)
-
-
 def make_work_items(links: DataFrame) -> DataFrame:
     """Turn rows of ``language`` and ``scrap_url`` into items that wait for scraping."""
     return links.select(*LIST_KEY, F.lit(SCRAPING.waiting).alias("status"))

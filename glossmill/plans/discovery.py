@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from glossmill.operators.crawl import index_links, index_problems
 from glossmill.operators.joins import drop_matches
-from glossmill.operators.rows import find_rows, with_new_ids
+from glossmill.operators.languages import one_language
+from glossmill.operators.rows import replace_rows, with_new_ids
 from glossmill.operators.work_queue import make_work_items
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import LIST_KEY
-from glossmill.sources.scratch import scratch_table
+from glossmill.scratch import scratch_table
 
 
 def discover_lists(workspace: Workspace, language: str | None = None) -> DataFrame:
@@ -21,9 +22,7 @@ def discover_lists(workspace: Workspace, language: str | None = None) -> DataFra
     """
     config, fetches = workspace.config.read(), workspace.input("page_fetches")
     if language is not None:
-        config = find_rows(config, {"language": language})
-        if config.isEmpty():
-            raise ValueError(f"The language {language!r} is not configured")
+        config = one_language(config, language)
     links = scratch_table(index_links(config, fetches))
     workspace.report("index_problems", index_problems(config, fetches, links))
     return replace_languages(workspace, links, ["language", "place"])
@@ -32,8 +31,9 @@ def discover_lists(workspace: Workspace, language: str | None = None) -> DataFra
 def replace_languages(workspace: Workspace, links: DataFrame, order: Sequence[str]) -> DataFrame:
     """Replace all items of the languages in ``links`` by one new item per link, in ``order``."""
     first_id = workspace.queue.next_free_id("item_id")
-    items = make_work_items(links.orderBy(*order))
-    return workspace.queue.replace(with_new_ids(items, "item_id", first_id))
+    items = with_new_ids(make_work_items(links.orderBy(*order)), "item_id", first_id)
+    queue = replace_rows(workspace.queue.read(), items, links.select("language"))
+    return workspace.queue.write(queue)
 
 
 def enqueue_links(workspace: Workspace, links: DataFrame) -> DataFrame:

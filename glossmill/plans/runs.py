@@ -13,8 +13,8 @@ from glossmill.plans.discovery import discover_lists
 from glossmill.plans.store import publish_words
 from glossmill.plans.training import save_models, train_models
 from glossmill.plans.workspace import Workspace
+from glossmill.scratch import checkpoint, scratch_table
 from glossmill.settings import Scoring, Site
-from glossmill.sources.scratch import checkpoint, scratch_table
 from glossmill.sources.zones import BatchZone
 from glossmill.statuses import FINISHED, SCRAPING
 

@@ -29,8 +29,8 @@ from glossmill.plans.store import publish_words
 from glossmill.plans.training import load_or_train_models
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import CELLS, FILE_KEY, LIST_KEY
+from glossmill.scratch import scratch_table
 from glossmill.settings import Scoring, Site
-from glossmill.sources.scratch import scratch_table
 from glossmill.sources.tables import empty_table
 from glossmill.sources.zones import BatchZone
 from glossmill.statuses import ENRICHING, FINISHED, SCORING, SCRAPING, Stage

@@ -10,7 +10,7 @@ from glossmill.operators.rows import with_new_ids
 from glossmill.operators.word_store import compact_words, newest_files
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import FILE_KEY, WORD_STORE
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 
 
 def publish_words(

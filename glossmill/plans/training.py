@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glossmill.operators import kmeans, tuning
 from glossmill.operators.joins import keep_matches
+from glossmill.operators.languages import configured_languages
 from glossmill.operators.rows import replace_rows
 from glossmill.operators.scaling import (
     feature_scaling,
@@ -16,8 +17,7 @@ from glossmill.operators.scaling import (
 )
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import CLUSTERS, FEATURE_SCALING, MODELS
-from glossmill.sources.exports import configured_languages
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 
 
 def load_or_train_models(

@@ -34,7 +34,7 @@ class Workspace:
         self.config = self.table("language_config", schemas.LANGUAGE_CONFIG)
         self.lexicon = self.table("lexicon", schemas.LEXICON, by_language=True)
         self.models = self.table("difficulty_models", schemas.MODELS)
-        self.queue = self.table("work_queue", schemas.TRACKED_QUEUE, key=("language",))
+        self.queue = self.table("work_queue", schemas.TRACKED_QUEUE)
         self.words = self.table("word_store", schemas.WORD_STORE, key=LIST_KEY, by_language=True)
 
         self.raw_zone = self.zone(f"{RAW_DATA}/lists", schemas.RAW_ZONE)

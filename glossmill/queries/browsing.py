@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from glossmill.operators import browse
 from glossmill.operators.browse import Request
 from glossmill.plans.exchange import export_dictionary
+from glossmill.plans.word_lists import write_word_lists
 from glossmill.queries.presets import new_workspace
 from glossmill.sources.tables import read_table
-from glossmill.sources.vocabulary_tables import describe_table, read_vocabulary_table
+from glossmill.sources.vocabulary_tables import read_vocabulary_table
 
 REQUESTS = (
     Request("grand lexique", browse.ALPHABETICAL, browse.ASCENDING),
@@ -17,18 +18,10 @@ REQUESTS = (
 )
 
 
-def word_list(spark: SparkSession, data_dir: str, table_name: str, request: Request) -> DataFrame:
-    """Answer one request as the page shows it: in order, as two columns such as ``German word``."""
-    table = describe_table(table_name)
-    answer = browse.browse(read_vocabulary_table(spark, data_dir, table_name), request)
-    return browse.display_columns(answer, table.word_language, table.translation_language)
-
-
 def browse_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to ``REQUESTS`` on the German table, with each word's place in its answer."""
-    words = read_vocabulary_table(spark, data_dir, "german_vocabulary")
-    shown = words.select("id", "word", "translation", "category", "frequency")
-    return browse.answer_requests(shown, REQUESTS).selectExpr(
+    answers = write_word_lists(new_workspace(spark, data_dir), "german_vocabulary", REQUESTS)
+    return answers.selectExpr(
         "request_no", "id", "sort_pos", "word AS german_word", "translation AS french_word"
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import CELLS, FEATURES, LIST_KEY
+from glossmill.scratch import new_folder
 from glossmill.settings import Site
-from glossmill.sources.scratch import new_folder
 
 RUN_DATE = date(2024, 10, 29)
 SITE = Site(allowed_host="vocab.example.com")

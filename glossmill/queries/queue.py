@@ -6,8 +6,8 @@ from glossmill.functions import urls
 from glossmill.operators import queue_reports, rows, work_queue
 from glossmill.plans import discovery
 from glossmill.queries.presets import ITEM_COLUMNS, RUN_DATE, SITE, new_workspace
+from glossmill.scratch import checkpoint
 from glossmill.sources.manifests import read_url_manifest
-from glossmill.sources.scratch import checkpoint
 from glossmill.sources.tables import read_table
 from glossmill.statuses import FINISHED, SCRAPING
 
@@ -43,7 +43,7 @@ def replace_language(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, data_dir)
     workspace.queue.write(workspace.queue.read())
     links = read_url_manifest(rows.find_rows(workspace.input("url_manifests"), {"language": "de"}))
-    queue = discovery.replace_languages(workspace, links, ["manifest_id", "link_pos"])
+    queue = discovery.replace_languages(workspace, checkpoint(links), ["manifest_id", "link_pos"])
     return queue.select(*ITEM_COLUMNS)
 
 

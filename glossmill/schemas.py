@@ -22,6 +22,16 @@ FILE_KEY = (*LIST_KEY, "created_date")
 CELLS = ("translation", "word", "category")
 FEATURES = ("number_char", "frequency", "similarity_score")
 
+# The headings in archived files and exported records. Translation and word are headed by the names
+# of their languages.
+HEADINGS = {
+    "category": "category",
+    "number_char": "Number_char",
+    "frequency": "Frequency",
+    "similarity_score": "Similarity_score",
+    "difficulty": "Difficulty",
+}
+
 # A model standardizes (similarity_score, number_char) and has three centroids in those units.
 SCALING = ("mean_sim", "std_sim", "mean_len", "std_len")
 CENTROIDS = ("c0_sim", "c0_len", "c1_sim", "c1_len", "c2_sim", "c2_len")

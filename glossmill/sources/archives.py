@@ -13,22 +13,14 @@ from glossmill.functions.csv_text import (
     null_if_missing,
 )
 from glossmill.functions.text import finite_number, whole_number
-from glossmill.operators.work_queue import UNKNOWN_LANGUAGE, attach_language
-from glossmill.schemas import CELLS, FEATURES
+from glossmill.operators.languages import attach_language
+from glossmill.operators.work_queue import UNKNOWN_LANGUAGE
+from glossmill.schemas import CELLS, FEATURES, HEADINGS
 from glossmill.sources.zones import RAW_DATA
 
 RAW_PREFIX = f"{RAW_DATA}/"
 TRAINING_PREFIX = "training/"
 
-# The headings in files and records. Translation and word are headed by their languages' names.
-HEADINGS = {
-    "category": "category",
-    "number_char": "Number_char",
-    "frequency": "Frequency",
-    "similarity_score": "Similarity_score",
-    "difficulty": "Difficulty",
-}
-
 
 class Archive(NamedTuple):
     """The records of the accepted files, and all current files with the ``reason`` for refusal."""

@@ -9,14 +9,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from glossmill.schemas import LONG, STRING, WORD_STORE, layout
+from glossmill.operators.languages import configured_languages
+from glossmill.schemas import HEADINGS, LONG, STRING, WORD_STORE, layout
 from glossmill.sources import files
-from glossmill.sources.archives import HEADINGS
 from glossmill.sources.tables import empty_table
 from glossmill.sources.writes import last_write, next_write
 
-MAX_LANGUAGES = 10_000
-
 _CONCURRENT_TABLES = 8
 _VIEW_VALUES = ("translation", "word", "category", "difficulty")
 _VIEW_ROWS = layout(
@@ -25,14 +23,6 @@ _VIEW_ROWS = layout(
 )
 
 
-def configured_languages(config: DataFrame) -> Sequence[Row]:
-    """Collect the configuration, which has one row per language and so cannot be large."""
-    languages = config.limit(MAX_LANGUAGES + 1).collect()
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} languages are configured")
-    return languages
-
-
 def write_word_records(words: DataFrame, config: DataFrame, path: str) -> None:
     """Write the words of configured languages as JSON lines of ``word_id`` and ``record``.
 

@@ -1,6 +1,6 @@
 """CSV zones: where a stage leaves its rows for the next stage and for other tools."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -36,13 +36,17 @@ _WRITE_OPTIONS = {
 }
 
 
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Make the next write under ``path``, with a level of folders for each of ``folders``."""
+    with next_write(rows.sparkSession, path) as target:
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(target)
+
+
 def write_stage_csv(rows: DataFrame, path: str) -> None:
     """Write folders by language and ``created_date``, replacing only those that ``rows`` fill."""
     folders = ("language", "created_date")
     # Rebalancing gathers a small folder in one task and splits a large one over many.
-    writer = rows.hint("rebalance", *folders).write.options(**_WRITE_OPTIONS)
-    with next_write(rows.sparkSession, path) as target:
-        writer.partitionBy(*folders).csv(target)
+    write_csv(rows.hint("rebalance", *folders), path, folders)
 
 
 def stage_folders(spark: SparkSession, path: str) -> list[str]:
@@ -81,9 +85,7 @@ class BatchZone:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write one batch and return it as read back."""
-        writer = rows.select(*self.schema.names).write.options(**_WRITE_OPTIONS)
-        with next_write(self.spark, self._folder(batch)) as target:
-            writer.partitionBy("language").csv(target)
+        write_csv(rows.select(*self.schema.names), self._folder(batch), ["language"])
         return self.read([batch]).drop("batch")
 
     def batches(self) -> list[int]:

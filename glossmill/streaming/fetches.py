@@ -15,8 +15,8 @@ from glossmill.operators.work_queue import waits_for
 from glossmill.plans.discovery import enqueue_links
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import LIST_KEY
+from glossmill.scratch import scratch_table
 from glossmill.settings import Site
-from glossmill.sources.scratch import scratch_table
 from glossmill.statuses import SCRAPING
 from glossmill.streaming.runner import Arrivals, catch_up, first_arrivals
 

@@ -48,6 +48,7 @@ def test_upkeep_commands(run):
     assert "copy_count" in run("compact")
     assert "row_pos" in run("backfill")
     assert "chien" in run("browse", "--category=les noms", "--sort-field=frequency")
+    assert "Dutch word" in run("browse", "--language=nl")
 
 
 def test_exports_can_be_repeated_and_sent_elsewhere(run, tmp_path):

@@ -9,7 +9,7 @@ from glossmill.operators.difficulty import assign_clusters, label_difficulty
 from glossmill.operators.scaling import weighted_points
 from glossmill.operators.silhouette import approx_silhouette, silhouette
 from glossmill.schemas import CENTROIDS, MODELS
-from glossmill.sources.scratch import checkpoint
+from glossmill.scratch import checkpoint
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows
 

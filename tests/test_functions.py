@@ -96,7 +96,7 @@ def test_spelling_distance(word, translation, distance):
     assert spelling_distance(word, translation) == pytest.approx(distance)
 
 
-@settings(max_examples=1000, database=None, deadline=None)
+@settings(max_examples=1000, derandomize=True, deadline=None)
 @given(st.text("abé🌿 ", max_size=30), st.text("abé🌿 ", max_size=30), st.sampled_from([1, 1, 12]))
 def test_spelling_distance_equals_difflib(word, translation, repeats):
     pair = (word, translation * repeats)
@@ -140,7 +140,7 @@ _PIECES = [
 ]
 
 
-@settings(max_examples=1000, database=None, deadline=None)
+@settings(max_examples=1000, derandomize=True, deadline=None)
 @given(st.lists(st.sampled_from(_PIECES), max_size=40), st.integers(0, 3))
 def test_any_tag_soup_is_read_like_a_full_tree(pieces, container_at):
     html = "".join([*pieces[:container_at], "<ol><table>", *pieces[container_at:]])

@@ -1,14 +1,17 @@
 """Options and edge cases of the operators that the ready-made queries do not reach."""
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from glossmill.functions.csv_text import MISSING_VALUE_WORDS
 from glossmill.operators import browse, cleaning, crawl, rows
 from glossmill.operators.browse import Request
 from glossmill.operators.lexicon import word_frequency
-from glossmill.queries.browsing import word_list
+from glossmill.plans.word_lists import word_list, write_word_lists
 from glossmill.schemas import LEXICON
-from tests.helpers import assert_same_rows, write_tables
+from tests.helpers import assert_same_rows
 from tests.odd_tables import index_page
 from tests.small_site import CONFIG, HOST, SITE, fetch
 
@@ -73,15 +76,20 @@ def test_a_phrase_is_rarer_than_its_tokens(spark):
         (Request("unknown"), []),
     ],
 )
-def test_the_page_gets_two_ordered_columns(spark, tmp_path, wanted, words):
+def test_the_page_gets_two_ordered_columns(make_workspace, wanted, words):
     stored = [(word, "les_noms") for word in ("apfel", "Zug", "Äpfel", "Baum", None)]
     stored.append(("x", None))
     german = [(n, word, "t", topic, 1, n / 10, 0.5, 1) for n, (word, topic) in enumerate(stored)]
-    folder = write_tables(tmp_path, {"german_vocabulary": german}).folder
-    answer = word_list(spark, folder, "german_vocabulary", wanted)
+    workspace = make_workspace(german_vocabulary=german)
+    answer = word_list(workspace, "german_vocabulary", wanted)
     assert answer.columns == ["German word", "French word"]
     assert [row[0] for row in answer.collect()] == words
 
+    write_word_lists(workspace, "german_vocabulary", [Request(), wanted])
+    files = sorted(Path(workspace.root).glob("word_lists/*/request_no=2/*.csv"))
+    written = (row for file in files for row in csv.DictReader(file.read_text("utf-8").split("\n")))
+    assert [row["German word"] or None for row in written] == words
+
 
 def test_sorts_can_be_turned_around_and_ties_still_go_to_the_lower_id(spark):
     values = [(1, "a", 0.2), (2, None, None), (3, "b", 0.1), (4, "b", 0.1)]

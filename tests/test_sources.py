@@ -10,9 +10,10 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from glossmill import scratch
 from glossmill.operators.browse import sort_alphabetical
 from glossmill.schemas import LIST_KEY, RAW_ENTRIES, STRING, URL_MANIFESTS, WORK_QUEUE, layout
-from glossmill.sources import archives, exports, manifests, scratch, vocabulary_tables, zones
+from glossmill.sources import archives, exports, manifests, vocabulary_tables, zones
 from glossmill.sources.versioned import VersionedTable
 from tests.helpers import SCHEMAS, assert_same_rows
 from tests.small_site import CONFIG, TABLES
