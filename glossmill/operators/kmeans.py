@@ -30,10 +30,11 @@ from glossmill.scratch import scratch_table
 MAX_ITER = 300
 POINTS_PER_TASK = 100_000
 
-_STARTS = 10
+# Few points have more local optima, and their starts cost less.
+_MIN_STARTS, _MAX_STARTS, _POINTS_IN_ALL_STARTS = 10, 100, 10_000
 _SEED = 0
 # Training stops once no centroid moves further; refitting only ignores floating-point noise.
-_TRAINING_TOLERANCE = 1e-4
+_TRAINING_TOLERANCE = 1e-3
 _REFIT_TOLERANCE = 1e-12
 _MAX_TABLES_IN_PLAN = 16
 
@@ -252,7 +253,7 @@ def _best_of_starts(points: np.ndarray, weights: np.ndarray, max_iter: int) -> _
     points = points.round(10)
     random = np.random.default_rng(_SEED)
     fits = []
-    for _ in range(_STARTS):
+    for _ in range(np.clip(_POINTS_IN_ALL_STARTS // len(points), _MIN_STARTS, _MAX_STARTS)):
         centroids, odds = np.empty((0, 2)), weights
         for _ in CLUSTERS:
             odds = odds if odds.any() else weights

@@ -20,7 +20,10 @@ from glossmill.operators.scaling import POINT, weighted_points
 from glossmill.schemas import CLUSTERS, DOUBLE
 from glossmill.scratch import checkpoint
 
-POINTS_PER_BLOCK = 1024
+POINTS_PER_BLOCK = 4096
+
+# So many distances at a time stay in the processor's cache.
+_DISTANCES_AT_ONCE = 2**15
 
 
 def silhouette(
@@ -128,8 +131,12 @@ def _tile_totals(tiles: pa.Array) -> pa.Array:
     for start, end in pairwise(bounds):
         left = start + np.flatnonzero(side[start:end] <= 0)
         right = start + np.flatnonzero(side[start:end] >= 0)
-        distances = np.sqrt((x[left, None] - x[right]) ** 2 + (y[left, None] - y[right]) ** 2)
-        totals[left] = distances @ mass[right]
-        totals[right] = distances.T @ mass[left]
+        right_x, right_y, right_mass = x[right], y[right], mass[right]
+        right_totals = np.zeros_like(right_mass)
+        for rows in np.array_split(left, len(left) * len(right) // _DISTANCES_AT_ONCE + 1):
+            distances = np.sqrt((x[rows, None] - right_x) ** 2 + (y[rows, None] - right_y) ** 2)
+            totals[rows] = distances @ right_mass
+            right_totals += distances.T @ mass[rows]
+        totals[right] = right_totals
     per_point = pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(CLUSTERS), totals.ravel())
     return pa.ListArray.from_arrays(bounds, per_point)

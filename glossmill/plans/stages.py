@@ -113,9 +113,10 @@ class Selection:
         """
         accepted, latest = checked.where("error IS NULL"), self.sources & {self.batch - 1}
         languages = keep_matches(self.workspace.config.read(), accepted, ["language"])
-        whole = keep_matches(zone.read(latest), languages, ["language"])
+        whole = zone.read(latest).join(languages, "language", "left_semi")
         older = zone.read(sorted(self.sources - latest - {None}))
-        return whole.union(keep_matches(older, accepted, [*_SCRAPE_KEY, "batch"])).drop("batch")
+        chosen = keep_matches(older, accepted, [*_SCRAPE_KEY, "batch"])
+        return chosen.unionByName(whole).drop("batch")
 
     def backlog_rows(self, checked: DataFrame, backlog: _Backlog) -> DataFrame:
         """Return the rows of the accepted items that have no batch."""

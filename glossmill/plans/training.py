@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.operators import kmeans, tuning
-from glossmill.operators.joins import keep_matches
 from glossmill.operators.languages import configured_languages
 from glossmill.operators.rows import replace_rows
 from glossmill.operators.scaling import (
@@ -90,7 +89,7 @@ def refit_models(workspace: Workspace, training_set: DataFrame) -> DataFrame:
     The result is a new version of the model table; the old one stays readable.
     """
     saved = workspace.models.read()
-    rows = select_features(keep_matches(training_set, saved, ["language"]))
+    rows = select_features(training_set.join(saved, "language", "left_semi"))
     models = kmeans.refit_clusters(checkpoint(weighted_points(rows)), saved)
     save_models(workspace, models)
     return kmeans.centroid_shifts(models, saved)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from glossmill.operators.languages import configured_languages
 from glossmill.schemas import HEADINGS, LONG, STRING, WORD_STORE, layout
 from glossmill.sources import files
-from glossmill.sources.tables import empty_table
+from glossmill.sources.tables import empty_table, restore_language
 from glossmill.sources.writes import last_write, next_write
 
 _CONCURRENT_TABLES = 8
@@ -41,8 +41,9 @@ def write_word_records(words: DataFrame, config: DataFrame, path: str) -> None:
 
 def read_word_records(spark: SparkSession, config: DataFrame, path: str) -> DataFrame:
     """Read records back: the JSON text as ``record``, and its values under the common names."""
-    lines = spark.read.schema("word_id bigint, record string, language string")
-    records = lines.json(last_write(spark, path), mode="FAILFAST").join(config, "language")
+    reader = spark.read.schema("word_id bigint, record string, language string")
+    lines = reader.json(last_write(spark, path), mode="FAILFAST")
+    records = restore_language(lines).join(config, "language")
     typed = [
         f"CAST(fields['{heading}'] AS {WORD_STORE[column].dataType.simpleString()}) AS {column}"
         for column, heading in HEADINGS.items()

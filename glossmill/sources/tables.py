@@ -36,6 +36,11 @@ def read_language_config(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANGUAGE_CONFIG).json(path, multiLine=True, mode="FAILFAST")
 
 
+def restore_language(rows: DataFrame) -> DataFrame:
+    """Undo the one change that folders by language make: the empty code is read back as null."""
+    return rows.fillna({"language": ""})
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a table without rows, in a form that the optimizer drops from joins and unions."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from glossmill.operators.joins import join_lookup
 from glossmill.operators.rows import append_rows, replace_rows
 from glossmill.sources import files
-from glossmill.sources.tables import empty_table
+from glossmill.sources.tables import empty_table, restore_language
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,7 @@ class VersionedTable:
         if folder["name"] is None:
             return self.spark.read.schema(schema).parquet(self.initial)
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{folder['name']}")
-        # A folder name cannot tell the empty language code from null, which never occurs.
-        return rows.fillna({"language": ""}) if self.by_language else rows
+        return restore_language(rows) if self.by_language else rows
 
     def _read_keys(self, folder: dict) -> DataFrame:
         schema = StructType([self.schema[name] for name in self.key])

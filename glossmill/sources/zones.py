@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from glossmill.schemas import INT, layout
 from glossmill.sources import files
-from glossmill.sources.tables import empty_table
+from glossmill.sources.tables import empty_table, restore_language
 from glossmill.sources.writes import complete_writes, folder_numbers, last_write, next_write
 
 # The folder names of the three zones.
@@ -100,7 +100,7 @@ class BatchZone:
         schema = layout(self.schema, batch=INT)
         # With a null marker that cannot occur, only a bare empty field is null, not a quoted one.
         rows = _read(self.spark, folders, schema, basePath=self.path, nullValue=uuid4().hex)
-        return rows.fillna({"language": ""})
+        return restore_language(rows)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -10,7 +10,7 @@ from glossmill.operators.difficulty import label_difficulty
 from glossmill.operators.extraction import extract_list_links, pairs_of_lists
 from glossmill.operators.features import enrich_entries
 from glossmill.operators.fetches import IS_FOUND, latest_fetches
-from glossmill.operators.joins import flag_matches, join_lookup, keep_matches
+from glossmill.operators.joins import flag_matches, join_lookup
 from glossmill.operators.work_queue import waits_for
 from glossmill.plans.discovery import enqueue_links
 from glossmill.plans.workspace import Workspace
@@ -34,7 +34,7 @@ def incremental_ingest(
     lexicon, models = workspace.lexicon.read(), workspace.models.read()
     waiting = workspace.queue.read().where(waits_for(SCRAPING))
     watched = (
-        keep_matches(waiting, workspace.config.read(), ["language"])
+        waiting.join(workspace.config.read(), "language", "left_semi")
         .where(validate_url("scrap_url", site.allowed_host))
         .select(*LIST_KEY, url_category("scrap_url").alias("category"))
         .where("category != ''")

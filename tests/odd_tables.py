@@ -20,6 +20,7 @@ CONFIG = [
     ("eo", "esperanto", "french", f"{HOST}/index-eo"),
     ("pt/BR", "brazilian portuguese", "french", f"{HOST}/index-pt"),
     ("sv", "swedish", "french", f"{HOST}/never-fetched"),
+    ("", "unnamed", "french", f"{HOST}/never-fetched"),
 ]
 LANGUAGES = ["de", "de", "de", "en", "en", "nl", "nl", "eo", "pt/BR", "DE", "en ", "", "xx", "01"]
 MODELS = [
