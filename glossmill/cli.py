@@ -148,6 +148,12 @@ def _rescore(workspace: Workspace, args: Namespace) -> DataFrame:
     return store.rescore_store(workspace, args.easy_cluster)
 
 
+@_command("build-lexicon")
+def _build_lexicon(workspace: Workspace, _: Namespace) -> DataFrame:
+    """Build the lexicon from the corpus alone."""
+    return store.rebuild_lexicon(workspace, workspace.input("documents", spread=True))
+
+
 @_command("refresh-frequencies")
 def _refresh_frequencies(workspace: Workspace, _: Namespace) -> DataFrame:
     """Merge the corpus into the lexicon and recompute the stored words' frequencies."""

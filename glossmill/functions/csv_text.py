@@ -40,14 +40,18 @@ def csv_header(body: Column | str) -> Column:
     return _fields(F.regexp_extract(body, _RECORD, 0))
 
 
-def csv_records(body: Column | str) -> Column:
-    """Return all records, the header first, each as an array of untrimmed fields."""
-    return F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), _fields)
+def csv_records(body: Column | str, missing_words: Sequence[str] | None = None) -> Column:
+    """Return all records, the header first, each as an array of untrimmed fields.
 
+    Given ``missing_words``, a field that is empty or exactly one of them becomes null.
+    """
 
-def null_if_missing(field: Column, missing_words: Sequence[str]) -> Column:
-    """Turn an empty field, or one that is exactly one of ``missing_words``, into null."""
-    return F.when(~field.isin("", *missing_words), field)
+    def values(record: Column) -> Column:
+        if missing_words is None:
+            return _fields(record)
+        return F.transform(_fields(record), lambda x: F.when(~x.isin("", *missing_words), x))
+
+    return F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), values)
 
 
 def _fields(record: Column) -> Column:

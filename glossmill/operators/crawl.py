@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.urls import validate_url
 from glossmill.operators.extraction import extract_list_links, mentioning
-from glossmill.operators.fetches import found_urls, pages_of
+from glossmill.operators.fetches import attach_bodies, current_pages, found_urls
 from glossmill.operators.joins import join_lookup, keep_matches
 from glossmill.scratch import scratch_table
 
@@ -31,7 +31,7 @@ def index_links(config: DataFrame, fetches: DataFrame) -> DataFrame:
     ``place`` sorts the links by page and by their position on it.
     """
     index_fetches = index_pages(fetches, config)
-    pages = index_pages(pages_of(found_urls(index_fetches), index_fetches), config)
+    pages = index_pages(current_pages(index_fetches), config)
     links = extract_list_links(pages).withColumnRenamed("href", "scrap_url")
     place = F.expr("min(struct(length(url) AS url_length, url, link_pos)) AS place")
     return links.groupBy("language", "scrap_url").agg(place)
@@ -59,7 +59,7 @@ def crawl_reachable_urls(config: DataFrame, fetches: DataFrame, allowed_host: st
     only walks the links between pages that link on, and takes the last step in a single join.
     """
     found = scratch_table(found_urls(fetches))
-    links = extract_list_links(pages_of(found, mentioning(fetches, "ol")))
+    links = extract_list_links(attach_bodies(found, mentioning(fetches, "ol")))
     links = scratch_table(links.where(validate_url("href", allowed_host)).select("url", "href"))
     onward = scratch_table(keep_matches(links, links.selectExpr("url AS href"), ["href"]))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.functions.markup import list_item_links, table_rows
-from glossmill.operators.fetches import IS_FOUND, pages_of
+from glossmill.operators.fetches import IS_FOUND, attach_bodies
 from glossmill.operators.ranking import top_per_group
 
 # The classes of a table row ``tr``; exactly one fits. Headings and notes are not aligned LEFT.
@@ -48,8 +48,7 @@ def extract_word_pairs(pages: DataFrame) -> DataFrame:
 
 def pairs_of_lists(lists: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give each of the distinct ``lists`` the pairs of the page that its ``fetch_id`` names."""
-    bodies = pages_of(lists, fetches).drop("url")
-    return extract_word_pairs(bodies.join(lists, "fetch_id"))
+    return extract_word_pairs(attach_bodies(lists, fetches))
 
 
 def page_layout_audit(pages: DataFrame) -> DataFrame:
@@ -80,11 +79,10 @@ def list_changes(fetches: DataFrame) -> DataFrame:
             F.expr("max(fetch_id) FILTER (WHERE age = 1) AS new_fetch_id"),
         )
         .where("old_fetch_id IS NOT NULL")
-        .selectExpr("* EXCEPT (url)", "explode(array(old_fetch_id, new_fetch_id)) AS fetch_id")
+        .selectExpr("*", "explode(array(old_fetch_id, new_fetch_id)) AS fetch_id")
     )
-    pages = pages_of(compared, fetches).join(compared, "fetch_id")
     return (
-        extract_word_pairs(pages)
+        pairs_of_lists(compared, fetches)
         .where("translation != '' AND word != ''")
         .groupBy("url", "translation", "word", "old_fetch_id", "new_fetch_id")
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 IS_FOUND = "status_code <=> 200"
+BITMAP_WORDS = 2**22
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -26,26 +27,41 @@ def successful_pages(fetches: DataFrame) -> DataFrame:
     return fetches.where(IS_FOUND).select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
 
 
-def pages_of(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Return the successful pages whose ``fetch_id`` occurs in ``chosen``.
+def attach_bodies(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add ``html`` to the rows of ``chosen`` whose ``fetch_id`` names a successful fetch.
 
-    Bodies are shuffled once, by ``fetch_id``, for both the join and the removal of copies.
+    Bodies are shuffled once, by ``fetch_id``, for both the removal of copies and the join.
     """
-    return successful_pages(fetches).join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    bodies = successful_pages(_possibly_chosen(fetches, chosen)).drop("url")
+    return bodies.join(chosen, "fetch_id")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Return ``fetch_id``, ``url`` and ``html`` for every URL whose last fetch succeeded."""
-    return pages_of(found_urls(fetches), fetches)
+    return attach_bodies(found_urls(fetches), fetches)
 
 
 def resolve_pages(items: DataFrame, fetches: DataFrame) -> DataFrame:
     """Look up each distinct ``scrap_url``; ``html`` is null unless its last fetch succeeded."""
     latest = latest_fetches(fetches).withColumnRenamed("url", "scrap_url")
     resolved = items.select("scrap_url").distinct().join(latest, "scrap_url", "left")
+    candidates = _possibly_chosen(fetches, resolved).where(IS_FOUND)
+    bodies = candidates.selectExpr("fetch_id", "url AS scrap_url", "html")
     # With the URL in the key, those that were never fetched do not all meet in one task.
     key = ["fetch_id", "scrap_url"]
-    bodies = fetches.where(IS_FOUND).selectExpr("fetch_id", "url AS scrap_url", "html")
     return resolved.join(bodies.dropDuplicates(key), key, "left").selectExpr(
         "scrap_url", "fetch_id", "status_code", f"{IS_FOUND} AS is_found", "html"
     )
+
+
+def _possibly_chosen(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Drop most fetches that are not in ``chosen``, and none that is, without a shuffle.
+
+    A day's pages are a small part of the log, yet may be too many to broadcast by id. Their ids
+    are folded into a bitmap instead, which never has more than ``BITMAP_WORDS`` rows.
+    """
+    word = f"pmod(shiftright(fetch_id, 6), {BITMAP_WORDS})"
+    bit = "shiftleft(1L, int(fetch_id & 63))"
+    bitmap = chosen.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+    return fetches.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -166,10 +166,10 @@ def _fit_in_tasks(bounded: DataFrame, groups: Sequence[str], fit: Column) -> Dat
     casts = {**dict.fromkeys(CENTROIDS, "double"), **dict.fromkeys(_MEMBERS, "bigint")}
     casts["converged"] = "boolean"
     fields = [f"{cast}(fit[{i}]) AS {name}" for i, (name, cast) in enumerate(casts.items())]
+    model = [*groups, *_STATISTICS]
     # Judging by bytes alone, Spark would leave all the fits to one task.
-    spread = bounded.repartition(bounded.sparkSession.sparkContext.defaultParallelism, *groups)
-    fitted = spread.groupBy(*groups, *_STATISTICS).agg(fit.alias("fit"))
-    return fitted.selectExpr(*groups, *_STATISTICS, *fields)
+    spread = bounded.repartition(bounded.sparkSession.sparkContext.defaultParallelism, *model)
+    return spread.groupBy(*model).agg(fit.alias("fit")).selectExpr(*model, *fields)
 
 
 def _finish_large(

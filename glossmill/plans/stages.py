@@ -56,11 +56,12 @@ class StagedBatch:
     workspace: Workspace
     rows: DataFrame
     next_queue: DataFrame | None = None
+    queue_version: int | None = None
 
     def commit(self) -> DataFrame:
         """Advance the statuses of the stage's items, and return its rows."""
         if self.next_queue is not None:
-            self.workspace.queue.write(self.next_queue)
+            self.workspace.queue.write(self.next_queue, based_on=self.queue_version)
         return self.rows
 
 
@@ -68,9 +69,8 @@ class Selection:
     """The waiting items that one run of a stage handles: all, or those that meet ``only``."""
 
     def __init__(self, workspace: Workspace, stage: Stage, only: Column | None = None):
-        version = workspace.queue.version()
-        self.workspace, self.stage, self.batch = workspace, stage, version + 1
-        self.queue = workspace.queue.read(version)
+        self.workspace, self.stage, self.version = workspace, stage, workspace.queue.version()
+        self.queue, self.batch = workspace.queue.read(self.version), self.version + 1
         self._is_selected = work_queue.waits_for(stage) & (True if only is None else only)
         self.items = self.queue.where(self._is_selected)
         # At most one number per queue version, and None for the backlog.
@@ -111,7 +111,7 @@ class Selection:
         If the queue has not changed since a batch was committed, all its items are selected, and
         checks refuse only whole languages. That usual case needs no join by list, and no shuffle.
         """
-        accepted, latest = checked.where("error IS NULL"), self.sources & {self.batch - 1}
+        accepted, latest = checked.where("error IS NULL"), self.sources & {self.version}
         languages = keep_matches(self.workspace.config.read(), accepted, ["language"])
         whole = zone.read(latest).join(languages, "language", "left_semi")
         older = zone.read(sorted(self.sources - latest - {None}))
@@ -134,7 +134,7 @@ class Selection:
     ) -> StagedBatch:
         """Write ``rows`` as this run's batch of ``zone``."""
         next_queue = self.next_queue(checked, batch=F.lit(self.batch), **changes)
-        return StagedBatch(self.workspace, zone.write(rows, self.batch), next_queue)
+        return StagedBatch(self.workspace, zone.write(rows, self.batch), next_queue, self.version)
 
 
 def scrape(

@@ -1,4 +1,4 @@
-"""Jobs that change the word store."""
+"""Jobs that change the word store, or the lexicon behind its frequencies."""
 
 from pyspark.sql import DataFrame
 
@@ -53,6 +53,11 @@ def rescore_store(workspace: Workspace, easy_cluster: str = "highest") -> DataFr
     return rescored
 
 
+def rebuild_lexicon(workspace: Workspace, documents: DataFrame) -> DataFrame:
+    """Make the frequencies of a corpus the whole lexicon. Stored words keep theirs."""
+    return workspace.lexicon.write(build_lexicon(documents))
+
+
 def refresh_frequencies(workspace: Workspace, documents: DataFrame) -> DataFrame:
     """Merge a corpus into the lexicon and recompute every stored word's frequency.
 

@@ -28,11 +28,13 @@ class Workspace:
         root: str,
         locations: Mapping[str, str] | None = None,
     ):
+        if not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"There are no input tables at {data_dir}")
         self.spark, self.data_dir, self.root = spark, data_dir, root
         self.locations = dict(locations or {})
 
-        self.config = self.table("language_config", schemas.LANGUAGE_CONFIG)
-        self.lexicon = self.table("lexicon", schemas.LEXICON, by_language=True)
+        self.config = self.table("language_config", schemas.LANGUAGE_CONFIG, required=True)
+        self.lexicon = self.table("lexicon", schemas.LEXICON, by_language=True, required=True)
         self.models = self.table("difficulty_models", schemas.MODELS)
         self.queue = self.table("work_queue", schemas.TRACKED_QUEUE)
         self.words = self.table("word_store", schemas.WORD_STORE, key=LIST_KEY, by_language=True)

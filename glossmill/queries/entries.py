@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.operators import cleaning, features, lexicon, translations
+from glossmill.plans.store import rebuild_lexicon
 from glossmill.queries.presets import new_workspace
 from glossmill.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and frequency of every token in the corpus, as stored by language."""
     workspace = new_workspace(spark, data_dir)
-    return workspace.lexicon.write(lexicon.build_lexicon(workspace.input("documents", spread=True)))
+    return rebuild_lexicon(workspace, workspace.input("documents", spread=True))
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

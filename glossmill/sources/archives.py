@@ -6,12 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.functions.csv_text import (
-    MISSING_VALUE_WORDS,
-    csv_header,
-    csv_records,
-    null_if_missing,
-)
+from glossmill.functions.csv_text import MISSING_VALUE_WORDS, csv_header, csv_records
 from glossmill.functions.text import finite_number, whole_number
 from glossmill.operators.languages import attach_language
 from glossmill.operators.work_queue import UNKNOWN_LANGUAGE
@@ -78,13 +73,11 @@ def _read(
     )
     files = current.withColumn("reason", reason)
 
-    records = files.where("reason IS NULL").select(
-        "object_key", "language", F.posexplode(csv_records("body")).alias("line", "fields")
-    )
-    values = F.transform("fields", lambda field: null_if_missing(field, missing_words))
+    records = F.posexplode(csv_records("body", missing_words)).alias("line", "fields")
     rows = (
-        records.where("line > 0")
-        .withColumn("fields", values)
+        files.where("reason IS NULL")
+        .select("object_key", "language", records)
+        .where("line > 0")
         .selectExpr(
             "object_key",
             "line - 1 AS row_pos",

@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MAX_FOOTERS = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
@@ -20,10 +22,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def has_few_row_groups(spark: SparkSession, path: str, limit: int) -> bool:
-    """Tell whether a Parquet file, or a flat folder of them, has at most ``limit`` row groups."""
+    """Tell whether a Parquet file, or a folder of just a few, has at most ``limit`` row groups."""
     file_system, location = _locate(spark, path)
     children = file_system.listStatus(location)
-    if len(children) > limit or not all(child.isFile() for child in children):
+    if len(children) > _MAX_FOOTERS or not all(child.isFile() for child in children):
         return False
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footers = (

@@ -26,7 +26,8 @@ class VersionedTable:
     rows, so their cost does not grow with the table; once ``max_folders`` have piled up, the next
     change merges them.
 
-    Version 0 is the Parquet table at ``initial``, which is only ever read, or else empty.
+    Version 0 is the Parquet table at ``initial``, which is only ever read. If there is none, the
+    table starts empty, unless it is ``required``: then reading it is an error.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     by_language: bool = False
     initial: str | None = None
+    required: bool = False
     max_folders: int = 16
 
     def version(self) -> int:
@@ -67,9 +69,13 @@ class VersionedTable:
         ids = reduce(DataFrame.union, layers, empty_table(self.spark, schema).select(id_column))
         return (ids.agg(F.max(id_column)).first()[0] or 0) + 1
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole next version, and return it."""
-        return self._commit(self.version(), rows.schema, [self._store(rows)])
+    def write(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole next version, and return it.
+
+        With ``based_on``, fail instead if that version is no longer the latest.
+        """
+        version = self.version() if based_on is None else based_on
+        return self._commit(version, rows.schema, [self._store(rows)])
 
     def clear(self) -> DataFrame:
         """Make the next version an empty table with the declared schema."""
@@ -107,6 +113,8 @@ class VersionedTable:
     def _describe(self, version: int) -> tuple[StructType, list[dict]]:
         if version == 0:
             has_initial = self.initial and files.exists(self.spark, self.initial)
+            if self.required and not has_initial:
+                raise FileNotFoundError(f"There is no table at {self.initial} or {self.path}")
             return self.schema, [{"name": None, "replaces": False}] if has_initial else []
         found = json.loads(files.read_text(self.spark, f"{self.path}/versions/{version}.json"))
         return StructType.fromJson(found["schema"]), found["folders"]

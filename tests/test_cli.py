@@ -44,6 +44,7 @@ def test_upkeep_commands(run):
     assert "max_iter" in run("train-from-archive")
     assert "shift" in run("refit")
     assert "old_difficulty" in run("rescore")
+    assert "hund" in run("build-lexicon")
     assert "old_frequency" in run("refresh-frequencies")
     assert "copy_count" in run("compact")
     assert "row_pos" in run("backfill")

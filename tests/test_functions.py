@@ -1,4 +1,7 @@
-"""The column functions, on literal cases and against the standard library."""
+"""The column functions, on literal cases and against the standard library.
+
+All URLs and pages are made up for the tests, and the broken markup is deliberate.
+"""
 
 import pytest
 from hypothesis import given, settings
@@ -57,7 +60,7 @@ def test_category_comes_from_the_last_path_segment(spark):
 def test_tokens_are_lower_cased_runs_of_letters(spark):
     expected = {
         "L'Été 2fois-PAR an": ["l", "été", "fois", "par", "an"],
-        "hôtel Straße 🌿Кот": ["ho", "tel", "straße", "кот"],
+        "ho\u0302tel Straße 🌿Кот": ["ho", "tel", "straße", "кот"],
         "?!": [],
         None: None,
     }

@@ -210,3 +210,22 @@ def test_a_first_run_starts_empty_and_refuses_a_used_workspace(make_workspace):
     assert_same_rows(statuses, [("FINISHED", 3), ("ERROR WHILE SCRAPING", 1)])
     with pytest.raises(FileExistsError):
         runs.first_run(workspace, config, SITE, TODAY)
+
+
+def test_missing_inputs_fail_a_job_instead_of_its_items(spark, make_workspace, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no input tables"):
+        Workspace(spark, str(tmp_path / "mistyped"), str(tmp_path / "state"))
+    workspace = make_workspace(**TABLES)
+    Path(workspace.data_dir, "language_config.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="language_config"):
+        runs.daily_run(workspace, SITE, TODAY)
+    assert workspace.queue.version() == 0
+
+
+def test_a_stage_cannot_commit_over_a_queue_that_changed_meanwhile(make_workspace):
+    workspace = make_workspace(**TABLES)
+    staged = stages.scrape(workspace, SITE, TODAY)
+    rediscovered = discovery.discover_lists(workspace)
+    with pytest.raises(FileExistsError):
+        staged.commit()
+    assert_same_rows(workspace.queue.read(), rediscovered)

@@ -82,10 +82,11 @@ def test_a_sorted_export_is_in_order_across_its_files(spark, tmp_path, set_conf)
 
 @pytest.fixture
 def awkward_entries():
+    """Made-up cells of the characters that CSV is most likely to mangle."""
     random = Random(5)
 
     def cell():
-        return "".join(random.choices('a ",\\\n\r\t#\0﻿\u0085🌿', k=random.randrange(6)))
+        return "".join(random.choices('a ",\\\n\r\t#\0\ufeff\u0085🌿', k=random.randrange(6)))
 
     languages = ["de", "DE", "de ", "a/b=c%20"]
     return [
