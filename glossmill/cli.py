@@ -127,7 +127,7 @@ def _refresh(workspace: Workspace, args: Namespace) -> DataFrame:
 def _train(workspace: Workspace, args: Namespace) -> DataFrame:
     """Train new models on the enriched entries."""
     job = training.tune_models if args.tune else training.retrain_models
-    return job(workspace, workspace.input("enriched_entries"))
+    return job(workspace, workspace.training_set())
 
 
 @_command("train-from-archive")
@@ -139,7 +139,7 @@ def _train_from_archive(workspace: Workspace, _: Namespace) -> DataFrame:
 @_command("refit")
 def _refit(workspace: Workspace, _: Namespace) -> DataFrame:
     """Let the saved centroids settle on the enriched entries."""
-    return training.refit_models(workspace, workspace.input("enriched_entries"))
+    return training.refit_models(workspace, workspace.training_set())
 
 
 @_command("rescore", "easy-cluster")

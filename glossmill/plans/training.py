@@ -19,22 +19,17 @@ from glossmill.schemas import CLUSTERS, FEATURE_SCALING, MODELS
 from glossmill.scratch import checkpoint
 
 
-def load_or_train_models(
-    workspace: Workspace, training_set: DataFrame | None = None, tune: bool = False
-) -> DataFrame:
+def load_or_train_models(workspace: Workspace, tune: bool = False) -> DataFrame:
     """Return all models, after training and saving those that configured languages lack.
 
     ``model_source`` is ``saved`` or ``trained``. Languages with too little to train on are named in
-    the report ``languages_without_model``. The training set defaults to the input table
-    ``enriched_entries``.
+    the report ``languages_without_model``.
     """
     config, saved = workspace.config.read().select("language"), workspace.models.read()
     missing = [row.language for row in configured_languages(config.join(saved, "language", "anti"))]
     was_missing, models = F.col("language").isin(missing), saved
     if missing:
-        if training_set is None:
-            training_set = workspace.optional_input("enriched_entries")
-        trained = train_models(select_features(training_set.where(was_missing)), tune)
+        trained = train_models(select_features(workspace.training_set().where(was_missing)), tune)
         if not trained.isEmpty():
             models = workspace.models.write(saved.union(trained.select(*saved.columns)))
     workspace.report("languages_without_model", config.join(models, "language", "anti"))

@@ -52,12 +52,24 @@ class Workspace:
         """Read an input table."""
         return read_table(self.spark, self.data_dir, name, spread)
 
+    def has_input(self, name: str) -> bool:
+        """Tell whether an input table is there."""
+        return files.exists(self.spark, table_path(self.data_dir, name))
+
     def optional_input(self, name: str) -> DataFrame:
         """Read an input table that an installation may lack, in which case it is empty."""
-        if files.exists(self.spark, table_path(self.data_dir, name)):
+        if self.has_input(name):
             return self.input(name)
         return empty_table(self.spark, schemas.INPUT_TABLES[name])
 
+    def training_set(self) -> DataFrame:
+        """Return the input table ``enriched_entries``, or else all that the workspace enriched."""
+        if self.has_input("enriched_entries"):
+            return self.input("enriched_entries")
+        # In a zone, entry_id is only unique within its file.
+        unique_id = "xxhash64(scrap_url, created_date, batch, entry_id) AS entry_id"
+        return self.enriched_zone.read().selectExpr(unique_id, *schemas.ENRICHED_ENTRIES.names[1:])
+
     def table(self, name: str, schema: StructType, **options) -> VersionedTable:
         """Open a table; it starts from the input table of the same name, if there is one."""
         initial = table_path(self.data_dir, name)

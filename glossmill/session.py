@@ -18,6 +18,11 @@ DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:

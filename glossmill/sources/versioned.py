@@ -18,7 +18,7 @@ from glossmill.sources.tables import empty_table, restore_language
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with a ``language`` column, changed by one job at a time.
+    """A table that one job at a time may change, optionally stored in folders by language.
 
     Every change writes a new data folder and then ``versions/<n>.json``, which lists the folders
     that make up version ``n``. A job may therefore read the table that it is replacing, and a

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from glossmill.plans.workspace import Workspace
+from glossmill.session import is_local
 from glossmill.sources.tables import empty_table
 
 # Rows may come any time late, so state is never dropped and has to live off the heap.
@@ -86,9 +87,13 @@ def catch_up(
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, just while a stream copies them."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        # Every partition has a store of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -229,3 +229,11 @@ def test_a_stage_cannot_commit_over_a_queue_that_changed_meanwhile(make_workspac
     with pytest.raises(FileExistsError):
         staged.commit()
     assert_same_rows(workspace.queue.read(), rediscovered)
+
+
+def test_without_a_training_table_models_train_on_the_enriched_zone(make_workspace):
+    workspace = make_workspace(**TABLES | {"difficulty_models": []})
+    Path(workspace.data_dir, "enriched_entries.parquet").unlink()
+    scored = runs.daily_run(workspace, SITE, TODAY)
+    trained = scored.where("model_source = 'trained'")
+    assert_same_rows(trained.select("language", "word"), GERMAN_WORDS)
