@@ -41,12 +41,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> Tables:
     if request.param in (ODD_ROWS, NO_ROWS):
         rows = odd_tables() if request.param == ODD_ROWS else {}
         return write_tables(tmp_path_factory.mktemp("tables"), rows)
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Tables(os.path.join(request.getfixturevalue("sample_data"), request.param))
 
 
 @pytest.fixture
