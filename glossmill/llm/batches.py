@@ -13,7 +13,7 @@ CHUNK_BYTES = 2 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, to bound memory."""
+    """Bound memory by cutting batches into whole rows with about ``size`` bytes of ``text``."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in runs(np.cumsum(lengths) // size):

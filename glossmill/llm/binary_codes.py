@@ -40,7 +40,7 @@ def fit_coder(sample: np.ndarray, iterations: int = 30, seed: int = 0) -> Coder:
 
 
 def to_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Return equally long vectors as rows of doubles, scaled exactly so that no square overflows."""
+    """Return equally long vectors as doubles, scaled exactly so that no square overflows."""
     values = pa.chunked_array(embeddings).combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(matrix, -np.frexp(abs(matrix).max(axis=1, keepdims=True))[1])

@@ -1,7 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +14,3 @@ def text_or_empty() -> Column:
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row and pass it to ``body``.
-
-    Spark evaluates an expression inside a lambda anew for every element. Without this, a lambda
-    that looks into the array of a text's words would split the text once per word.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def constant_array(values: Iterable[int]) -> Column:
-    """A literal array of longs. It travels as one string, which the optimizer folds."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

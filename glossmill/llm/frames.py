@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glossmill.llm.columns import constant_array
+from glossmill.functions.arrays import constant_array
 from glossmill.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 1_000_000

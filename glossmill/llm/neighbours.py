@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from glossmill.functions.arrays import constant_array
 from glossmill.llm.batches import ranges
 from glossmill.llm.binary_codes import BITS, Coder, fit_coder, norms, to_matrix, unit_length
-from glossmill.llm.columns import constant_array
 from glossmill.llm.frames import bounded_sample
 from glossmill.operators.ranking import top_per_group
 from glossmill.scratch import checkpoint
@@ -32,6 +32,7 @@ TABLES, SUBSTRING_BITS = 4, 16
 _RADIUS_STEP = 8
 _CELL = ["table", "prefix"]
 _TILE = [*_CELL, "part", "block"]
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,7 @@ def nearest_neighbours(
     )
     radius, answered = index.radius, None
     while True:
-        near = search_radius(index, waiting, radius, k, tile_rows)
-        found = checkpoint(top_per_group(near, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+        found = checkpoint(_best(search_radius(index, waiting, radius, k, tile_rows), k))
         if radius < BITS:
             complete = found.where(F.col("rank") == k).select("query_id")
             found = found.join(complete, "query_id", "left_semi")
@@ -119,23 +119,33 @@ def search_radius(
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    def tiles(rows: DataFrame, part: Column, block: Column) -> GroupedData:
+        columns = [*_TILE, "vec_id", "code", "embedding"]
+        dealt = rows.join(cells, _CELL).withColumns({"part": part, "block": block})
+        return dealt.select(columns).toDF(*columns).groupBy(_TILE)
+
     def search(key: tuple, tile_probes: pa.Table, tile_entries: pa.Table) -> pa.Table:
-        table = key[0].as_py()
-        return _search_tile(tile_probes, tile_entries, table, prefix_bits, radius, k)
+        if not (len(tile_probes) and len(tile_entries)):
+            return _FOUND.empty_table()
+        return _Cell(tile_entries, key[0].as_py(), prefix_bits).search(tile_probes, radius, k)
 
     # There are at most TABLES * 2 ** SUBSTRING_BITS cells.
     cells = F.broadcast(checkpoint(shares(entries, "parts").join(shares(probes, "blocks"), _CELL)))
-    columns = [*_TILE, "vec_id", "code", "embedding"]
-    entries = entries.join(cells, _CELL).withColumns({"part": own("parts"), "block": every("blocks")})
-    probes = probes.join(cells, _CELL).withColumns({"part": every("parts"), "block": own("blocks")})
-    probes, entries = (side.select(columns).toDF(*columns).groupBy(_TILE) for side in (probes, entries))
-    return probes.cogroup(entries).applyInArrow(search, "query_id long, vec_id long, score double")
+    return (
+        tiles(probes, every("parts"), own("blocks"))
+        .cogroup(tiles(entries, own("parts"), every("blocks")))
+        .applyInArrow(search, "query_id long, vec_id long, score double")
+    )
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    return top_per_group(candidates, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    is_not_zero = F.exists("embedding", lambda x: x != 0)
-    return vectors.select("vec_id", "embedding").where(F.isnotnull("vec_id") & is_finite & is_not_zero)
+    is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
+    return vectors.select("vec_id", "embedding").where(is_usable)
 
 
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
@@ -170,9 +180,8 @@ def _true_distances(coded: DataFrame, trials: pa.Table, coder: Coder, k: int) ->
                 }
             )
 
-    pairs = coded.mapInArrow(brute_force, "query_id long, vec_id long, score double, difference long")
-    others = pairs.where("query_id != vec_id")
-    nearest = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    layout = "query_id long, vec_id long, score double, difference long"
+    nearest = _best(coded.mapInArrow(brute_force, layout).where("query_id != vec_id"), k)
     return [bits for (bits,) in nearest.select(F.bit_count("difference")).collect()]
 
 
@@ -183,36 +192,51 @@ def _in_cells(coded: DataFrame, prefix_bits: int) -> DataFrame:
     return coded.withColumn("table", tables).withColumn("prefix", prefix)
 
 
-def _search_tile(
-    probes: pa.Table, entries: pa.Table, table: int, prefix_bits: int, radius: int, k: int
-) -> pa.Table:
-    """Probe one cell's buckets for each query, and rerank what no earlier table finds as well."""
-
-    def substring(codes: np.ndarray, number: int) -> np.ndarray:
-        return (codes >> number * SUBSTRING_BITS).astype(np.uint16)
-
-    best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(probes) and len(entries):
-        reach = [(radius - number) // TABLES for number in range(TABLES)]
-        n_buckets = 1 << SUBSTRING_BITS - prefix_bits
-        flips = np.argsort(np.bitwise_count(np.arange(n_buckets)), kind="stable")
-        flips_up_to = np.bincount(np.bitwise_count(flips), minlength=SUBSTRING_BITS + 1).cumsum()
-        buckets = substring(entries["code"].to_numpy(), table) & n_buckets - 1
-        entries = entries.take(np.argsort(buckets, kind="stable"))
-        sizes = np.bincount(buckets, minlength=n_buckets)
-        starts = np.cumsum(sizes) - sizes
-        ids, codes = entries["vec_id"].to_numpy(), entries["code"].to_numpy().view(np.uint64)
-        vectors, asked = to_matrix(entries["embedding"]), to_matrix(probes["embedding"])
-        lengths, asked_codes = norms(vectors), probes["code"].to_numpy().view(np.uint64)
-        for query_id, code, vector, length in zip(probes["vec_id"].to_numpy(), asked_codes, asked, norms(asked)):
-            spent = (int(substring(code ^ codes[0], table)) // n_buckets).bit_count()
-            probed = flips[: flips_up_to[reach[table] - spent]] ^ int(substring(code, table)) % n_buckets
-            rows = ranges(starts[probed], sizes[probed])
-            rows = rows[(np.bitwise_count(codes[rows] ^ code) <= radius) & (ids[rows] != query_id)]
-            for earlier in range(table):
-                rows = rows[np.bitwise_count(substring(codes[rows] ^ code, earlier)) > reach[earlier]]
+def _substring(codes: np.ndarray, table: int) -> np.ndarray:
+    return (codes >> table * SUBSTRING_BITS).astype(np.uint16)
+
+
+class _Cell:
+    """Rows whose substrings in one table share a prefix, in buckets by the rest of it."""
+
+    def __init__(self, entries: pa.Table, table: int, prefix_bits: int):
+        self.table, self.n_buckets = table, 1 << (SUBSTRING_BITS - prefix_bits)
+        buckets = _substring(entries["code"].to_numpy(), table) & (self.n_buckets - 1)
+        self.sizes = np.bincount(buckets, minlength=self.n_buckets)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+        entries = entries.take(np.argsort(buckets))
+        self.ids, self.vectors = entries["vec_id"].to_numpy(), to_matrix(entries["embedding"])
+        self.codes, self.lengths = entries["code"].to_numpy().view(np.uint64), norms(self.vectors)
+
+        bit_counts = np.bitwise_count(np.arange(self.n_buckets))
+        self.flips_within = [np.flatnonzero(bit_counts <= n) for n in range(SUBSTRING_BITS + 1)]
+
+    def probe(self, code: np.uint64, radius: int) -> np.ndarray:
+        """Return the rows in the radius that this table finds, and no earlier one.
+
+        The tables' reaches, each plus one, add up to more than the radius, so one must find a row.
+        """
+        reach = [(radius - table) // TABLES for table in range(TABLES)]
+        prefix_flips = int(_substring(code ^ self.codes[0], self.table)) // self.n_buckets
+        own_bucket = int(_substring(code, self.table)) % self.n_buckets
+        probed = own_bucket ^ self.flips_within[reach[self.table] - prefix_flips.bit_count()]
+        rows = ranges(self.starts[probed], self.sizes[probed])
+        rows = rows[np.bitwise_count(self.codes[rows] ^ code) <= radius]
+        for table in range(self.table):
+            rows = rows[np.bitwise_count(_substring(self.codes[rows] ^ code, table)) > reach[table]]
+        return rows
+
+    def search(self, queries: pa.Table, radius: int, k: int) -> pa.Table:
+        """Rerank each query's probed rows by their exact cosine, and return its best ``k``."""
+        vectors, best = to_matrix(queries["embedding"]), []
+        codes = queries["code"].to_numpy().view(np.uint64)
+        for query_id, code, vector in zip(queries["vec_id"].to_numpy(), codes, vectors):
+            rows = self.probe(code, radius)
+            rows = rows[self.ids[rows] != query_id]
             # Row by row, so that equal vectors get equal scores wherever they lie.
-            scores = (vectors[rows] * vector).sum(axis=1) / (lengths[rows] * length)
-            top = np.lexsort((ids[rows], -scores))[:k]
-            best.append((np.full(len(top), query_id), ids[rows[top]], scores[top]))
-    return pa.table(list(map(np.concatenate, zip(*best))), ["query_id", "vec_id", "score"])
+            products = (self.vectors[rows] * vector).sum(axis=1)
+            scores = products / (self.lengths[rows] * norms(vector[None]))
+            top = np.lexsort((self.ids[rows], -scores))[:k]
+            best.append((np.full(len(top), query_id), self.ids[rows[top]], scores[top]))
+        return pa.table(list(map(np.concatenate, zip(*best))), schema=_FOUND)

@@ -30,6 +30,7 @@ _FETCH_BYTES = 16 << 20
 _COUNT = np.dtype([("key", "u8"), ("count", "u4")])
 _ANSWER = np.dtype([("level", "u1"), ("word_count", "i8")])
 _SHARD_PARTS = ("cells", "words", "word_counts")
+_SHARDS = "shard long, cells binary, words binary, word_counts binary, n_tokens long, n_words long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -78,10 +79,8 @@ def train_ngram_model(
         shard = _build_shard(B.from_parcels(group["parcel"], _COUNT), bits_per_entry)
         return pa.Table.from_pylist([{"shard": key[0].as_py(), **shard}])
 
-    layout = "shard long, cells binary, words binary, word_counts binary, n_tokens long, n_words long"
-    shards = checkpoint(
-        docs.select("text").mapInArrow(count, B.PARCELS).groupBy("bucket").applyInArrow(build, layout)
-    )
+    parcels = docs.select("text").mapInArrow(count, B.PARCELS)
+    shards = checkpoint(parcels.groupBy("bucket").applyInArrow(build, _SHARDS))
     size = sum(F.octet_length(part) for part in _SHARD_PARTS)
     totals = shards.agg(F.sum(size), F.sum("n_tokens"), F.sum("n_words")).first()
     n_bytes, n_tokens, n_words = (total or 0 for total in totals)
@@ -96,8 +95,8 @@ def score_texts(
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of an exact
     add-one unigram model, and ``n_known`` counts the tokens that occur in the training texts.
     """
-    fits = model.n_bytes <= max_broadcast_bytes
-    return (_score_by_broadcast if fits else _score_by_shuffle)(docs.select("doc_id", "text"), model)
+    score = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_shuffle
+    return score(docs.select("doc_id", "text"), model)
 
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -208,7 +207,9 @@ def _answer(shard: list[bytes] | None, keys: np.ndarray) -> np.ndarray:
     return answers
 
 
-def _score(ids: pa.Array, texts: pa.Array, estimator: Estimator, look_up: Callable) -> pa.RecordBatch:
+def _score(
+    ids: pa.Array, texts: pa.Array, estimator: Estimator, look_up: Callable
+) -> pa.RecordBatch:
     stream, keys = _ngrams(texts, estimator.order)
     distinct, places = np.unique(keys, return_inverse=True)
     answers = look_up(distinct)

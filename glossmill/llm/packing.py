@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from glossmill.functions.arrays import constant_array
 from glossmill.llm.batches import chunks, utf8
-from glossmill.llm.columns import constant_array
 from glossmill.llm.cutting_stock import Pattern, plan_patterns
 from glossmill.llm.frames import broadcast_if_small, with_running_total
 from glossmill.llm.tokens import ID_BYTES, Encoder, broadcast_vocabulary, pack_ids
@@ -96,7 +96,7 @@ def build_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     n_tokens = F.col("n_tokens")
-    padded = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
+    size = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity).cast("int")
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         placed.groupBy("sequence_id")
@@ -106,7 +106,7 @@ def build_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
             n_tokens,
-            F.rpad(ids, (padded * ID_BYTES).cast("int"), F.lit(pack_ids([pad_id]))).alias("token_ids"),
+            F.rpad(ids, size * ID_BYTES, F.lit(pack_ids([pad_id]))).alias("token_ids"),
         )
     )
 

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.llm.columns import WORD, bind, constant_array, text_or_empty, words
+from glossmill.functions.arrays import bind, constant_array
+from glossmill.llm.columns import WORD, text_or_empty, words
 from glossmill.llm.frames import broadcast_if_small
 
 MIN_WORDS = 20

@@ -89,7 +89,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    found = substrings.find_repeats(read_documents(spark, data_dir).select("doc_id", "text"), recipe.REPEAT_WINDOW)
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = substrings.find_repeats(docs, recipe.REPEAT_WINDOW)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return found.select(
         "row.doc_id",

@@ -58,7 +58,9 @@ def simhash_components(
     return join_lookup(rows, named, ["fingerprint"]).select(*rows.columns, "root", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep one row of each component: that with the smallest id, once even if it is repeated."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
     keepers = (
@@ -115,9 +117,8 @@ def close_links(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFra
         .select("fingerprint", F.expr("xxhash64(mask, fingerprint & mask) AS key"))
         .withColumn("cell", F.pmod("key", F.lit(cells)))
     )
-    crowded = checkpoint(
-        keyed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
-    )
+    sized = keyed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    crowded = checkpoint(sized.where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
     tiled = (
         keyed.join(broadcast_if_small(crowded), "cell", "left")
@@ -132,13 +133,14 @@ def close_links(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFra
     )
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _spanning_forest(tile["key"].to_numpy(), tile["fingerprint"].to_numpy(), max_distance)
+        keys, fingerprints = tile["key"].to_numpy(), tile["fingerprint"].to_numpy()
+        return _spanning_forest(keys, fingerprints, max_distance)
 
     return tiled.groupBy("tile").applyInArrow(verify, "node long, other long")
 
 
 def _spanning_forest(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.Table:
-    """Compare the fingerprints of equal keys, and link each to the least that it is connected to."""
+    """Compare the fingerprints of equal keys, and link each to the least of its component."""
     order = np.lexsort((prints, keys))
     keys, prints = keys[order], prints[order]
     bits, labels = prints.view(np.uint64), np.arange(len(keys))

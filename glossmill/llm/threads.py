@@ -45,7 +45,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("own_text string, passages array<struct<hash long, level int, share int>>")
     def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([parse_message(text.decode(errors="replace")) for text in utf8(texts)], _PARSED)
+        decoded = (text.decode(errors="replace") for text in utf8(texts))
+        return pa.array(map(parse_message, decoded), _PARSED, size=len(texts))
 
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     parsed = scratch_table(
@@ -125,7 +126,8 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
         size = sum(map(len, own))
         passages += [(_hash(sentence), level, _WHOLE * len(sentence) // size) for sentence in own]
         if level + 1 in sentences:
-            passages.append((_hash(".".join([*own, ">", *sentences[level + 1]])), level, 2 * _WHOLE))
+            in_context = ".".join([*own, ">", *sentences[level + 1]])
+            passages.append((_hash(in_context), level, 2 * _WHOLE))
     return "\n".join(own_blocks), passages
 
 
@@ -137,7 +139,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
     """Join quoted passages to their originals as of the quote's time, and count the votes.
 
     After a range sort by passage and time, a running count of originals gives a quote the number
-    of the latest one before it. A passage that thousands wrote thus still has one partner per quote.
+    of the latest one before it. So a quote has one partner, even if thousands wrote its passage.
     """
     passages = parsed.select("message_id", "sent_at", F.inline("passages"))
     is_original = F.col("level") == 0

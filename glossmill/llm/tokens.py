@@ -38,7 +38,7 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Printable Latin: all versions of Unicode agree on its classes, cases and composition.
-_LATIN = r"[\x21-\x7e\xa1-ɏ]+"
+_LATIN = r"[\x21-\x7e\xa1-\u024f]+"
 # Byte-level vocabularies spell each byte that is not printable as a character from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_HIDDEN_BYTES)}
@@ -65,7 +65,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    layout = "doc_id long, n_bytes long, n_tokens long"
+    return docs.select("doc_id", "text").mapInArrow(count, layout)
 
 
 def broadcast_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:

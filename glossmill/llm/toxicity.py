@@ -44,7 +44,7 @@ Table = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models in back-off form: P(w | v) is ``bigrams[v, w]``, or ``backoffs[v] * words[w]``."""
+    """Both models in back-off form: P(w | v) is bigrams[v, w], or else backoffs[v] * words[w]."""
 
     words: Table
     unknown_word: np.ndarray
@@ -72,7 +72,8 @@ def train_toxicity_model(
         )
     )
     words, unknown_word = _continuation_level(counts, max_entries)
-    model = ToxicityModel(words, unknown_word, *_bigram_level(counts, words, unknown_word, max_entries))
+    bigrams, backoffs = _bigram_level(counts, words, unknown_word, max_entries)
+    model = ToxicityModel(words, unknown_word, bigrams, backoffs)
     scored = _log_likelihoods(examples, model, "label int").toArrow()
     evidence = pc.subtract(scored["toxic_likelihood"], scored["ordinary_likelihood"]).to_numpy()
     slope, intercept = fit_logistic(evidence, scored["label"].to_numpy(), weights)
@@ -83,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return doc_id, ordinary_likelihood and toxic_likelihood (logs per token) and score."""
     evidence = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
     score = 1 / (1 + F.exp(-model.slope * evidence - model.intercept))
-    return _log_likelihoods(docs.select("doc_id", "text"), model, "doc_id long").withColumn("score", score)
+    likelihoods = _log_likelihoods(docs.select("doc_id", "text"), model, "doc_id long")
+    return likelihoods.withColumn("score", score)
 
 
 def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -123,7 +125,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
 def _token_stream(texts: pa.Array) -> B.TokenStream:
     lowered = pa.array([text.decode(errors="replace").lower() for text in B.utf8(texts)])
     spaced = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN\s]+", " ")
-    return B.TokenStream(B.utf8(pc.replace_substring_regex(spaced, rf"\S{{{PIECE_CHARS}}}", r"\0 ")))
+    pieces = pc.replace_substring_regex(spaced, rf"\S{{{PIECE_CHARS}}}", r"\0 ")
+    return B.TokenStream(B.utf8(pieces))
 
 
 def _bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +169,14 @@ def _continuation_level(counts: DataFrame, max_entries: int) -> tuple[Table, np.
             F.sum(vote).alias("votes"),
         )
     )
-    sums = [F.sum(name) for name in ("votes", "shared", *_CLASSES)]
-    seen = [F.count_if(F.col(name) > 0) for name in ("shared", *_CLASSES)]
-    totals = np.array([total or 0 for total in words.agg(*sums, *seen).first()], float)
-    (votes, shared_total), own_totals, n_words, own_words = totals[:2], totals[2:4], totals[4], totals[5:]
-    share = votes / _VOTE / max(shared_total, 1)
+    totals = words.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)) for name in ("votes", "shared")),
+        F.count("*"),
+        F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in _CLASSES)),
+        F.array(*(F.count_if(F.col(name) > 0) for name in _CLASSES)),
+    )
+    votes, shared_total, n_words, own_totals, own_words = map(np.array, totals.first())
+    share = float(votes / _VOTE / max(shared_total, 1))
     own_share = F.col("votes") / _VOTE / F.col("shared")
     is_own = _significance(own_share, F.col("shared"), share) >= MIN_SIGNIFICANCE
     listed = (
@@ -222,7 +228,7 @@ def _bigram_level(
     own = np.where(totals > 0, interpolated / np.maximum(totals, 1), lower)
     left = 1 - pd.DataFrame(np.hstack([own, lower])).groupby(context).sum()
     backoffs = left.to_numpy()[:, :2] / left.to_numpy()[:, 2:]
-    return _table(B.hash_pairs(context, word), own), _table(left.index.to_numpy(np.uint64), backoffs)
+    return _table(B.hash_pairs(context, word), own), _table(np.unique(context), backoffs)
 
 
 def _log_likelihoods(rows: DataFrame, model: ToxicityModel, other_columns: str) -> DataFrame:
@@ -243,7 +249,8 @@ def _log_likelihoods(rows: DataFrame, model: ToxicityModel, other_columns: str)
                 scored = scored.append_column(f"{name}_likelihood", pa.array(mean))
             yield scored
 
-    return rows.mapInArrow(score, f"{other_columns}, ordinary_likelihood double, toxic_likelihood double")
+    layout = f"{other_columns}, ordinary_likelihood double, toxic_likelihood double"
+    return rows.mapInArrow(score, layout)
 
 
 def _hashes(column: pd.Series) -> np.ndarray:

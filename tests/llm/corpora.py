@@ -20,8 +20,8 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "  Two\tWORDS\n",
-    "nbsp\xa0and em\x1cspace\x85are\x00not separators",
-    "ÄÖÜ İstanbul ΟΔΟΣ straße é 😀👍🏽 中文没有空格 it's 1234",
+    "nbsp\xa0and\u2003em\x1cspace\x85are\x00not separators",
+    "ÄÖÜ İstanbul ΟΔΟΣ straße e\u0301 😀👍🏽 中文没有空格 it's 1234",
     "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|> # * $ % & | < >",
 )
 

@@ -45,10 +45,13 @@ def test_each_stage_does_its_part(spark, write_corpus):
     ids = Counter([*range(120), 202, 1008, 1009, 1009, None])
     assert Counter(row.doc_id for row in good) == ids + Counter([201, 1009])
     assert Counter(row.doc_id for row in distinct) == ids
-    assert [(row.text, row.n_chars) for row in set(cut) - set(distinct)] == [(own_words, len(own_words))]
+    (shortened,) = set(cut) - set(distinct)
+    assert (shortened.text, shortened.n_chars) == (own_words, len(own_words))
     assert set(mixed) <= set(cut) and sum(row.source == "small" for row in mixed) == 3 * 20
-    assert sum(len(split_words(row.text)) for row in mixed) <= sum(len(split_words(row.text)) for row in cut)
-    assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
+    budget, taken = (sum(len(split_words(row.text)) for row in rows) for rows in (cut, mixed))
+    assert taken <= budget
+    first_pieces = Counter(row.doc_id for row in packed if row.start == 0)
+    assert first_pieces == Counter(row.doc_id for row in mixed)
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 

@@ -32,7 +32,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (budget - sum(full.values())) / sum(rest.values())
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -45,7 +45,8 @@ def test_each_source_comes_within_one_document_of_its_target(plan, rows):
     targets = reshared_targets(sizes, WEIGHTS, sizes.total())
     assert {row.doc_id: row.size for row in found} == {i: len(split_words(t)) for i, t, _ in rows}
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in {row.size * draws for draws in range(4)}
         taken[row.source] += row.taken
     assert taken["tiny"] == 3 * sizes["tiny"]
@@ -54,7 +55,7 @@ def test_each_source_comes_within_one_document_of_its_target(plan, rows):
 
 
 def test_draws_follow_each_other_in_order_of_virtual_finish_time(plan):
-    draws = sorted((offset, row.size, row.source) for row in plan.collect() for offset in row.mix_offsets)
+    draws = sorted((at, row.size, row.source) for row in plan.collect() for at in row.mix_offsets)
     served, mixed, times = defaultdict(int), 0, []
     for offset, size, source in draws:
         assert offset == mixed

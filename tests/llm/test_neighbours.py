@@ -1,4 +1,4 @@
-"""Probing finds exactly the codes in the radius, and the ranked results are nearly the true ones."""
+"""Probing finds exactly the codes in the radius, and the results are nearly the true ones."""
 
 from dataclasses import replace
 

@@ -32,7 +32,8 @@ def plain_scores(training: list[tuple], rows: list[tuple], order: int) -> list[t
         for word, *longer in ngrams(text):
             probability = (quantised(word) + 1) / mass
             for ngram in longer:
-                probability = (quantised(ngram) + PRIOR * probability) / (quantised(ngram[:-1]) + PRIOR)
+                context = quantised(ngram[:-1])
+                probability = (quantised(ngram) + PRIOR * probability) / (context + PRIOR)
             score += math.log10(probability)
         base = sum(math.log10((count + 1) / mass) for count in seen)
         results.append((doc_id, len(seen), sum(count > 0 for count in seen), base, score))
@@ -52,7 +53,8 @@ def test_levels_are_never_too_low_and_rarely_too_high():
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_both_ways_of_probing_give_the_scores_of_plain_counts(spark, order):
     rng = random.Random(12)
-    rows = [(i, " ".join(prose(rng, rng.randrange(80))).title()) for i in range(150)] + odd_rows(1000)
+    rows = [(i, " ".join(prose(rng, rng.randrange(80))).title()) for i in range(150)]
+    rows += odd_rows(1000)
     training = rows[50:]
     # So many bits that the filter has no false positive.
     model = train_ngram_model(documents(spark, training), order, PRIOR, 4000, 50_000)
@@ -68,7 +70,8 @@ def test_held_out_text_scores_higher_in_its_own_word_order(spark):
     *training, held_out = (" ".join(rng.choices(phrases, k=40)) for _ in range(200))
     shuffled = " ".join(rng.sample(held_out.split(), 200))
     model = train_ngram_model(documents(spark, enumerate(training)))
-    first, second = score_texts(documents(spark, enumerate([held_out, shuffled])), model).sort("doc_id").collect()
+    scores = score_texts(documents(spark, enumerate([held_out, shuffled])), model)
+    first, second = scores.sort("doc_id").collect()
     assert first.base_score == pytest.approx(second.base_score)
     assert first.score > first.base_score > second.score
 
@@ -77,4 +80,5 @@ def test_held_out_text_scores_higher_in_its_own_word_order(spark):
 def test_empty_tables(spark, limit):
     model = train_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, []), model, limit).collect() == []
-    assert_same_rows(score_texts(documents(spark, [(1, "a b")]), model, limit), [(1, 3, 0, 0.0, 0.0)])
+    scores = score_texts(documents(spark, [(1, "a b")]), model, limit)
+    assert_same_rows(scores, [(1, 3, 0, 0.0, 0.0)])

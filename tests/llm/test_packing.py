@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 CAPACITY, END, PAD = 300, 1, 7
+TOKENIZER = "word_bpe_49k.json"
 
 
 @settings(max_examples=200, deadline=None)
@@ -44,7 +45,7 @@ def test_lengths_that_defeat_greedy_packing_leave_little_waste():
 
 
 def pack(spark, rows):
-    pieces = cut_documents(documents(spark, rows), tokenizer_path("word_bpe_49k.json"), CAPACITY, END)
+    pieces = cut_documents(documents(spark, rows), tokenizer_path(TOKENIZER), CAPACITY, END)
     clashing = dict.fromkeys(("piece_id", "width", "rank", "offset"), F.lit("extra"))
     return place_pieces(pieces.withColumns(clashing), CAPACITY)
 
@@ -58,9 +59,9 @@ def test_sequences_give_every_document_back(spark, monkeypatch, set_conf):
     for piece in placed.orderBy("offset").collect():
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-        ids = np.frombuffer(sequences[piece.sequence_id].token_ids, "<u4").tolist()
-        found.append((piece.doc_id, piece.start, piece.doc_tokens, ids[piece.offset :][: piece.length]))
-    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+        ids = np.frombuffer(sequences[piece.sequence_id].token_ids, "<u4")[piece.offset :].tolist()
+        found.append((piece.doc_id, piece.start, piece.doc_tokens, ids[: piece.length]))
+    library = Tokenizer.from_file(tokenizer_path(TOKENIZER))
     whole = [(doc_id, library.encode(text or "").ids + [END]) for doc_id, text in rows]
     expected = [
         (doc_id, start, len(ids), ids[start : start + CAPACITY])

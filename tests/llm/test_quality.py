@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from glossmill.llm.quality import fit_log_ratios, judge_quality, keep_good_documents
@@ -44,13 +43,14 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
     good = [(i, " ".join(prose(rng, 120))) for i in range(200)]
     # Deliberately corrupted texts, made up for the test.
     junk = [(1000 + i, rng.choice([" | ", "!! "]).join(prose(rng, 120))) for i in range(30)]
-    docs = documents(spark, [*good, good[-1], (None, good[0][1]), *junk, (2000, "short"), (2001, None)])
+    good += [good[-1], (None, good[0][1])]
+    docs = documents(spark, [*good, *junk, (2000, "short"), (2001, None)])
     trusted = docs.where(F.col("doc_id") < 80)
     log_ratios = fit_log_ratios(docs, trusted.union(trusted))
     assert log_ratios == fit_log_ratios(docs.coalesce(1), trusted)
     kept = keep_good_documents(docs.checkpoint(), log_ratios)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [*good, good[-1], (None, good[0][1])])
+    assert_same_rows(kept.select("doc_id", "text"), good)
     assert not any(word in final_plan(kept) for word in ("Python", "Arrow", "Exchange"))
 
 

@@ -1,6 +1,5 @@
 """The ready-made corpus queries on the sample tables."""
 
-import os
 import zlib
 from collections import Counter
 
@@ -21,8 +20,8 @@ from tests.llm.test_simhash import plain_fingerprint
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def folder(sample_data):
+    return f"{sample_data}/sf0.001"
 
 
 def column(folder: str, table: str, name: str) -> dict:
@@ -42,16 +41,17 @@ def token_ids(texts):
 
 
 def test_source_mix(spark, folder, texts):
-    sources, rows = column(folder, "documents", "source"), queries.source_mix(spark, folder).collect()
-    assert {row.doc_id: row.size for row in rows} == {i: len(split_words(t)) for i, t in texts.items()}
+    sources = column(folder, "documents", "source")
+    rows = queries.source_mix(spark, folder).collect()
+    assert_same_rows([row[:2] for row in rows], [(i, len(split_words(texts[i]))) for i in texts])
     for source in set(sources.values()):
         own = [row for row in rows if sources[row.doc_id] == source]
         assert abs(sum(row.taken for row in own) - own[0].target) < max(row.size for row in own)
 
 
-def test_toxicity_scores(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    toxic, rows = column(folder, "labels", "toxic"), queries.toxicity_scores(spark, folder).collect()
+def test_toxicity_scores(spark, sample_data):
+    toxic = column(f"{sample_data}/sf0.01", "labels", "toxic")
+    rows = queries.toxicity_scores(spark, f"{sample_data}/sf0.01").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     outcomes = Counter((toxic.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= 4 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1]
@@ -68,7 +68,8 @@ def test_language_model_scores(spark, folder, texts):
 
 
 def test_token_counts(spark, folder, texts, token_ids):
-    expected = [(i, len(texts[i].encode()), len(ids), len(ids) > 2048) for i, ids in token_ids.items()]
+    counts = {doc_id: len(ids) for doc_id, ids in token_ids.items()}
+    expected = [(i, len(texts[i].encode()), count, count > 2048) for i, count in counts.items()]
     assert_same_rows(queries.token_counts(spark, folder), expected)
 
 
@@ -82,17 +83,25 @@ def test_simhash_components(spark, folder, texts):
 
 def test_quality_verdicts(spark, folder, texts):
     verdicts, is_good = queries.quality_verdicts(spark, folder), column(folder, "labels", "quality")
-    assert_same_rows(verdicts.drop("kept", "score"), [(i, *base_figures(t)) for i, t in texts.items()])
+    expected = [(doc_id, *base_figures(text)) for doc_id, text in texts.items()]
+    assert_same_rows(verdicts.drop("kept", "score"), expected)
     for row in verdicts.where("NOT base_failed").collect():
         assert row.kept == is_good.get(row.doc_id, row.kept)
 
 
 def test_nearest_neighbours(spark, folder):
-    matrix = np.array([vector for _, vector in sorted(column(folder, "embeddings", "embedding").items())])
-    truth = {(q, i): score for q, _, i, score in true_neighbours(matrix, range(0, len(matrix), 50), 5)}
-    found = {(q, i): score for q, _, i, score in queries.nearest_neighbours(spark, folder).collect()}
-    assert len(found) == len(truth) and len(found.keys() & truth.keys()) >= 0.9 * len(truth)
-    assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth.keys())
+    vectors = column(folder, "embeddings", "embedding")
+    matrix = np.array([vectors[i] for i in range(len(vectors))])
+    truth, found = (
+        {(query, other): score for query, _, other, score in rows}
+        for rows in (
+            true_neighbours(matrix, range(0, len(matrix), 50), 5),
+            queries.nearest_neighbours(spark, folder).collect(),
+        )
+    )
+    hits = found.keys() & truth.keys()
+    assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
+    assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in hits)
 
 
 def test_repeated_passages(spark, folder):

@@ -57,7 +57,7 @@ def test_components_equal_those_of_all_pairs(spark, rows):
     assert len(first) < len(roots) - 20
     docs = documents(spark, rows)
     expected = [(doc_id, own, first[roots[own]][0]) for (doc_id, _), own in zip(rows, prints)]
-    assert_same_rows(simhash_components(docs).select("doc_id", "fingerprint", "component_id"), expected)
+    assert_same_rows(simhash_components(docs).drop("text_hash", "root"), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), first.values())

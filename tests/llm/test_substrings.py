@@ -44,11 +44,12 @@ def test_a_passage_is_found_at_every_alignment_and_only_from_fifty_words(spark):
     for length in (49, 50, 51, 130):
         passage = prose(rng, length)
         for shift in range(40):
-            before, after = ([f"{side}{len(texts)}"] * n for side, n in (("<", shift), (">", shift % 3)))
+            before, after = [f"<{len(texts)}"] * shift, [f">{len(texts)}"] * (shift % 3)
             texts.append(" ".join(before + passage + after))
     rng.shuffle(texts)
     rows = [*enumerate(texts, -20), (None, texts[0]), *odd_rows(1000)]
-    rows += [(2000, rows[-2][1]), (2000, texts[1]), (2001, max((t or "" for _, t in rows), key=len))]
+    longest = max((text or "" for _, text in rows), key=len)
+    rows += [(2000, rows[-2][1]), (2000, texts[1]), (2001, longest)]
     assert_same_rows(removal(find_repeats(documents(spark, rows))), plain_removal(rows, 50))
 
 

@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose
 
 
 def messages(spark, rows):
-    return frame(spark, rows, message_id=pa.int64(), sent_at=pa.int64(), role=pa.string(), text=pa.string())
+    number, string = pa.int64(), pa.string()
+    return frame(spark, rows, message_id=number, sent_at=number, role=string, text=string)
 
 
 def parents(spark, texts: list[str]) -> list[int | None]:
@@ -20,8 +21,8 @@ def parents(spark, texts: list[str]) -> list[int | None]:
 
 
 def test_quotes_and_their_attributions_are_removed():
-    text = "Hi!\r\nOn Monday, Kim wrote:\r\n> Lee wrote:\n> > Tea?\n> Yes. Milk?\n\nNo.\n>Sugar?\nIf 2 > 1."
-    own_text, passages = parse_message(text)
+    quote = "On Monday, Kim wrote:\r\n> Lee wrote:\n> > Tea?\n> Yes. Milk?\n"
+    own_text, passages = parse_message(f"Hi!\r\n{quote}\nNo.\n>Sugar?\nIf 2 > 1.")
     assert own_text == "Hi!\nNo.\nIf 2 > 1."
     hashes = {level: [h for h, at, _ in passages if at == level] for level in range(3)}
     assert hashes[2] == [parse_message("TEA")[1][0][0]]
@@ -43,7 +44,7 @@ def test_a_random_forum_is_rebuilt_from_wrapped_and_partial_quotes(spark, set_co
                 conversation, turn = -expected[parent][2], expected[parent][3] + 1
             answered.add(parent)
         posts.append((-i, i, "user", text))
-        expected.append((-i, None if parent is None else -parent, -conversation, turn, "user", own_text))
+        expected.append((-i, parent and -parent, -conversation, turn, "user", own_text))
     assert_same_rows(link_replies(messages(spark, posts)), expected)
 
 
@@ -67,7 +68,7 @@ def test_nested_quotes_settle_doubts_and_bridge_lost_messages(spark):
 def test_branches_repeat_their_question_and_long_chats_go_on_in_parts(spark):
     texts = ["Q?", "> Q?\nA.", "> A.\nThanks.", "> Q?\nB."]
     roles = ["user", "assistant", "user", None]
-    turns = link_replies(messages(spark, [(i, None, *post) for i, post in enumerate(zip(roles, texts))]))
+    turns = link_replies(messages(spark, zip(range(4), [None] * 4, roles, texts)))
     question = "<|im_start|>user\nQ?<|im_end|>\n"
     expected = [
         (0, 0, [0, 1], 2, question + "<|im_start|>assistant\nA.<|im_end|>\n"),

@@ -10,7 +10,7 @@ from glossmill.llm.tokens import Encoder, count_tokens, pack_ids, prove_whole_to
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows
 
-FRAGMENTS = st.sampled_from([*filter(None, ODD_TEXTS), "'s", "'LL", " ", "́", "Σ", "7", "é"])
+FRAGMENTS = st.sampled_from([*filter(None, ODD_TEXTS), "'s", "'LL", " ", "\u0301", "Σ", "7", "é"])
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -47,5 +47,5 @@ def test_a_vocabulary_string_that_merges_differently_is_not_whole():
 def test_every_row_is_counted(spark, rows):
     path = tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    expected = [(i, len((text or "").encode()), len(library.encode(text or ""))) for i, text in rows]
+    expected = [(i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in rows]
     assert_same_rows(count_tokens(documents(spark, rows), path), expected)

@@ -34,7 +34,8 @@ def corpus():
 def model(spark, corpus):
     known = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(1200)]
     odd = [(0, 0), (6, 1), (1, None), (None, 1), (99_999, 1)]
-    return train_toxicity_model(documents(spark, corpus), labels(spark, known + odd), max_examples=600)
+    docs = documents(spark, corpus)
+    return train_toxicity_model(docs, labels(spark, known + odd), max_examples=600)
 
 
 def test_held_out_texts_are_told_apart(spark, corpus, model):
@@ -60,9 +61,9 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     assert_same_rows(score_toxicity(renamed, model).select("score"), scores)
 
 
-@pytest.mark.parametrize("known, share", [([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4), ([(1, 1)], 2 / 3)])
+@pytest.mark.parametrize("known, share", [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1)], 2 / 3)])
 def test_without_both_classes_every_text_gets_the_prior(spark, known, share):
     docs = documents(spark, [(1, "a b"), (2, None), (3, "c")])
     model = train_toxicity_model(docs, labels(spark, known))
-    assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([share] * 3)
+    assert_same_rows(score_toxicity(docs, model).select("score"), [(share,)] * 3)
     assert score_toxicity(documents(spark, []), model).collect() == []
