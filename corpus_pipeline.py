@@ -25,11 +25,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a document with a smaller id holds too, and recount ``n_chars``."""
     kept = substrings.remove_repeats(docs, recipe.REPEAT_WINDOW)
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    n_chars = F.length("text").cast("long")
+    return kept.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else kept
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes as often as it is drawn, under its id."""
+    """Bring the sources to their weights. A document comes once per draw, under its own id."""
     return mixing.apply_mix(docs, recipe.mix_plan(docs))
 
 
