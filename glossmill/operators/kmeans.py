@@ -3,9 +3,10 @@
 MLlib fits one model per call and its result depends on the partitioning. Here every language (and
 every cross-validation fold) is a group of weighted points, and all groups share each Spark job.
 
-An iteration is a join and an aggregation over the points. A group with no more than
-``points_per_task`` distinct points is spared those jobs and iterates inside one task; a larger one
-only gets its starting centroids that way, from a grid of fixed size.
+Every fit starts from the best of several runs on an outline of its points, whose size is bounded.
+It then iterates on all points until no centroid moves. An iteration is a join and an aggregation;
+a group with no more than ``points_per_task`` distinct points is spared those jobs and takes the
+same steps inside one task. So that threshold changes no result.
 
 A model row holds the group's columns, its scaling, ``row_count``, ``point_count``, the centroids,
 their member counts ``n0`` to ``n2`` in the last iteration, and ``converged``.
@@ -30,16 +31,15 @@ from glossmill.scratch import scratch_table
 MAX_ITER = 300
 POINTS_PER_TASK = 100_000
 
-# Few points have more local optima, and their starts cost less.
-_MIN_STARTS, _MAX_STARTS, _POINTS_IN_ALL_STARTS = 10, 100, 10_000
+_STARTS = 30
 _SEED = 0
-# Training stops once no centroid moves further; refitting only ignores floating-point noise.
-_TRAINING_TOLERANCE = 1e-3
-_REFIT_TOLERANCE = 1e-12
+# A smaller move is floating-point noise.
+_TOLERANCE = 1e-12
 _MAX_TABLES_IN_PLAN = 16
 
 _STATISTICS = (*SCALING, "row_count", "point_count")
 _MEMBERS = tuple(f"n{i}" for i in CLUSTERS)
+_WEIGHTED_POINT = "array(z_sim, z_len, double(weight))"
 
 
 class _Fit(NamedTuple):
@@ -62,16 +62,24 @@ def fit_clusters(
 
     The best of several seeded starts is kept, so row order does not matter and a rerun gives the
     same model. Centroids are numbered by rising coordinate sum. ``points`` is read several times.
+    Half of ``max_iter`` is for the outline, and the rest for the points.
     """
     scaling = feature_scaling(points, groups).where(f"point_count >= {len(CLUSTERS)}")
     cells = _grid_cells(standardize_features(points, scaling, groups), groups, points_per_task)
 
-    @F.pandas_udf(ArrayType(DOUBLE))
-    def best_fit(z_sim: pd.Series, z_len: pd.Series, weight: pd.Series) -> list:
-        return _best_of_starts(*_sorted_arrays(z_sim, z_len, weight), max_iter).flat()
+    outline_iter = max_iter // 2
+    point_iter = max_iter - outline_iter
 
-    models = _fit_in_tasks(cells, groups, best_fit("z_sim", "z_len", "weight"))
-    models = _finish_large(points, models, groups, max_iter, points_per_task, _TRAINING_TOLERANCE)
+    @F.pandas_udf(ArrayType(DOUBLE))
+    def best_fit(outline: pd.Series, own_points: pd.Series) -> list:
+        fit = _best_of_starts(*_sorted_arrays(outline), outline_iter)
+        at_hand, weights = _sorted_arrays(own_points)
+        if len(at_hand):
+            fit = _lloyd(at_hand.round(10), weights, fit.centroids, point_iter)
+        return fit.flat()
+
+    models = _fit_in_tasks(cells, groups, best_fit("outline", "points"))
+    models = _finish_large(points, models, groups, point_iter, points_per_task)
     return _number_by_sum(models)
 
 
@@ -92,15 +100,14 @@ def refit_clusters(
     small = standardize_features(points, starts.where(f"point_count <= {points_per_task}"))
 
     @F.pandas_udf(ArrayType(DOUBLE))
-    def refit(z_sim: pd.Series, z_len: pd.Series, weight: pd.Series, start: pd.Series) -> list:
-        centroids = start.iloc[0].reshape(-1, 2)
-        return _lloyd(*_sorted_arrays(z_sim, z_len, weight), centroids, max_iter).flat()
+    def refit(own_points: pd.Series, start: pd.Series) -> list:
+        return _lloyd(*_sorted_arrays(own_points), start.iloc[0].reshape(-1, 2), max_iter).flat()
 
-    fit = refit("z_sim", "z_len", "weight", F.array(*CENTROIDS))
+    fit = refit(F.expr(_WEIGHTED_POINT), F.array(*CENTROIDS))
     models = _fit_in_tasks(small, BY_LANGUAGE, fit).unionByName(
         starts.where(f"point_count > {points_per_task}"), allowMissingColumns=True
     )
-    return _finish_large(points, models, BY_LANGUAGE, max_iter, points_per_task, _REFIT_TOLERANCE)
+    return _finish_large(points, models, BY_LANGUAGE, max_iter, points_per_task)
 
 
 def centroid_rows(models: DataFrame) -> DataFrame:
@@ -144,22 +151,28 @@ def centroid_shifts(refitted: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def _grid_cells(scaled: DataFrame, groups: Sequence[str], points_per_task: int) -> DataFrame:
-    """Keep a small group's points as they are, and average a large group's on a grid.
+    """Lay a grid over each group. A cell has an ``outline``, and in a small group its ``points``.
 
-    Cells are a twentieth of a deviation wide at the mean and widen exponentially away from it, so
-    an axis has a few hundred at most. Each is split three ways by hash, so that three starts can
-    be drawn even if all points crowd into one or two.
+    Cells are a tenth of a deviation wide at the mean and widen exponentially away from it, so an
+    axis has a few hundred at most. An outline is the cell's least point, its greatest and the mean
+    of the others, so three starts can be drawn even if all points crowd into one or two cells.
     """
-    cell = [
-        F.expr(f"if(point_count <= {points_per_task}, {z}, floor(20 * asinh({z})))")
-        for z in ("z_sim", "z_len")
-    ]
-    third = F.expr(f"pmod(hash(similarity_score, number_char), {len(CLUSTERS)})")
-    return scaled.groupBy(*groups, *_STATISTICS, *cell, third).agg(
-        F.expr("sum(weight * z_sim) / sum(weight) AS z_sim"),
-        F.expr("sum(weight * z_len) / sum(weight) AS z_len"),
+    cell = [F.expr(f"floor(10 * asinh(round({z}, 10)))") for z in ("z_sim", "z_len")]
+    others = "(weight - low[2] - high[2])"
+    x, y = (f"(sum{i} - low[{i}] * low[2] - high[{i}] * high[2]) / {others}" for i in (0, 1))
+    is_small = f"point_count <= {points_per_task}"
+    cells = scaled.groupBy(*groups, *_STATISTICS, *cell).agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"min({_WEIGHTED_POINT}) AS low"),
+        F.expr(f"max({_WEIGHTED_POINT}) AS high"),
+        F.expr("sum(weight * z_sim) AS sum0"),
+        F.expr("sum(weight * z_len) AS sum1"),
         F.expr("sum(weight) AS weight"),
+        F.expr(f"flatten(collect_list({_WEIGHTED_POINT}) FILTER (WHERE {is_small})) AS points"),
     )
+    outline = f"""CASE size WHEN 1 THEN low WHEN 2 THEN low || high
+                  ELSE low || high || array({x}, {y}, {others}) END AS outline"""
+    return cells.selectExpr(*groups, *_STATISTICS, outline, "points")
 
 
 def _fit_in_tasks(bounded: DataFrame, groups: Sequence[str], fit: Column) -> DataFrame:
@@ -173,12 +186,7 @@ def _fit_in_tasks(bounded: DataFrame, groups: Sequence[str], fit: Column) -> Dat
 
 
 def _finish_large(
-    points: DataFrame,
-    models: DataFrame,
-    groups: Sequence[str],
-    max_iter: int,
-    points_per_task: int,
-    tolerance: float,
+    points: DataFrame, models: DataFrame, groups: Sequence[str], max_iter: int, points_per_task: int
 ) -> DataFrame:
     """Iterate the models of large groups on all their points; each drops out once it converges."""
     models = scratch_table(models)
@@ -187,7 +195,7 @@ def _finish_large(
     for _ in range(max_iter):
         if moving.isEmpty():
             break
-        moved = scratch_table(_move_centroids(points, moving, groups, tolerance))
+        moved = scratch_table(_move_centroids(points, moving, groups))
         moving = moved.where("NOT converged")
         finished.append(moved.where("converged"))
         if len(finished) > _MAX_TABLES_IN_PLAN:
@@ -197,9 +205,7 @@ def _finish_large(
     return reduce(DataFrame.unionByName, finished)
 
 
-def _move_centroids(
-    points: DataFrame, models: DataFrame, groups: Sequence[str], tolerance: float
-) -> DataFrame:
+def _move_centroids(points: DataFrame, models: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Move each centroid to the mean of its rows; one without rows stays where it is."""
     sums = []
     for i in CLUSTERS:
@@ -218,7 +224,7 @@ def _move_centroids(
             *_STATISTICS,
             *(f"next_{name} AS {name}" for name in CENTROIDS),
             *_MEMBERS,
-            f"{largest_move} <= {tolerance} AS converged",
+            f"{largest_move} <= {_TOLERANCE} AS converged",
         )
     )
 
@@ -236,11 +242,10 @@ def _number_by_sum(models: DataFrame) -> DataFrame:
     return ranked.withColumns(renumbered).drop("ranked")
 
 
-def _sorted_arrays(
-    z_sim: pd.Series, z_len: pd.Series, weight: pd.Series
-) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((z_len, z_sim))
-    return np.column_stack((z_sim, z_len))[order], weight.to_numpy(float)[order]
+def _sorted_arrays(weighted_points: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    values = np.concatenate(weighted_points.to_list()).reshape(-1, 3)
+    values = values[np.lexsort(values.round(10).T[::-1])]
+    return values[:, :2], values[:, 2]
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -253,7 +258,7 @@ def _best_of_starts(points: np.ndarray, weights: np.ndarray, max_iter: int) -> _
     points = points.round(10)
     random = np.random.default_rng(_SEED)
     fits = []
-    for _ in range(np.clip(_POINTS_IN_ALL_STARTS // len(points), _MIN_STARTS, _MAX_STARTS)):
+    for _ in range(_STARTS):
         centroids, odds = np.empty((0, 2)), weights
         for _ in CLUSTERS:
             odds = odds if odds.any() else weights
@@ -266,17 +271,15 @@ def _best_of_starts(points: np.ndarray, weights: np.ndarray, max_iter: int) -> _
 
 def _lloyd(points: np.ndarray, weights: np.ndarray, centroids: np.ndarray, max_iter: int) -> _Fit:
     """The same iteration as ``_move_centroids``, on points that are all at hand."""
-    centroids, previous = centroids.copy(), None
-    moments = points.T * weights
+    moments, members, converged = points.T * weights, np.zeros(len(centroids)), False
     for _ in range(max_iter):
         nearest = _squared_distances(points, centroids).argmin(axis=0)
         members = np.bincount(nearest, weights, len(centroids))
-        converged = np.array_equal(nearest, previous)
-        if converged:
-            break
-        previous = nearest
+        previous, centroids = centroids, centroids.copy()
         for axis, moment in enumerate(moments):
             totals = np.bincount(nearest, moment, len(centroids))
             np.divide(totals, members, out=centroids[:, axis], where=members > 0)
+        if converged := abs(centroids - previous).max() <= _TOLERANCE:
+            break
     inertia = (weights * _squared_distances(points, centroids).min(axis=0)).sum()
     return _Fit(centroids, members, inertia, converged)

@@ -74,27 +74,28 @@ def approx_silhouette(
 
 def _mean_score(points: DataFrame, groups: Sequence[str], points_per_block: int) -> DataFrame:
     sizes = [f"n{i}" for i in CLUSTERS]
-    summary = points.groupBy(*groups).agg(
-        *(F.expr(f"sum(if(cluster_id = {i}, weight, 0)) AS n{i}") for i in CLUSTERS),
-        F.expr(f"int(ceil(count(*) / {points_per_block})) AS blocks"),
+    summary = (
+        points.groupBy(*groups)
+        .agg(
+            *(F.expr(f"sum(if(cluster_id = {i}, weight, 0)) AS n{i}") for i in CLUSTERS),
+            F.expr(f"int(ceil(count(*) / {points_per_block})) AS blocks"),
+            F.expr("sum(weight) AS row_count"),
+        )
+        .selectExpr("*", f"{' + '.join(f'int({size} > 0)' for size in sizes)} AS cluster_count")
     )
-    totals = _distance_totals(join_lookup(points, summary, groups), [*groups, *sizes])
+    is_defined, result = "cluster_count BETWEEN 2 AND row_count - 1", ["row_count", "cluster_count"]
+    measured = join_lookup(points, summary.where(is_defined), groups)
+    totals = _distance_totals(measured, [*groups, *sizes, *result])
 
     own = " ".join(f"WHEN {i} THEN try_divide(total{i}, n{i} - 1)" for i in CLUSTERS)
     others = ", ".join(f"if(cluster_id = {i}, NULL, try_divide(total{i}, n{i}))" for i in CLUSTERS)
+    undefined = summary.where(f"NOT ({is_defined})").select(*groups, *result)
     return (
         totals.selectExpr("*", f"CASE cluster_id {own} END AS a", f"least({others}) AS b")
         .selectExpr("*", "coalesce(try_divide(b - a, greatest(a, b)), 0) AS score")
-        .groupBy(*groups)
-        .agg(
-            F.expr("sum(weight) AS row_count"),
-            F.expr(f"first({' + '.join(f'int({size} > 0)' for size in sizes)}) AS cluster_count"),
-            F.expr("sum(weight * score) / sum(weight) AS score"),
-        )
-        .selectExpr(
-            "* EXCEPT (score)",
-            "if(cluster_count BETWEEN 2 AND row_count - 1, score, NULL) AS silhouette",
-        )
+        .groupBy(*groups, *result)
+        .agg(F.expr("sum(weight * score) / sum(weight) AS silhouette"))
+        .unionByName(undefined, allowMissingColumns=True)
     )
 
 

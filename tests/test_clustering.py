@@ -5,6 +5,7 @@ import pytest
 from pytest import approx
 
 from glossmill.operators import kmeans, tuning
+from glossmill.operators import silhouette as silhouettes
 from glossmill.operators.difficulty import assign_clusters, label_difficulty
 from glossmill.operators.scaling import weighted_points
 from glossmill.operators.silhouette import approx_silhouette, silhouette
@@ -53,13 +54,16 @@ def test_a_fit_does_not_depend_on_order_or_partitioning(spark):
 
 
 def test_a_large_group_is_fitted_across_tasks_to_the_same_centroids(spark):
-    points = checkpoint(weighted_points(entries(spark, de=blobs(5000), en=DIAGONAL)))
+    random = np.random.default_rng(2)
+    shapeless = [(random.random(), int(random.integers(8))) for _ in range(6000)]
+    points = checkpoint(weighted_points(entries(spark, de=blobs(5000), en=DIAGONAL, nl=shapeless)))
     in_one_task = sorted(kmeans.fit_clusters(points).collect())
     across_tasks = sorted(kmeans.fit_clusters(points, points_per_task=100).collect())
-    assert len(across_tasks) == 2
+    assert len(across_tasks) == 3
     for found, expected in zip(across_tasks, in_one_task):
         assert found.converged and found.n0 + found.n1 + found.n2 == found.row_count
-        assert plain.centroids(found) == approx(plain.centroids(expected), abs=0.005)
+        assert (found.n0, found.n1) == (expected.n0, expected.n1)
+        assert plain.centroids(found) == approx(plain.centroids(expected), abs=1e-9)
 
 
 def test_a_large_group_crowded_by_an_outlier_still_gets_three_clusters(spark):
@@ -111,6 +115,26 @@ def test_the_silhouette_is_exact_over_many_blocks(spark, points_per_block):
     assert_same_rows(result, [("de", 260, 3, plain.silhouette(values, labels))])
 
 
+@pytest.mark.parametrize("measure", [silhouette, approx_silhouette])
+def test_no_distances_are_taken_where_the_silhouette_is_undefined(spark, monkeypatch, measure):
+    tiled, distance_totals = [], silhouettes._distance_totals
+
+    def record(points, groups):
+        tiled.extend(points.select("language").distinct().collect())
+        return distance_totals(points, groups)
+
+    monkeypatch.setattr(silhouettes, "_distance_totals", record)
+    rows = spark.range(160_006).selectExpr(
+        "CASE WHEN id < 2 THEN 'singles' WHEN id < 6 THEN 'two' ELSE 'one' END AS language",
+        "if(id < 6, 0, id / 1e6) AS similarity_score",
+        "int(id % 2) AS number_char",
+        "int(if(id < 6, id % 2, 1)) AS cluster_id",
+    )
+    expected = [("singles", 2, 2, None), ("two", 4, 2, 1.0), ("one", 160_000, 1, None)]
+    assert_same_rows(measure(rows, ["language"]), expected)
+    assert tiled == [("two",)]
+
+
 @pytest.mark.parametrize("scale", [(1, 1), (1e-6, 0)])
 def test_the_estimated_silhouette_keeps_its_bound_on_any_scale(spark, scale):
     values = np.array(blobs(4000))
