@@ -1,12 +1,14 @@
 """The three features of a word: its length, its frequency and its spelling distance."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glossmill.functions.spelling import similarity_score
 from glossmill.functions.text import char_count
 from glossmill.operators.cleaning import clean_entries
 from glossmill.operators.lexicon import word_frequency
 from glossmill.schemas import FEATURES
+from glossmill.scratch import checkpoint
 
 
 def with_spelling_features(entries: DataFrame) -> DataFrame:
@@ -20,12 +22,10 @@ def with_spelling_features(entries: DataFrame) -> DataFrame:
 
 
 def with_features(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add all three features to distinct entries.
-
-    Tokens are regrouped by the whole row, which needs no shuffle beyond the one of cleaning.
-    """
-    enriched = with_spelling_features(word_frequency(entries, lexicon, key=entries.columns))
-    return enriched.select(*entries.columns, *FEATURES)
+    """Add all three features. Rows are numbered first, so that tokens carry no cell."""
+    spelled = with_spelling_features(entries)
+    numbered = checkpoint(spelled.withColumn("_row", F.monotonically_increasing_id()))
+    return word_frequency(numbered, lexicon, ["_row"]).select(*entries.columns, *FEATURES)
 
 
 def enrich_entries(entries: DataFrame, lexicon: DataFrame, position: str = "entry_id") -> DataFrame:

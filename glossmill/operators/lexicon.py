@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glossmill.functions.arrays import value_counts
 from glossmill.functions.text import tokens
 from glossmill.operators.joins import join_lookup
 from glossmill.scratch import checkpoint, scratch_table
 
 TOKEN_KEY = ("language", "token")
 
+# The most frequent tokens are articles and the like. They are short, and so there are few of them.
+_SALTS = "if(length(token) <= 3, 16, 1)"
+
 
 def tokenized(documents: DataFrame) -> DataFrame:
     """Return ``language`` and ``tokens`` of the documents that have both a language and a text."""
@@ -55,25 +59,29 @@ def word_frequency(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
     A phrase is a little rarer than its rarest token: its frequency is the reciprocal of the summed
     reciprocals. It is 0 if a token is unknown or there is none, and null for a null word.
 
-    Only the ``key`` columns, which must be unique and never null, travel with the tokens to the
-    lexicon. If the entries have other columns, the sums are joined back to them.
+    Only the ``key`` columns, which must be narrow, unique and never null, travel to the lexicon,
+    once with each distinct token. Short tokens are salted; other hot ones are split adaptively.
     """
-    groups = list(dict.fromkeys([*key, "language"]))
-    occurrences = entries.select(*groups, F.explode_outer(tokens("word")).alias("token"))
-    known = lexicon.where("frequency > 0").selectExpr(*TOKEN_KEY, "1 / frequency AS rarity")
+    counted = F.inline(value_counts(tokens("word"))).alias("token", "repeats")
+    occurrences = entries.select(F.struct(*key).alias("entry"), "language", counted).selectExpr(
+        "*", f"pmod(hash(entry), {_SALTS}) AS salt"
+    )
+    known = lexicon.where("frequency > 0").selectExpr(
+        *TOKEN_KEY, "1 / frequency AS rarity", f"explode(sequence(0, {_SALTS} - 1)) AS salt"
+    )
     sums = (
-        join_lookup(occurrences, known, TOKEN_KEY, "left")
-        .groupBy(*groups)
+        join_lookup(occurrences, known, [*TOKEN_KEY, "salt"], "left")
+        .groupBy(*(f"entry.{name}" for name in key))
         .agg(
-            F.expr("int(count(token)) AS token_count"),
-            F.expr("if(every(rarity IS NOT NULL), 1 / sum(rarity), 0) AS frequency"),
+            F.expr("int(sum(repeats)) AS token_count"),
+            F.expr("if(every(rarity IS NOT NULL), 1 / sum(repeats * rarity), 0) AS frequency"),
         )
     )
-    rated = sums if set(entries.columns) <= set(groups) else entries.join(sums, groups)
+    rated = entries.join(sums, list(key), "left")
     return rated.select(
         *entries.columns,
-        F.expr("if(word IS NULL, NULL, token_count) AS token_count"),
-        F.expr("if(word IS NULL, NULL, frequency) AS frequency"),
+        F.expr("if(word IS NULL, NULL, coalesce(token_count, 0)) AS token_count"),
+        F.expr("if(word IS NULL, NULL, coalesce(frequency, 0)) AS frequency"),
     )
 
 
