@@ -21,6 +21,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def last_record(spark: SparkSession, folder: str) -> int:
+    """Return the highest number of a file ``<n>.json`` in a folder, or 0."""
+    names = (name for name in child_names(spark, folder) if name.endswith(".json"))
+    return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path with the scheme and authority under which Spark finds it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def has_few_row_groups(spark: SparkSession, path: str, limit: int) -> bool:
     """Tell whether a Parquet file, or a folder of just a few, has at most ``limit`` row groups."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Link manifests: JSON arrays like ``[{"scrap_url": "..."}]``."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.operators.ranking import with_position
@@ -37,18 +39,19 @@ def unreadable_manifests(manifests: DataFrame) -> DataFrame:
 def write_url_manifest(queue: DataFrame, path: str, links_per_file: int = LINKS_PER_FILE) -> None:
     """Write each language's links in queue order, in place of the manifests at ``path``.
 
-    The array is never built in memory: every link becomes a line of it. A manifest is one file,
-    or, beyond ``links_per_file``, several that are written in parallel and follow one another by
-    the ``first_link`` in their folder names.
+    A manifest is a folder of parts that follow one another by the ``first_link`` in their names.
+    Each part is a whole JSON array of up to ``links_per_file`` links, one to a line, so parts are
+    written in parallel and no array is built in memory.
     """
     links = queue.select("item_id", "language", "scrap_url")
     numbered = with_position(links, ["language"], ["item_id"], "place", size_name="link_count")
+    opening = f"if((place - 1) % {links_per_file} = 0, '[', ',')"
+    closing = f"if(place % {links_per_file} = 0 OR place = link_count, ']', '')"
     lines = numbered.selectExpr(
         f"'{NAME_PREFIX}' || language || '{NAME_SUFFIX}' AS manifest_name",
         f"(place - 1) DIV {links_per_file} * {links_per_file} AS first_link",
         "place",
-        "if(place = 1, '[', ',') || to_json(struct(scrap_url)) || if(place = link_count, ']', '')"
-        " AS line",
+        f"{opening} || to_json(struct(scrap_url)) || {closing} AS line",
     )
     folders = ("manifest_name", "first_link")
     ordered = lines.repartition(*folders).sortWithinPartitions(*folders, "place").drop("place")
@@ -64,9 +67,8 @@ def read_written_manifests(spark: SparkSession, path: str) -> DataFrame:
         pieces = spark.read.schema(schema).text(folder, wholetext=True)
     else:
         pieces = empty_table(spark, schema)
-    arrays = pieces.selectExpr("* EXCEPT (value)", r"'[' || btrim(value, '[,]\n') || ']' AS body")
     name_length = f"length(manifest_name) - {len(NAME_PREFIX + NAME_SUFFIX)}"
-    return read_url_manifest(arrays).selectExpr(
+    return read_url_manifest(pieces.withColumnRenamed("value", "body")).selectExpr(
         f"substr(manifest_name, {len(NAME_PREFIX) + 1}, {name_length}) AS language",
         "first_link + link_pos AS link_pos",
         "manifest_name",
@@ -78,10 +80,17 @@ def _parse(manifests: DataFrame) -> DataFrame:
     """Add ``objects``: the parsed body, or null unless it is one whole array of objects.
 
     On its own, ``from_json`` would accept a bare object and ignore text after the array. As the
-    first of exactly two elements of an outer array, the body can be neither.
+    first of exactly two elements of an outer array, the body can be neither. The second holds a
+    random value, so that no body can imitate it.
     """
-    wrapped = "from_json('[' || body || ',[]]', 'array<array<struct<scrap_url: variant>>>')"
-    is_whole = "size(wrapped) = 2 AND forall(get(wrapped, 0), link -> link IS NOT NULL)"
+    mark = uuid4().hex
+    closing = f',[{{"end_mark": "{mark}"}}]]'
+    layout_of_both = "array<array<struct<scrap_url: variant, end_mark: string>>>"
+    wrapped = f"from_json('[' || body || '{closing}', '{layout_of_both}')"
+    is_whole = (
+        f"size(wrapped) = 2 AND get(get(wrapped, 1), 0).end_mark = '{mark}'"
+        " AND forall(get(wrapped, 0), link -> link IS NOT NULL)"
+    )
     # Passing through a generator keeps later filters from parsing the body over again.
     parsed = manifests.selectExpr("*", f"explode(array({wrapped})) AS wrapped")
     return parsed.selectExpr("* EXCEPT (wrapped)", f"if({is_whole}, wrapped[0], NULL) AS objects")

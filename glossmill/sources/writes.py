@@ -2,9 +2,13 @@
 
 Each write goes to a new folder ``write=<n>`` and is marked once it is whole. Readers take the last
 marked one, so they never see half a write, and a failed one leaves its predecessor in force.
+
+Where a write replaces only some folders of an output, ``_in_force/<n>.json`` lists all that count
+after it. Any tool can read the output from the list with the highest number alone.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,31 +16,41 @@ from pyspark.sql import SparkSession
 from glossmill.sources import files
 
 _MARKER = "_COMPLETE"
+_LISTS = "_in_force"
 
 
 @contextmanager
 def next_write(spark: SparkSession, path: str) -> Iterator[str]:
     """Give an unused folder under ``path``, and mark it as whole unless the block fails."""
-    folder = f"{path}/write={max(folder_numbers(spark, path, 'write'), default=0) + 1}"
+    folder = f"{path}/write={max(_write_numbers(spark, path), default=0) + 1}"
     yield folder
     files.publish_text(spark, f"{folder}/{_MARKER}", "")
 
 
-def complete_writes(spark: SparkSession, path: str) -> list[str]:
-    """Return the folders of the whole writes under ``path``, oldest first."""
-    folders = (f"{path}/write={number}" for number in folder_numbers(spark, path, "write"))
-    return [folder for folder in folders if files.exists(spark, f"{folder}/{_MARKER}")]
-
-
 def last_write(spark: SparkSession, path: str) -> str:
     """Return the folder of the write that is in force."""
-    folders = complete_writes(spark, path)
-    if not folders:
-        raise FileNotFoundError(f"Nothing has been written to {path}")
-    return folders[-1]
+    for number in sorted(_write_numbers(spark, path), reverse=True):
+        if files.exists(spark, f"{path}/write={number}/{_MARKER}"):
+            return f"{path}/write={number}"
+    raise FileNotFoundError(f"Nothing has been written to {path}")
+
+
+def folders_in_force(spark: SparkSession, path: str) -> dict[str, str]:
+    """Return the folder, relative to ``path``, that holds each part of an output."""
+    return _read_list(spark, path, files.last_record(spark, f"{path}/{_LISTS}"))
+
+
+def publish_folders(spark: SparkSession, path: str, written: Mapping[str, str]) -> None:
+    """Put the ``written`` folders in force, in place of those for the same parts."""
+    number = files.last_record(spark, f"{path}/{_LISTS}")
+    in_force = json.dumps({**_read_list(spark, path, number), **written}, indent=1)
+    files.publish_text(spark, f"{path}/{_LISTS}/{number + 1}.json", in_force)
+
+
+def _read_list(spark: SparkSession, path: str, number: int) -> dict[str, str]:
+    return json.loads(files.read_text(spark, f"{path}/{_LISTS}/{number}.json")) if number else {}
 
 
-def folder_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
-    """Return the numbers of the folders ``<label>=<n>`` under ``path``, in rising order."""
+def _write_numbers(spark: SparkSession, path: str) -> list[int]:
     names = (name.partition("=") for name in files.child_names(spark, path))
-    return sorted(int(number) for prefix, _, number in names if prefix == label)
+    return [int(number) for prefix, _, number in names if prefix == "write"]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from glossmill.schemas import INT, layout
 from glossmill.sources import files
 from glossmill.sources.tables import empty_table, restore_language
-from glossmill.sources.writes import complete_writes, folder_numbers, last_write, next_write
+from glossmill.sources.writes import folders_in_force, next_write, publish_folders
 
 # The folder names of the three zones.
 RAW_DATA = "raw-data"
@@ -36,29 +36,30 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Make the next write under ``path``, with a level of folders for each of ``folders``."""
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str]) -> str:
+    """Make and name the next write under ``path``, with a level for each of ``folders``."""
     with next_write(rows.sparkSession, path) as target:
         rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(target)
+    return target.removeprefix(f"{path}/")
 
 
 def write_stage_csv(rows: DataFrame, path: str) -> None:
     """Write folders by language and ``created_date``, replacing only those that ``rows`` fill."""
-    folders = ("language", "created_date")
+    spark, folders = rows.sparkSession, ("language", "created_date")
     # Rebalancing gathers a small folder in one task and splits a large one over many.
-    write_csv(rows.hint("rebalance", *folders), path, folders)
+    write = write_csv(rows.hint("rebalance", *folders), path, folders)
+    days = [
+        f"{language}/{day}"
+        for language in files.child_names(spark, f"{path}/{write}")
+        if language.startswith("language=")
+        for day in files.child_names(spark, f"{path}/{write}/{language}")
+    ]
+    publish_folders(spark, path, {day: f"{write}/{day}" for day in days})
 
 
 def stage_folders(spark: SparkSession, path: str) -> list[str]:
-    """Return the folder that is in force for each language and day: the one written last."""
-    in_force = {
-        (language, day): f"{write}/{language}/{day}"
-        for write in complete_writes(spark, path)
-        for language in files.child_names(spark, write)
-        if language.startswith("language=")
-        for day in files.child_names(spark, f"{write}/{language}")
-    }
-    return list(in_force.values())
+    """Return the folder that is in force for each language and day."""
+    return [f"{path}/{folder}" for folder in folders_in_force(spark, path).values()]
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -85,25 +86,30 @@ class BatchZone:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write one batch and return it as read back."""
-        write_csv(rows.select(*self.schema.names), self._folder(batch), ["language"])
+        name = f"batch={batch}"
+        write = write_csv(rows.select(*self.schema.names), f"{self.path}/{name}", ["language"])
+        publish_folders(self.spark, self.path, {name: f"{name}/{write}"})
         return self.read([batch]).drop("batch")
 
     def batches(self) -> list[int]:
         """Return the numbers of the whole batches in the zone, in rising order."""
-        numbers = folder_numbers(self.spark, self.path, "batch")
-        return [number for number in numbers if complete_writes(self.spark, self._folder(number))]
+        return sorted(self._folders())
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Return the rows of some batches, or of all, with their ``batch`` number."""
-        numbers = self.batches() if batches is None else batches
-        folders = [last_write(self.spark, self._folder(number)) for number in numbers]
+        written = self._folders()
+        numbers = list(written if batches is None else batches)
+        if missing := set(numbers) - set(written):
+            raise FileNotFoundError(f"The zone {self.path} has no batch {min(missing)}")
+        folders = [written[number] for number in numbers]
         schema = layout(self.schema, batch=INT)
         # With a null marker that cannot occur, only a bare empty field is null, not a quoted one.
         rows = _read(self.spark, folders, schema, basePath=self.path, nullValue=uuid4().hex)
         return restore_language(rows)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def _folders(self) -> dict[int, str]:
+        in_force = folders_in_force(self.spark, self.path).items()
+        return {int(name.partition("=")[2]): f"{self.path}/{folder}" for name, folder in in_force}
 
 
 def _read(spark: SparkSession, folders: list[str], schema: StructType, **options: str) -> DataFrame:

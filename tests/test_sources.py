@@ -117,6 +117,8 @@ def test_a_rewritten_day_replaces_only_its_own_files(spark, tmp_path):
     assert_same_rows(zones.read_stage_csv(spark, path, RAW_ENTRIES), expected)
     (untouched,) = before & set(zones.stage_folders(spark, path))
     assert untouched.endswith(f"language=de/created_date={DAYS[0]}")
+    in_force = json.loads((tmp_path / "zone/_in_force/2.json").read_text()).values()
+    assert spark.read.csv([f"{path}/{folder}" for folder in in_force], header=True).count() == 3
 
 
 def test_a_missing_zone_or_batch_is_an_error(spark, tmp_path):
@@ -146,8 +148,8 @@ def test_the_missing_value_words_are_a_choice(make_workspace):
     assert_same_rows(archive.rows, [("raw-data/a.csv", 0, "de", None, "null", None)])
 
 
-@pytest.mark.parametrize(("links_per_file", "file_count"), [(1000, 1), (4, 3)])
-def test_a_manifest_is_one_json_array(spark, tmp_path, links_per_file, file_count):
+@pytest.mark.parametrize(("links_per_file", "file_count"), [(1000, 1), (4, 3), (1, 10)])
+def test_each_part_of_a_manifest_is_a_json_array(spark, tmp_path, links_per_file, file_count):
     urls = ['"]', "", ",[", "a\nb", "é🌿", *"abcab"]
     items = [(n, "de ", url, "FINISHED", None, None) for n, url in enumerate(urls)]
     replaced = spark.createDataFrame([(1, "en", "old", "FINISHED", None, None)], WORK_QUEUE)
@@ -156,16 +158,16 @@ def test_a_manifest_is_one_json_array(spark, tmp_path, links_per_file, file_coun
 
     files = sorted(tmp_path.glob("write=2/manifest_name=urls_to_scrap_de .json/*/*.txt"))
     assert len(files) == file_count
-    text = "".join(file.read_text("utf-8") for file in files)
-    assert json.loads(text) == [{"scrap_url": url} for url in urls]
+    written = [link for file in files for link in json.loads(file.read_text("utf-8"))]
+    assert written == [{"scrap_url": url} for url in urls]
     links = manifests.read_written_manifests(spark, str(tmp_path)).drop("manifest_name")
     assert_same_rows(links, [("de ", *link) for link in enumerate(urls)])
 
 
 def test_unreadable_manifests_are_named(spark):
-    bodies = ["[]", "[{}]", None, "", "[{", "[1]"]
+    bodies = ["[]", "[{}]", None, "", "[{", "[1]", '[{"scrap_url": "a"}],[]] junk']
     saved = spark.createDataFrame([(n, "de", body) for n, body in enumerate(bodies)], URL_MANIFESTS)
-    expected = enumerate(["empty_body"] * 2 + ["not_an_array_of_objects"] * 2, 2)
+    expected = enumerate(["empty_body"] * 2 + ["not_an_array_of_objects"] * 3, 2)
     assert_same_rows(manifests.unreadable_manifests(saved).drop("language"), expected)
 
 
