@@ -1,14 +1,16 @@
 """Finding lists by following links from each language's index."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.functions.urls import validate_url
 from glossmill.operators.extraction import extract_list_links, mentioning
-from glossmill.operators.fetches import attach_bodies, current_pages, found_urls
+from glossmill.operators.fetches import MAX_PUSHED_FILTERS, attach_bodies, found_urls
 from glossmill.operators.joins import join_lookup, keep_matches
+from glossmill.operators.languages import configured_languages
 from glossmill.scratch import scratch_table
 
 _MAX_LEVELS_IN_PLAN = 16
@@ -25,22 +27,34 @@ def index_pages(pages: DataFrame, config: DataFrame) -> DataFrame:
     return pages.join(indexes, F.expr(f"{same_path} AND {continues}")).drop("crawling_url")
 
 
-def index_links(config: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Return the distinct ``language`` and ``scrap_url`` that the current index pages link to.
+def near_indexes(fetches: DataFrame, config: DataFrame) -> DataFrame:
+    """Keep the fetches whose URL starts like an index, by a filter that reaches the scan."""
+    prefixes = {language.crawling_url for language in configured_languages(config)}
+    while len(prefixes) > MAX_PUSHED_FILTERS:
+        shorter = max(map(len, prefixes)) - 1
+        prefixes = {prefix[:shorter] for prefix in prefixes}
+    return fetches.where(reduce(or_, map(F.col("url").startswith, sorted(prefixes)), F.lit(False)))
+
+
+def current_indexes(config: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Store ``url``, ``fetch_id`` and ``language`` of the index pages that were last found."""
+    return scratch_table(index_pages(found_urls(fetches), config))
+
+
+def index_links(indexes: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Return the distinct ``language`` and ``scrap_url`` that ``current_indexes`` link to.
 
     ``place`` sorts the links by page and by their position on it.
     """
-    index_fetches = index_pages(fetches, config)
-    pages = index_pages(current_pages(index_fetches), config)
+    pages = attach_bodies(indexes, mentioning(fetches, "ol"))
     links = extract_list_links(pages).withColumnRenamed("href", "scrap_url")
     place = F.expr("min(struct(length(url) AS url_length, url, link_pos)) AS place")
     return links.groupBy("language", "scrap_url").agg(place)
 
 
-def index_problems(config: DataFrame, fetches: DataFrame, links: DataFrame) -> DataFrame:
+def index_problems(config: DataFrame, indexes: DataFrame, links: DataFrame) -> DataFrame:
     """Tell for each configured language without ``links`` why it has none."""
-    found = index_pages(found_urls(index_pages(fetches, config)), config)
-    page_counts = found.groupBy("language").agg(F.count("*").alias("page_count"))
+    page_counts = indexes.groupBy("language").agg(F.count("*").alias("page_count"))
     return (
         config.join(links.select("language").distinct(), "language", "left_anti")
         .join(page_counts, "language", "left")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.functions.markup import list_item_links, table_rows
-from glossmill.operators.fetches import IS_FOUND, attach_bodies
+from glossmill.operators.fetches import IS_FOUND, attach_bodies, found_urls
 from glossmill.operators.ranking import top_per_group
+from glossmill.schemas import LIST_KEY
+from glossmill.scratch import scratch_table
 
 # The classes of a table row ``tr``; exactly one fits. Headings and notes are not aligned LEFT.
 _ROW_CLASSES = {
@@ -71,7 +73,7 @@ def list_changes(fetches: DataFrame) -> DataFrame:
     """Return the pairs that each URL gained or lost between its last two successful fetches."""
     successes = fetches.where(IS_FOUND).select("url", "fetched_at", "fetch_id").distinct()
     newest_first = [F.desc("fetched_at"), F.desc("fetch_id")]
-    compared = (
+    compared = scratch_table(
         top_per_group(successes, ["url"], newest_first, 2, "age")
         .groupBy("url")
         .agg(
@@ -101,5 +103,33 @@ def list_changes(fetches: DataFrame) -> DataFrame:
     )
 
 
+def changes_since_publishing(items: DataFrame, fetches: DataFrame, words: DataFrame) -> DataFrame:
+    """Compare the set of complete pairs on each list's current page with that in ``words``.
+
+    Returns per list ``added_pairs``, ``removed_pairs`` and the ``outcome``: ``changed``,
+    ``unchanged``, or ``not_found`` without counts if its last fetch failed or there is none.
+    """
+    pages = found_urls(fetches).withColumnRenamed("url", "scrap_url")
+    lists = scratch_table(items.select(*LIST_KEY).distinct().join(pages, "scrap_url", "left"))
+    pair = [*LIST_KEY, "translation", "word"]
+    counts = (
+        pairs_of_lists(lists, fetches)
+        .selectExpr(*pair, "true AS on_page")
+        .union(words.selectExpr(*pair, "false AS on_page"))
+        .where("translation != '' AND word != ''")
+        .groupBy(pair)
+        .agg(F.expr("every(on_page) AS is_added"), F.expr("every(NOT on_page) AS is_removed"))
+        .groupBy(*LIST_KEY)
+        .agg(F.expr("count_if(is_added) AS added"), F.expr("count_if(is_removed) AS removed"))
+    )
+    return lists.join(counts, list(LIST_KEY), "left").selectExpr(
+        *LIST_KEY,
+        "CASE WHEN fetch_id IS NULL THEN 'not_found' WHEN added + removed > 0 THEN 'changed'"
+        " ELSE 'unchanged' END AS outcome",
+        "if(fetch_id IS NULL, NULL, coalesce(added, 0)) AS added_pairs",
+        "if(fetch_id IS NULL, NULL, coalesce(removed, 0)) AS removed_pairs",
+    )
+
+
 def _parse_tables(pages: DataFrame) -> DataFrame:
     return pages.withColumn("table_rows", table_rows("html")).drop("html")

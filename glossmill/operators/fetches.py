@@ -7,8 +7,11 @@ polled URL before the shuffle. Bodies are attached afterwards, to the winners on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glossmill.scratch import scratch_table
+
 IS_FOUND = "status_code <=> 200"
 BITMAP_WORDS = 2**22
+MAX_PUSHED_FILTERS = 64
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -23,7 +26,18 @@ def found_urls(fetches: DataFrame) -> DataFrame:
 
 
 def successful_pages(fetches: DataFrame) -> DataFrame:
-    """Return ``fetch_id``, ``url`` and ``html`` of every successful fetch, once."""
+    """Return ``fetch_id``, ``url`` and ``html`` of every successful fetch, once.
+
+    Copies are found on the id column, and only bodies that may be such copies are shuffled.
+    """
+    found = fetches.where(IS_FOUND).select("fetch_id", "url", "html")
+    repeated = found.groupBy("fetch_id").count().where("count > 1")
+    single = _join_bitmap(found, repeated, "left_anti")
+    return single.union(distinct_pages(_join_bitmap(fetches, repeated, "left_semi")))
+
+
+def distinct_pages(fetches: DataFrame) -> DataFrame:
+    """Like ``successful_pages`` in a single scan, for fetches that have been narrowed down."""
     return fetches.where(IS_FOUND).select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
 
 
@@ -31,20 +45,21 @@ def attach_bodies(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add ``html`` to the rows of ``chosen`` whose ``fetch_id`` names a successful fetch.
 
     Bodies are shuffled once, by ``fetch_id``, for both the removal of copies and the join.
+    ``chosen`` is read three times, so it should be a stored table.
     """
-    bodies = successful_pages(_possibly_chosen(fetches, chosen)).drop("url")
+    bodies = distinct_pages(_possibly_chosen(fetches, chosen)).drop("url")
     return bodies.join(chosen, "fetch_id")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Return ``fetch_id``, ``url`` and ``html`` for every URL whose last fetch succeeded."""
-    return attach_bodies(found_urls(fetches), fetches)
+    return attach_bodies(scratch_table(found_urls(fetches)), fetches)
 
 
 def resolve_pages(items: DataFrame, fetches: DataFrame) -> DataFrame:
     """Look up each distinct ``scrap_url``; ``html`` is null unless its last fetch succeeded."""
     latest = latest_fetches(fetches).withColumnRenamed("url", "scrap_url")
-    resolved = items.select("scrap_url").distinct().join(latest, "scrap_url", "left")
+    resolved = scratch_table(items.select("scrap_url").distinct().join(latest, "scrap_url", "left"))
     candidates = _possibly_chosen(fetches, resolved).where(IS_FOUND)
     bodies = candidates.selectExpr("fetch_id", "url AS scrap_url", "html")
     # With the URL in the key, those that were never fetched do not all meet in one task.
@@ -57,11 +72,38 @@ def resolve_pages(items: DataFrame, fetches: DataFrame) -> DataFrame:
 def _possibly_chosen(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
     """Drop most fetches that are not in ``chosen``, and none that is, without a shuffle.
 
-    A day's pages are a small part of the log, yet may be too many to broadcast by id. Their ids
-    are folded into a bitmap instead, which never has more than ``BITMAP_WORDS`` rows.
+    Ranges that cover the chosen ids are pushed into the scan, so that Parquet skips the row groups
+    and pages between them without reading their bodies. A bitmap thins out what is left.
+    """
+    tests = [f"fetch_id >= {low} AND fetch_id <= {high}" for low, high in _id_ranges(chosen)]
+    return _join_bitmap(fetches.where(" OR ".join(tests) or "false"), chosen, "left_semi")
+
+
+def _id_ranges(chosen: DataFrame) -> list[tuple[int, int]]:
+    """Cover all ids with at most ``MAX_PUSHED_FILTERS`` ranges, leaving out the widest gaps."""
+    # Ids within a thousandth of each other share a stretch; all longs make fewer than 100,000.
+    stretches = sorted(
+        chosen.where("fetch_id IS NOT NULL")
+        .groupBy(F.expr("floor(1000 * sign(fetch_id) * log1p(abs(double(fetch_id))))"))
+        .agg(F.min("fetch_id"), F.max("fetch_id"))
+        .collect()
+    )
+    if not stretches:
+        return []
+    _, lows, highs = zip(*stretches)
+    by_gap = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
+    cuts = sorted([0, len(lows), *by_gap[: MAX_PUSHED_FILTERS - 1]])
+    return [(lows[start], highs[end - 1]) for start, end in zip(cuts, cuts[1:])]
+
+
+def _join_bitmap(fetches: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """Match the fetches that are in ``chosen``, and a few others.
+
+    The chosen ids may be too many to broadcast. They are folded into a bitmap instead, which never
+    has more than ``BITMAP_WORDS`` rows.
     """
     word = f"pmod(shiftright(fetch_id, 6), {BITMAP_WORDS})"
     bit = "shiftleft(1L, int(fetch_id & 63))"
     bitmap = chosen.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
-    return fetches.join(F.broadcast(bitmap), is_set, "left_semi")
+    return fetches.join(F.broadcast(bitmap), is_set, how)

@@ -2,16 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glossmill.functions.arrays import constant_array
 from glossmill.operators.joins import drop_matches
+from glossmill.scratch import checkpoint
 
 Filter = Mapping[str, object]
 
 
+class Numbered(NamedTuple):
+    """Rows with their new ids, and the id that follows the last of them."""
+
+    rows: DataFrame
+    next_id: int
+
+
 def matches(where: Filter) -> Column:
     """Tell whether every column has its value in ``where``; ``None`` matches only null."""
     tests = (F.equal_null(name, F.lit(value)) for name, value in where.items())
@@ -69,9 +80,18 @@ def replace_rows(table: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFram
     return append_rows(drop_matches(table, keys, keys.columns), rows)
 
 
-def with_new_ids(rows: DataFrame, id_column: str, first_id: int) -> DataFrame:
-    """Give ``rows`` unique ids from ``first_id`` on, rising in their present order, with gaps.
+def with_new_ids(rows: DataFrame, id_column: str, first_id: int) -> Numbered:
+    """Number ``rows`` from ``first_id`` on, in their present order and without gaps or a shuffle.
 
-    Write the result without shuffling it first; then a repeated task cannot cause a clash.
+    Each partition numbers its own rows, after those of the partitions before it. The checkpoint
+    keeps a task that is run again from numbering differently.
     """
-    return rows.withColumn(id_column, F.monotonically_increasing_id() + first_id)
+    place = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot")
+    placed = checkpoint(rows.selectExpr("*", *place))
+    parts = placed.groupBy("_part").agg(F.count("*"), F.min("_slot")).collect()
+    found = {part: (size, first_slot) for part, size, first_slot in parts}
+    sizes, slots = zip(*(found.get(part, (0, 0)) for part in range(max(found, default=0) + 1)))
+    *starts, next_id = accumulate(sizes, initial=first_id)
+    offsets = constant_array(start - slot for start, slot in zip(starts, slots))
+    numbered = placed.withColumn(id_column, F.col("_slot") + offsets[F.col("_part")])
+    return Numbered(numbered.drop("_part", "_slot"), next_id)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.operators.cleaning import usable_entries
+from glossmill.operators.cleaning import drop_incomplete, usable_entries
 from glossmill.operators.joins import join_lookup
+from glossmill.schemas import CLUSTERS
 
 POINT = ("similarity_score", "number_char")
 BY_LANGUAGE = ("language",)
@@ -28,6 +29,12 @@ def weighted_points(rows: DataFrame, groups: Sequence[str] = BY_LANGUAGE) -> Dat
     return rows.groupBy(*groups, *POINT).agg(F.count("*").alias("weight"))
 
 
+def trainable_languages(enriched: DataFrame) -> DataFrame:
+    """Return the languages with a distinct point for each centroid. No cell is shuffled."""
+    points = weighted_points(drop_incomplete(enriched.dropna()))
+    return points.groupBy("language").count().where(f"count >= {len(CLUSTERS)}").select("language")
+
+
 def feature_scaling(points: DataFrame, groups: Sequence[str] = BY_LANGUAGE) -> DataFrame:
     """Return each group's means and population deviations, ``row_count`` and ``point_count``.
 

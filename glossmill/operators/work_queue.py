@@ -75,6 +75,13 @@ def check_language(items: DataFrame, config: DataFrame) -> DataFrame:
     return _name_first_failure(items, config, {})
 
 
+def check_model(checked: DataFrame, models: DataFrame) -> DataFrame:
+    """Add a last check before scoring: ``models`` must have the item's language."""
+    error = F.expr(f"coalesce(error, if(has_model, NULL, '{NO_MODEL}'))")
+    flagged = flag_matches(checked, models, ["language"], "has_model")
+    return flagged.withColumn("error", error).drop("has_model")
+
+
 def reject_rows(
     queue: DataFrame,
     config: DataFrame,

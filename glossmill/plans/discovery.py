@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from glossmill.operators.crawl import index_links, index_problems
+from glossmill.operators.crawl import current_indexes, index_links, index_problems, near_indexes
 from glossmill.operators.joins import drop_matches
 from glossmill.operators.languages import one_language
 from glossmill.operators.rows import replace_rows, with_new_ids
@@ -20,18 +20,20 @@ def discover_lists(workspace: Workspace, language: str | None = None) -> DataFra
     A language whose index is not found or has no links keeps its items, and is named in the report
     ``index_problems``. Returns the new queue.
     """
-    config, fetches = workspace.config.read(), workspace.input("page_fetches")
+    config = workspace.config.read()
     if language is not None:
         config = one_language(config, language)
-    links = scratch_table(index_links(config, fetches))
-    workspace.report("index_problems", index_problems(config, fetches, links))
+    fetches = near_indexes(workspace.input("page_fetches"), config)
+    indexes = current_indexes(config, fetches)
+    links = scratch_table(index_links(indexes, fetches))
+    workspace.report("index_problems", index_problems(config, indexes, links))
     return replace_languages(workspace, links, ["language", "place"])
 
 
 def replace_languages(workspace: Workspace, links: DataFrame, order: Sequence[str]) -> DataFrame:
     """Replace all items of the languages in ``links`` by one new item per link, in ``order``."""
     first_id = workspace.queue.next_free_id("item_id")
-    items = with_new_ids(make_work_items(links.orderBy(*order)), "item_id", first_id)
+    items = with_new_ids(make_work_items(links.orderBy(*order)), "item_id", first_id).rows
     queue = replace_rows(workspace.queue.read(), items, links.select("language"))
     return workspace.queue.write(queue)
 
@@ -41,5 +43,6 @@ def enqueue_links(workspace: Workspace, links: DataFrame) -> DataFrame:
     queue = workspace.queue.read()
     first_id = workspace.queue.next_free_id("item_id")
     items = make_work_items(drop_matches(links.select(*LIST_KEY).distinct(), queue, LIST_KEY))
-    merged = workspace.queue.append(with_new_ids(items, "item_id", first_id))
+    items, next_id = with_new_ids(items, "item_id", first_id)
+    merged = workspace.queue.append(items) if next_id > first_id else queue
     return merged.selectExpr("*", f"item_id >= {first_id} AS is_new")

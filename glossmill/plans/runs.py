@@ -108,5 +108,5 @@ def _straight_through(
     store = publish_words(workspace, entries, checked.where("error IS NULL"))
 
     batch = F.lit(work.batch if keep_zones else None)
-    workspace.queue.write(work.next_queue(checked, batch=batch, **details))
+    workspace.queue.replace(work.moved_items(checked, batch=batch, **details))
     return Published(entries, store)

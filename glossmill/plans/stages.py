@@ -22,7 +22,7 @@ from glossmill.operators.cleaning import drop_missing_words, usable_entries
 from glossmill.operators.difficulty import assign_clusters, cluster_difficulty
 from glossmill.operators.extraction import pairs_of_lists
 from glossmill.operators.features import enrich_entries
-from glossmill.operators.joins import drop_matches, flag_matches, join_lookup, keep_matches
+from glossmill.operators.joins import drop_matches, join_lookup, keep_matches
 from glossmill.operators.silhouette import silhouette
 from glossmill.operators.word_store import newest_files
 from glossmill.plans.store import publish_words
@@ -38,30 +38,32 @@ from glossmill.statuses import ENRICHING, FINISHED, SCORING, SCRAPING, Stage
 _SCRAPE_KEY = (*FILE_KEY, "scrape_no")
 
 
-class _Backlog(NamedTuple):
+class Backlog(NamedTuple):
+    """The input table that holds a stage's older files, and their place among a day's scrapes."""
+
     table: str
     scrape_no: int
 
 
 # Of one day's files, those in the backlog count as scraped before any of the workspace's own,
 # and the further one has come, the earlier.
-_RAW_BACKLOG = _Backlog("raw_entries", scrape_no=0)
-_ENRICHED_BACKLOG = _Backlog("enriched_entries", scrape_no=-1)
+RAW_BACKLOG = Backlog("raw_entries", scrape_no=0)
+ENRICHED_BACKLOG = Backlog("enriched_entries", scrape_no=-1)
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """The rows that a stage has written, and the queue that would record it."""
+    """The rows that a stage has written, and its items as they will be once it commits."""
 
     workspace: Workspace
     rows: DataFrame
-    next_queue: DataFrame | None = None
+    moved_items: DataFrame | None = None
     queue_version: int | None = None
 
     def commit(self) -> DataFrame:
         """Advance the statuses of the stage's items, and return its rows."""
-        if self.next_queue is not None:
-            self.workspace.queue.write(self.next_queue, based_on=self.queue_version)
+        if self.moved_items is not None:
+            self.workspace.queue.replace(self.moved_items, based_on=self.queue_version)
         return self.rows
 
 
@@ -71,8 +73,8 @@ class Selection:
     def __init__(self, workspace: Workspace, stage: Stage, only: Column | None = None):
         self.workspace, self.stage, self.version = workspace, stage, workspace.queue.version()
         self.queue, self.batch = workspace.queue.read(self.version), self.version + 1
-        self._is_selected = work_queue.waits_for(stage) & (True if only is None else only)
-        self.items = self.queue.where(self._is_selected)
+        waiting = self.queue.where(work_queue.waits_for(stage))
+        self.items = waiting if only is None else waiting.where(only)
         # At most one number per queue version, and None for the backlog.
         self.sources = {row.batch for row in self.items.select("batch").distinct().collect()}
 
@@ -81,7 +83,7 @@ class Selection:
         config, fetches = self.workspace.config.read(), self.workspace.input("page_fetches")
         return work_queue.check_pages(self.items, config, fetches, site.allowed_host)
 
-    def check_files(self, backlog: _Backlog) -> DataFrame:
+    def check_files(self, backlog: Backlog) -> DataFrame:
         """Return the items with their ``error`` before a later stage.
 
         Only the backlog can lack files, because a batch is complete before any item points to it.
@@ -118,23 +120,22 @@ class Selection:
         chosen = keep_matches(older, accepted, [*_SCRAPE_KEY, "batch"])
         return chosen.unionByName(whole).drop("batch")
 
-    def backlog_rows(self, checked: DataFrame, backlog: _Backlog) -> DataFrame:
+    def backlog_rows(self, checked: DataFrame, backlog: Backlog) -> DataFrame:
         """Return the rows of the accepted items that have no batch."""
         entries = self.workspace.optional_input(backlog.table).where(F.lit(None in self.sources))
         rows = keep_matches(entries, checked.where("error IS NULL AND batch IS NULL"), FILE_KEY)
         return rows.withColumn("scrape_no", F.lit(backlog.scrape_no))
 
-    def next_queue(self, checked: DataFrame, **changes: Column) -> DataFrame:
-        """Return the whole queue with the checked items moved on."""
-        moved = work_queue.advance_status(checked, self.stage, changes)
-        return self.queue.where(~self._is_selected).union(moved.select(*self.queue.columns))
+    def moved_items(self, checked: DataFrame, **changes: Column) -> DataFrame:
+        """Return the checked items, moved on or marked as failed."""
+        return work_queue.advance_status(checked, self.stage, changes).select(*self.queue.columns)
 
     def write(
         self, zone: BatchZone, rows: DataFrame, checked: DataFrame, **changes: Column
     ) -> StagedBatch:
         """Write ``rows`` as this run's batch of ``zone``."""
-        next_queue = self.next_queue(checked, batch=F.lit(self.batch), **changes)
-        return StagedBatch(self.workspace, zone.write(rows, self.batch), next_queue, self.version)
+        moved = self.moved_items(checked, batch=F.lit(self.batch), **changes)
+        return StagedBatch(self.workspace, zone.write(rows, self.batch), moved, self.version)
 
 
 def scrape(
@@ -166,8 +167,8 @@ def enrich(
     if not work.sources:
         return _nothing_staged(workspace, workspace.enriched_zone)
 
-    checked = scratch_table(work.check_files(_RAW_BACKLOG))
-    backlog = work.backlog_rows(checked, _RAW_BACKLOG)
+    checked = scratch_table(work.check_files(RAW_BACKLOG))
+    backlog = work.backlog_rows(checked, RAW_BACKLOG)
     raw = work.zone_rows(checked, workspace.raw_zone).unionByName(backlog)
     enriched = enrich_entries(drop_missing_words(raw, missing_words), workspace.lexicon.read())
     return work.write(workspace.enriched_zone, enriched, checked)
@@ -186,11 +187,9 @@ def score(
         return _nothing_staged(workspace, workspace.scored_zone)
 
     models = load_or_train_models(workspace, tune=scoring.tune)
-    checked = flag_matches(work.check_files(_ENRICHED_BACKLOG), models, ["language"], "has_model")
-    error = F.expr(f"coalesce(error, if(has_model, NULL, '{work_queue.NO_MODEL}'))")
-    checked = scratch_table(checked.withColumn("error", error))
+    checked = scratch_table(work_queue.check_model(work.check_files(ENRICHED_BACKLOG), models))
 
-    backlog = usable_entries(work.backlog_rows(checked, _ENRICHED_BACKLOG))
+    backlog = usable_entries(work.backlog_rows(checked, ENRICHED_BACKLOG))
     rows = work.zone_rows(checked, workspace.enriched_zone).unionByName(backlog)
     assigned = assign_clusters(rows, models)
     labelled = assigned.withColumn("difficulty", cluster_difficulty(scoring.easy_cluster))
@@ -214,6 +213,18 @@ def word_counts(workspace: Workspace) -> DataFrame:
     return counted.select(*queue.columns, F.expr(count).alias("word_count"))
 
 
+def staged_files(workspace: Workspace, zone: BatchZone, backlog: Backlog) -> DataFrame:
+    """Return the rows of all files of a zone, backlog included; of a day's scrapes, the last."""
+    old = workspace.optional_input(backlog.table)
+    if not zone.batches():
+        return old
+    own = zone.read()
+    last = own.groupBy(*FILE_KEY).agg(F.expr("max(struct(scrape_no, batch)) AS last"))
+    last = scratch_table(last.select(*FILE_KEY, "last.*"))
+    current = keep_matches(own, last, last.columns).select(*old.columns)
+    return current.union(drop_matches(old, last, FILE_KEY))
+
+
 def _nothing_staged(workspace: Workspace, zone: BatchZone) -> StagedBatch:
     return StagedBatch(workspace, empty_table(workspace.spark, zone.schema))
 

@@ -1,5 +1,7 @@
 """Jobs that change the word store, or the lexicon behind its frequencies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from glossmill.operators.cleaning import usable_entries
@@ -14,15 +16,16 @@ from glossmill.scratch import checkpoint
 
 
 def publish_words(
-    workspace: Workspace, words: DataFrame, lists: DataFrame, extra_columns: tuple[str, ...] = ()
+    workspace: Workspace, words: DataFrame, lists: DataFrame, extra_columns: Sequence[str] = ()
 ) -> DataFrame:
     """Put ``words`` in place of all stored words of ``lists``, so that reruns never double any.
 
     Returns the whole store, with ``origin`` telling the ``new`` records from the ``kept`` ones.
     """
     first_id = workspace.words.next_free_id("word_id")
-    records = with_new_ids(words, "word_id", first_id).select(*WORD_STORE.names, *extra_columns)
-    store = workspace.words.replace(records, lists)
+    values = words.select(*WORD_STORE.names[1:], *extra_columns)
+    records, next_id = with_new_ids(values, "word_id", first_id)
+    store = workspace.words.replace(records, lists, next_id=next_id)
     return store.selectExpr(f"if(word_id >= {first_id}, 'new', 'kept') AS origin", "*")
 
 

@@ -12,6 +12,7 @@ from glossmill.operators.scaling import (
     feature_scaling,
     select_features,
     standardize_features,
+    trainable_languages,
     weighted_points,
 )
 from glossmill.plans.workspace import Workspace
@@ -26,12 +27,12 @@ def load_or_train_models(workspace: Workspace, tune: bool = False) -> DataFrame:
     the report ``languages_without_model``.
     """
     config, saved = workspace.config.read().select("language"), workspace.models.read()
-    missing = [row.language for row in configured_languages(config.join(saved, "language", "anti"))]
+    missing = _languages(config.join(saved, "language", "anti"))
     was_missing, models = F.col("language").isin(missing), saved
-    if missing:
-        trained = train_models(select_features(workspace.training_set().where(was_missing)), tune)
-        if not trained.isEmpty():
-            models = workspace.models.write(saved.union(trained.select(*saved.columns)))
+    rows = workspace.training_set().where(was_missing)
+    if missing and (trainable := _languages(trainable_languages(rows))):
+        trained = train_models(select_features(rows.where(F.col("language").isin(trainable))), tune)
+        models = workspace.models.write(saved.union(trained.select(*saved.columns)))
     workspace.report("languages_without_model", config.join(models, "language", "anti"))
     return models.withColumn("model_source", F.when(was_missing, "trained").otherwise("saved"))
 
@@ -88,3 +89,7 @@ def refit_models(workspace: Workspace, training_set: DataFrame) -> DataFrame:
     models = kmeans.refit_clusters(checkpoint(weighted_points(rows)), saved)
     save_models(workspace, models)
     return kmeans.centroid_shifts(models, saved)
+
+
+def _languages(configured: DataFrame) -> list[str]:
+    return [row.language for row in configured_languages(configured)]

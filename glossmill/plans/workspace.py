@@ -36,8 +36,9 @@ class Workspace:
         self.config = self.table("language_config", schemas.LANGUAGE_CONFIG, required=True)
         self.lexicon = self.table("lexicon", schemas.LEXICON, by_language=True, required=True)
         self.models = self.table("difficulty_models", schemas.MODELS)
-        self.queue = self.table("work_queue", schemas.TRACKED_QUEUE)
+        self.queue = self.table("work_queue", schemas.TRACKED_QUEUE, key=["item_id"])
         self.words = self.table("word_store", schemas.WORD_STORE, key=LIST_KEY, by_language=True)
+        self.list_files = self.table("list_files", schemas.LIST_FILES, key=LIST_KEY)
 
         self.raw_zone = self.zone(f"{RAW_DATA}/lists", schemas.RAW_ZONE)
         self.enriched_zone = self.zone(f"{PRE_PROCESSED}/lists", schemas.ENRICHED_ZONE)
@@ -56,10 +57,10 @@ class Workspace:
         """Tell whether an input table is there."""
         return files.exists(self.spark, table_path(self.data_dir, name))
 
-    def optional_input(self, name: str) -> DataFrame:
+    def optional_input(self, name: str, spread: bool = False) -> DataFrame:
         """Read an input table that an installation may lack, in which case it is empty."""
         if self.has_input(name):
-            return self.input(name)
+            return self.input(name, spread)
         return empty_table(self.spark, schemas.INPUT_TABLES[name])
 
     def training_set(self) -> DataFrame:

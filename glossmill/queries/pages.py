@@ -16,7 +16,8 @@ def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_list_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in the first ordered list of every successful fetch."""
-    pages = fetches.successful_pages(read_table(spark, data_dir, "page_fetches"))
+    log = read_table(spark, data_dir, "page_fetches")
+    pages = fetches.distinct_pages(extraction.mentioning(log, "ol"))
     return extraction.extract_list_links(pages).select("fetch_id", "link_pos", "url", "href")
 
 

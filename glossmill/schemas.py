@@ -74,6 +74,7 @@ RAW_ZONE = layout(RAW_ENTRIES, scrape_no=INT)
 ENRICHED_ZONE = layout(ENRICHED_ENTRIES, scrape_no=INT)
 SCORED_ZONE = layout(ENRICHED_ENTRIES, model_source=STRING, difficulty=STRING, scrape_no=INT)
 BACKFILLED_ENTRIES = layout(**_LIST, file_name=STRING, row_pos=INT, **_CELLS, **_FEATURES)
+LIST_FILES = layout(zone=STRING, **_LIST, created_date=DATE, file_name=STRING, path=STRING)
 
 IMPORTED_WORDS = layout(language=STRING, id=LONG, **_CELLS, **_FEATURES, difficulty=STRING)
 INGESTED_WORDS = layout(
@@ -87,6 +88,7 @@ INPUT_TABLES = {
     "lexicon": LEXICON,
     "difficulty_models": MODELS,
     "page_fetches": PAGE_FETCHES,
+    "page_revisits": PAGE_FETCHES,
     "work_queue": WORK_QUEUE,
     "raw_entries": RAW_ENTRIES,
     "enriched_entries": ENRICHED_ENTRIES,

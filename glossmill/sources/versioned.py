@@ -41,9 +41,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """Return the number of the latest complete version."""
-        names = files.child_names(self.spark, f"{self.path}/versions")
-        numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        return max(numbers, default=0)
+        return files.last_record(self.spark, f"{self.path}/versions")
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return a version of the table, the latest by default. Later changes do not affect it."""
@@ -63,12 +61,19 @@ class VersionedTable:
         return rows.select(*schema.names)
 
     def next_free_id(self, id_column: str) -> int:
-        """Return a number above every stored id, reading nothing but that column."""
-        schema, folders = self._describe(self.version())
+        """Return a number above every stored id: the last change's ``next_id``, or by a scan."""
+        version = self.version()
+        if version and (next_id := self._record(version).get("next_id")) is not None:
+            return next_id
+        schema, folders = self._describe(version)
         layers = (self._read_rows(folder, schema).select(id_column) for folder in folders)
         ids = reduce(DataFrame.union, layers, empty_table(self.spark, schema).select(id_column))
         return (ids.agg(F.max(id_column)).first()[0] or 0) + 1
 
+    def has_initial_rows(self) -> bool:
+        """Tell whether the latest version still reads the table that it started from."""
+        return any(folder["name"] is None for folder in self._describe(self.version())[1])
+
     def write(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Make ``rows`` the whole next version, and return it.
 
@@ -91,24 +96,34 @@ class VersionedTable:
         added = append_rows(empty_table(self.spark, result.schema), rows)
         return self._commit(version, result.schema, [*folders, self._store(added)])
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        based_on: int | None = None,
+        next_id: int | None = None,
+    ) -> DataFrame:
         """Put ``rows`` in place of all stored rows with the same ``key``.
 
-        Pass every key to replace as ``keys`` if some of them have no new rows.
+        Pass every key to replace as ``keys`` if some of them have no new rows. ``based_on`` is as
+        for ``write``, and ``next_id`` is kept for ``next_free_id``.
         """
-        version = self.version()
+        version = self.version() if based_on is None else based_on
         schema, folders = self._describe(version)
         rows = append_rows(empty_table(self.spark, schema), rows)
         folder = self._store(rows)
-        if not folders:
-            return self._commit(version, rows.schema, [folder])
-        stored = self._read_rows(folder, rows.schema)
-        keys = (stored if keys is None else keys).select(*self.key).distinct()
         if len(folders) >= self.max_folders:
-            merged = replace_rows(self.read(version), stored, keys)
-            return self._commit(version, rows.schema, [self._store(merged)])
-        keys.write.parquet(f"{self.path}/{folder['name']}-keys")
-        return self._commit(version, rows.schema, [*folders, {**folder, "replaces": True}])
+            stored = self._read_rows(folder, rows.schema)
+            keys = (stored if keys is None else keys).select(*self.key)
+            folders, folder = [], self._store(replace_rows(self.read(version), stored, keys))
+        elif folders:
+            folder |= {"replaces": True, "keys_in_rows": keys is None}
+            if keys is not None:
+                keys.select(*self.key).distinct().write.parquet(self._keys_path(folder))
+        return self._commit(version, rows.schema, [*folders, folder], next_id)
+
+    def _record(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{version}.json"))
 
     def _describe(self, version: int) -> tuple[StructType, list[dict]]:
         if version == 0:
@@ -116,7 +131,7 @@ class VersionedTable:
             if self.required and not has_initial:
                 raise FileNotFoundError(f"There is no table at {self.initial} or {self.path}")
             return self.schema, [{"name": None, "replaces": False}] if has_initial else []
-        found = json.loads(files.read_text(self.spark, f"{self.path}/versions/{version}.json"))
+        found = self._record(version)
         return StructType.fromJson(found["schema"]), found["folders"]
 
     def _read_rows(self, folder: dict, schema: StructType) -> DataFrame:
@@ -127,7 +142,10 @@ class VersionedTable:
 
     def _read_keys(self, folder: dict) -> DataFrame:
         schema = StructType([self.schema[name] for name in self.key])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder['name']}-keys")
+        return self.spark.read.schema(schema).parquet(self._keys_path(folder))
+
+    def _keys_path(self, folder: dict) -> str:
+        return f"{self.path}/{folder['name']}{'' if folder.get('keys_in_rows') else '-keys'}"
 
     def _store(self, rows: DataFrame) -> dict:
         name = f"data-{uuid4().hex}"
@@ -135,7 +153,9 @@ class VersionedTable:
         rows.write.parquet(f"{self.path}/{name}", partitionBy=folders)
         return {"name": name, "replaces": False}
 
-    def _commit(self, based_on: int, schema: StructType, folders: list[dict]) -> DataFrame:
-        text = json.dumps({"folders": folders, "schema": schema.jsonValue()})
+    def _commit(
+        self, based_on: int, schema: StructType, folders: list[dict], next_id: int | None = None
+    ) -> DataFrame:
+        text = json.dumps({"folders": folders, "next_id": next_id, "schema": schema.jsonValue()})
         files.publish_text(self.spark, f"{self.path}/versions/{based_on + 1}.json", text)
         return self.read(based_on + 1)

@@ -150,6 +150,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             [(text, pick([None, *LANGUAGES[:5], ""])) for text in with_repeats([*texts, None, ""])]
         ),
         "pages": numbered([("u", body) for body in (None, "", index_page(URLS), "<UL><li><a")]),
+        "page_revisits": with_repeats(numbered(_fetches(random))),
     }
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from glossmill.plans import discovery, runs, stages
+from glossmill.plans import discovery, runs, stages, training
 from glossmill.plans.workspace import Workspace
 from glossmill.settings import Scoring
 from glossmill.sources.versioned import VersionedTable
@@ -91,6 +91,20 @@ def test_a_stop_between_data_and_statuses_loses_and_doubles_nothing(
     assert written <= files_in(restarted)
 
 
+def test_a_later_run_pays_only_for_its_own_work(make_workspace, monkeypatch):
+    workspace = make_workspace(**TABLES)
+    runs.daily_run(workspace, SITE, TODAY, limit=2)
+    written = workspace.spark.read.parquet(f"{workspace.queue.path}/data-*").select("item_id")
+    assert_same_rows(written, [(1,), (2,)] * 3)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_read_rows", None)
+        assert workspace.words.next_free_id("word_id") == 9
+
+    monkeypatch.setattr(training, "train_models", None)
+    runs.daily_run(workspace, SITE, TODAY)
+    assert_same_rows(workspace.words.read().select("word_id"), zip(range(4, 11)))
+
+
 def test_two_scrapes_on_one_day_keep_lists_with_equal_file_names_apart(make_workspace):
     workspace = make_workspace(**TABLES)
     assert stages.scrape(workspace, SITE, TODAY, limit=2).commit().count() == 5
