@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.functions import urls
 from glossmill.operators import queue_reports, rows, work_queue
-from glossmill.plans import discovery
+from glossmill.plans import discovery, requeue
 from glossmill.queries.presets import ITEM_COLUMNS, RUN_DATE, SITE, new_workspace
 from glossmill.scratch import checkpoint
 from glossmill.sources.manifests import read_url_manifest
@@ -71,6 +71,19 @@ def advance_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("item_id", *ITEM_COLUMNS, "advanced")
 
 
+def retry_failed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue after the failed items whose cause is gone went back to their stages."""
+    queue = requeue.retry_failed_items(new_workspace(spark, data_dir), SITE)
+    return queue.select("item_id", *ITEM_COLUMNS, "is_retried", "reason")
+
+
+def requeue_changed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue after the finished lists whose revisited page has other words were reset."""
+    workspace = new_workspace(spark, data_dir)
+    queue = requeue.requeue_changed_lists(workspace, workspace.input("page_revisits"))
+    return queue.select("item_id", *ITEM_COLUMNS, "outcome", "added_pairs", "removed_pairs")
+
+
 def queue_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and lists per language and status."""
     queue = read_table(spark, data_dir, "work_queue")

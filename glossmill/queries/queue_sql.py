@@ -1,6 +1,6 @@
 """The work-queue queries in DuckDB SQL."""
 
-from glossmill.queries.common_sql import LATEST_FETCHES
+from glossmill.queries.common_sql import LATEST_FETCHES, USABLE_ENTRIES
 
 VALID_URLS = r"""
     SELECT item_id, scrap_url,
@@ -60,6 +60,32 @@ REJECTED_ITEMS = f"""
       AND reason IS NOT NULL
 """
 
+RETRIED_QUEUE = f"""
+    WITH failed AS (
+        SELECT * REPLACE (replace(status, 'ERROR WHILE', 'WAITING FOR') AS status)
+        FROM work_queue
+        WHERE regexp_full_match(status, 'ERROR WHILE (SCRAPING|PROCESSING|AI PROCESSING)')
+    ), rejected AS (
+        WITH work_queue AS (FROM failed) {REJECTED_ITEMS}
+    ), modelled AS (
+        SELECT language FROM difficulty_models
+        UNION
+        SELECT language FROM ({USABLE_ENTRIES})
+        GROUP BY language HAVING count(DISTINCT (similarity_score, number_char)) >= 3
+    ), checked AS (
+        SELECT item_id, status AS stage,
+               CASE WHEN reason IS NULL AND status = 'WAITING FOR AI PROCESSING'
+                         AND failed.language NOT IN (FROM modelled) THEN 'no_model'
+                    ELSE reason END AS failure
+        FROM failed LEFT JOIN rejected USING (item_id)
+    )
+    SELECT item_id, language, scrap_url,
+           if(stage IS NOT NULL AND failure IS NULL, stage, status) AS status,
+           file_name, created_date,
+           stage IS NOT NULL AND failure IS NULL AS is_retried, failure AS reason
+    FROM work_queue LEFT JOIN checked USING (item_id)
+"""
+
 UPDATED_QUEUE = """
     WITH marked AS (
         SELECT *, language = 'de' AND status = 'FINISHED' AS is_reset,
