@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glossmill.operators.joins import join_lookup
+from glossmill.operators.rows import find_rows
 from glossmill.queries.presets import SITE, new_workspace
+from glossmill.schemas import CELLS, FEATURES, LIST_KEY
 from glossmill.sources.tables import table_path
+from glossmill.statuses import FINISHED
 from glossmill.streaming import corpus, entries, fetches
 from glossmill.streaming.runner import Arrivals
 
@@ -20,6 +24,24 @@ def stream_discover_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.discover_lists(new_workspace(spark, data_dir), arrivals).drop("first_fetched_at")
 
 
+def stream_publish_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word store after all arrived pages were published, with each list's finished items."""
+    workspace = new_workspace(spark, data_dir)
+    arrivals = Arrivals(table_path(data_dir, "page_fetches"))
+    store = fetches.publish_arrivals(workspace, arrivals, SITE)
+    finished = find_rows(workspace.queue.read(), {"status": FINISHED}).groupBy(*LIST_KEY).count()
+    return join_lookup(store, finished, LIST_KEY, "left").selectExpr(
+        "if(fetch_id IS NULL, 'kept', 'new') AS origin",
+        *LIST_KEY,
+        "fetch_id",
+        "row_pos",
+        *CELLS,
+        *FEATURES,
+        "difficulty",
+        "coalesce(count, 0) AS finished_items",
+    )
+
+
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found, failed and unanswered fetches per day."""
     arrivals = Arrivals(table_path(data_dir, "page_fetches"))

@@ -10,42 +10,42 @@ from glossmill.operators.difficulty import label_difficulty
 from glossmill.operators.extraction import extract_list_links, pairs_of_lists
 from glossmill.operators.features import enrich_entries
 from glossmill.operators.fetches import IS_FOUND, latest_fetches
-from glossmill.operators.joins import flag_matches, join_lookup
+from glossmill.operators.joins import drop_matches, flag_matches, join_lookup, keep_matches
+from glossmill.operators.rows import append_rows
 from glossmill.operators.work_queue import waits_for
 from glossmill.plans.discovery import enqueue_links
+from glossmill.plans.store import publish_words
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import LIST_KEY
 from glossmill.scratch import scratch_table
 from glossmill.settings import Site
-from glossmill.statuses import SCRAPING
+from glossmill.sources.tables import empty_table
+from glossmill.sources.versioned import VersionedTable
+from glossmill.statuses import FINISHED, SCRAPING
 from glossmill.streaming.runner import Arrivals, catch_up, first_arrivals
 
+_PROVENANCE = schemas.layout(fetch_id=schemas.LONG, row_pos=schemas.INT)
+
 
 def incremental_ingest(
     workspace: Workspace, arrivals: Arrivals, site: Site, easy_cluster: str = "highest"
 ) -> DataFrame:
-    """Keep the table ``ingested_words`` at the latest successful fetch of each waiting list.
+    """Keep the table ``ingested_words`` at the latest successful fetch of each watched list.
 
-    ``ingested_fetches`` remembers that fetch, also for a page without words, so that failed,
+    A valid list is watched while it waits for scraping, and once ingested for as long as it is
+    queued. If it is new, it is first looked up in the files that earlier runs have consumed.
+    ``ingested_fetches`` remembers its fetch, also for a page without words, so that failed,
     repeated and late older fetches change nothing. Only newer pages are parsed at all.
     """
-    words = workspace.table("ingested_words", schemas.INGESTED_WORDS, key=LIST_KEY)
-    ingested = workspace.table("ingested_fetches", schemas.INGESTED_FETCHES, key=LIST_KEY)
+    words, ingested = _ingest_tables(workspace)
     lexicon, models = workspace.lexicon.read(), workspace.models.read()
-    waiting = workspace.queue.read().where(waits_for(SCRAPING))
-    watched = (
-        waiting.join(workspace.config.read(), "language", "left_semi")
-        .where(validate_url("scrap_url", site.allowed_host))
-        .select(*LIST_KEY, url_category("scrap_url").alias("category"))
-        .where("category != ''")
-        .distinct()
-    )
+    watched = _watched_lists(workspace, site)
 
-    def upsert(fetches: DataFrame, _: int) -> None:
+    def upsert(fetches: DataFrame, lists: DataFrame) -> None:
         latest = latest_fetches(fetches).withColumnRenamed("url", "scrap_url")
         known = ingested.read().selectExpr(*LIST_KEY, "struct(fetched_at, fetch_id) AS known")
         newer = scratch_table(
-            join_lookup(watched, latest, ["scrap_url"])
+            join_lookup(lists, latest, ["scrap_url"])
             .join(known, list(LIST_KEY), "left")
             .where("known IS NULL OR struct(fetched_at, fetch_id) > known")
         )
@@ -56,29 +56,65 @@ def incremental_ingest(
         words.replace(label_difficulty(entries, models, easy_cluster), newer)
         ingested.replace(newer.select(*ingested.schema.names))
 
+    last_watched = workspace.table("watched_lists", watched.schema)
+    if last_watched.version():
+        consumed = arrivals.so_far(workspace.spark, schemas.PAGE_FETCHES).where(IS_FOUND)
+        new_lists = scratch_table(drop_matches(watched, last_watched.read(), LIST_KEY))
+        if not new_lists.isEmpty():
+            upsert(consumed, new_lists)
+    watched = last_watched.write(watched)
     stream = arrivals.read(workspace.spark, schemas.PAGE_FETCHES).where(IS_FOUND)
-    catch_up(workspace, "ingest", stream, upsert)
+    catch_up(workspace, "ingest", stream, lambda fetches, _: upsert(fetches, watched))
     return words.read()
 
 
+def publish_arrivals(
+    workspace: Workspace, arrivals: Arrivals, site: Site, easy_cluster: str = "highest"
+) -> DataFrame:
+    """Queue newly linked lists, ingest the new pages, publish their words and finish their items.
+
+    Returns the word store, in which these words have a ``fetch_id`` and a ``row_pos``. The table
+    ``published_fetches`` says which fetch of each list the store holds, so a run that stopped at
+    any point is completed by the next, and an idle run publishes nothing.
+    """
+    discover_lists(workspace, arrivals)
+    words = incremental_ingest(workspace, arrivals, site, easy_cluster)
+    ingested = _ingest_tables(workspace)[1].read()
+    published = workspace.table("published_fetches", schemas.INGESTED_FETCHES, key=LIST_KEY)
+    waiting = workspace.queue.read().where(waits_for(SCRAPING))
+    flagged = flag_matches(ingested, published.read(), [*LIST_KEY, "fetch_id"], "is_published")
+    due = scratch_table(
+        flag_matches(flagged, waiting, LIST_KEY, "is_waiting")
+        .where("is_waiting OR NOT is_published")
+        .select(*ingested.columns)
+    )
+    if not due.isEmpty():
+        publish_words(workspace, keep_matches(words, due, LIST_KEY), due, _PROVENANCE.names)
+        published.replace(due)
+        finished = keep_matches(waiting, due, LIST_KEY).withColumn("status", F.lit(FINISHED))
+        workspace.queue.replace(finished)
+    return append_rows(workspace.words.read(), empty_table(workspace.spark, _PROVENANCE))
+
+
 def discover_lists(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Queue the linked lists that the work queue does not know, and return all found so far.
 
     The table ``discovered_items`` keeps them with the earliest index fetch that links to each,
-    even if that one arrives late. Known lists are never reset.
+    even if that one arrives late. Known lists are never reset, and one that was taken out of the
+    queue comes back only if another arriving page links to it.
     """
     items = workspace.table("discovered_items", schemas.DISCOVERED_ITEMS, key=LIST_KEY)
-    queue = workspace.queue.read()
 
     def upsert(links: DataFrame, _: int) -> None:
         earliest = F.expr("min(struct(fetched_at, fetch_id)) AS seen")
-        sightings = links.withColumnRenamed("href", "scrap_url").groupBy(*LIST_KEY).agg(earliest)
+        linked = links.withColumnRenamed("href", "scrap_url").groupBy(*LIST_KEY).agg(earliest)
+        queue = workspace.queue.read()
+        sightings = scratch_table(flag_matches(linked, queue, LIST_KEY, "is_queued"))
         known = items.read().selectExpr(
             *LIST_KEY, "struct(first_fetched_at AS fetched_at, first_fetch_id AS fetch_id) AS known"
         )
         items.replace(
-            flag_matches(sightings, queue, LIST_KEY, "is_queued")
-            .join(known, list(LIST_KEY), "left")
+            sightings.join(known, list(LIST_KEY), "left")
             .where("if(known IS NULL, NOT is_queued, seen < known)")
             .selectExpr(
                 *LIST_KEY,
@@ -87,13 +123,12 @@ def discover_lists(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
                 "seen.fetched_at AS first_fetched_at",
             )
         )
+        enqueue_links(workspace, sightings.where("NOT is_queued"))
 
     fetches = arrivals.read(workspace.spark, schemas.PAGE_FETCHES).where(IS_FOUND)
     links = extract_list_links(index_pages(fetches, workspace.config.read()))
     catch_up(workspace, "discover", links, upsert)
-    discovered = items.read()
-    enqueue_links(workspace, discovered)
-    return discovered
+    return items.read()
 
 
 def fetch_health(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
@@ -113,3 +148,21 @@ def fetch_health(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     table = workspace.table("fetch_health", counts.schema)
     catch_up(workspace, "fetch_health", counts, lambda days, _: table.write(days), "complete")
     return table.read()
+
+
+def _ingest_tables(workspace: Workspace) -> tuple[VersionedTable, VersionedTable]:
+    words = workspace.table("ingested_words", schemas.INGESTED_WORDS, key=LIST_KEY)
+    return words, workspace.table("ingested_fetches", schemas.INGESTED_FETCHES, key=LIST_KEY)
+
+
+def _watched_lists(workspace: Workspace, site: Site) -> DataFrame:
+    ingested = _ingest_tables(workspace)[1].read()
+    return (
+        flag_matches(workspace.queue.read(), ingested, LIST_KEY, "is_ingested")
+        .where(waits_for(SCRAPING) | F.col("is_ingested"))
+        .join(workspace.config.read(), "language", "left_semi")
+        .where(validate_url("scrap_url", site.allowed_host))
+        .select(*LIST_KEY, url_category("scrap_url").alias("category"))
+        .where("category != ''")
+        .distinct()
+    )

@@ -37,6 +37,10 @@ class Arrivals:
         # By default it would also skip files that are a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
 
+    def so_far(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Return the rows of all files that are there now, handled or not, as a table."""
+        return spark.read.schema(schema).parquet(self.path)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass each distinct row on once, across batches and restarts.

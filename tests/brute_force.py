@@ -5,7 +5,7 @@ import csv
 import io
 import math
 import re
-from collections import defaultdict, namedtuple
+from collections import Counter, defaultdict, namedtuple
 from difflib import SequenceMatcher
 from functools import cache
 from html.parser import HTMLParser
@@ -103,8 +103,8 @@ def successful_fetches(tables) -> list:
 
 
 @cache
-def current_pages(tables) -> dict:
-    latest = {fetch.url: fetch for fetch in sorted(tables.rows("page_fetches"), key=arrival_order)}
+def current_pages(tables, log="page_fetches") -> dict:
+    latest = {fetch.url: fetch for fetch in sorted(tables.rows(log), key=arrival_order)}
     return {url: fetch for url, fetch in latest.items() if fetch.status_code == 200}
 
 
@@ -306,11 +306,11 @@ def training_files(tables) -> list[tuple]:
     return found
 
 
-def ingested_words(tables) -> list[tuple]:
+def ingested_words(tables, new_items=()) -> list[tuple]:
     pages, models = {fetch.url: fetch for fetch in successful_fetches(tables)}, saved_models(tables)
     return [
         (*w[:3], pages[w.scrap_url].fetch_id, *w[3:], difficulty(w, models.get(w.language)))
-        for w in enriched_pairs(tables, scrape(tables, queue(tables), pages))
+        for w in enriched_pairs(tables, scrape(tables, [*queue(tables), *new_items], pages))
     ]
 
 
@@ -323,6 +323,21 @@ def unqueued_links(tables) -> list[tuple]:
     return [(*key, SCRAPING, first) for key, first in first_seen.items() if key not in queued]
 
 
+def published_arrivals(tables) -> tuple[list[Item], list[tuple]]:
+    new_items = [new_item(*link[:2]) for link in unqueued_links(tables)]
+    items, fetched = queue(tables) + new_items, {fetch.url for fetch in successful_fetches(tables)}
+    lists = accepted_lists(tables, items, fetched)
+    items = [
+        item._replace(status="FINISHED") if item.status == SCRAPING and item[:2] in lists else item
+        for item in items
+    ]
+    finished = Counter(list_of(item) for item in items if item.status == "FINISHED")
+    words = [("new", *w[:2], w[3], w[2], *w[4:]) for w in ingested_words(tables, new_items)]
+    kept = [word for word in tables.rows("word_store") if list_of(word) not in lists]
+    words += [("kept", *list_of(word), None, None, *word[3:]) for word in kept]
+    return items, [(*word, finished[word[1:3]]) for word in words]
+
+
 def lloyd(scaled: np.ndarray, start: np.ndarray, max_iter=300) -> tuple[np.ndarray, list[int]]:
     centres, before = start.astype(float), None
     for _ in range(max_iter):

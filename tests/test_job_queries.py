@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from glossmill.queries import jobs, queue_sql, streams
+from glossmill.queries import jobs, queue, queue_sql, streams
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows
 
@@ -103,6 +103,29 @@ def test_resume_after_stop(spark, tables):
     assert_same_rows(jobs.resume_after_stop(spark, tables.folder), expected)
 
 
+def test_requeue_changed_lists(spark, tables):
+    pages = plain.current_pages(tables, "page_revisits")
+    stored = plain.grouped(tables.rows("word_store"), plain.list_of)
+
+    def outcome(item):
+        if item.status != "FINISHED" or item.scrap_url not in pages:
+            return *item, "not_found" if item.status == "FINISHED" else None, None, None
+        shown = set(filter(all, plain.pairs(pages[item.scrap_url].html)))
+        known = set(filter(all, ((w.translation, w.word) for w in stored[plain.list_of(item)])))
+        if shown == known:
+            return *item, "unchanged", 0, 0
+        counts = len(shown - known), len(known - shown)
+        return *item[:3], plain.SCRAPING, None, None, "changed", *counts
+
+    expected = map(outcome, tables.rows("work_queue"))
+    assert_same_rows(queue.requeue_changed_lists(spark, tables.folder), expected)
+
+
+def test_stream_publish_words(spark, tables):
+    _, expected = plain.published_arrivals(tables)
+    assert_same_rows(streams.stream_publish_words(spark, tables.folder), expected)
+
+
 def test_incremental_ingest(spark, tables):
     assert_same_rows(streams.incremental_ingest(spark, tables.folder), plain.ingested_words(tables))
 
