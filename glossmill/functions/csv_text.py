@@ -54,6 +54,16 @@ def csv_records(body: Column | str, missing_words: Sequence[str] | None = None)
     return F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), values)
 
 
+def csv_line(values: Sequence[Column | str]) -> Column:
+    """Join values into one record, quoting only where needed. Null is an empty field."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *(field(F.concat_ws("", value)) for value in values))
+
+
 def _fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(fields, _unquote)

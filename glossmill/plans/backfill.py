@@ -1,19 +1,23 @@
 """Jobs on the archive of CSV files that earlier runs left."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glossmill.operators.cleaning import dedup_entries
 from glossmill.operators.features import enrich_entries
 from glossmill.operators.joins import drop_matches, join_lookup, keep_matches
+from glossmill.operators.rows import append_rows
 from glossmill.operators.tuning import tune_clusters
 from glossmill.operators.work_queue import FILE_MISSING
 from glossmill.plans.training import save_models
 from glossmill.plans.workspace import Workspace
 from glossmill.schemas import BACKFILLED_ENTRIES, CELLS, CENTROIDS, FEATURES, LIST_KEY, SCALING
-from glossmill.sources import archives
-from glossmill.sources.zones import PRE_PROCESSED
+from glossmill.sources import archives, list_files
+from glossmill.sources.zones import PRE_PROCESSED, RAW_DATA
 from glossmill.statuses import FINISHED
 
+_NAMED_LIST = (*LIST_KEY, "file_name")
+
 
 def load_raw_files(workspace: Workspace) -> DataFrame:
     """Return the rows of the archived lists, and write the report ``refused_raw_files``."""
@@ -38,14 +42,20 @@ def load_training_files(workspace: Workspace) -> DataFrame:
 def enrich_archived_files(workspace: Workspace) -> DataFrame:
     """Recompute the features of finished lists from the files that their items name.
 
-    The rows replace the last backfill in the pre-processed zone. Lists whose file is missing,
-    refused or overwritten by another language are named in the report ``backfill_gaps``.
+    A list that the workspace scraped is read from its raw-data zone. Any other is read from its
+    exported file, if it has one, or else from the archive. The rows replace the last backfill in
+    the pre-processed zone. Lists whose file is missing, refused or overwritten by another language
+    are named in the report ``backfill_gaps``.
     """
     finished = workspace.queue.read().where(f"status = '{FINISHED}'")
-    object_key = f"'{archives.RAW_PREFIX}' || file_name AS object_key"
-    lists = finished.selectExpr(*LIST_KEY, "file_name", object_key).distinct()
-    wanted = keep_matches(workspace.input("stage_files", spread=True), lists, ["object_key"])
-    archive = archives.read_raw_files(wanted, workspace.config.read())
+    scraped = (
+        finished.where(F.col("scrape_no").isin(workspace.raw_zone.batches()))
+        .groupBy(*_NAMED_LIST)
+        .agg(F.max("scrape_no").alias("batch"))
+    )
+    others = drop_matches(finished.select(*_NAMED_LIST).distinct(), scraped, _NAMED_LIST)
+    lists, texts = _file_texts(workspace, others)
+    archive = archives.read_raw_files(texts, workspace.config.read())
 
     files = archive.files.selectExpr("object_key", "language AS file_language", "reason AS refusal")
     reason = (
@@ -57,8 +67,13 @@ def enrich_archived_files(workspace: Workspace) -> DataFrame:
     workspace.report("backfill_gaps", gaps)
 
     # Features are computed once per file, however many lists name it.
-    enriched = enrich_entries(archive.rows, workspace.lexicon.read(), position="row_pos")
+    lexicon = workspace.lexicon.read()
+    enriched = enrich_entries(archive.rows, lexicon, position="row_pos")
     rows = join_lookup(enriched, lists, ["language", "object_key"])
+    if workspace.raw_zone.batches():
+        raw = join_lookup(workspace.raw_zone.read(), scraped, [*LIST_KEY, "batch"])
+        raw = raw.selectExpr(*_NAMED_LIST, "int(entry_id) AS row_pos", *CELLS)
+        rows = append_rows(rows, enrich_entries(raw, lexicon, position="row_pos"))
     return workspace.zone(f"{PRE_PROCESSED}/backfill", BACKFILLED_ENTRIES).write(rows, batch=0)
 
 
@@ -74,3 +89,21 @@ def train_from_archive(workspace: Workspace) -> DataFrame:
     models = tune_clusters(dedup_entries(rows, position="place"), order=["place"]).models
     save_models(workspace, models)
     return models.select("language", "row_count", "max_iter", *SCALING, *CENTROIDS)
+
+
+def _file_texts(workspace: Workspace, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return ``lists`` with the ``object_key`` of each one's raw file, and those files."""
+    archived_key = F.concat(F.lit(archives.RAW_PREFIX), "file_name")
+    texts = workspace.optional_input("stage_files", spread=True)
+    if workspace.list_files.version():
+        index = workspace.list_files.read().where(F.col("zone") == RAW_DATA)
+        exported = (
+            keep_matches(index, lists, _NAMED_LIST)
+            .groupBy(*_NAMED_LIST)
+            .agg(F.max_by("path", "created_date").alias("path"))
+        )
+        texts = texts.union(list_files.as_stage_files(exported, workspace.path("exported_lists")))
+        lists = lists.join(exported, list(_NAMED_LIST), "left")
+        archived_key = F.coalesce(list_files.archive_key(), archived_key)
+    keyed = lists.select(*_NAMED_LIST, archived_key.alias("object_key"))
+    return keyed, keep_matches(texts, keyed, ["object_key"])

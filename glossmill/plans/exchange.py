@@ -1,22 +1,45 @@
 """Jobs that import from and export to other systems. An export returns what it wrote, read back."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glossmill.operators.browse import ASCENDING, sort_alphabetical
+from glossmill.operators.joins import drop_matches, keep_matches
+from glossmill.operators.languages import attach_language
+from glossmill.operators.rows import find_rows
+from glossmill.operators.work_queue import FILE_MISSING, UNKNOWN_LANGUAGE
+from glossmill.plans.stages import ENRICHED_BACKLOG, RAW_BACKLOG, staged_files
 from glossmill.plans.workspace import Workspace
-from glossmill.schemas import IMPORTED_WORDS
-from glossmill.sources import exports, manifests
-from glossmill.sources.vocabulary_tables import VOCABULARY_TABLES, read_vocabulary_table
+from glossmill.schemas import FILE_KEY, IMPORTED_WORDS, LIST_FILES, LIST_KEY
+from glossmill.scratch import new_folder, scratch_table
+from glossmill.sources import exports, list_files, manifests, vocabulary_tables
+from glossmill.sources.versioned import VersionedTable
+from glossmill.sources.writes import next_write
+from glossmill.sources.zones import POST_PROCESSED, PRE_PROCESSED, RAW_DATA
+from glossmill.statuses import FINISHED
 
+_NAMED_FILE = (*FILE_KEY, "file_name")
+
+
+def import_vocabulary_tables(
+    workspace: Workspace, jdbc_url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Bring all older per-language tables into the one table ``imported_words``.
+
+    They are read from the database at ``jdbc_url``, or else from their copies among the inputs.
+    """
+
+    def read(name: str) -> DataFrame:
+        spark, options = workspace.spark, properties or {}
+        if jdbc_url:
+            return vocabulary_tables.read_vocabulary_database(spark, jdbc_url, name, options)
+        return vocabulary_tables.read_vocabulary_table(spark, workspace.data_dir, name)
 
-def import_vocabulary_tables(workspace: Workspace) -> DataFrame:
-    """Bring all older per-language tables into the one table ``imported_words``."""
-    spark, data_dir = workspace.spark, workspace.data_dir
-    tables = (read_vocabulary_table(spark, data_dir, name) for name in VOCABULARY_TABLES)
     imported = workspace.table("imported_words", IMPORTED_WORDS, by_language=True)
-    return imported.write(reduce(DataFrame.union, tables))
+    return imported.write(reduce(DataFrame.union, map(read, vocabulary_tables.VOCABULARY_TABLES)))
 
 
 def load_manifests(workspace: Workspace) -> DataFrame:
@@ -48,11 +71,59 @@ def export_word_records(workspace: Workspace) -> DataFrame:
 
 def export_language_views(workspace: Workspace) -> DataFrame:
     """Save one table per configured language under ``language_views``."""
-    path = workspace.path("language_views")
-    exports.write_language_views(workspace.words.read(), workspace.config.read(), path)
+    path, words = workspace.path("language_views"), workspace.words.read()
+    if workspace.words.has_initial_rows():
+        # Those are not stored by language, and each table would scan them all.
+        folder = new_folder(workspace.spark, "scratch")
+        words = VersionedTable(workspace.spark, folder, words.schema, by_language=True).write(words)
+    exports.write_language_views(words, workspace.config.read(), path)
     return exports.read_language_views(workspace.spark, path)
 
 
+def export_list_files(workspace: Workspace, only: tuple[str, str] | None = None) -> DataFrame:
+    """Deliver all staged lists, or ``only`` one (language, scrap_url), as one CSV file per zone.
+
+    The post-processed file holds a finished list's stored words. The table ``list_files`` leads
+    from an item to its files, which lie under ``exported_lists``; a list's new files take the
+    place of its earlier ones. Named items without any file go to the report ``unexported_items``.
+    """
+    items = find_rows(workspace.queue.read(), dict(zip(LIST_KEY, only or ())))
+    named = attach_language(items.where("file_name IS NOT NULL"), workspace.config.read())
+    wanted = (
+        named.where("base_name_col IS NOT NULL AND created_date IS NOT NULL")
+        .groupBy(*_NAMED_FILE, "trans_name_col", "base_name_col")
+        .agg(F.bool_or(F.col("status") == FINISHED).alias("is_finished"))
+    )
+    raw = staged_files(workspace, workspace.raw_zone, RAW_BACKLOG)
+    enriched = staged_files(workspace, workspace.enriched_zone, ENRICHED_BACKLOG)
+    sources = {
+        RAW_DATA: (raw, FILE_KEY, "entry_id"),
+        PRE_PROCESSED: (enriched, FILE_KEY, "entry_id"),
+        POST_PROCESSED: (workspace.words.read(), LIST_KEY, "word_id"),
+    }
+    with_rows = (
+        keep_matches(wanted, rows, key).withColumn("zone", F.lit(zone))
+        for zone, (rows, key, _) in sources.items()
+    )
+    due = reduce(DataFrame.union, with_rows).where(f"is_finished OR zone != '{POST_PROCESSED}'")
+
+    folder = workspace.path("exported_lists")
+    with next_write(workspace.spark, folder) as target:
+        path = F.concat_ws("/", F.lit(target.removeprefix(f"{folder}/")), list_files.file_path())
+        index = scratch_table(due.withColumn("path", path))
+        lines = (list_files.file_lines(zone, index, *source) for zone, source in sources.items())
+        list_files.write_files(reduce(DataFrame.union, lines), folder)
+    workspace.list_files.replace(index.select(*LIST_FILES.names), items)
+
+    reason = (
+        f"CASE WHEN base_name_col IS NULL THEN '{UNKNOWN_LANGUAGE}'"
+        f" WHEN created_date IS NULL THEN 'no_date' ELSE '{FILE_MISSING}' END AS reason"
+    )
+    left_out = drop_matches(named, index, _NAMED_FILE).selectExpr("item_id", *_NAMED_FILE, reason)
+    workspace.report("unexported_items", left_out)
+    return list_files.read_files(index, folder)
+
+
 def export_dictionary(workspace: Workspace, order: str = ASCENDING) -> DataFrame:
     """Write the table ``dictionary``, whose files hold each language in alphabetical order."""
     words = workspace.words.read().select("word_id", "language", "word", "translation")

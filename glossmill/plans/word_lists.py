@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from glossmill.operators.browse import Request, answer_requests, browse, display_columns
 from glossmill.operators.languages import one_language
 from glossmill.operators.rows import find_rows
+from glossmill.plans.language_tables import current_table
 from glossmill.plans.workspace import Workspace
-from glossmill.sources.vocabulary_tables import describe_table, read_vocabulary_table
+from glossmill.sources.vocabulary_tables import describe_table
 from glossmill.sources.zones import write_csv
 
 
 def word_list(workspace: Workspace, table_name: str, request: Request) -> DataFrame:
     """Answer one request on one of the per-language tables."""
-    words = read_vocabulary_table(workspace.spark, workspace.data_dir, table_name)
+    words = current_table(workspace, table_name)
     return _display(browse(words, request), table_name)
 
 
@@ -32,7 +33,7 @@ def write_word_lists(
 
     Returns all answers, with each word's ``request_no`` and ``sort_pos``.
     """
-    words = read_vocabulary_table(workspace.spark, workspace.data_dir, table_name)
+    words = current_table(workspace, table_name)
     needed = words.select("id", "word", "translation", "category", "frequency")
     answers = answer_requests(needed, requests)
     in_order = answers.sortWithinPartitions("request_no", "sort_pos")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.operators.rows import find_rows
-from glossmill.plans import backfill, exchange
+from glossmill.plans import backfill, exchange, language_tables
 from glossmill.queries.presets import RUN_DATE, new_workspace
 from glossmill.schemas import RAW_ENTRIES
 from glossmill.sources import zones
@@ -57,3 +57,13 @@ def write_word_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_language_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored words after a trip through one table per language, with its own column names."""
     return exchange.export_language_views(new_workspace(spark, data_dir))
+
+
+def export_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged lists after a trip through one CSV file per list and zone."""
+    return exchange.export_list_files(new_workspace(spark, data_dir))
+
+
+def load_vocabulary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-language tables after the published words were merged into them."""
+    return language_tables.load_vocabulary_tables(new_workspace(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.csv_text import MISSING_VALUE_WORDS, csv_header, csv_records
 from glossmill.functions.text import finite_number, whole_number
+from glossmill.operators.joins import keep_matches
 from glossmill.operators.languages import attach_language
 from glossmill.operators.work_queue import UNKNOWN_LANGUAGE
 from glossmill.schemas import CELLS, FEATURES, HEADINGS
@@ -62,7 +63,7 @@ def _read(
 ) -> Archive:
     writes = stage_files.where(F.col("object_key").startswith(prefix))
     latest = writes.groupBy("object_key").agg(F.max("file_id").alias("file_id"))
-    current = attach_language(writes.join(latest, "file_id", "left_semi"), config)
+    current = attach_language(keep_matches(writes, latest, latest.columns), config)
 
     fixed_headings = (F.lit(HEADINGS[name]) for name in columns[2:])
     header = F.array("trans_name_col", "base_name_col", *fixed_headings)

@@ -5,9 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
 
 from glossmill.operators.difficulty import LEVELS
+from glossmill.schemas import DOUBLE, INT, LONG, STRING, layout
 from glossmill.sources.tables import table_path
 
 
@@ -18,7 +19,21 @@ class VocabularyTable(NamedTuple):
     word_language: str
     translation_language: str
 
+    @property
+    def names(self) -> dict[str, str]:
+        """What the table calls ``word`` and ``translation``."""
+        languages = {"word": self.word_language, "translation": self.translation_language}
+        return {common: f"{language}_word" for common, language in languages.items()}
 
+    @property
+    def schema(self) -> StructType:
+        """The table's own columns."""
+        texts = dict.fromkeys((*self.names.values(), "category"), STRING)
+        numbers = {"number_char": INT, "frequency": DOUBLE, "similarity_score": DOUBLE}
+        return layout(id=LONG, **texts, **numbers, difficulty=INT)
+
+
+MAX_TEXT_LENGTH = 100
 VOCABULARY_TABLES = {
     "german_vocabulary": VocabularyTable("de", "german", "french"),
     "english_vocabulary": VocabularyTable("en", "english", "french"),
@@ -54,7 +69,7 @@ def read_vocabulary_database(
 
 def to_common_layout(rows: DataFrame, table: VocabularyTable) -> DataFrame:
     """Check a table's schema, rename its columns and turn levels 1 to 3 into their labels."""
-    word, translation = f"{table.word_language}_word", f"{table.translation_language}_word"
+    word, translation = table.names.values()
     expected = {
         **dict.fromkeys(("id", "number_char", "difficulty"), IntegralType),
         **dict.fromkeys((word, translation, "category"), StringType),

@@ -26,6 +26,7 @@ from tests.helpers import assert_same_rows
 STATEMENTS = {
     queue.next_work_items: queue_sql.NEXT_WORK_ITEMS,
     queue.reject_work_items: queue_sql.REJECTED_ITEMS,
+    queue.retry_failed_items: queue_sql.RETRIED_QUEUE,
     queue.update_rows: queue_sql.UPDATED_QUEUE,
     queue.advance_status: queue_sql.ADVANCED_QUEUE,
     queue.queue_progress: queue_sql.QUEUE_PROGRESS,
@@ -61,6 +62,8 @@ STATEMENTS = {
     exchange.write_url_manifest: exchange_sql.MANIFEST_LINKS,
     exchange.import_vocabulary_tables: exchange_sql.IMPORTED_WORDS,
     exchange.export_language_views: exchange_sql.LANGUAGE_VIEWS,
+    exchange.export_list_files: exchange_sql.LIST_FILE_RECORDS,
+    exchange.load_vocabulary_tables: exchange_sql.LOADED_TABLES,
     streams.stream_fetch_health: streams_sql.DAILY_FETCH_COUNTS,
     streams.stream_score_entries: streams_sql.DAILY_LEVEL_COUNTS,
     streams.stream_lexicon: common_sql.CORPUS_LEXICON,
