@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from glossmill.operators.browse import ALL_CATEGORIES, ASCENDING, NO_SORT, Request
 from glossmill.operators.queue_reports import queue_progress
-from glossmill.plans import backfill, discovery, exchange, runs, stages, store, training
+from glossmill.plans import backfill, discovery, exchange, requeue, runs, stages, store, training
+from glossmill.plans.language_tables import load_vocabulary_tables
 from glossmill.plans.word_lists import stored_word_list, word_list
 from glossmill.plans.workspace import Workspace
+from glossmill.schemas import PAGE_FETCHES
 from glossmill.session import build_session
 from glossmill.settings import Scoring, Site
 from glossmill.sources.tables import read_language_config
@@ -44,6 +46,10 @@ _OPTIONS = {
     "sort-field": {"default": NO_SORT, "help": "'alphabetical order' or 'frequency'"},
     "order": {"default": ASCENDING, "help": "'asc' or 'desc'"},
     "format": {"required": True, "choices": tuple(_EXPORTS)},
+    "list": {"nargs": 2, "metavar": ("LANGUAGE", "URL"), "help": "only this list"},
+    "revisits": {"help": "a Parquet log of fetches, in place of the input table page_revisits"},
+    "jdbc-url": {"help": "read the tables from this database, not from their Parquet copies"},
+    "jdbc-property": {"nargs": 2, "action": "append", "metavar": ("KEY", "VALUE")},
     "name": {"required": True, "help": "the report's name, such as index_problems"},
 }
 _SCRAPING = ("host", "file-prefix", "run-date")
@@ -91,6 +97,22 @@ def _enqueue(workspace: Workspace, _: Namespace) -> DataFrame:
     return discovery.enqueue_links(workspace, exchange.load_manifests(workspace))
 
 
+@_command("retry", "host")
+def _retry(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Return the failed items whose cause is gone to their stages."""
+    return requeue.retry_failed_items(workspace, Site(args.host))
+
+
+@_command("requeue-changed", "revisits")
+def _requeue_changed(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Queue the finished lists again whose page no longer gives their stored words."""
+    if args.revisits:
+        revisits = workspace.spark.read.schema(PAGE_FETCHES).parquet(args.revisits)
+    else:
+        revisits = workspace.input("page_revisits")
+    return requeue.requeue_changed_lists(workspace, revisits)
+
+
 @_command("daily", *_SCRAPING, *_SCORING, "limit", "include-backlog")
 def _daily(workspace: Workspace, args: Namespace) -> DataFrame:
     """Scrape, enrich, score and publish the waiting lists, or finish a run that stopped."""
@@ -172,10 +194,23 @@ def _backfill(workspace: Workspace, _: Namespace) -> DataFrame:
     return backfill.enrich_archived_files(workspace)
 
 
-@_command("import-tables")
-def _import_tables(workspace: Workspace, _: Namespace) -> DataFrame:
+@_command("import-tables", "jdbc-url", "jdbc-property")
+def _import_tables(workspace: Workspace, args: Namespace) -> DataFrame:
     """Bring the older per-language tables into the common layout."""
-    return exchange.import_vocabulary_tables(workspace)
+    properties = dict(args.jdbc_property or ())
+    return exchange.import_vocabulary_tables(workspace, args.jdbc_url, properties)
+
+
+@_command("load-tables")
+def _load_tables(workspace: Workspace, _: Namespace) -> DataFrame:
+    """Merge the published words into the per-language tables."""
+    return load_vocabulary_tables(workspace)
+
+
+@_command("export-lists", "list")
+def _export_lists(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Write the staged lists as one CSV file each per zone."""
+    return exchange.export_list_files(workspace, args.list)
 
 
 @_command("export", "format")
@@ -190,6 +225,12 @@ def _stream_ingest(workspace: Workspace, args: Namespace) -> DataFrame:
     return fetches.incremental_ingest(workspace, args.arrivals, Site(args.host), args.easy_cluster)
 
 
+@_command("stream-publish", "arrivals", "host", "easy-cluster")
+def _stream_publish(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Take new page fetches all the way to the word store, and finish their items."""
+    return fetches.publish_arrivals(workspace, args.arrivals, Site(args.host), args.easy_cluster)
+
+
 @_command("stream-discover", "arrivals")
 def _stream_discover(workspace: Workspace, args: Namespace) -> DataFrame:
     """Queue the lists that new index fetches link to."""

@@ -1,11 +1,14 @@
 """Every command runs its job on one workspace."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from glossmill import cli
 from glossmill.schemas import LANGUAGE_CONFIG
+from tests.helpers import SCHEMAS
 from tests.small_site import CONFIG, TABLES
 
 HOST = "--host=vocab.example.com"
@@ -40,6 +43,10 @@ def test_from_setup_to_daily_work(run, tmp_path):
 def test_upkeep_commands(run):
     assert "Kater" in run("refresh", HOST)
     assert "is_new" in run("enqueue")
+    assert "page_not_found" in run("retry", HOST)
+    assert "unchanged" in run("requeue-changed", "--revisits={data}/page_fetches.parquet")
+    assert "post-processed" in run("export-lists")
+    assert "inserted" in run("load-tables")
     assert "inertia" in run("train")
     assert "max_iter" in run("train-from-archive")
     assert "shift" in run("refit")
@@ -61,9 +68,21 @@ def test_exports_can_be_repeated_and_sent_elsewhere(run, tmp_path):
     assert any((tmp_path / "elsewhere").rglob("*.json"))
 
 
+def test_tables_can_be_imported_from_a_database(spark, run, monkeypatch):
+    row, answers = (1, "from the database", "mot", "c", 4, 0.1, 0.5, 1), []
+    for name in ("german_vocabulary", "english_vocabulary"):
+        answers += [spark.createDataFrame([(1, 1)]), spark.createDataFrame([row], SCHEMAS[name])]
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc := Mock(side_effect=answers))
+    # The address and the account are made up for the test.
+    assert row[1] in run("import-tables", "--jdbc-url=jdbc:x", "--jdbc-property", "user", "reader")
+    assert jdbc.call_args.args[0] == "jdbc:x"
+    assert jdbc.call_args.kwargs == {"properties": {"user": "reader"}}
+
+
 def test_streaming_commands(run):
     fetches = "--arrivals={data}/page_fetches.parquet"
     assert "Kater" in run("stream-ingest", fetches, HOST)
+    assert "uralt" in run("stream-publish", fetches, HOST)
     assert "first_fetch_id" in run("stream-discover", fetches)
     assert "2024-10-01" in run("stream-health", fetches)
     assert "frequency" in run("stream-enrich", "--arrivals={data}/raw_entries.parquet")
