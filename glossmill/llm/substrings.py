@@ -60,7 +60,8 @@ def find_repeats(
         raise ValueError("period must lie between 1 and window")
     anchor, cover = window - period + 1, difference_cover(period)
     buckets = bucket_count(docs, bytes_per_bucket)
-    rows = docs.select("doc_id", F.hash(text_or_empty()).alias("checksum"), F.struct("*").alias("row"))
+    checksum = F.hash(text_or_empty()).alias("checksum")
+    rows = docs.select("doc_id", checksum, F.struct("*").alias("row"))
 
     def at_cover_positions(chunk: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
         return np.isin(np.arange(period), cover)[B.ranges(0, sizes) % period]
@@ -100,32 +101,34 @@ def _recurring(rows: DataFrame, width: int, choose, buckets: int, with_first: bo
     input makes a task that is run again settle the same ones.
     """
 
+    def to_documents(settled: np.ndarray) -> pa.RecordBatch:
+        """Address occurrences to their documents' buckets, which have negative numbers."""
+        settled["hash"] = 0
+        return _parcels(settled, ~B.bucket_of(B.scramble(settled["doc_id"].astype("u8")), buckets))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in B.chunks(map(_taking_part, batches)):
             found = _occurrences(chunk, width, choose)
             found = found[np.argsort(found["hash"])]
             is_later, is_shared = _compare_documents(found)
-            settled = found[is_shared if with_first else is_later]
-            # Settled ones only need to reach their document; negative buckets mark them.
-            settled["hash"] = B.scramble(settled["doc_id"].astype(np.uint64))
-            yield _parcels(settled, ~B.bucket_of(settled["hash"], buckets))
+            yield to_documents(found[is_shared if with_first else is_later])
             yield _parcels(found[~is_later], B.bucket_of(found["hash"][~is_later], buckets))
 
     def settle(key: tuple, group: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return group
         found = B.from_parcels(group["parcel"], _OCCURRENCE)
-        if key[0].as_py() >= 0:
-            found = found[np.argsort(found["hash"])]
-            is_later, is_shared = _compare_documents(found)
-            found = found[is_shared if with_first else is_later]
-        return _starts_by_row(found)
+        found = found[np.argsort(found["hash"])]
+        is_later, is_shared = _compare_documents(found)
+        return pa.table(to_documents(found[is_shared if with_first else is_later]))
 
     return (
         rows.sortWithinPartitions(*_ROW_KEY)
         .mapInArrow(deal, B.PARCELS)
         .groupBy("bucket")
-        .applyInArrow(settle, "doc_id long, checksum int, starts array<int>")
-        .groupBy(*_ROW_KEY)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .applyInArrow(settle, B.PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(_starts_by_row, "doc_id long, checksum int, starts array<int>")
     )
 
 
@@ -142,7 +145,8 @@ def _occurrences(chunk: pa.RecordBatch, width: int, choose) -> np.ndarray:
     fits = chosen + width <= ends[row]
     chosen, row = chosen[fits], row[fits]
     found = np.empty(len(chosen), _OCCURRENCE)
-    found["hash"], found["start"] = B.hash_windows(words, width)[chosen], chosen - (ends - sizes)[row]
+    found["hash"] = B.hash_windows(words, width)[chosen]
+    found["start"] = chosen - (ends - sizes)[row]
     for name in _ROW_KEY:
         found[name] = chunk[name].to_numpy()[row]
     return found
@@ -161,7 +165,8 @@ def _parcels(found: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return B.to_parcels(found[order], buckets[order])
 
 
-def _starts_by_row(found: np.ndarray) -> pa.Table:
+def _starts_by_row(group: pa.Table) -> pa.Table:
+    found = B.from_parcels(group["parcel"], _OCCURRENCE)
     table = pa.table({name: np.ascontiguousarray(found[name]) for name in (*_ROW_KEY, "start")})
     starts = table.group_by(_ROW_KEY, use_threads=False).aggregate([("start", "distinct")])
     return starts.rename_columns([*_ROW_KEY, "starts"])
