@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glossmill.functions.arrays import constant_array
-from glossmill.llm.batches import chunks, utf8
+from glossmill.llm.batches import chunks
 from glossmill.llm.cutting_stock import Pattern, plan_patterns
 from glossmill.llm.frames import broadcast_if_small, with_running_total
-from glossmill.llm.tokens import ID_BYTES, Encoder, broadcast_vocabulary, pack_ids
+from glossmill.llm.tokens import CHUNK_BYTES, ID_BYTES, Encoder, broadcast_vocabulary, pack_ids
 from glossmill.scratch import checkpoint, scratch_table
 
 # Patterns are planned on lengths rounded up to this many significant bits. That keeps the linear
@@ -38,10 +38,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(*vocabulary.value), pack_ids([end_id])
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             pieces = []
-            for row, text in enumerate(utf8(chunk["text"])):
-                ids = encoder.encode(text) + end
+            for row, text_ids in enumerate(encoder.encode(chunk["text"])):
+                ids = text_ids.as_py() + end
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, capacity):
                     piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]

@@ -10,20 +10,23 @@ Every row is handled by its text alone, so null and repeated ids need no rule.
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from glossmill.llm.batches import chunks, utf8
 
 ID_BYTES = 4
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 400_000
+# The larger a chunk, the smaller the share of its words that are distinct.
+CHUNK_BYTES = 16 << 20
 
 # The text handling of BPE files with word ends. It drops white space and never looks across it,
 # so such a tokenizer gives a word the same ids wherever the word stands.
@@ -37,8 +40,9 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _PRE_TOKEN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Printable Latin: all versions of Unicode agree on its classes, cases and composition.
-_LATIN = r"[\x21-\x7e\xa1-\u024f]+"
+# Printable Latin but for the dotted capital I: all versions of Unicode and all libraries agree on
+# its classes, cases and composition.
+_LATIN = r"^[\x21-\x7e\xa1-\x{12f}\x{131}-\x{24f}]*$"
 # Byte-level vocabularies spell each byte that is not printable as a character from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_HIDDEN_BYTES)}
@@ -55,15 +59,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*vocabulary.value)
-        for chunk in chunks(batches):
-            texts = utf8(chunk["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_bytes": [len(text) for text in texts],
-                    "n_tokens": [len(encoder.encode(text)) // ID_BYTES for text in texts],
-                }
-            )
+        for chunk in chunks(batches, CHUNK_BYTES):
+            n_bytes = pc.binary_length(chunk["text"]).fill_null(0).cast(pa.int64())
+            n_tokens = pc.binary_length(encoder.encode(chunk["text"])).to_numpy() // ID_BYTES
+            columns = [chunk["doc_id"], n_bytes, pa.array(n_tokens, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     layout = "doc_id long, n_bytes long, n_tokens long"
     return docs.select("doc_id", "text").mapInArrow(count, layout)
@@ -93,46 +93,57 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._whole = {string: pack_ids([token]) for string, token in whole_tokens.items()}
-        self._merged, self._words = _Memo(self._merge), _Memo(self._encode_part)
+        whole = {string: pack_ids([token]) for string, token in whole_tokens.items()}
+        look_up_or_merge = partial(_look_up_or_merge, whole, self._tokenizer.model)
+        self._ids = lru_cache(MAX_REMEMBERED)(look_up_or_merge)
 
         parts = json.loads(definition)
         added = parts["added_tokens"]
         if parts["normalizer"] and any(token["normalized"] for token in added):
             raise ValueError("Added tokens that match the normalized text are not supported")
-        self._special = re.compile("|".join(re.escape(t["content"]) for t in added) or "(?!)")
+        self._special = [token["content"] for token in added]
         self._is_wordwise = (
             (parts["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-            and all(token["content"].split() == [token["content"]] for token in added)
+            and all(string.split() == [string] for string in self._special)
         )
-        self._latin, self._pre_token = re.compile(_LATIN), regex.compile(_PRE_TOKEN)
-
-    def encode(self, text: bytes) -> bytes:
-        """Return the ids of a whole text."""
-        if self._is_wordwise:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_part(text)
-
-    def _encode_part(self, part: bytes) -> bytes:
-        text = part.decode(errors="replace")
-        if self._special.search(text):
-            return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join([self._whole.get(one) or self._merged[one] for one in self._split(text)])
-
-    def _split(self, text: str) -> list[str]:
-        if self._is_wordwise and self._latin.fullmatch(text):
-            found = self._pre_token.findall(text.lower())
-            if text.isascii():
-                return found
-            return [one.encode().decode("latin-1").translate(_BYTE_SPELLING) for one in found]
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """Return the ids of each whole text."""
+        if not self._is_wordwise:
+            return self._encode_any(texts)
+        return _encode_parts(pc.ascii_split_whitespace(texts.fill_null("")), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Arrow cuts plain words into pre-tokens, all at once; the library cuts the others."""
+        is_plain = pc.match_substring_regex(words, _LATIN)
+        for string in self._special:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, string))
+        plain = pc.utf8_lower(pc.if_else(is_plain, words, ""))
+        spaced = pc.replace_substring_regex(plain, _PRE_TOKEN, r"\0 ")
+        ids = _encode_parts(pc.ascii_split_whitespace(spaced), self._encode_pre_tokens)
+        is_other = pc.invert(is_plain)
+        return pc.replace_with_mask(ids, is_other, self._encode_any(words.filter(is_other)))
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.BinaryArray:
+        spelled = (
+            one if one.isascii() else one.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            for one in pre_tokens.to_numpy(zero_copy_only=False)
+        )
+        return pa.array(list(map(self._ids, spelled)), pa.binary())
+
+    def _encode_any(self, texts: pa.Array) -> pa.BinaryArray:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = normalizer.normalize_str(text) if normalizer else text
-        return [one for one, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def _merge(self, pre_token: str) -> bytes:
-        return pack_ids([token.id for token in self._model.tokenize(pre_token)])
+        def encode(text: str) -> bytes:
+            if any(string in text for string in self._special):
+                return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            text = normalizer.normalize_str(text) if normalizer else text
+            pre_tokens = [one for one, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+            return b"".join(map(self._ids, pre_tokens))
+
+        decoded = (text.decode(errors="replace") for text in utf8(texts))
+        return pa.array(list(map(encode, decoded)), pa.binary())
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -140,15 +151,12 @@ def pack_ids(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-class _Memo(dict):
-    """Remembers a function's values, and starts afresh when it is full."""
+def _look_up_or_merge(whole: dict[str, bytes], model: Model, pre_token: str) -> bytes:
+    return whole.get(pre_token) or pack_ids([token.id for token in model.tokenize(pre_token)])
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
 
-    def __missing__(self, key):
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+def _encode_parts(parts: pa.ListArray, encode: Callable) -> pa.BinaryArray:
+    """Encode each distinct part once, and join the ids of every list's parts."""
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"")

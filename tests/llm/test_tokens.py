@@ -1,11 +1,11 @@
 """The shortcut gives exactly the ids of the tokenizers library."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from glossmill.llm import tokens
 from glossmill.llm.tokens import Encoder, count_tokens, pack_ids, prove_whole_tokens, tokenizer_path
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows
@@ -18,9 +18,9 @@ def assert_same_ids(request):
     library = Tokenizer.from_file(tokenizer_path(request.param))
     encoder = Encoder(library.to_str(), prove_whole_tokens(library))
 
-    def compare(text: str) -> None:
-        expected = library.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text.encode()) == pack_ids(expected), repr(text)
+    def compare(*texts: str) -> None:
+        expected = [pack_ids(library.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
     return compare
 
@@ -28,11 +28,10 @@ def assert_same_ids(request):
 @settings(max_examples=500, deadline=None)
 @given(parts=st.lists(st.text(max_size=6) | FRAGMENTS, max_size=8))
 def test_any_text_gets_the_ids_of_the_library(assert_same_ids, parts):
-    assert_same_ids("".join(parts))
+    assert_same_ids("".join(parts), *parts)
 
 
-def test_every_latin_character_gets_the_ids_of_the_library(assert_same_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 50)
+def test_every_latin_character_gets_the_ids_of_the_library(assert_same_ids):
     for character in map(chr, range(0x400)):
         assert_same_ids("{0} a{0}B 1{0}2 ?{0}! '{0}{0}".format(character))
 
