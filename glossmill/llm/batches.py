@@ -93,8 +93,8 @@ def to_parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
     A shuffle of such rows costs a fraction of the bytes and time of one row per record.
     """
-    groups = list(runs(buckets))
-    parcels = [zstandard.compress(records[rows].tobytes(), 1) for rows in groups]
+    groups, compressor = list(runs(buckets)), zstandard.ZstdCompressor(level=1)
+    parcels = [compressor.compress(records[rows].tobytes()) for rows in groups]
     return pa.record_batch(
         {
             "bucket": pa.array([buckets[rows.start] for rows in groups], pa.int32()),
@@ -105,7 +105,8 @@ def to_parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 def from_parcels(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """Unpack the records of some parcels."""
-    return np.frombuffer(b"".join(map(zstandard.decompress, parcels.to_pylist())), layout)
+    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())
+    return np.frombuffer(b"".join(unpacked), layout)
 
 
 class TokenStream:

@@ -53,5 +53,7 @@ def bucket_count(docs: DataFrame, bytes_per_bucket: int) -> int:
 
 def bounded_sample(rows: DataFrame, key: str, size: int, limit: int) -> DataFrame:
     """Return the same ``limit`` of ``size`` rows on every run, or all of them. Keys are unique."""
-    lot = F.pmod(F.xxhash64(key), F.lit(max(size, 1)))
+    if size <= limit:
+        return rows
+    lot = F.pmod(F.xxhash64(key), F.lit(size))
     return rows.where(lot < 2 * limit + 100).orderBy(lot, key).limit(limit)

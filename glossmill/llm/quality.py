@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.arrays import bind, constant_array
 from glossmill.llm.columns import WORD, text_or_empty, words
-from glossmill.llm.frames import broadcast_if_small
+from glossmill.llm.frames import bounded_sample
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -32,17 +32,23 @@ _NATS = 1e-4
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, prior_count: float = 2.0
+    docs: DataFrame,
+    trusted: DataFrame,
+    buckets: int = 10_000,
+    prior_count: float = 2.0,
+    max_trusted: int = 1_000_000,
 ) -> list[int]:
     """Return log(trusted / raw) for each hash bucket. ``trusted`` holds ids of ``docs``.
 
-    One pass counts both multinomials over all documents, and shuffles one row per bucket and
-    task. ``prior_count`` pulls the ratio of a rarely seen bucket towards 1.
+    The raw multinomial counts all documents. The other is fitted on at most ``max_trusted``
+    labelled ones, whose ids are broadcast; so one pass counts both, and shuffles only a row per
+    bucket and task. ``prior_count`` pulls the ratio of a rarely seen bucket towards 1.
     """
-    ids = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
+    ids = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
+    chosen = F.broadcast(bounded_sample(ids, "doc_id", ids.count(), max_trusted))
     counts = (
         docs.select("doc_id", "text")
-        .join(ids, "doc_id", "left")
+        .join(chosen, "doc_id", "left")
         .select(F.explode(_features(text_or_empty(), buckets)).alias("bucket"), "is_trusted")
         .groupBy("bucket")
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))

@@ -74,24 +74,27 @@ def train_toxicity_model(
     words, unknown_word = _continuation_level(counts, max_entries)
     bigrams, backoffs = _bigram_level(counts, words, unknown_word, max_entries)
     model = ToxicityModel(words, unknown_word, bigrams, backoffs)
-    scored = _log_likelihoods(examples, model, "label int").toArrow()
-    evidence = pc.subtract(scored["toxic_likelihood"], scored["ordinary_likelihood"]).to_numpy()
-    slope, intercept = fit_logistic(evidence, scored["label"].to_numpy(), weights)
+    histogram = (
+        _log_likelihoods(examples, model, "label int")
+        .groupBy(F.round(_evidence(), 4).alias("evidence"), "label")
+        .count()
+        .toArrow()
+        .sort_by([("evidence", "ascending"), ("label", "ascending")])
+    )
+    evidence, label, count = (column.to_numpy() for column in histogram.columns)
+    slope, intercept = fit_logistic(evidence, label, count * weights[label])
     return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return doc_id, ordinary_likelihood and toxic_likelihood (logs per token) and score."""
-    evidence = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
-    score = 1 / (1 + F.exp(-model.slope * evidence - model.intercept))
+    score = 1 / (1 + F.exp(-model.slope * _evidence() - model.intercept))
     likelihoods = _log_likelihoods(docs.select("doc_id", "text"), model, "doc_id long")
     return likelihoods.withColumn("score", score)
 
 
-def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Return the slope and intercept of P(label = 1 | x), with one weight per class."""
-    order = np.lexsort((labels, x))
-    x, labels, weight = x[order], labels[order], weights[labels[order]]
+def fit_logistic(x: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Return the slope and intercept of P(label = 1 | x), by Newton's method."""
     if len(set(labels.tolist())) < 2 or x.std() < 1e-12:
         return 0.0, float(np.log((weight @ labels + 1) / (weight @ (1 - labels) + 1)))
     features = np.stack([x / x.std(), np.ones(len(x))], axis=1)
@@ -105,6 +108,10 @@ def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tupl
     return float(line[0] / x.std()), float(line[1])
 
 
+def _evidence() -> Column:
+    return F.col("toxic_likelihood") - F.col("ordinary_likelihood")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, np.ndarray]:
     """Return (label, text), and for each class how many labels one of its examples stands for."""
     labelled = (

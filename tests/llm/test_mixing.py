@@ -8,6 +8,7 @@ import pytest
 
 from glossmill.llm.mixing import apply_mix, plan_mix, rotating_weights
 from tests.helpers import assert_same_rows, final_plan
+from tests.llm.brute_force import reshared_targets
 from tests.llm.corpora import documents, frame, odd_rows, prose, split_words
 
 WEIGHTS = {"B": 1, "a": 2, "tiny": 3, "void": 1, "é": 2, None: 3}
@@ -27,17 +28,6 @@ def plan(spark, rows):
     return plan_mix(docs, rotating_weights(docs, (1, 2, 3)))
 
 
-def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
-    full = {}
-    while True:
-        rest = {source: weight for source, weight in weights.items() if source not in full}
-        level = (budget - sum(full.values())) / sum(rest.values())
-        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
-        if not over:
-            return full | {source: level * weight for source, weight in rest.items()}
-        full |= over
-
-
 def test_each_source_comes_within_one_document_of_its_target(plan, rows):
     sizes, taken, found = Counter(), Counter(), plan.collect()
     for _, text, source in rows:

@@ -9,6 +9,7 @@ import pytest
 from glossmill.llm.binary_codes import fit_coder, unit_length
 from glossmill.llm.neighbours import build_index, nearest_neighbours, search_radius
 from tests.helpers import assert_same_rows
+from tests.llm.brute_force import true_neighbours
 from tests.llm.corpora import frame
 
 
@@ -16,15 +17,6 @@ def vectors(spark, rows):
     return frame(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()))
 
 
-def true_neighbours(matrix: np.ndarray, query_ids, k: int) -> list[tuple]:
-    units, results = unit_length(matrix), []
-    for query in query_ids:
-        scores = (units * units[query]).sum(axis=1)
-        nearest = [int(i) for i in np.argsort(-scores, kind="stable") if i != query][:k]
-        results += [(query, rank, i, float(scores[i])) for rank, i in enumerate(nearest, 1)]
-    return results
-
-
 def clustered(size: int, dimension: int, spread: float) -> np.ndarray:
     rng = np.random.default_rng(15)
     centres = rng.standard_normal((30, dimension))

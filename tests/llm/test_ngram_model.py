@@ -1,8 +1,6 @@
 """Scores from the Bloom filter equal those from plain counts, by broadcast and by shuffle."""
 
-import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,34 +8,8 @@ import pytest
 from glossmill.llm import bloom
 from glossmill.llm.ngram_model import score_texts, train_ngram_model
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, split_words
-
-PRIOR = 5.0
-
-
-def plain_scores(training: list[tuple], rows: list[tuple], order: int) -> list[tuple]:
-    def ngrams(text):
-        tokens = (None, *split_words(lower_ascii(text)), None)
-        ends = range(2, len(tokens) + 1)
-        return [[tokens[end - n : end] for n in range(1, min(order, end) + 1)] for end in ends]
-
-    def quantised(ngram):
-        return bloom.LEVEL_COUNTS[counts[ngram].bit_length()]
-
-    counts = Counter(ngram for _, text in training for ending in ngrams(text) for ngram in ending)
-    mass = 1 + sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1)
-    results = []
-    for doc_id, text in rows:
-        seen, score = [counts[word] for word, *_ in ngrams(text)], 0.0
-        for word, *longer in ngrams(text):
-            probability = (quantised(word) + 1) / mass
-            for ngram in longer:
-                context = quantised(ngram[:-1])
-                probability = (quantised(ngram) + PRIOR * probability) / (context + PRIOR)
-            score += math.log10(probability)
-        base = sum(math.log10((count + 1) / mass) for count in seen)
-        results.append((doc_id, len(seen), sum(count > 0 for count in seen), base, score))
-    return results
+from tests.llm.brute_force import PRIOR, plain_scores
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def test_levels_are_never_too_low_and_rarely_too_high():

@@ -1,29 +1,13 @@
 """The quality figures equal plain loops, and the verdict separates prose from junk."""
 
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from glossmill.llm.quality import fit_log_ratios, judge_quality, keep_good_documents
 from tests.helpers import assert_same_rows, final_plan
-from tests.llm.corpora import documents, odd_rows, prose, split_words
-
-
-def base_figures(text: str | None) -> tuple:
-    words = split_words(text)
-    lines = [line for line in (text or "").split("\n") if split_words(line)]
-    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
-    counts = Counter(windows)
-    repeated = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(8)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 20 or 100 * len(repeated) > 30 * len(words),
-    )
+from tests.llm.brute_force import base_figures
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def test_figures_equal_plain_loops(spark):
@@ -46,8 +30,8 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
     good += [good[-1], (None, good[0][1])]
     docs = documents(spark, [*good, *junk, (2000, "short"), (2001, None)])
     trusted = docs.where(F.col("doc_id") < 80)
-    log_ratios = fit_log_ratios(docs, trusted.union(trusted))
-    assert log_ratios == fit_log_ratios(docs.coalesce(1), trusted)
+    log_ratios = fit_log_ratios(docs, trusted.union(trusted), max_trusted=70)
+    assert log_ratios == fit_log_ratios(docs.coalesce(1), trusted, max_trusted=70)
     kept = keep_good_documents(docs.checkpoint(), log_ratios)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), good)

@@ -12,11 +12,8 @@ from tokenizers import Tokenizer
 from glossmill.llm import queries, queries_sql, recipe
 from glossmill.llm.tokens import pack_ids, tokenizer_path
 from tests.helpers import assert_same_rows
+from tests.llm.brute_force import base_figures, plain_fingerprint, plain_scores, true_neighbours
 from tests.llm.corpora import split_words
-from tests.llm.test_neighbours import true_neighbours
-from tests.llm.test_ngram_model import plain_scores
-from tests.llm.test_quality import base_figures
-from tests.llm.test_simhash import plain_fingerprint
 
 
 @pytest.fixture(scope="module")

@@ -5,36 +5,12 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
-import xxhash
 
 from glossmill.llm.components import component_roots
 from glossmill.llm.simhash import block_masks, close_links, drop_near_duplicates, simhash_components
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import documents, frame, lower_ascii, odd_rows, prose, split_words
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = split_words(lower_ascii(text))
-    shingles = [words[i : i + 4] for i in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    bits = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-    return signed(bits)
-
-
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_roots(prints: set[int]) -> dict[int, int]:
-    roots = {}
-    for start in sorted(prints):
-        reached = [] if start in roots else [start]
-        roots.setdefault(start, start)
-        for one in reached:
-            close = [x for x in prints - roots.keys() if ((x ^ one) % 2**64).bit_count() <= 4]
-            roots |= dict.fromkeys(close, start)
-            reached += close
-    return roots
+from tests.llm.brute_force import plain_fingerprint, plain_roots, signed
+from tests.llm.corpora import documents, frame, odd_rows, prose
 
 
 @pytest.fixture(scope="module")

@@ -6,26 +6,10 @@ import pytest
 
 from glossmill.llm.substrings import difference_cover, find_repeats, remove_repeats
 from tests.helpers import assert_same_rows, final_plan
+from tests.llm.brute_force import plain_removal
 from tests.llm.corpora import documents, odd_rows, prose, split_words
 
 
-def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
-    def windows(doc_id, text):
-        words = split_words(text) if doc_id is not None else []
-        return [" ".join(words[i : i + window]) for i in range(len(words) - window + 1)]
-
-    first, results = {}, []
-    for doc_id, text in rows:
-        for content in windows(doc_id, text):
-            first[content] = min(first.get(content, doc_id), doc_id)
-    for doc_id, text in rows:
-        starts = [i for i, content in enumerate(windows(doc_id, text)) if first[content] < doc_id]
-        removed, words = {i + j for i in starts for j in range(window)}, split_words(text)
-        kept = [word for i, word in enumerate(words) if i not in removed]
-        results.append((doc_id, len(words), sorted(removed), kept))
-    return results
-
-
 def removal(found) -> list[tuple]:
     return [
         (row.doc_id, n_words, [i for span in spans for i in range(*span)], split_words(kept_text))
