@@ -3,13 +3,19 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. The modules of ``glossmill.llm`` say what
 becomes of nulls, empty texts and repeated rows; an empty table passes through as an empty one.
+
+As a job: ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossmill.llm import mixing, packing, quality, recipe, simhash, substrings
 from glossmill.scratch import scratch_table
+from glossmill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, and write the padded sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args(argv)
+    pieces = run(build_session(), args.data)
+    packing.build_sequences(pieces, recipe.SEQUENCE_TOKENS, args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
