@@ -55,5 +55,6 @@ def test_each_stage_does_its_part(spark, write_corpus):
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 
-def test_no_documents_give_no_pieces(spark, write_corpus):
-    assert corpus_pipeline.run(spark, write_corpus([], [])).collect() == []
+def test_no_documents_give_no_sequences(spark, write_corpus, tmp_path):
+    corpus_pipeline.main([write_corpus([], []), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").select("token_ids").collect() == []
