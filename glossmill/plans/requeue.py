@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from glossmill.operators import work_queue
 from glossmill.operators.extraction import changes_since_publishing
-from glossmill.operators.joins import join_lookup, keep_matches
+from glossmill.operators.joins import drop_matches, join_lookup, keep_matches
 from glossmill.operators.scaling import trainable_languages
 from glossmill.plans.stages import ENRICHED_BACKLOG, RAW_BACKLOG, Selection
 from glossmill.plans.workspace import Workspace
@@ -35,7 +35,7 @@ def retry_failed_items(workspace: Workspace, site: Site) -> DataFrame:
         .union(enriching.moved_items(enriching.check_files(RAW_BACKLOG)))
         .union(scoring.moved_items(scorable))
     )
-    queue = workspace.queue.replace(checked, based_on=scraping.version)
+    queue = _store(workspace, drop_matches(checked, scraping.queue, ["item_id", "error"]))
     failed = checked.selectExpr("item_id", *LIST_KEY, "status", "error AS reason")
     workspace.report("failed_items", failed.where("reason IS NOT NULL"))
     outcomes = checked.selectExpr("item_id", "error IS NULL AS is_retried", "error AS reason")
@@ -49,14 +49,16 @@ def requeue_changed_lists(workspace: Workspace, revisits: DataFrame) -> DataFram
     was finished has its list's ``outcome`` and counts from ``changes_since_publishing``. Lists
     without a current page are named in the report ``vanished_lists``.
     """
-    version = workspace.queue.version()
-    finished = workspace.queue.read(version).where(F.col("status") == FINISHED)
+    finished = workspace.queue.read().where(F.col("status") == FINISHED)
     lists = scratch_table(changes_since_publishing(finished, revisits, workspace.words.read()))
     checked = join_lookup(finished.select("item_id", *LIST_KEY), lists, LIST_KEY)
     changed = keep_matches(finished, lists.where("outcome = 'changed'"), LIST_KEY)
     reset = changed.drop("file_name", "created_date", "batch", "scrape_no")
-    queue = workspace.queue.replace(
-        reset.withColumn("status", F.lit(SCRAPING.waiting)), based_on=version
-    )
+    queue = _store(workspace, reset.withColumn("status", F.lit(SCRAPING.waiting)))
     workspace.report("vanished_lists", lists.where("outcome = 'not_found'").select(*LIST_KEY))
     return queue.join(checked.drop(*LIST_KEY), "item_id", "left")
+
+
+def _store(workspace: Workspace, changed_items: DataFrame) -> DataFrame:
+    queue = workspace.queue
+    return queue.read() if changed_items.isEmpty() else queue.replace(changed_items)

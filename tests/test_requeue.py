@@ -1,5 +1,7 @@
 """Items go back to their stage exactly when there is reason to, and the next run takes them."""
 
+from pathlib import Path
+
 from glossmill.plans import requeue, runs
 from glossmill.schemas import PAGE_FETCHES
 from tests.helpers import assert_same_rows, write_parquet
@@ -17,13 +19,13 @@ from tests.small_site import (
 )
 
 
-def test_failed_items_are_published_once_their_cause_is_gone(make_workspace, tmp_path):
+def test_failed_items_are_published_once_their_cause_is_gone(make_workspace):
     workspace = make_workspace(**TABLES)
     runs.daily_run(workspace, SITE, TODAY)
     assert requeue.retry_failed_items(workspace, SITE).where("is_retried").isEmpty()
 
     log = [*TABLES["page_fetches"], fetch(7, GONE, list_page([("enfin", "endlich")]))]
-    write_parquet(tmp_path / workspace.data_dir / "page_fetches.parquet", "page_fetches", log)
+    write_parquet(Path(workspace.data_dir, "page_fetches.parquet"), "page_fetches", log)
     workspace.models.append(workspace.models.read(0).replace("de", "eo"))
     retried = requeue.retry_failed_items(workspace, SITE).where("is_retried")
     stages = [(5, "WAITING FOR SCRAPING"), (10, "WAITING FOR AI PROCESSING")]
@@ -31,9 +33,9 @@ def test_failed_items_are_published_once_their_cause_is_gone(make_workspace, tmp
     reasons = [(6, "no_category"), (7, "bad_url"), (8, "unknown_language")]
     assert_same_rows(workspace.last_report("failed_items").select("item_id", "reason"), reasons)
 
-    queue = workspace.queue.read()
+    version = workspace.queue.version()
     assert requeue.retry_failed_items(workspace, SITE).where("is_retried").isEmpty()
-    assert_same_rows(workspace.queue.read(), queue)
+    assert workspace.queue.version() == version
     published = runs.daily_run(workspace, SITE, TODAY).select("language", "word")
     assert_same_rows(published, [("de", "endlich"), ("eo", "der Löwe")])
 
