@@ -20,18 +20,9 @@ def constant_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def value_counts(values: Column) -> Column:
-    """Return each distinct element of an array without nulls once, as (value, count)."""
-
-    def count_runs(ordered: Column) -> Column:
-        def describe(starts: Column) -> Column:
-            def run(start: Column, i: Column) -> Column:
-                end = F.coalesce(F.get(starts, i + 1), F.size(ordered))
-                return F.struct(ordered[start].alias("value"), (end - start).alias("count"))
-
-            return F.transform(starts, run)
-
-        firsts = F.transform(ordered, lambda x, i: F.when(~x.eqNullSafe(F.get(ordered, i - 1)), i))
-        return bind(F.filter(firsts, F.isnotnull), describe)
-
-    return bind(F.sort_array(values), count_runs)
+def value_counts(values: str) -> str:
+    """Return SQL for each distinct element of an array without nulls, with its count."""
+    starts = "filter(transform(a, (x, i) -> if(x <=> get(a, i - 1), -1, i)), i -> i >= 0)"
+    runs = "transform(s, (start, i) -> struct(a[start], coalesce(get(s, i + 1), size(a)) - start))"
+    counted = f"transform(array({starts}), s -> {runs})[0]"
+    return f"transform(array(sort_array({values})), a -> {counted})[0]"

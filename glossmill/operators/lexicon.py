@@ -62,9 +62,10 @@ def word_frequency(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
     Only the ``key`` columns, which must be narrow, unique and never null, travel to the lexicon,
     once with each distinct token. Short tokens are salted; other hot ones are split adaptively.
     """
-    counted = F.inline(value_counts(tokens("word"))).alias("token", "repeats")
-    occurrences = entries.select(F.struct(*key).alias("entry"), "language", counted).selectExpr(
-        "*", f"pmod(hash(entry), {_SALTS}) AS salt"
+    occurrences = (
+        entries.select(F.struct(*key).alias("entry"), "language", tokens("word").alias("tokens"))
+        .selectExpr("entry", "language", f"inline({value_counts('tokens')}) AS (token, repeats)")
+        .selectExpr("*", f"pmod(hash(entry), {_SALTS}) AS salt")
     )
     known = lexicon.where("frequency > 0").selectExpr(
         *TOKEN_KEY, "1 / frequency AS rarity", f"explode(sequence(0, {_SALTS} - 1)) AS salt"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glossmill.operators.joins import join_lookup
 from glossmill.operators.rows import append_rows, replace_rows
 from glossmill.sources import files
 from glossmill.sources.tables import empty_table, restore_language
@@ -47,17 +46,23 @@ class VersionedTable:
         """Return a version of the table, the latest by default. Later changes do not affect it."""
         schema, folders = self._describe(self.version() if version is None else version)
         layers, replaced = [], []
+        old_key = [f"{name} AS _old_{name}" for name in self.key]
         for number, folder in enumerate(folders):
-            layers.append(self._read_rows(folder, schema).withColumn("_layer", F.lit(number)))
+            rows = self._read_rows(folder, schema)
+            layers.append(rows.selectExpr("*", f"{number} AS _layer"))
             if folder["replaces"]:
-                replaced.append(self._read_keys(folder).withColumn("_since", F.lit(number)))
+                keys = rows if folder.get("keys_in_rows") else self._read_keys(folder)
+                replaced.append(keys.selectExpr(*old_key, f"{number} AS _since"))
         if not layers:
             return empty_table(self.spark, schema)
-        rows = reduce(DataFrame.unionByName, layers)
-        if replaced:
-            since = reduce(DataFrame.unionByName, replaced).groupBy(*self.key)
-            rows = join_lookup(rows, since.agg(F.max("_since").alias("_since")), self.key, "left")
-            rows = rows.where("_since IS NULL OR _layer >= _since")
+        rows = layers.pop()
+        if layers:
+            earlier = reduce(DataFrame.unionByName, layers)
+            if replaced:
+                same_key = " AND ".join(f"{name} = _old_{name}" for name in self.key)
+                is_replaced = F.expr(f"{same_key} AND _layer < _since")
+                earlier = earlier.join(reduce(DataFrame.union, replaced), is_replaced, "left_anti")
+            rows = earlier.unionByName(rows)
         return rows.select(*schema.names)
 
     def next_free_id(self, id_column: str) -> int:
@@ -105,8 +110,8 @@ class VersionedTable:
     ) -> DataFrame:
         """Put ``rows`` in place of all stored rows with the same ``key``.
 
-        Pass every key to replace as ``keys`` if some of them have no new rows. ``based_on`` is as
-        for ``write``, and ``next_id`` is kept for ``next_free_id``.
+        Pass every key to replace as ``keys``, unless each has exactly one new row. ``based_on`` is
+        as for ``write``, and ``next_id`` is kept for ``next_free_id``.
         """
         version = self.version() if based_on is None else based_on
         schema, folders = self._describe(version)
@@ -145,7 +150,7 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self._keys_path(folder))
 
     def _keys_path(self, folder: dict) -> str:
-        return f"{self.path}/{folder['name']}{'' if folder.get('keys_in_rows') else '-keys'}"
+        return f"{self.path}/{folder['name']}-keys"
 
     def _store(self, rows: DataFrame) -> dict:
         name = f"data-{uuid4().hex}"
