@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.llm.batches import chunks, utf8
@@ -63,14 +63,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component: that with the smallest id, once even if it is repeated."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
-    keepers = (
-        simhash_components(docs, shingle_words, max_distance)
-        .groupBy("root")
-        .agg(first)
-        .select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    )
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    firsts = simhash_components(docs, shingle_words, max_distance).groupBy("root").agg(first)
+
+    def key(doc_id: Column, text_hash: Column) -> Column:
+        """One plain column, so that the join and the removal of repeats share their shuffle."""
+        return F.concat_ws(":", doc_id, text_hash).alias("key")
+
+    keepers = firsts.select(key(F.col("first.doc_id"), F.col("first.text_hash")))
+    rows = docs.select(key(F.col("doc_id"), F.xxhash64("text")), F.struct("*").alias("row"))
     return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
