@@ -87,8 +87,14 @@ def find_repeats(
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataFrame:
-    """Return all rows with the repeated passages cut out of ``text``. A null text stays null."""
+    """Return all rows with the repeated passages cut out of ``text``. A null text stays null.
+
+    If there is a column ``n_chars``, it is counted anew for the rows that were cut.
+    """
     edited = F.col("row").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("spans") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
+        edited = edited.withField("n_chars", n_chars)
     return find_repeats(docs, window, period).select(edited.alias("row")).select("row.*")
 
 

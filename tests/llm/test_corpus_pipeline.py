@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glossmill.scratch import scratch_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, final_plan
 from tests.llm.corpora import documents, frame, odd_rows, prose, split_words
 
 
@@ -55,6 +55,17 @@ def test_each_stage_does_its_part(spark, write_corpus):
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "substring_dedup", "mix_sources"])
+def test_a_stage_shuffles_the_texts_once(spark, write_corpus, set_conf, name):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = " ".join(prose(random.Random(18), 80))
+    folder = write_corpus([(1, text, "a"), (2, text, "a")], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = final_plan(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+    assert name != "substring_dedup" or "ReusedExchange" in plan
+
+
 def test_no_documents_give_no_sequences(spark, write_corpus, tmp_path):
     corpus_pipeline.main([write_corpus([], []), f"{tmp_path}/sequences"])
     assert spark.read.parquet(f"{tmp_path}/sequences").select("token_ids").collect() == []
