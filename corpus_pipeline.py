@@ -11,7 +11,6 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glossmill.llm import mixing, packing, quality, recipe, simhash, substrings
 from glossmill.scratch import scratch_table
@@ -29,10 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that a document with a smaller id holds too, and recount ``n_chars``."""
-    kept = substrings.remove_repeats(docs, recipe.REPEAT_WINDOW)
-    n_chars = F.length("text").cast("long")
-    return kept.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else kept
+    """Cut out the passages that a document with a smaller id holds too."""
+    return substrings.remove_repeats(docs, recipe.REPEAT_WINDOW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
