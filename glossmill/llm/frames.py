@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from glossmill.functions.arrays import constant_array
@@ -21,22 +21,33 @@ def with_running_total(
     slices, each slice sums its own rows, and only one total per slice reaches the session. The
     sort reads ``rows`` twice, so pass a checkpoint if they are costly.
     """
-    sliced = checkpoint(
-        rows.orderBy(*order).select(
-            "*",
-            amount.cast("long").alias("_amount"),
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_slot"),
-        )
-    )
-    totals = dict(sliced.groupBy("_slice").sum("_amount").collect())
+    sliced = _sliced(rows, order, amount.cast("long"))
+    totals = dict(sliced.groupBy("_slice").sum("_value").collect())
     slices = max(totals, default=0) + 1
     before = constant_array(accumulate((totals.get(i, 0) for i in range(slices)), initial=0))
-    so_far = Window.partitionBy("_slice").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    total = before[F.col("_slice")] + F.sum("_amount").over(so_far)
+    total = before[F.col("_slice")] + F.sum("_value").over(_so_far())
     return sliced.repartitionById(slices, "_slice").select(*rows.columns, total.alias(name))
 
 
+def with_running_max(
+    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Like ``with_running_total``, for the greatest ``value`` so far. It may have any type."""
+    sliced = _sliced(rows, order, value)
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = checkpoint(
+        sliced.groupBy("_slice")
+        .agg(F.max("_value").alias("greatest"))
+        .select("_slice", F.max("greatest").over(earlier_slices).alias("_before"))
+    )
+    return (
+        sliced.repartitionById(max(carried.count(), 1), "_slice")
+        .withColumn("_value", F.max("_value").over(_so_far()))
+        .join(F.broadcast(carried), "_slice")
+        .select(*rows.columns, F.greatest("_before", "_value").alias(name))
+    )
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows of a few numbers each for broadcast, if a count shows that they are few.
 
@@ -57,3 +68,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int, limit: int) -> DataFram
         return rows
     lot = F.pmod(F.xxhash64(key), F.lit(size))
     return rows.where(lot < 2 * limit + 100).orderBy(lot, key).limit(limit)
+
+
+def _sliced(rows: DataFrame, order: Sequence[Column | str], value: Column) -> DataFrame:
+    place = [F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_slot")]
+    return checkpoint(rows.orderBy(*order).select("*", value.alias("_value"), *place))
+
+
+def _so_far() -> WindowSpec:
+    return Window.partitionBy("_slice").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)

@@ -10,6 +10,7 @@ rows with the same id the earliest counts. A null text is empty, and a null role
 
 import re
 from collections import defaultdict
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.llm.batches import utf8
-from glossmill.llm.frames import with_running_total
+from glossmill.llm.frames import with_running_max
 from glossmill.operators.joins import join_lookup
 from glossmill.scratch import checkpoint, scratch_table
 
@@ -138,19 +139,17 @@ def _hash(passage: str) -> int:
 def _parents(parsed: DataFrame) -> DataFrame:
     """Join quoted passages to their originals as of the quote's time, and count the votes.
 
-    After a range sort by passage and time, a running count of originals gives a quote the number
-    of the latest one before it. So a quote has one partner, even if thousands wrote its passage.
+    This is a sort-merge as-of join: after a range sort by passage and time, each quote takes the
+    latest original before it. So it has one partner, even if thousands wrote its passage.
     """
     passages = parsed.select("message_id", "sent_at", F.inline("passages"))
-    is_original = F.col("level") == 0
-    order = ["hash", "sent_at", "message_id", is_original]
-    numbered = with_running_total(passages, order, is_original, "original_no")
-    originals = numbered.where(is_original).select(
-        "hash", "original_no", F.struct("sent_at", "message_id").alias("source")
-    )
+    is_original, place = F.col("level") == 0, ["hash", "sent_at", "message_id"]
+    original = F.when(is_original, F.struct(*place))
     best = F.max(F.struct(-F.col("level"), "share", "source"))
     return (
-        join_lookup(numbered.where(~is_original), originals, ["hash", "original_no"])
+        with_running_max(passages, [*place, is_original], original, "original")
+        .where(~is_original & (F.col("original.hash") == F.col("hash")))
+        .withColumn("source", F.struct("original.sent_at", "original.message_id"))
         .groupBy("message_id", "sent_at", "level", "source")
         .agg(F.sum("share").alias("share"))
         .where(F.col("share") >= MIN_QUOTED_SHARE * _WHOLE)
@@ -160,17 +159,25 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _chain_positions(links: DataFrame) -> DataFrame:
-    """Follow chains of (message_id, parent_id) to their opener, doubling the stride each pass."""
-    chains = checkpoint(
+    """Follow chains of (message_id, parent_id) to their opener, doubling the stride each pass.
+
+    A pass only reads the messages that are still under way, and those that they may point to.
+    """
+    moving = checkpoint(
         links.selectExpr("message_id", "parent_id AS opener", "1L AS turn", "false AS arrived")
     )
-    while chains.where("NOT arrived").count():
-        ahead = chains.toDF("opener", "next_opener", "next_turn", "next_arrived")
-        moved = chains.where("NOT arrived").join(ahead, "opener", "left").selectExpr(
+    targets, finished = moving, []
+    while True:
+        ahead = targets.toDF("opener", "next_opener", "next_turn", "next_arrived")
+        joined = checkpoint(moving.join(ahead, "opener", "left"))
+        moved = joined.selectExpr(
             "message_id",
             "coalesce(next_opener, opener) AS opener",
             "turn + coalesce(next_turn, 0) AS turn",
             "coalesce(next_arrived, true) AS arrived",
         )
-        chains = checkpoint(chains.where("arrived").unionByName(moved))
-    return chains.drop("arrived")
+        finished.append(moved.where("arrived"))
+        moving = moved.where("NOT arrived")
+        if not moving.count():
+            return reduce(DataFrame.union, finished).drop("arrived")
+        targets = moved.union(joined.where("next_arrived").select(*ahead.columns))
