@@ -1,4 +1,4 @@
-"""What tasks do with Arrow batches of texts: cut them, hash their words, deal the hashes out."""
+"""What tasks do with Arrow batches of texts: cut them into chunks and hash their words."""
 
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 
 CHUNK_BYTES = 2 << 20
 
@@ -22,9 +21,14 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 
 def runs(values: np.ndarray) -> Iterator[slice]:
     """Yield the stretches of equal neighbours."""
-    if len(values):
-        cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-        yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
+    return (slice(*ends) for ends in pairwise(run_edges(values).tolist()))
+
+
+def run_edges(values: np.ndarray) -> np.ndarray:
+    """Return where each stretch of equal neighbours starts, and where the last one ends."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
@@ -80,35 +84,6 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Assign hashes to buckets by their high bits, so that sorted hashes fill one after another."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
-
-
-PARCELS = "bucket int, parcel binary"
-
-
-def to_parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Pack records that are grouped by bucket into one compressed row per bucket.
-
-    A shuffle of such rows costs a fraction of the bytes and time of one row per record.
-    """
-    groups, compressor = list(runs(buckets)), zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(records[rows].tobytes()) for rows in groups]
-    return pa.record_batch(
-        {
-            "bucket": pa.array([buckets[rows.start] for rows in groups], pa.int32()),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
-
-
-def from_parcels(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    """Unpack the records of some parcels."""
-    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())
-    return np.frombuffer(b"".join(unpacked), layout)
-
-
 class TokenStream:
     """The hashed tokens of some texts in one array, each text between two boundary tokens.
 

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.llm import batches as B
-from glossmill.llm import bloom
+from glossmill.llm import bloom, parcels
 from glossmill.llm.frames import bucket_count
 from glossmill.scratch import checkpoint
 
@@ -73,14 +74,15 @@ def train_ngram_model(
             stream, keys = _ngrams(chunk["text"], order)
             whole = [keys[n][stream.positions >= max(n, 1)] for n in range(order)]
             counts = np.rec.fromarrays(np.unique(np.concatenate(whole), return_counts=True), _COUNT)
-            yield B.to_parcels(counts, B.bucket_of(counts["key"], n_shards))
+            yield parcels.pack(counts, parcels.bucket_of(counts["key"], n_shards))
 
-    def build(key: tuple, group: pa.Table) -> pa.Table:
-        shard = _build_shard(B.from_parcels(group["parcel"], _COUNT), bits_per_entry)
-        return pa.Table.from_pylist([{"shard": key[0].as_py(), **shard}])
+    def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _sum_by_key(parcels.portions(batches, _COUNT, text_bytes_per_shard))
+        shard = _build_shard(keys, counts, bits_per_entry)
+        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), **shard}])
 
-    parcels = docs.select("text").mapInArrow(count, B.PARCELS)
-    shards = checkpoint(parcels.groupBy("bucket").applyInArrow(build, _SHARDS))
+    counted = docs.select("text").mapInArrow(count, parcels.SCHEMA)
+    shards = checkpoint(counted.groupBy("bucket").applyInArrow(build, _SHARDS))
     size = sum(F.octet_length(part) for part in _SHARD_PARTS)
     totals = shards.agg(F.sum(size), F.sum("n_tokens"), F.sum("n_words")).first()
     n_bytes, n_tokens, n_words = (total or 0 for total in totals)
@@ -118,9 +120,11 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Each block of texts asks each shard once for its distinct keys, so no key is hot.
+    """Each block of texts asks each shard once for its distinct keys.
 
-    If there is more to score than there was to train on, each shard answers in several lanes.
+    A shard is sorted in front of its questions and answers them as they stream by, so no task holds
+    all that ask for a frequent word. If there is more to score than there was to train on, each
+    shard answers in several lanes.
     """
     n_shards, estimator = model.n_shards, model.estimator
     lanes = -(-bucket_count(docs, TEXT_BYTES_PER_SHARD) // n_shards)
@@ -133,20 +137,12 @@ def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                keys = np.unique(_ngrams(texts.values, estimator.order)[1])
-                asked = [(block, shard, own.tobytes()) for shard, own in _by_shard(keys, n_shards)]
-                yield pa.record_batch(list(map(pa.array, zip(*asked))), ["block", "shard", "keys"])
-
-    def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        parts = [shard[part][0].as_py() for part in _SHARD_PARTS] if len(shard) else None
-        asked = questions["keys"].to_pylist()
-        answers = _answer(parts, np.frombuffer(b"".join(asked), np.uint64))
-        each = np.split(answers, np.cumsum([len(keys) // 8 for keys in asked])[:-1])
-        packed = pa.array([own.tobytes() for own in each])
-        return questions.select(["block", "shard"]).append_column("answers", packed)
+                keys = np.sort(_ngrams(texts.values, estimator.order)[1], axis=None)
+                yield _questions(block, keys[B.run_edges(keys)[:-1]], n_shards)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = np.frombuffer(b"".join(replies.sort_by("shard")["answers"].to_pylist()), _ANSWER)
+        in_key_order = replies.sort_by("shard")["answers"].combine_chunks()
+        answers = np.frombuffer(parcels.joined(in_key_order), _ANSWER)
         ids, texts = block["ids"][0].values, block["texts"][0].values
         return pa.table(_score(ids, texts, estimator, lambda keys: answers))
 
@@ -160,13 +156,37 @@ def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
     )
     shards = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     replies = (
-        questions.groupBy("shard", "lane")
-        .cogroup(shards.groupBy("shard", "lane"))
-        .applyInArrow(reply, "block long, shard long, answers binary")
+        shards.select("shard", "lane", *_SHARD_PARTS)
+        .unionByName(questions, allowMissingColumns=True)
+        .repartition("shard", "lane")
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        .mapInArrow(_replies, "block long, shard long, answers binary")
     )
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
 
 
+def _questions(block: int, sorted_keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    shards = parcels.bucket_of(sorted_keys, n_shards).astype(np.int64)
+    edges = B.run_edges(shards)
+    keys = parcels.cut_records(sorted_keys, edges)
+    columns = [np.full(len(keys), block), shards[edges[:-1]], keys]
+    return pa.record_batch(columns, ["block", "shard", "keys"])
+
+
+def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    latest = {}
+    for batch in batches:
+        for own in B.runs(batch["shard"].to_numpy()):
+            rows, shard = batch[own], batch["shard"][own.start].as_py()
+            if rows["cells"][0].is_valid:
+                latest = {shard: [rows[part][0].as_py() for part in _SHARD_PARTS]}
+            asked = rows.select(["block", "shard", "keys"]).drop_null()
+            keys = np.frombuffer(parcels.joined(asked["keys"]), np.uint64)
+            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy()) // keys.itemsize
+            answers = parcels.cut_records(_answer(latest.get(shard), keys), np.append(0, ends))
+            yield asked.drop_columns("keys").append_column("answers", answers)
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[B.TokenStream, np.ndarray]:
     """Row n has the key of the n + 1 tokens that end at each token. Only unigram keys are odd."""
     stream = B.TokenStream(text.lower() for text in B.utf8(texts))
@@ -176,11 +196,19 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[B.TokenStream, np.ndarray]:
     return stream, np.stack(keys)
 
 
-def _build_shard(partial_counts: np.ndarray, bits_per_entry: int) -> dict:
-    order = np.argsort(partial_counts["key"])
-    keys = partial_counts["key"][order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    keys, counts = keys[firsts], np.add.reduceat(partial_counts["count"][order], firsts, dtype="i8")
+def _sum_by_key(portions: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up partial counts. Returns the sorted keys and their totals."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for portion in portions:
+        keys, counts = np.append(keys, portion["key"]), np.append(counts, portion["count"])
+        counts = counts[np.argsort(keys)]
+        keys.sort()
+        firsts = B.run_edges(keys)[:-1]
+        keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
+    return keys, counts
+
+
+def _build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> dict:
     is_word = keys & 1 == 1
     return {
         "cells": bloom.build_filter(keys, counts, bits_per_entry).tobytes(),
@@ -192,7 +220,7 @@ def _build_shard(partial_counts: np.ndarray, bits_per_entry: int) -> dict:
 
 
 def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> list[tuple[int, np.ndarray]]:
-    shards = B.bucket_of(sorted_keys, n_shards)
+    shards = parcels.bucket_of(sorted_keys, n_shards)
     return [(int(shards[own.start]), sorted_keys[own]) for own in B.runs(shards)]
 
 

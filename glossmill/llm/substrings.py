@@ -14,7 +14,8 @@ Windows are judged on the input and compared by 64-bit hashes. Repeats within on
 and so do those between rows with the same id. Rows with a null id take no part and stay whole.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.llm import batches as B
+from glossmill.llm import parcels
 from glossmill.llm.columns import text_or_empty
 from glossmill.llm.frames import bucket_count
 
@@ -60,6 +62,7 @@ def find_repeats(
         raise ValueError("period must lie between 1 and window")
     anchor, cover = window - period + 1, difference_cover(period)
     buckets = bucket_count(docs, bytes_per_bucket)
+    recurring = partial(_recurring, buckets=buckets, portion_bytes=2 * bytes_per_bucket)
     checksum = F.hash(text_or_empty()).alias("checksum")
     rows = docs.select("doc_id", checksum, F.struct("*").alias("row"))
 
@@ -73,10 +76,10 @@ def find_repeats(
         return _covered(leftmost, first_words + starts + 1, sizes.sum())
 
     texts = rows.select(*_ROW_KEY, F.struct("row.text").alias("row"))
-    shared = _recurring(texts, anchor, at_cover_positions, buckets, with_first=True)
+    shared = recurring(texts, anchor, at_cover_positions, with_first=True)
     # Both joins take whole rows and keep them all, so that Spark shuffles the texts only once.
     anchored = rows.join(shared, _ROW_KEY, "left")
-    repeated = _recurring(anchored, window, around_anchors, buckets, with_first=False)
+    repeated = recurring(anchored, window, around_anchors, with_first=False)
 
     @F.arrow_udf("n_words long, spans array<struct<start long, end long>>, kept_text string")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -98,41 +101,52 @@ def remove_repeats(docs: DataFrame, window: int = 50, period: int = 31) -> DataF
     return find_repeats(docs, window, period).select(edited.alias("row")).select("row.*")
 
 
-def _recurring(rows: DataFrame, width: int, choose, buckets: int, with_first: bool) -> DataFrame:
+def _recurring(
+    rows: DataFrame,
+    width: int,
+    choose: Callable,
+    with_first: bool,
+    buckets: int,
+    portion_bytes: int,
+) -> DataFrame:
     """List per row the chosen ``starts`` of ``width`` words that recur in another document.
 
     ``choose`` marks words of a chunk. Without ``with_first``, the document with the smallest id is
     left out. A task settles by itself what recurs within one of its chunks, and sends only the
-    first document's occurrences on to the hash's bucket; so no hash is hot in the shuffle. Sorted
-    input makes a task that is run again settle the same ones.
+    first document's occurrences on to the hash's bucket, which settles them a portion at a time.
+    So no task holds all copies of a passage. Sorted input makes a task that is run again settle
+    the same ones.
     """
 
-    def to_documents(settled: np.ndarray) -> pa.RecordBatch:
-        """Address occurrences to their documents' buckets, which have negative numbers."""
+    def settle(found: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        """Address what recurs to its document's bucket, a negative one, and return what is open."""
+        found = found[np.argsort(found["hash"])]
+        is_later, is_shared = _compare_documents(found)
+        settled = found[is_shared if with_first else is_later]
         settled["hash"] = 0
-        return _parcels(settled, ~B.bucket_of(B.scramble(settled["doc_id"].astype("u8")), buckets))
+        owners = ~parcels.bucket_of(B.scramble(settled["doc_id"].astype("u8")), buckets)
+        return _parcels(settled, owners), found[~is_later]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in B.chunks(map(_taking_part, batches)):
-            found = _occurrences(chunk, width, choose)
-            found = found[np.argsort(found["hash"])]
-            is_later, is_shared = _compare_documents(found)
-            yield to_documents(found[is_shared if with_first else is_later])
-            yield _parcels(found[~is_later], B.bucket_of(found["hash"][~is_later], buckets))
+            settled, firsts = settle(_occurrences(chunk, width, choose))
+            yield settled
+            yield _parcels(firsts, parcels.bucket_of(firsts["hash"], buckets))
 
-    def settle(key: tuple, group: pa.Table) -> pa.Table:
+    def in_bucket(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key[0].as_py() < 0:
-            return group
-        found = B.from_parcels(group["parcel"], _OCCURRENCE)
-        found = found[np.argsort(found["hash"])]
-        is_later, is_shared = _compare_documents(found)
-        return pa.table(to_documents(found[is_shared if with_first else is_later]))
+            yield from batches
+            return
+        firsts = np.empty(0, _OCCURRENCE)
+        for portion in parcels.portions(batches, _OCCURRENCE, portion_bytes):
+            settled, firsts = settle(np.concatenate([firsts, portion]))
+            yield settled
 
     return (
         rows.sortWithinPartitions(*_ROW_KEY)
-        .mapInArrow(deal, B.PARCELS)
+        .mapInArrow(in_chunks, parcels.SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(settle, B.PARCELS)
+        .applyInArrow(in_bucket, parcels.SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_starts_by_row, "doc_id long, checksum int, starts array<int>")
     )
@@ -168,11 +182,11 @@ def _compare_documents(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _parcels(found: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((found["start"], found["doc_id"], buckets))
-    return B.to_parcels(found[order], buckets[order])
+    return parcels.pack(found[order], buckets[order])
 
 
 def _starts_by_row(group: pa.Table) -> pa.Table:
-    found = B.from_parcels(group["parcel"], _OCCURRENCE)
+    found = np.concatenate([parcels.unpack(rows, _OCCURRENCE) for rows in group.to_batches()])
     table = pa.table({name: np.ascontiguousarray(found[name]) for name in (*_ROW_KEY, "start")})
     starts = table.group_by(_ROW_KEY, use_threads=False).aggregate([("start", "distinct")])
     return starts.rename_columns([*_ROW_KEY, "starts"])

@@ -36,6 +36,16 @@ def test_both_ways_of_probing_give_the_scores_of_plain_counts(spark, order):
     assert_same_rows(score_texts(documents(spark, rows), model, max_broadcast_bytes=0), expected)
 
 
+def test_a_word_in_every_chunk_is_counted_and_answered_over_many_batches(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rng = random.Random(20)
+    rows = [(i, " the ".join(prose(rng, 3))) for i in range(90)]
+    model = train_ngram_model(documents(spark, rows[20:]), 2, PRIOR, 4000, text_bytes_per_shard=12)
+    assert model.shards.count() < model.n_shards
+    scores = score_texts(documents(spark, rows), model, max_broadcast_bytes=0)
+    assert_same_rows(scores, plain_scores(rows[20:], rows, 2))
+
+
 def test_held_out_text_scores_higher_in_its_own_word_order(spark):
     rng = random.Random(13)
     phrases = [" ".join(prose(rng, 5)) for _ in range(100)]

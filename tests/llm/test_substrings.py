@@ -45,6 +45,15 @@ def test_overlapping_matches_with_many_documents(spark, window, period):
     assert_same_rows(removal(found), plain_removal(rows, window))
 
 
+def test_a_passage_in_every_chunk_is_settled_over_many_portions(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rng = random.Random(19)
+    passage = prose(rng, 60)
+    rows = [(i, " ".join(prose(rng, i % 35) + passage)) for i in rng.sample(range(500), 60)]
+    found = find_repeats(documents(spark, rows), bytes_per_bucket=100)
+    assert_same_rows(removal(found), plain_removal(rows, 50))
+
+
 def test_the_layout_stays_and_the_texts_are_shuffled_once(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     texts = ["a b c", " Head:\n\na  b\nc\ttail\n", "x\na b c\n", "a b c", None]
