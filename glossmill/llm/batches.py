@@ -1,7 +1,7 @@
 """What tasks do with Arrow batches of texts: cut them into chunks and hash their words."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,16 @@ import xxhash
 
 CHUNK_BYTES = 2 << 20
 
+_EIGHT_SPACES = np.frombuffer(b" " * 8, np.uint64)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Bound memory by cutting batches into whole rows with about ``size`` bytes of ``text``."""
+
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Bound memory by cutting batches into whole rows with about ``size`` bytes in ``column``."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in runs(np.cumsum(lengths) // size):
             yield batch[rows]
 
@@ -49,17 +54,39 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
-def hash_words(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the 64-bit hashes of all words, text after text, and each text's number of words."""
-    sizes = []
+def stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where the runs of marked places start and end."""
+    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Return the offsets at which the words of a text start and end."""
+    codes = np.frombuffer(text, np.uint8)
+    return stretches((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
 
-    def split(text: bytes) -> list[bytes]:
-        words = text.split()
-        sizes.append(len(words))
-        return words
 
-    words = chain.from_iterable(map(split, texts))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), np.array(sizes, np.int64)
+def hash_words(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the 64-bit hashes of all words, text after text, and each text's number of words.
+
+    A word of up to 16 bytes is read as two numbers, so only longer ones take a step in Python.
+    Bytes are coded so that a space, which no word holds, is 0: padding makes no two words equal.
+    """
+    texts = list(texts)
+    content = b" ".join([*texts, b" " * 16])
+    starts, ends = word_edges(content)
+    eight_bytes_from = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def number_at(offsets: np.ndarray) -> np.ndarray:
+        own_bytes = _FIRST_BYTES[np.clip(ends - offsets, 0, 8)]
+        return (eight_bytes_from[offsets] ^ _EIGHT_SPACES) & own_bytes
+
+    hashes = hash_pairs(scramble(number_at(starts)), number_at(starts + 8))
+    is_long = ends - starts > 16
+    long_words = (content[a:b] for a, b in zip(starts[is_long].tolist(), ends[is_long].tolist()))
+    hashes[is_long] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

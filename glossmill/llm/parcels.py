@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from glossmill.llm.batches import run_edges
+from glossmill.llm.batches import chunks, run_edges
 
 SCHEMA = "bucket int, parcel binary, is_compressed boolean"
 MIN_COMPRESSED_BYTES = 512
@@ -55,7 +55,7 @@ def portions(bucket: Iterable[pa.RecordBatch], layout: np.dtype, size: int) -> I
     each portion before it takes the next holds only the bucket's distinct hashes.
     """
     pending = bytearray()
-    for rows in bucket:
+    for rows in chunks(bucket, size // 4 + 1, "parcel"):
         pending += unpack(rows, layout).data
         if len(pending) >= size:
             yield np.frombuffer(pending, layout)

@@ -202,23 +202,16 @@ def _cut_windows(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
     outcomes = []
     for text, own_starts in zip(texts.cast(pa.large_binary()), starts):
         text, spans = text.as_py(), []
-        in_word = ~np.isin(np.frombuffer(text or b"", np.uint8), (9, 10, 11, 12, 13, 32))
-        word_starts, word_ends = _stretches(in_word)
+        word_starts, word_ends = B.word_edges(text or b"")
         if own_starts.is_valid:
             first_words = own_starts.values.to_numpy()
             removed = _covered(first_words, first_words + window, len(word_starts))
-            spans = list(zip(*(edges.tolist() for edges in _stretches(removed))))
+            spans = list(zip(*(edges.tolist() for edges in B.stretches(removed))))
             # Each kept stretch brings the white space after it, but none is left at the end.
             edges = [0, *word_starts[1:].tolist(), len(text)]
-            text = b"".join(text[edges[a] : edges[b]] for a, b in zip(*_stretches(~removed)))
+            text = b"".join(text[edges[a] : edges[b]] for a, b in zip(*B.stretches(~removed)))
             text = text.rstrip() if removed[-1] else text
         outcomes.append((len(word_ends), spans, text))
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     layout = pa.struct({"n_words": pa.int64(), "spans": pa.list_(span), "kept_text": pa.string()})
     return pa.array(outcomes, layout)
-
-
-def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return where the runs of marked places start and end."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2]
