@@ -29,6 +29,7 @@ _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$")
 _SENTENCE_END = re.compile(r"[.!?。！？]+(?:\s+|$)")
 _PUNCTUATION = re.compile(r"[^\w\s]+")
+_CHAT_MARKER = r"<\|(im_start|im_end)\|>"
 _PASSAGE = pa.struct({"hash": pa.int64(), "level": pa.int32(), "share": pa.int32()})
 _PARSED = pa.struct({"own_text": pa.string(), "passages": pa.list_(_PASSAGE)})
 # Shares are whole parts of this, so that their sums are exact.
@@ -79,13 +80,15 @@ def format_chats(turns: DataFrame, max_turns: int = 64) -> DataFrame:
     """Render ``link_replies`` in ChatML: conversation_id, part, message_ids, n_turns and text.
 
     A conversation that branches off another begins with the message that it answers. One of more
-    than ``max_turns`` turns goes on in further parts, so no task gathers an endless thread.
+    than ``max_turns`` turns goes on in further parts, so no task gathers an endless thread. A
+    ChatML marker within a role or text loses its bars, so that no post can forge a turn.
     """
     branches = turns.where("turn = 0 AND parent_id IS NOT NULL").select(
         "conversation_id", F.col("parent_id").alias("message_id"), F.lit(-1).alias("turn")
     )
     answered = join_lookup(branches, turns.select("message_id", "role", "text"), ["message_id"])
-    markup = F.format_string("<|im_start|>%s\n%s<|im_end|>\n", "role", "text").alias("markup")
+    role, text = (F.regexp_replace(name, _CHAT_MARKER, "<$1>") for name in ("role", "text"))
+    markup = F.format_string("<|im_start|>%s\n%s<|im_end|>\n", role, text).alias("markup")
     return (
         answered.unionByName(turns.select(*answered.columns))
         .groupBy("conversation_id", F.expr(f"greatest(turn, 0) DIV {max_turns}").alias("part"))
