@@ -15,12 +15,12 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glossmill.llm.batches import utf8
 from glossmill.llm.frames import with_running_max
-from glossmill.operators.joins import join_lookup
+from glossmill.operators.joins import join_lookup, keep_matches
 from glossmill.scratch import checkpoint, scratch_table
 
 MIN_QUOTED_SHARE = 1 / 3
@@ -39,16 +39,18 @@ _WHOLE = 1_000_000
 def link_replies(messages: DataFrame) -> DataFrame:
     """Return message_id, parent_id, conversation_id, turn, role and the text without its quotes.
 
-    Each quoted passage points to the latest earlier message that wrote it. The parent is the
-    message behind most of the outermost quote level that can be traced, so a reply to a lost
-    message links to the one before it. A message's first reply continues its conversation; any
-    other message opens one, which is named after it and counts its turns from 0.
+    The parent is the earlier message behind most of the outermost quote level that can be traced,
+    so a reply to a lost message links to the one before it. A message that says exactly what is
+    quoted goes before one that only contains it, and of equal matches the latest counts. A
+    message's first reply continues its conversation; any other message opens one, which is named
+    after it and counts its turns from 0.
     """
 
     @F.arrow_udf("own_text string, passages array<struct<hash long, level int, share int>>")
     def parse(texts: pa.Array) -> pa.Array:
         decoded = (text.decode(errors="replace") for text in utf8(texts))
-        return pa.array(map(parse_message, decoded), _PARSED, size=len(texts))
+        rows = ((own, found + _whole_levels(found)) for own, found in map(parse_message, decoded))
+        return pa.array(rows, _PARSED, size=len(texts))
 
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     parsed = scratch_table(
@@ -139,28 +141,115 @@ def _hash(passage: str) -> int:
     return xxhash.xxh3_64_intdigest(passage.encode()) >> 1
 
 
+def _whole_levels(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Return each level as one passage, which ranks between its sentences and itself in context."""
+    sentences = defaultdict(list)
+    for sentence, level, share in passages:
+        if share <= _WHOLE:
+            sentences[level].append(sentence)
+    return [(_hash(str(own)), level, _WHOLE + 1) for level, own in sentences.items()]
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
-    """Join quoted passages to their originals as of the quote's time, and count the votes.
+    """Trace whole quote levels first, then the sentences of those that could still win."""
+    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
+    is_sentence = F.col("share") <= _WHOLE
+    matches = checkpoint(_best_matches(_latest_writers(passages.where(~is_sentence))))
+    open_levels = scratch_table(
+        parsed.select("message_id", F.explode(F.array_distinct("passages.level")).alias("level"))
+        .join(matches.selectExpr("message_id", "level AS traced"), "message_id", "left")
+        .where("level > 0 AND (traced IS NULL OR level < traced)")
+        .drop("traced")
+    )
+    if not open_levels.isEmpty():
+        sentences = passages.where(is_sentence)
+        quoted = scratch_table(
+            sentences.join(open_levels, ["message_id", "level"])
+            .groupBy("message_id", "sent_at", "level", "hash")
+            .agg(F.sum("share").alias("share"))
+            .where("share > 0")
+        )
+        partial = _partial_matches(quoted, sentences.where("level = 0"))
+        matches = _best_matches(matches.unionByName(partial))
+    return matches.select("message_id", "sent_at", F.col("source.message_id").alias("parent_id"))
+
 
-    This is a sort-merge as-of join: after a range sort by passage and time, each quote takes the
-    latest original before it. So it has one partner, even if thousands wrote its passage.
+def _best_matches(matches: DataFrame) -> DataFrame:
+    best = F.max(F.struct((-F.col("level")).alias("height"), "share", "source")).alias("best")
+    return (
+        matches.groupBy("message_id", "sent_at")
+        .agg(best)
+        .selectExpr("message_id", "sent_at", "-best.height AS level", "best.share", "best.source")
+    )
+
+
+def _latest_writers(passages: DataFrame) -> DataFrame:
+    """Give each quoted passage its latest earlier writer as ``source``, by a sort-merge as-of join.
+
+    This only breaks ties: all writers of a passage must match its quote equally well.
     """
-    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
     is_original, place = F.col("level") == 0, ["hash", "sent_at", "message_id"]
     original = F.when(is_original, F.struct(*place))
-    best = F.max(F.struct(-F.col("level"), "share", "source"))
+    source = F.struct("original.sent_at", "original.message_id").alias("source")
     return (
         with_running_max(passages, [*place, is_original], original, "original")
         .where(~is_original & (F.col("original.hash") == F.col("hash")))
-        .withColumn("source", F.struct("original.sent_at", "original.message_id"))
-        .groupBy("message_id", "sent_at", "level", "source")
-        .agg(F.sum("share").alias("share"))
-        .where(F.col("share") >= MIN_QUOTED_SHARE * _WHOLE)
-        .groupBy("message_id", "sent_at")
-        .agg(best["source"]["message_id"].alias("parent_id"))
+        .select("message_id", "sent_at", "level", "share", source)
     )
 
 
+def _partial_matches(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Return matches for quote levels, among them the best of all earlier messages.
+
+    A message's tail at a sentence is that sentence and its more common ones. A message scores what
+    its tail at the rarest shared sentence scores. So one writer is scored for all that have the
+    same tail, be it thousands with one footer, and the latest of them is looked up afterwards.
+
+    The writers of a quote's rarest sentence set a score to match. Those of any other sentence are
+    tried if its reach, the share of the quote's own tail there, is at least that score.
+    """
+    quote, place = ["message_id", "level"], F.struct("sent_at", "message_id")
+    least, common_first = MIN_QUOTED_SHARE * _WHOLE, [F.desc("writers"), "hash"]
+    written = keep_matches(written.select("hash", place.alias("source")), quoted, ["hash"])
+    written = scratch_table(written.distinct())
+    writers = written.groupBy("hash").agg(F.count("*").alias("writers"))
+    tail = F.bit_xor("hash").over(Window.partitionBy("source").orderBy(*common_first))
+    tails = scratch_table(
+        join_lookup(written, writers, ["hash"]).select("hash", "source", tail.alias("tail"))
+    )
+    first_writers = tails.groupBy("hash", "tail").agg(F.min("source").alias("source"))
+    in_quote = Window.partitionBy(*quote).orderBy(*common_first)
+    ranked = scratch_table(
+        join_lookup(quoted, writers, ["hash"])
+        .withColumn("reach", F.sum("share").over(in_quote))
+        .withColumn("is_rarest", F.isnull(F.lead("hash").over(in_quote)))
+    )
+
+    def score_writers(sentences: DataFrame) -> DataFrame:
+        candidates = (
+            join_lookup(sentences.where(F.col("reach") >= least), first_writers, ["hash"])
+            .where(F.col("source") < place)
+            .select(*quote, "source")
+            .distinct()
+        )
+        return scratch_table(
+            join_lookup(join_lookup(candidates, ranked, quote), tails, ["source", "hash"])
+            .groupBy(*quote, "sent_at", "source")
+            .agg(F.sum("share").alias("share"), F.max_by("tail", "reach").alias("hash"))
+            .where(F.col("share") >= least)
+            .withColumn("best", F.max("share").over(Window.partitionBy(*quote)))
+            .where("share = best")
+            .drop("source", "best")
+        )
+
+    by_rarest = score_writers(ranked.where("is_rarest"))
+    to_match = by_rarest.groupBy(*quote).agg(F.max("share").alias("to_match"))
+    others = ranked.where("NOT is_rarest").join(to_match, quote, "left")
+    by_others = score_writers(others.where("reach >= coalesce(to_match, 0)"))
+    originals = tails.selectExpr("source.*", "0 AS level", "0L AS share", "tail AS hash")
+    return _latest_writers(originals.unionByName(by_rarest).unionByName(by_others))
+
+
 def _chain_positions(links: DataFrame) -> DataFrame:
     """Follow chains of (message_id, parent_id) to their opener, doubling the stride each pass.
 

@@ -4,6 +4,7 @@ import random
 import textwrap
 
 import pyarrow as pa
+import pytest
 
 from glossmill.llm.threads import format_chats, link_replies, parse_message
 from tests.helpers import assert_same_rows
@@ -65,6 +66,50 @@ def test_nested_quotes_settle_doubts_and_bridge_lost_messages(spark):
     assert parents(spark, texts) == [None, None, 0, 1, 2, 3, 0, None, None, None, None]
 
 
+def test_a_shared_sentence_counts_for_all_its_writers(spark):
+    # Posts made up for the test.
+    footer = "Thanks in advance for any help you can give."
+    texts = [
+        f"How do I sort? {footer}",
+        f"Hello. Where is the log? {footer}",
+        f"Why is it slow? {footer}",
+        "Odd.",
+        f"> How do I sort? {footer}\nBy key.",
+        f"> Where is the log? {footer}\nOn disk.",
+        f"> Odd. Where is the log? {footer}\nLook again.",
+        f"> {footer}\nYou are welcome.",
+    ]
+    assert parents(spark, texts) == [None, None, None, None, 0, 1, 1, 2]
+
+
+@pytest.mark.parametrize("n_sentences", [8, 60])
+def test_parents_are_the_best_of_all_earlier_messages(spark, set_conf, n_sentences):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Posts made up for the test, from so few sentences that most quotes fit several of them.
+    rng, posts, expected = random.Random(n_sentences), [], {}
+    pool = [f"s{i}" + "x" * rng.randrange(12) for i in range(n_sentences)]
+    weights = [1 / (i + 1) for i in range(n_sentences)]
+    for i in range(400):
+        levels = [rng.choices(pool, weights, k=rng.randint(1, 6)) for _ in range(rng.randint(1, 3))]
+        posts.append((rng.randrange(40), i, levels))
+    posts.sort()
+    for at, (_, i, levels) in enumerate(posts):
+        matches = []
+        for level, quote in enumerate(levels[1:], 1):
+            for place, (_, source, (own, *below)) in enumerate(posts[:at]):
+                share = sum(10**6 * len(s) // len("".join(quote)) for s in quote if s in own)
+                in_context = bool(below) and [own, below[0]] == levels[level : level + 2]
+                if 3 * share >= 10**6:
+                    matches.append((-level, in_context, own == quote, share, place, source))
+        expected[i] = max(matches)[-1] if matches else None
+    rows = [
+        (i, time or None, "user", "\n".join(">" * n + ". ".join(s) for n, s in enumerate(levels)))
+        for time, i, levels in posts
+    ]
+    found = link_replies(messages(spark, rows)).select("message_id", "parent_id")
+    assert dict(found.collect()) == expected
+
+
 def test_branches_repeat_their_question_and_long_chats_go_on_in_parts(spark):
     texts = ["Q?", "> Q?\nA.", "> A.\nThanks.", "> Q?\nB."]
     roles = ["user", "assistant", "user", None]
