@@ -55,12 +55,12 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_entries: int = 200_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic as 0 or 1), using ``max_examples`` per class at most.
 
-    The model lists at most ``max_entries`` words and as many bigrams, which bounds its broadcast.
-    The words beyond that share the probability of the unknown word.
+    The model lists every word and every significant bigram of the examples, so its broadcast grows
+    with them and not with the corpus.
     """
     examples, weights = _examples(docs, labels, max_examples)
     counts = scratch_table(
@@ -71,8 +71,8 @@ def train_toxicity_model(
             F.expr("bit_count(bit_or(shiftleft(1L, setting))) AS settings"),
         )
     )
-    words, unknown_word = _continuation_level(counts, max_entries)
-    bigrams, backoffs = _bigram_level(counts, words, unknown_word, max_entries)
+    words, unknown_word = _continuation_level(counts)
+    bigrams, backoffs = _bigram_level(counts, words, unknown_word)
     model = ToxicityModel(words, unknown_word, bigrams, backoffs)
     histogram = (
         _log_likelihoods(examples, model, "label int")
@@ -163,7 +163,7 @@ def _significance(toxic_share: Column, settings: Column, expected: float) -> Col
     return 2 * F.least(settings, F.lit(MAX_SETTINGS)) * divergence
 
 
-def _continuation_level(counts: DataFrame, max_entries: int) -> tuple[Table, np.ndarray]:
+def _continuation_level(counts: DataFrame) -> tuple[Table, np.ndarray]:
     """Estimate each word from the number of different words that it follows.
 
     To test a word, each of its distinct bigrams casts one vote, split between the classes.
@@ -189,7 +189,6 @@ def _continuation_level(counts: DataFrame, max_entries: int) -> tuple[Table, np.
     listed = (
         words.withColumn("is_own", is_own)
         .orderBy(F.desc("is_own"), F.desc("shared"), "word")
-        .limit(max_entries)
         .toArrow()
         .to_pandas()
     )
@@ -203,13 +202,11 @@ def _continuation_level(counts: DataFrame, max_entries: int) -> tuple[Table, np.
     left_over = (1 - own.sum(axis=0)) / (1 - shared[own_rows].sum())
     probabilities = np.outer(shared, left_over)
     probabilities[own_rows] = own
-    unknown = left_over * (1 - shared.sum()) / (n_words + 1 - len(listed))
+    unknown = left_over * (1 - shared.sum())
     return _table(_hashes(listed["word"]), probabilities), np.log(unknown)
 
 
-def _bigram_level(
-    counts: DataFrame, words: Table, unknown_word: np.ndarray, max_entries: int
-) -> tuple[Table, Table]:
+def _bigram_level(counts: DataFrame, words: Table, unknown_word: np.ndarray) -> tuple[Table, Table]:
     """Return the significant bigrams, and the weights that keep their contexts normalised."""
     total = F.col("ordinary") + F.col("toxic")
     share = counts.agg(F.try_divide(F.sum("toxic"), F.sum(total))).first()[0] or 0.0
@@ -221,7 +218,6 @@ def _bigram_level(
     listed = (
         join_lookup(counts.where(significance >= MIN_SIGNIFICANCE), contexts, ["context"])
         .orderBy(significance.desc(), "context", "word")
-        .limit(max_entries)
         .toArrow()
         .to_pandas()
     )

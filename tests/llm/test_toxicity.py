@@ -53,6 +53,20 @@ def test_both_models_sum_to_one_after_every_context(model):
         assert np.exp([*logs, backoff + model.unknown_word]).sum(axis=0) == pytest.approx(1)
 
 
+def test_a_large_model_lists_every_word_and_significant_bigram(spark):
+    # Texts made up for the test: each class has 330 words of its own, and all pairs of them.
+    rng, rows = random.Random(15), []
+    vocabularies = [[f"{letter}{i}" for i in range(330)] for letter in "xy"]
+    for doc_id in range(300):
+        rare = [f"{700 * doc_id + i:05x}" for i in range(700)]
+        rows.append((doc_id, " ".join(rng.choices(vocabularies[doc_id % 2], k=18_000) + rare)))
+    known = labels(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), known)
+    assert len(model.words[0]) == 2 * 330 + 300 * 700 + 1
+    assert len(model.bigrams[0]) > 210_000
+    assert np.exp([*model.words[1], model.unknown_word]).sum(axis=0) == pytest.approx(1)
+
+
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     rows = odd_rows(0)
     scores = score_toxicity(documents(spark, rows), model).select("score").collect()
