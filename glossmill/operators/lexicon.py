@@ -15,6 +15,10 @@ from glossmill.operators.joins import join_lookup
 from glossmill.scratch import checkpoint, scratch_table
 
 TOKEN_KEY = ("language", "token")
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A phrase of up to this many tokens can be looked up with one join for each place in it.
+_SHORT_PHRASE = 4
 
 # The most frequent tokens are articles and the like. They are short, and so there are few of them.
 _SALTS = "if(length(token) <= 3, 16, 1)"
@@ -59,8 +63,71 @@ def word_frequency(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
     A phrase is a little rarer than its rarest token: its frequency is the reciprocal of the summed
     reciprocals. It is 0 if a token is unknown or there is none, and null for a null word.
 
-    Only the ``key`` columns, which must be narrow, unique and never null, travel to the lexicon,
-    once with each distinct token. Short tokens are salted; other hot ones are split adaptively.
+    If the lexicon is small enough to broadcast, only the entries with long phrases are shuffled.
+    The ``key`` columns must be narrow, unique and never null.
+    """
+    if not _fits_broadcast(lexicon):
+        return _frequency_by_key(entries, lexicon, key)
+    is_short = F.isnull(F.get(tokens("word"), _SHORT_PHRASE))
+    short = _frequency_in_place(entries.where(is_short), lexicon)
+    return short.union(_frequency_by_key(entries.where(~is_short), lexicon, key))
+
+
+def lexicon_gaps(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Count the entries and lists in which each unknown token occurs.
+
+    ``sole_gap_count`` counts the entries that would get a frequency if just that token were added.
+    """
+    token = F.explode(F.array_distinct(tokens("word"))).alias("token")
+    occurrences = entries.select("entry_id", "language", "scrap_url", token)
+    gaps = join_lookup(occurrences, lexicon.select(*TOKEN_KEY), TOKEN_KEY, "left_anti")
+    return (
+        gaps.selectExpr("*", "count(*) OVER (PARTITION BY entry_id) AS gaps_in_entry")
+        .groupBy(*TOKEN_KEY)
+        .agg(
+            F.expr("count(*) AS entry_count"),
+            F.expr("count(DISTINCT scrap_url) AS list_count"),
+            F.expr("count_if(gaps_in_entry = 1) AS sole_gap_count"),
+        )
+    )
+
+
+def _fits_broadcast(lexicon: DataFrame) -> bool:
+    """Measure the lexicon, at 64 bytes a row besides its text, unless broadcasts are off."""
+    if lexicon.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    (size,) = lexicon.selectExpr("sum(64L + octet_length(language || token))").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _frequency_in_place(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Rate short phrases without moving them. All places share one broadcast of the lexicon."""
+    known = (
+        lexicon.where("frequency > 0")
+        .groupBy(*TOKEN_KEY)
+        .agg(F.expr("count(*) AS matches"), F.expr("sum(1 / frequency) AS rarity"))
+    )
+    rated, counts, rarities = entries.withColumn("_tokens", F.sort_array(tokens("word"))), [], []
+    for i in range(_SHORT_PHRASE):
+        token = f"get(_tokens, {i})"
+        lookup = F.broadcast(known.toDF(*(f"_{name}{i}" for name in known.columns)))
+        is_token = F.expr(f"language = _language{i} AND {token} = _token{i}")
+        rated = rated.join(lookup, is_token, "left")
+        counts.append(f"if({token} IS NULL, 0, coalesce(_matches{i}, 1))")
+        rarities.append(f"if({token} IS NULL, 0, _rarity{i})")
+    frequency = f"coalesce(try_divide(1, {' + '.join(rarities)}), 0)"
+    return rated.select(
+        *entries.columns,
+        F.expr(f"if(word IS NULL, NULL, int({' + '.join(counts)})) AS token_count"),
+        F.expr(f"if(word IS NULL, NULL, {frequency}) AS frequency"),
+    )
+
+
+def _frequency_by_key(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rate phrases of any length, with a lexicon of any size.
+
+    Only the ``key`` columns travel to the lexicon, once with each distinct token. Short tokens are
+    salted; other hot ones are split adaptively.
     """
     occurrences = (
         entries.select(F.struct(*key).alias("entry"), "language", tokens("word").alias("tokens"))
@@ -84,22 +151,3 @@ def word_frequency(entries: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
         F.expr("if(word IS NULL, NULL, coalesce(token_count, 0)) AS token_count"),
         F.expr("if(word IS NULL, NULL, coalesce(frequency, 0)) AS frequency"),
     )
-
-
-def lexicon_gaps(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Count the entries and lists in which each unknown token occurs.
-
-    ``sole_gap_count`` counts the entries that would get a frequency if just that token were added.
-    """
-    token = F.explode(F.array_distinct(tokens("word"))).alias("token")
-    occurrences = entries.select("entry_id", "language", "scrap_url", token)
-    gaps = join_lookup(occurrences, lexicon.select(*TOKEN_KEY), TOKEN_KEY, "left_anti")
-    return (
-        gaps.selectExpr("*", "count(*) OVER (PARTITION BY entry_id) AS gaps_in_entry")
-        .groupBy(*TOKEN_KEY)
-        .agg(
-            F.expr("count(*) AS entry_count"),
-            F.expr("count(DISTINCT scrap_url) AS list_count"),
-            F.expr("count_if(gaps_in_entry = 1) AS sole_gap_count"),
-        )
-    )

@@ -41,8 +41,9 @@ class Workspace:
         self.list_files = self.table("list_files", schemas.LIST_FILES, key=LIST_KEY)
 
         self.raw_zone = self.zone(f"{RAW_DATA}/lists", schemas.RAW_ZONE)
-        self.enriched_zone = self.zone(f"{PRE_PROCESSED}/lists", schemas.ENRICHED_ZONE)
-        self.scored_zone = self.zone(f"{POST_PROCESSED}/lists", schemas.SCORED_ZONE)
+        # These two also take in the backlog; as plain text they would be most of what a run writes.
+        self.enriched_zone = self.zone(f"{PRE_PROCESSED}/lists", schemas.ENRICHED_ZONE, "gzip")
+        self.scored_zone = self.zone(f"{POST_PROCESSED}/lists", schemas.SCORED_ZONE, "gzip")
 
     def path(self, name: str) -> str:
         """Return a location in the workspace."""
@@ -76,9 +77,9 @@ class Workspace:
         initial = table_path(self.data_dir, name)
         return VersionedTable(self.spark, self.path(name), schema, initial=initial, **options)
 
-    def zone(self, name: str, schema: StructType) -> BatchZone:
+    def zone(self, name: str, schema: StructType, compression: str = "none") -> BatchZone:
         """Open a CSV zone."""
-        return BatchZone(self.spark, self.path(name), schema)
+        return BatchZone(self.spark, self.path(name), schema, compression)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store this run's findings as the next version of ``reports/<name>``, and return them."""

@@ -36,10 +36,10 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str]) -> str:
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str], **options: str) -> str:
     """Make and name the next write under ``path``, with a level for each of ``folders``."""
     with next_write(rows.sparkSession, path) as target:
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(target)
+        rows.write.options(**_WRITE_OPTIONS, **options).partitionBy(*folders).csv(target)
     return target.removeprefix(f"{path}/")
 
 
@@ -78,16 +78,20 @@ class BatchZone:
 
     A retry writes the same number again and so replaces its own files and no others, even if
     several runs fall on one day. Rows come back exactly as written, empty strings included.
+
+    ``compression`` applies to new batches; each file is read as its suffix says. Even ``gzip``
+    splits no worse than plain text here, because one task reads a whole file anyway.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    compression: str = "none"
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write one batch and return it as read back."""
-        name = f"batch={batch}"
-        write = write_csv(rows.select(*self.schema.names), f"{self.path}/{name}", ["language"])
+        name, rows = f"batch={batch}", rows.select(*self.schema.names)
+        write = write_csv(rows, f"{self.path}/{name}", ["language"], compression=self.compression)
         publish_folders(self.spark, self.path, {name: f"{name}/{write}"})
         return self.read([batch]).drop("batch")
 

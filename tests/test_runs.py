@@ -1,6 +1,7 @@
 """What the jobs leave on disk, also when they are repeated or break off."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from glossmill.plans import discovery, runs, stages, training
 from glossmill.plans.workspace import Workspace
 from glossmill.settings import Scoring
 from glossmill.sources.versioned import VersionedTable
+from glossmill.sources.zones import BatchZone
 from tests.helpers import assert_same_rows
 from tests.small_site import (
     ANIMALS,
@@ -83,7 +85,7 @@ def test_a_stop_between_data_and_statuses_loses_and_doubles_nothing(
         patch.setattr(stages.StagedBatch, "commit", commit_or_stop)
         runs.daily_run(workspace, SITE, TODAY)
     committed = [workspace.raw_zone, workspace.enriched_zone][:commits_before_stop]
-    written = {file for zone in committed for file in Path(zone.path).rglob("*.csv")}
+    written = {file for zone in committed for file in Path(zone.path).rglob("*.csv*")}
 
     restarted = Workspace(workspace.spark, workspace.data_dir, workspace.root)
     runs.daily_run(restarted, SITE, TODAY)
@@ -121,6 +123,19 @@ def test_two_scrapes_on_one_day_keep_lists_with_equal_file_names_apart(make_work
     assert_same_rows(kept, [("der Hund", 0.0075), ("Kater", 0.0), ("der Löwe", 0.0)])
 
 
+def test_the_later_zones_are_compressed_csv_and_still_read_plain_batches(make_workspace):
+    workspace = make_workspace(**TABLES)
+    runs.daily_run(workspace, SITE, TODAY)
+    for zone in (workspace.enriched_zone, workspace.scored_zone):
+        rows = zone.read().drop("batch")
+        texts = (gzip.decompress(file.read_bytes()) for file in Path(zone.path).rglob("*.csv.gz"))
+        records = (row for text in texts for row in csv.DictReader(text.decode().splitlines()))
+        assert_same_rows([(row["word"],) for row in records], rows.select("word"))
+
+        BatchZone(workspace.spark, zone.path, zone.schema).write(rows, 9)
+        assert_same_rows(zone.read().drop("batch"), 2 * rows.collect())
+
+
 def test_backlog_items_are_checked_and_only_the_newest_file_is_published(make_workspace):
     queue = [
         item(1, "de", ANIMALS),
