resume_after_stop: enrich a stopped batch only once

Symptom: A restart checked, cleaned and enriched every waiting list again, though the stopped run had already written that batch whole.
Evidence: At ten times sf0.1 the second pass scanned raw_entries twice more, read 4.3 million rows and shuffled 185 MB to write the same rows.
Fix: The stage keeps its checked items in the workspace and notes which settings and tables the batch came from. A restart commits that batch if they are unchanged, and recomputes it otherwise.
Effect: at 1 GB of input CPU 2191 -> 1443 s, shuffle 2.86 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.76 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8498 -> 6605 s, shuffle 30.94 -> 18.92 GB, spill 0.15 -> 0.15 GB, read 26.92 -> 22.93 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1767 -> 1513 s, shuffle 2.64 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.63 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -3,7 +3,8 @@
 A stage handles all waiting items at once. It writes their rows as one batch of its zone and returns
 a ``StagedBatch``; only ``commit`` then changes their statuses. The batch is numbered after the
 queue version that the commit will write, so a stage that stopped before it writes the same batch
-again, and one that committed finds nothing left to do.
+again, and one that committed finds nothing left to do. ``enrich`` saves itself that second write
+if its batch is whole and would come out the same.
 
 Items that were already midway in the input tables are the backlog. They have no batch: their rows
 are in the input tables ``raw_entries`` and ``enriched_entries``.
@@ -31,7 +32,8 @@ from glossmill.plans.workspace import Workspace
 from glossmill.schemas import CELLS, FILE_KEY, LIST_KEY
 from glossmill.scratch import scratch_table
 from glossmill.settings import Scoring, Site
-from glossmill.sources.tables import empty_table
+from glossmill.sources.files import stamp
+from glossmill.sources.tables import empty_table, table_path
 from glossmill.sources.zones import BatchZone
 from glossmill.statuses import ENRICHING, FINISHED, SCORING, SCRAPING, Stage
 
@@ -137,6 +139,12 @@ class Selection:
         moved = self.moved_items(checked, batch=F.lit(self.batch), **changes)
         return StagedBatch(self.workspace, zone.write(rows, self.batch), moved, self.version)
 
+    def take_over(self, zone: BatchZone, checked: DataFrame) -> StagedBatch:
+        """Return the batch of ``zone`` that a stopped run wrote for ``checked``."""
+        rows = zone.read([self.batch]).drop("batch")
+        moved = self.moved_items(checked, batch=F.lit(self.batch))
+        return StagedBatch(self.workspace, rows, moved, self.version)
+
 
 def scrape(
     workspace: Workspace, site: Site, run_date: date, limit: int | None = None
@@ -161,17 +169,25 @@ def enrich(
 ) -> StagedBatch:
     """Clean the raw pairs of the waiting lists, add their features and write them on.
 
-    A cell that is one of ``missing_words`` counts as empty.
+    A cell that is one of ``missing_words`` counts as empty. A whole batch that only lacks its
+    commit is taken over, unless the settings or tables behind it have changed.
     """
+    zone, checks = workspace.enriched_zone, workspace.enrich_checks
     work = Selection(workspace, ENRICHING, None if include_backlog else F.isnotnull("batch"))
     if not work.sources:
-        return _nothing_staged(workspace, workspace.enriched_zone)
+        return _nothing_staged(workspace, zone)
+
+    origin = _enrich_origin(workspace, include_backlog, missing_words)
+    if zone.origin(work.batch) == origin | {"checks_version": checks.version()}:
+        return work.take_over(zone, checks.read())
 
-    checked = scratch_table(work.check_files(RAW_BACKLOG))
+    checked = checks.write(work.check_files(RAW_BACKLOG))
     backlog = work.backlog_rows(checked, RAW_BACKLOG)
     raw = work.zone_rows(checked, workspace.raw_zone).unionByName(backlog)
     enriched = enrich_entries(drop_missing_words(raw, missing_words), workspace.lexicon.read())
-    return work.write(workspace.enriched_zone, enriched, checked)
+    staged = work.write(zone, enriched, checked)
+    zone.record_origin(work.batch, origin | {"checks_version": checks.version()})
+    return staged
 
 
 def score(
@@ -229,6 +245,21 @@ def _nothing_staged(workspace: Workspace, zone: BatchZone) -> StagedBatch:
     return StagedBatch(workspace, empty_table(workspace.spark, zone.schema))
 
 
+def _enrich_origin(
+    workspace: Workspace, include_backlog: bool, missing_words: Sequence[str]
+) -> dict:
+    """Name what decides an enriched batch. Its number already fixes the queue and the raw zone."""
+    inputs = ("work_queue", "language_config", "lexicon", RAW_BACKLOG.table)
+    paths = (table_path(workspace.data_dir, name) for name in inputs)
+    return {
+        "include_backlog": include_backlog,
+        "missing_words": list(missing_words),
+        "config_version": workspace.config.version(),
+        "lexicon_version": workspace.lexicon.version(),
+        "inputs": {path: stamp(workspace.spark, path) for path in paths},
+    }
+
+
 def _oldest_items(workspace: Workspace, run_date: date, limit: int | None) -> Column | None:
     if limit is None:
         return None

@@ -39,6 +39,7 @@ class Workspace:
         self.queue = self.table("work_queue", schemas.TRACKED_QUEUE, key=["item_id"])
         self.words = self.table("word_store", schemas.WORD_STORE, key=LIST_KEY, by_language=True)
         self.list_files = self.table("list_files", schemas.LIST_FILES, key=LIST_KEY)
+        self.enrich_checks = self.table("enrich_checks", schemas.TRACKED_QUEUE)
 
         self.raw_zone = self.zone(f"{RAW_DATA}/lists", schemas.RAW_ZONE)
         # These two also take in the backlog; as plain text they would be most of what a run writes.

@@ -33,6 +33,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def stamp(spark: SparkSession, path: str) -> list[int] | None:
+    """Return the bytes, the file count and the modification time of a path, if it is there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return [content.getLength(), content.getFileCount(), status.getModificationTime()]
+
+
 def has_few_row_groups(spark: SparkSession, path: str, limit: int) -> bool:
     """Tell whether a Parquet file, or a folder of just a few, has at most ``limit`` row groups."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """CSV zones: where a stage leaves its rows for the next stage and for other tools."""
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,6 +18,8 @@ RAW_DATA = "raw-data"
 PRE_PROCESSED = "pre-processed"
 POST_PROCESSED = "post-processed"
 
+_ORIGIN = "_ORIGIN.json"
+
 # RFC 4180 quoting. By default Spark would escape with backslashes, trim cells when writing and
 # split quoted line breaks when reading.
 _DIALECT = {
@@ -111,6 +114,17 @@ class BatchZone:
         rows = _read(self.spark, folders, schema, basePath=self.path, nullValue=uuid4().hex)
         return restore_language(rows)
 
+    def record_origin(self, batch: int, origin: dict) -> None:
+        """Note what a batch was made from. The note lapses if the batch is written again."""
+        files.publish_text(self.spark, f"{self._folders()[batch]}/{_ORIGIN}", json.dumps(origin))
+
+    def origin(self, batch: int) -> dict | None:
+        """Return what a batch was made from, if it is whole and that was noted."""
+        folder = self._folders().get(batch)
+        if folder is None or not files.exists(self.spark, f"{folder}/{_ORIGIN}"):
+            return None
+        return json.loads(files.read_text(self.spark, f"{folder}/{_ORIGIN}"))
+
     def _folders(self) -> dict[int, str]:
         in_force = folders_in_force(self.spark, self.path).items()
         return {int(name.partition("=")[2]): f"{self.path}/{folder}" for name, folder in in_force}

@@ -11,7 +11,7 @@ from glossmill.plans.workspace import Workspace
 from glossmill.settings import Scoring
 from glossmill.sources.versioned import VersionedTable
 from glossmill.sources.zones import BatchZone
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_parquet
 from tests.small_site import (
     ANIMALS,
     EARLIER,
@@ -93,6 +93,77 @@ def test_a_stop_between_data_and_statuses_loses_and_doubles_nothing(
     assert written <= files_in(restarted)
 
 
+# Made-up backlog: a repeated row, null and empty cells, items without a date or rows.
+ODD_BACKLOG = {
+    "work_queue": [
+        item(1, "de", ANIMALS, "PROCESSING", TODAY),
+        item(2, "de", EMPTY, "PROCESSING", TODAY),
+        item(3, "de", ANIMALS, "PROCESSING"),
+        item(4, "de", GONE, "PROCESSING", TODAY),
+    ],
+    "raw_entries": [
+        *[(1, "de", ANIMALS, TODAY, "le chien", "der Hund", "animaux")] * 2,
+        (2, "de", ANIMALS, None, "le chat", "Kater", "animaux"),
+        (3, "de", EMPTY, TODAY, None, "leer", "vide"),
+        (4, "de", EMPTY, TODAY, "vide", "", "vide"),
+    ],
+}
+
+
+def test_a_restart_commits_a_whole_enriched_batch_without_computing_it_again(
+    make_workspace, monkeypatch
+):
+    stopped = make_workspace(**TABLES | ODD_BACKLOG)
+    stages.enrich(stopped)
+    monkeypatch.setattr(stages, "enrich_entries", None)
+    monkeypatch.setattr(Workspace, "input", None)
+
+    restarted = Workspace(stopped.spark, stopped.data_dir, stopped.root)
+    rows = stages.enrich(restarted).commit()
+    assert rows.columns == restarted.enriched_zone.schema.names
+    assert_same_rows(rows.select("word", "frequency"), [("der Hund", 0.0075)])
+    expected = [
+        *((number, "WAITING FOR AI PROCESSING", None) for number in (1, 2)),
+        *((number, "ERROR WHILE PROCESSING", "file_missing") for number in (3, 4)),
+    ]
+    assert_same_rows(items_of(restarted), expected)
+
+
+def test_an_uncommitted_batch_is_enriched_anew_once_its_settings_or_tables_change(make_workspace):
+    workspace = make_workspace(**TABLES | ODD_BACKLOG)
+
+    def staged(**settings):
+        return stages.enrich(workspace, **settings).rows.select("word", "frequency")
+
+    assert staged(missing_words=["der Hund"]).isEmpty()
+    assert_same_rows(staged(), [("der Hund", 0.0075)])
+    workspace.lexicon.clear()
+    assert_same_rows(staged(), [("der Hund", 0.0)])
+    raw = [(1, "de", GONE, TODAY, "mot", "neu", "gone")]
+    write_parquet(Path(workspace.data_dir, "raw_entries.parquet"), "raw_entries", raw)
+    assert_same_rows(staged(), [("neu", 0.0)])
+    workspace.config.clear()
+    assert staged().isEmpty()
+
+
+def test_the_checks_of_an_attempt_that_wrote_no_rows_are_not_committed(make_workspace, monkeypatch):
+    queue = [*ODD_BACKLOG["work_queue"], item(5, "de", MORE_ANIMALS)]
+    workspace = make_workspace(**TABLES | ODD_BACKLOG | {"work_queue": queue})
+    stages.scrape(workspace, SITE, TODAY).commit()
+    stages.enrich(workspace, include_backlog=False)
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(BatchZone, "write", fail)
+        stages.enrich(workspace, include_backlog=True)
+
+    rows = stages.enrich(workspace, include_backlog=False).commit()
+    assert_same_rows(rows.select("word"), [("der Löwe",)])
+    assert workspace.queue.read().where("status = 'WAITING FOR PROCESSING'").count() == 4
+
+
 def test_a_later_run_pays_only_for_its_own_work(make_workspace, monkeypatch):
     workspace = make_workspace(**TABLES)
     runs.daily_run(workspace, SITE, TODAY, limit=2)
