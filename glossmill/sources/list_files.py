export_list_files: shuffle each record once

Symptom: Exporting the lists shuffled more than four times the size of its input tables.
Evidence: At ten times sf0.1, joining all rows to their file paths took 176 MB of shuffle, and regrouping the lines by path another 92 MB.
Fix: Only a file's header carries its path, and it meets the records in one shuffle by zone and list. A bounded set of hash buckets drops unwanted rows first; further names for the same rows get a copy of the file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 807 s, shuffle 2.91 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4736 -> 3964 s, shuffle 17.47 -> 8.41 GB, spill 0.49 -> 0.63 GB, read 4.96 -> 4.84 GB, longest task 216 -> 160 s, peak JVM execution memory of a task 906 -> 1074 MB; with hot keys, at 1 GB of input CPU 1141 -> 988 s, shuffle 2.92 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.85 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -8,8 +8,10 @@ neither writing nor reading lists a folder or holds a whole file in memory.
 import csv
 import io
 import posixpath
+import shutil
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
@@ -21,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.functions.csv_text import csv_line
-from glossmill.operators.joins import join_lookup
 from glossmill.schemas import CELLS, FEATURES, FILE_KEY, HEADINGS, LIST_FILES, WORD_STORE
 from glossmill.sources import files
 from glossmill.sources.zones import POST_PROCESSED, PRE_PROCESSED, RAW_DATA
@@ -32,6 +33,8 @@ ZONE_COLUMNS = {
     POST_PROCESSED: (*CELLS, *FEATURES, "difficulty"),
 }
 
+KEY_BUCKETS = 2**20
+
 _RECORDS_PER_BATCH = 10_000
 
 
@@ -46,36 +49,48 @@ def file_path() -> Column:
 def file_lines(
     zone: str, index: DataFrame, rows: DataFrame, key: Sequence[str], order: str
 ) -> DataFrame:
-    """Return (path, place, line) for the files of ``zone``; the header has no place.
+    """Return (source, path, line, place) for the files of ``zone``.
 
     ``index`` has the files and their languages' names. A file holds the ``rows`` with its ``key``.
+    Only headers have a path, and only records a place. They share their ``source``, the zone and
+    key, and meet in the one shuffle of ``write_files``; a join here would need a second.
     """
     own, columns = index.where(F.col("zone") == zone), ZONE_COLUMNS[zone]
     headings = ["trans_name_col", "base_name_col", *(F.lit(HEADINGS[name]) for name in columns[2:])]
-    records = join_lookup(rows, own.select(*key, "path"), key)
-    lines = records.select("path", F.col(order).alias("place"), csv_line(columns).alias("line"))
-    return lines.union(own.select("path", F.lit(None), csv_line(headings)))
+    source = csv_line([F.lit(zone), *key]).alias("source")
+    headers = own.select(source, "path", csv_line(headings).alias("line"))
+    records = _possibly_wanted(rows.dropna(subset=list(key)), own, key)
+    lines = records.select(source, F.col(order).alias("place"), csv_line(columns).alias("line"))
+    return headers.unionByName(lines, allowMissingColumns=True)
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
-    """Write each file from one task. It gets its name only when whole, so retries are safe."""
+    """Write each source's files from one task, and skip records whose source has no header."""
     spark = lines.sparkSession
     location = files.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open(location)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, own in groupby(rows, itemgetter(0)):
-            parent = posixpath.dirname(f"{root}/{path}")
-            draft = f"{parent}/.{uuid4().hex}.draft"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
-                stream.writelines(f"{line}\n".encode() for _, line in own)
-            file_system.move(draft, f"{root}/{path}")
-            yield pa.record_batch({"path": [path]})
-
-    ordered = lines.repartition("path").sortWithinPartitions("path", "place").select("path", "line")
-    ordered.mapInArrow(write, "path string").count()
+        for _, own in groupby(rows, itemgetter(0)):
+            _, first, header = next(own)
+            if first is None:
+                continue
+            copies = []
+            with _new_file(file_system, f"{root}/{first}") as stream:
+                stream.write(f"{header}\n".encode())
+                for _, path, line in own:
+                    if path is None:
+                        stream.write(f"{line}\n".encode())
+                    else:
+                        copies.append(path)
+            for path in copies:
+                _copy_file(file_system, f"{root}/{first}", f"{root}/{path}")
+            yield pa.record_batch({"path": [first, *copies]})
+
+    headers_first = F.asc_nulls_last("path")
+    ordered = lines.repartition("source").sortWithinPartitions("source", headers_first, "place")
+    ordered.select("source", "path", "line").mapInArrow(write, "path string").count()
 
 
 def read_files(index: DataFrame, folder: str) -> DataFrame:
@@ -133,6 +148,32 @@ def archive_key() -> Column:
     return F.substring_index("path", "/", -3).alias("object_key")
 
 
+def _possibly_wanted(rows: DataFrame, index: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not in ``index``, and none whose key is, without moving them.
+
+    The keys may be too many to broadcast; their hash buckets are at most ``KEY_BUCKETS`` numbers.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    wanted = index.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(wanted), bucket == F.col("_bucket"), "left_semi")
+
+
+@contextmanager
+def _new_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Open a file that gets its name only when whole, so that retries are safe."""
+    parent = posixpath.dirname(path)
+    draft = f"{parent}/.{uuid4().hex}.draft"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def _copy_file(file_system: FileSystem, original: str, path: str) -> None:
+    with file_system.open_input_stream(original, None) as old, _new_file(file_system, path) as new:
+        shutil.copyfileobj(old, new)
+
+
 def _spread(index: DataFrame) -> DataFrame:
     """A row stands for a whole file, so Spark would judge the work too small to share."""
     return index.repartition(index.sparkSession.sparkContext.defaultParallelism, "path")

@@ -2,14 +2,16 @@
 
 from pathlib import Path
 
+import pytest
+
 from glossmill.operators.browse import Request
 from glossmill.plans import backfill, exchange, runs
 from glossmill.plans.language_tables import load_vocabulary_tables
 from glossmill.plans.word_lists import word_list
 from glossmill.plans.workspace import Workspace
 from glossmill.sources import list_files
-from tests.helpers import assert_same_rows
-from tests.small_site import ANIMALS, GONE, SITE, TABLES, TODAY, stored
+from tests.helpers import assert_same_rows, final_plan
+from tests.small_site import ANIMALS, EARLIER, GONE, SITE, TABLES, TODAY, stored
 
 
 def test_scraped_lists_are_exported_under_their_names_and_backfilled(make_workspace):
@@ -40,6 +42,50 @@ def test_the_backfill_reads_exported_files_whatever_their_names(spark, make_work
     assert_same_rows(rows, [(name, raw[0][4], 0.0075) for name in names])
 
 
+def test_rows_reach_the_file_writer_without_a_shuffle(make_workspace, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    handed = []
+    monkeypatch.setattr(list_files, "write_files", lambda lines, _: handed.append(lines))
+    queue = [(1, "de", GONE, "FINISHED", "gone.csv", TODAY)]
+    exchange.export_list_files(make_workspace(**TABLES | {"work_queue": queue}))
+    (lines,) = handed
+    shuffles = [line for line in final_plan(lines).splitlines() if "hashpartitioning" in line]
+    assert not any("scrap_url" in line for line in shuffles)
+    assert_same_rows(lines.select("place"), [(None,), (4,)])
+
+
+@pytest.mark.parametrize("buckets", [1, 1000])
+def test_files_hold_only_their_own_rows_however_odd_the_keys(make_workspace, monkeypatch, buckets):
+    monkeypatch.setattr(list_files, "KEY_BUCKETS", buckets)
+    # Made-up rows with null and empty keys and cells, a repeated id, and lists with several files.
+    queue = [
+        (1, "de", "", "FINISHED", "a.csv", TODAY),
+        (2, "de", "", "FINISHED", "b.csv", TODAY),
+        (3, "de", "", "FINISHED", "a.csv", EARLIER),
+        (4, "de", None, "FINISHED", "c.csv", TODAY),
+        (5, "de", "x,y", "FINISHED", "d.csv", TODAY),
+    ]
+    raw = [
+        *[(2, "de", "", TODAY, "deux", "zwei", "c")] * 2,
+        (1, "de", "", TODAY, None, "", None),
+        (3, "de", None, TODAY, "mot", "ohne Liste", "c"),
+        (4, "de", "", None, "mot", "ohne Tag", "c"),
+        (5, None, "", TODAY, "mot", "ohne Sprache", "c"),
+        (6, "de", "x,y", TODAY, "mot", "Komma", "c"),
+        (7, "de,x", "y", TODAY, "mot", "fremd", "c"),
+    ]
+    words = [stored(1, "de", "", "alt"), stored(2, "de", None, "uralt"), stored(3, "de", GONE, "x")]
+    rows = {"work_queue": queue, "raw_entries": raw, "word_store": words}
+    records = exchange.export_list_files(make_workspace(**TABLES | rows))
+    expected = [
+        *(("raw-data", "a.csv", *record) for record in enumerate([None, "zwei", "zwei"])),
+        *(("raw-data", "b.csv", *record) for record in enumerate([None, "zwei", "zwei"])),
+        ("raw-data", "d.csv", 0, "Komma"),
+        *(("post-processed", name, 0, "alt") for name in ("a.csv", "b.csv", "a.csv")),
+    ]
+    assert_same_rows(records.select("zone", "file_name", "row_pos", "word"), expected)
+
+
 def test_loaded_words_can_be_browsed_and_a_second_load_changes_nothing(make_workspace):
     german = [(7, "alt", "mot", "animaux", 1, 0.5, 0.1, 3), (3, "Hund", "t", "c", 4, 0.1, 0.5, 1)]
     words = [("de", "alt"), ("de", "neu"), ("de", "x" * 101), ("de", ""), ("nl", "oud")]
