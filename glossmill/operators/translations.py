translation_variants: stop doubling rows before the shuffle

Symptom: Counting each word's translations shuffled almost eight times the size of raw_entries.
Evidence: Grouping sets made two rows of every entry, each with its URL: 3.3 million rows in the first shuffle for 1.8 million read, at ten times sf0.1.
Fix: Group once by list and word, and take both a translation's support and the word's list count from that. Copies still merge before the shuffle, and common words and long lists stay spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 412 -> 428 s, shuffle 2.97 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 2553 -> 1617 s, shuffle 17.04 -> 10.18 GB, spill 6.23 -> 3.53 GB, read 1.86 -> 1.86 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 1275 -> 252 MB; with hot keys, at 1 GB of input CPU 491 -> 437 s, shuffle 2.87 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.spelling import similarity_score
 from glossmill.operators.ranking import top_per_group
+from glossmill.schemas import LIST_KEY
 
 IS_PAIR = "word != '' AND translation != ''"
 
@@ -26,18 +27,25 @@ def closest_cognates(entries: DataFrame, count: int) -> DataFrame:
 def translation_variants(entries: DataFrame) -> DataFrame:
     """Return the words with several translations, and the one that most lists give."""
     word = ["language", "word"]
-    # One pass counts lists per translation and, in a row without translation, per word.
-    support = (
+    # Each URL is shuffled once per word. A set holds what one list gives for one word, so it stays
+    # small, and both a common word and a long list are spread over all tasks.
+    per_list = (
         entries.where(IS_PAIR)
-        .groupingSets([[*word, "translation"], word], *word, "translation")
-        .agg(F.count_distinct("scrap_url").alias("lists"))
+        .groupBy(*LIST_KEY, "word")
+        .agg(F.collect_set("translation").alias("translations"))
+        .select(*word, "scrap_url", F.posexplode("translations").alias("place", "translation"))
     )
-    best = "min(struct(-lists AS rank, translation)) FILTER (WHERE translation IS NOT NULL)"
+    # A list supports all its translations, but counts for the word only with the first of them.
+    support = per_list.groupBy(*word, "translation").agg(
+        F.expr("count(scrap_url) AS lists"),
+        F.expr("count(scrap_url) FILTER (WHERE place = 0) AS word_lists"),
+    )
+    best = "min(struct(-lists AS rank, translation))"
     return (
         support.groupBy(*word)
         .agg(
             F.expr("count(translation) AS translation_count"),
-            F.expr("max(lists) AS list_count"),
+            F.expr("sum(word_lists) AS list_count"),
             F.expr(f"({best}).translation AS top_translation"),
             F.expr(f"-({best}).rank AS top_support"),
         )

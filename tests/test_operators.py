@@ -9,6 +9,7 @@ from glossmill.functions.csv_text import MISSING_VALUE_WORDS
 from glossmill.operators import browse, cleaning, crawl, rows
 from glossmill.operators.browse import Request
 from glossmill.operators.lexicon import word_frequency
+from glossmill.operators.translations import translation_variants
 from glossmill.plans.word_lists import word_list, write_word_lists
 from glossmill.schemas import LEXICON
 from tests.helpers import assert_same_rows
@@ -111,3 +112,27 @@ def test_the_crawl_has_no_depth_limit(make_workspace):
         workspace.config.read(), workspace.input("page_fetches"), SITE.allowed_host
     )
     assert_same_rows(reached, [("de", url, n, url != urls[-1]) for n, url in enumerate(urls)])
+
+
+def test_variants_count_each_list_once_and_a_missing_url_not_at_all(spark):
+    # Made-up rows with copies, several translations in one list, and null or empty values.
+    rows = [
+        *[("de", "u1", "Bank", "banc")] * 3,
+        ("de", "u1", "Bank", "banque"),
+        ("de", "u2", "Bank", "banque"),
+        ("de", None, "Bank", "rive"),
+        *(("de", "u3", "Bank", missing) for missing in ("", None)),
+        *(("de", "u3", missing, other) for missing in ("", None) for other in "ab"),
+        *(("de", None, "See", translation) for translation in ("mer", "lac")),
+        *((None, "", "Tor", translation) for translation in ("but", "Porte")),
+        *(("de", url, "Hund", "chien") for url in ("u1", "u2")),
+    ]
+    layout = "language string, scrap_url string, word string, translation string"
+    entries = spark.createDataFrame(rows, layout)
+    expected = [
+        ("de", "Bank", 3, 2, "banque", 2),
+        ("de", "See", 2, 0, "lac", 0),
+        (None, "Tor", 2, 1, "Porte", 1),
+    ]
+    assert_same_rows(translation_variants(entries), expected)
+    assert translation_variants(entries.limit(0)).isEmpty()
